@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.operators.joins import look_up, summarize
-from parcelyard.scratch import materialize_and_measure
+from parcelyard.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,14 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     pairs = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high != low").distinct()
-    fingerprint = None
-    while True:
-        pairs, latest = materialize_and_measure(
-            pairs, "components", edges=F.count("*"), checksum=F.bit_xor(F.xxhash64("high", "low"))
-        )
-        if latest == fingerprint or not latest["edges"]:
-            break
-        fingerprint, pairs = latest, _small_star(_large_star(pairs))
+    pairs = materialize(pairs, "components")
+    while not _are_stars(pairs):
+        pairs = materialize(_small_star(_large_star(pairs)), "components")
     centres = pairs.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return pairs.toDF("node", "component").union(centres)
 
@@ -56,8 +51,8 @@ def cheapest_routes(links: DataFrame) -> DataFrame:
             .agg(F.min(F.struct("cost", "links", "is_new")).alias("best"))
             .select("source", "target", "best.*")
         )
-        routes, measured = materialize_and_measure(best, "routes", improved=F.count_if("is_new"))
-        if not measured["improved"]:
+        routes = materialize(best, "routes")
+        if _none(routes, "is_new"):
             return routes.drop("is_new")
 
 
@@ -82,8 +77,8 @@ def climb_hierarchy(nodes: DataFrame) -> DataFrame:
         F.lit(True).alias("is_reached"),
     )
     while True:
-        state, measured = materialize_and_measure(_double_reach(state), "hierarchy", moving=F.count_if("is_moving"))
-        if not measured["moving"]:
+        state = materialize(_double_reach(state), "hierarchy")
+        if _none(state, "is_moving"):
             break
 
     # The nodes that are still reached lie on loops, and everything that leads into a loop passes through all of it.
@@ -99,6 +94,17 @@ def climb_hierarchy(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _none(rows: DataFrame, condition: str) -> bool:
+    return rows.where(condition).count() == 0
+
+
+def _are_stars(pairs: DataFrame) -> bool:
+    """Whether every node is either a centre, with only larger neighbours, or has just one link, to a centre."""
+    ends = pairs.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
+    return _none(degrees, "is_high = 1 AND links > 1")
+
+
 def _large_star(pairs: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node among it and its neighbours."""
     smallest = summarize(pairs, ["high"], F.min("low").alias("smallest"))

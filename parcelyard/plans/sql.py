@@ -23,7 +23,7 @@ def days(start: str, end: str) -> str:
     return f"(({end})::DATE - ({start})::DATE)::INTEGER"
 
 
-def sheet(name: str, **positions: int) -> str:
+def sheet(name: str, /, **positions: int) -> str:
     columns = ", ".join(f"cells[{position}] AS {column}" for column, position in positions.items())
     return f"(SELECT {columns} FROM sheet_rows WHERE sheet = '{name}' AND row_no > 1)"
 

@@ -52,11 +52,15 @@ class Table:
         manifest = self._existing_manifest()
         return self._scan(manifest, manifest.files)
 
-    def rows_with(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``keys``, null equal to null. Put the most selective column first."""
+    def rows_around(self, keys: DataFrame) -> DataFrame:
+        """At least the rows whose value in the first column of ``keys`` occurs there, skipping files that have none."""
         manifest = self._existing_manifest()
         rows = self._scan(manifest, manifest.files)
-        return with_keys(rows if self._has_few_files(manifest) else rows.where(_in_range_of(keys)), keys)
+        return rows if self._has_few_files(manifest) else rows.where(_in_range_of(keys))
+
+    def rows_with(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``keys`` in all its columns, null equal to null."""
+        return with_keys(self.rows_around(keys), keys)
 
     def overwrite(self, rows: DataFrame, step: str | None = None) -> None:
         """Replace the whole table. ``rows`` may be derived from ``read()``."""
@@ -75,18 +79,21 @@ class Table:
         keys: Sequence[str],
         batch_column: str | None = None,
         delete_keys: DataFrame | None = None,
+        step: str | None = None,
     ) -> None:
         """Delete the rows whose key is in ``batch`` (or in ``delete_keys``, if given), then insert the whole batch.
 
         Only files that hold such a key are rewritten. See ``surviving_rows`` for ``batch_column``.
         """
         manifest = self._manifest_for(batch)
+        if _has_taken(manifest, step):
+            return
         files = self._write(batch)
         if manifest.files:
             replaced = self._scan(manifest, files) if delete_keys is None else delete_keys
             touched = self._files_with(manifest, replaced.select(*keys))
             files += self._rewritten(manifest, touched, lambda rows: surviving_rows(rows, replaced, keys, batch_column))
-        self._commit(manifest, batch.schema, files, None)
+        self._commit(manifest, batch.schema, files, step)
 
     def merge(
         self, batch: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], step: str | None = None
