@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from parcelyard.functions.columns import ColumnOrName
 
+# Scores that agree to this many decimals are ties.
+SCORE_DECIMALS = 6
+
 
 def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The dot product; null if the lengths differ or an element is null."""
