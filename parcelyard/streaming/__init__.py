@@ -1 +1,48 @@
-__all__ = []
+"""Jobs that follow a folder with Structured Streaming and keep a stored result current.
+
+Rows arrive up to many nights late and must still count, so no job has a watermark. State that can never expire
+belongs in tables, not in Spark's state store: each micro-batch is folded into ``Table``s under the job's ``store``
+folder, in a way that is harmless to repeat. The checkpoint lies in the same folder, and a restart resumes from it.
+
+A job works off what has arrived and returns, or keeps following the folder if it is given ``poll_seconds``.
+"""
+
+from parcelyard.streaming.activity import (
+    hub_hourly_stream,
+    run_hub_hourly_stream,
+    run_scanner_shift_stream,
+    scanner_shift_stream,
+)
+from parcelyard.streaming.alerts import run_scan_gap_stream, scan_gap_alert_stream
+from parcelyard.streaming.payments import (
+    booking_payment_stream,
+    payment_latest_stream,
+    run_booking_payment_stream,
+    run_payment_latest_stream,
+)
+from parcelyard.streaming.reports import booking_report_stream, run_booking_report_stream
+from parcelyard.streaming.scans import (
+    parcel_status_stream,
+    piece_history_stream,
+    run_parcel_status_stream,
+    run_piece_history_stream,
+)
+
+__all__ = [
+    "booking_payment_stream",
+    "booking_report_stream",
+    "hub_hourly_stream",
+    "parcel_status_stream",
+    "payment_latest_stream",
+    "piece_history_stream",
+    "run_booking_payment_stream",
+    "run_booking_report_stream",
+    "run_hub_hourly_stream",
+    "run_parcel_status_stream",
+    "run_payment_latest_stream",
+    "run_piece_history_stream",
+    "run_scan_gap_stream",
+    "run_scanner_shift_stream",
+    "scan_gap_alert_stream",
+    "scanner_shift_stream",
+]
