@@ -1,10 +1,11 @@
 """File operations through the session's Hadoop file systems, so every location Spark can read works here too."""
 
 import posixpath
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,7 +14,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         self._gateway = spark.sparkContext._gateway
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._class("Path")
         self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def absolute(self, path: str) -> str:
@@ -23,6 +24,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def make_folder(self, folder: str) -> None:
+        if not self.exists(folder):
+            self._fs.mkdirs(self._path(folder))
+
     def names(self, folder: str) -> list[str]:
         """Sorted names in a folder, without those Spark hides; empty if the folder does not exist."""
         if not self.exists(folder):
@@ -48,28 +53,45 @@ class FileSystem:
         Joining is a metadata operation where the file system can concatenate (HDFS) and a byte copy elsewhere.
         """
         target, pending = self._path(path), [self._path(part) for part in parts]
-        self._fs.mkdirs(target.getParent())
         whole = self._concatenate(pending) if len(pending) > 1 else pending[0]
-        if not self._fs.rename(whole, target):
-            self._copy([whole], target)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target):
+            self._rename_over(whole, target)
+        elif not self._fs.rename(whole, target):
+            raise OSError(f"Could not create {path}")
 
-    def remove_scratch(self, folder: str) -> None:
-        """Remove a working folder that the caller created earlier in this run."""
-        self._fs.delete(self._path(folder), True)
+    @contextmanager
+    def working_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """A folder with a new, unique name under ``parent``, which is removed again when the block ends."""
+        folder = f"{parent}/{prefix}-{uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
 
-    def _concatenate(self, parts: list):
+    def _concatenate(self, parts: list[JavaObject]) -> JavaObject:
         first, *rest = parts
-        if self._fs.getScheme() == "hdfs":
-            others = self._gateway.new_array(self._path, len(rest))
-            others[:] = rest
-            self._fs.concat(first, others)
+        if self._fs.hasPathCapability(first, "fs.capability.paths.concat"):
+            # HDFS refuses to append empty files.
+            if rest := [part for part in rest if self._fs.getFileStatus(part).getLen()]:
+                self._fs.concat(first, self._array(self._path, rest))
             return first
         whole = first.suffix(".whole")
-        self._copy(parts, whole)
-        return whole
-
-    def _copy(self, parts: list, target) -> None:
-        with closing(self._fs.create(target, True)) as output:
+        with closing(self._fs.create(whole, False)) as output:
             for part in parts:
                 with closing(self._fs.open(part)) as stream:
                     stream.transferTo(output)
+        return whole
+
+    def _rename_over(self, source: JavaObject, target: JavaObject) -> None:
+        option = self._class("Options$Rename")
+        context = self._class("FileContext").getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(source, target, self._array(option, [option.OVERWRITE]))
+
+    def _class(self, name: str) -> JavaClass:
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")
+
+    def _array(self, element_class: JavaClass, elements: list[JavaObject]) -> JavaObject:
+        array = self._gateway.new_array(element_class, len(elements))
+        array[:] = elements
+        return array

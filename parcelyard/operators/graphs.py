@@ -86,7 +86,7 @@ def climb_hierarchy(nodes: DataFrame) -> DataFrame:
     state = look_up(state, on_loops, {"node": "ahead"})
     loop_totals = summarize(state, ["loop"], F.sum("weight").alias("loop_total"))
     has_root = F.col("ahead").isNull()
-    return look_up(state, loop_totals, {"loop": F.when(F.col("is_reached"), F.col("loop"))}).select(
+    return look_up(state, loop_totals, {"loop": "loop"}, only_if=F.col("is_reached")).select(
         "node",
         F.when(has_root, F.col("root")).alias("root"),
         F.when(has_root, F.col("depth")).cast("int").alias("depth"),

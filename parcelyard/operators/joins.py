@@ -23,14 +23,16 @@ def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Data
     return grouped.select("_key.*", *grouped.columns[1:])
 
 
-def look_up(rows: DataFrame, table: DataFrame, on: Mapping[str, ColumnOrName]) -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, on: Mapping[str, ColumnOrName], only_if: Column | None = None
+) -> DataFrame:
     """Add the other columns of a lookup ``table``; ``on`` maps each of its key columns to an expression on ``rows``.
 
-    A row without a match gets nulls and a row with several is repeated. Null keys match nothing, so a lookup is
-    limited to some rows by making its key null for the others.
+    A row with several matches is repeated. A row gets nulls if it has none, has a null key, or fails ``only_if``.
     """
     hidden = {key: f"_lookup_{key}" for key in on}
-    condition = all_of(column(value) == F.col(hidden[key]) for key, value in on.items())
+    matches = all_of(column(value) == F.col(hidden[key]) for key, value in on.items())
+    condition = matches if only_if is None else matches & only_if
     return rows.join(table.withColumnsRenamed(hidden), condition, "left").drop(*hidden.values())
 
 

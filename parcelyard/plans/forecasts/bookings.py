@@ -10,8 +10,13 @@ from parcelyard.functions.times import calendar_day
 from parcelyard.scratch import materialize
 from parcelyard.sources.warehouse import distinct_parcels, read_table
 
-# How much a week counts compared with the week after it, for a city's share and for the network's volume.
-SHARE_MEMORY, VOLUME_MEMORY = 0.9, 0.6
+LAST_WEEK_START = SNAPSHOT_DATE - timedelta(days=6)
+
+# The past weeks that set the network's volume and its weekly growth.
+VOLUME_WEEKS, GROWTH_WEEKS = 3, 8
+
+# How much a week counts towards a city's share, compared with the week after it.
+SHARE_MEMORY = 0.9
 
 
 def forecast_week(daily: DataFrame, start: date) -> DataFrame:
@@ -27,10 +32,10 @@ def forecast_week(daily: DataFrame, start: date) -> DataFrame:
 
     totals = past.groupBy("weekday", "weeks_ago").agg(F.sum("bookings").alias("total"))
     week_before = totals.select("weekday", (weeks_ago - 1).alias("weeks_ago"), F.col("total").alias("before"))
-    ratios = totals.join(week_before, ["weekday", "weeks_ago"]).where(weeks_ago <= 8)
+    ratios = totals.join(week_before, ["weekday", "weeks_ago"]).where(weeks_ago <= GROWTH_WEEKS)
     growth = F.coalesce(ratios.agg(F.median(F.col("total") / F.col("before"))).scalar(), F.lit(1.0))
     volumes = (
-        totals.where(weeks_ago <= 3)
+        totals.where(weeks_ago <= VOLUME_WEEKS)
         .withColumn("expected", F.col("total") * F.pow(growth, weeks_ago))
         .groupBy("weekday")
         .agg(F.median("expected").alias("volume"))
@@ -46,9 +51,7 @@ def forecast_week(daily: DataFrame, start: date) -> DataFrame:
     return days.select("origin", F.date_add(F.lit(start), "weekday").alias("day"), median.alias("forecast"))
 
 
-def booking_forecast(
-    spark: SparkSession, warehouse: str, start: date = SNAPSHOT_DATE - timedelta(days=6)
-) -> DataFrame:
+def booking_forecast(spark: SparkSession, warehouse: str, start: date = LAST_WEEK_START) -> DataFrame:
     """A week of forecast daily bookings for every origin city, beside the actual ones."""
     parcels = read_table(spark, warehouse, "parcels").withColumn("day", calendar_day("stt_booked_at"))
     bookings = distinct_parcels(parcels, "origin", "day").dropna()

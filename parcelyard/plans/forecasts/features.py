@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.functions.casts import is_finite
-from parcelyard.functions.sales import lane_product
 from parcelyard.functions.statuses import is_delivered
 from parcelyard.functions.times import days_between, elapsed_hours
-from parcelyard.operators.joins import look_up
-from parcelyard.plans.sla.budget import OUTLET_LANES, ROUTE_COLUMNS
+from parcelyard.operators.joins import look_up, summarize
+from parcelyard.plans.sla.budget import LANE_KEY, OUTLET_LANES, ROUTE_COLUMNS, lane_of_parcel
 from parcelyard.sources.warehouse import distinct_parcels, read_table
 
 CATEGORIES = ("product", "source", "origin", "destination", "weekday", "same_city", "gaps")
@@ -37,7 +36,8 @@ def parcel_examples(spark: SparkSession, warehouse: str) -> DataFrame:
         *("quoted_days", *ROUTE_COLUMNS),
     )
     parcels = parcels.withColumns({name: F.upper(F.trim(name)) for name in ("product", "source")})
-    planned = _with_planned_days(parcels, read_table(spark, warehouse, "districts"), read_table(spark, warehouse, "lanes"))
+    districts, lanes = read_table(spark, warehouse, "districts"), read_table(spark, warehouse, "lanes")
+    planned = _with_planned_days(parcels, districts, lanes)
 
     day_counts = {
         "quote": F.coalesce("quoted_days", "lane_max"),
@@ -65,20 +65,12 @@ def parcel_examples(spark: SparkSession, warehouse: str) -> DataFrame:
 def _with_planned_days(parcels: DataFrame, districts: DataFrame, lanes: DataFrame) -> DataFrame:
     """Add both ends of the lane's range and the districts' extra days, averaged where they are listed twice."""
     for side, area in (("origin", "fwd_area_origin"), ("destination", "fwd_area_dest")):
-        extra_days = districts.groupBy("name").agg(F.avg(f"sla_{side}").alias(f"{side}_days"))
+        extra_days = summarize(districts, ["name"], F.avg(f"sla_{side}").alias(f"{side}_days"))
         parcels = look_up(parcels, extra_days, {"name": area})
-    lane = {
-        "estimate_sla_origin": "origin",
-        "estimate_sla_destination": "destination",
-        "estimate_sla_product": lane_product("product"),
-    }
-    ends = {"lane_min": r"^\s*(\d+)", "lane_max": r"(\d+)\s*$"}
-    ranges = (
-        lanes.where(F.lower("estimate_sla_type") == OUTLET_LANES)
-        .groupBy(*lane)
-        .agg(*(F.avg(F.regexp_extract("estimate_sla", end, 1).try_cast("int")).alias(name) for name, end in ends.items()))
-    )
-    return look_up(parcels, ranges, lane)
+    low, high = (F.regexp_extract("estimate_sla", end, 1).try_cast("int") for end in (r"^\s*(\d+)", r"(\d+)\s*$"))
+    offered = lanes.where(F.lower("estimate_sla_type") == OUTLET_LANES)
+    ranges = summarize(offered, LANE_KEY, F.avg(low).alias("lane_min"), F.avg(high).alias("lane_max"))
+    return look_up(parcels, ranges, lane_of_parcel())
 
 
 def _log_size(amount: Column) -> Column:

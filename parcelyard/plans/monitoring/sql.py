@@ -1,7 +1,7 @@
 """The monitoring reports in DuckDB SQL, for the default dates."""
 
 from parcelyard.plans.sla.sql import LANE_PRODUCT
-from parcelyard.plans.sql import days, exact_time, sheet, staged_time
+from parcelyard.plans.sql import csv_fields, days, exact_time, sheet, staged_time
 
 LOAD_RECONCILIATION = f"""
 WITH counts AS (
@@ -9,8 +9,9 @@ WITH counts AS (
         SELECT 'history' AS series, unnest(history).created_at AS created_at FROM shipments
         UNION ALL SELECT 'shipment', created_at FROM shipments
         UNION ALL SELECT 'package', unnest(packages).created_at FROM shipments
-        UNION ALL SELECT feed, {exact_time("split_part(line, ';', 2)")} FROM report_lines
-                  WHERE feed LIKE '%recap' AND line_no > 1
+        UNION ALL SELECT feed, {exact_time("fields[2]")} FROM (
+            SELECT feed, {csv_fields("line", ";", False)} AS fields FROM report_lines
+            WHERE feed LIKE '%recap' AND line_no > 1)
     ) WHERE stt_date BETWEEN '2021-10-01' AND '2021-11-15' GROUP BY ALL
 )
 SELECT stt_date, n['history'] AS total_history, n['shipment'] AS total_shipment, n['package'] AS total_package,

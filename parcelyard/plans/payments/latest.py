@@ -29,19 +29,14 @@ def latest_entries(ledger: DataFrame) -> DataFrame:
     return latest_rows(ledger.select(*ENTRY_COLUMNS), [WAYBILL, "pg_trx_type"], "pg_trx_created_at")
 
 
-def refresh_latest_entries(table: Table, ledger: DataFrame, changes: DataFrame) -> None:
-    """Recompute the waybills named in ``changes`` from their whole history, and leave all others as they are."""
-    history = ledger.join(summarize(changes, [WAYBILL]), WAYBILL, "left_semi")
-    table.replace_by_key(latest_entries(history), [WAYBILL], delete_keys=changes)
-
+def run_payment_latest(spark: SparkSession, warehouse: str, changes: DataFrame, target: str, export_file: str) -> None:
+    """Recompute changed waybills from their whole ledger history, and export the whole table as one CSV file.
 
-def run_payment_latest(spark: SparkSession, warehouse: str, changes: str, target: str, export_file: str) -> None:
-    """Refresh the latest entries of changed waybills, and export the whole table as one CSV file.
-
-    ``changes`` is Parquet data with a ``pg_trx_stt_no`` column, such as the night's ledger load.
+    ``changes`` needs only a ``pg_trx_stt_no`` column; the night's ledger load will do.
     """
+    history = read_table(spark, warehouse, "payment_ledger").join(summarize(changes, [WAYBILL]), WAYBILL, "left_semi")
     table = Table(spark, target)
-    refresh_latest_entries(table, read_table(spark, warehouse, "payment_ledger"), spark.read.parquet(changes))
+    table.replace_by_key(latest_entries(history), [WAYBILL], delete_keys=changes)
     write_csv_file(table.read(), export_file)
 
 
@@ -51,6 +46,5 @@ def payment_latest(spark: SparkSession, warehouse: str, changed_since: date = SN
     table, ledger = Table(spark, f"{folder}/table"), read_table(spark, warehouse, "payment_ledger")
     is_recent = F.col("loaded_at") >= midnight(changed_since)
     table.overwrite(latest_entries(ledger.where(~is_recent)))
-    refresh_latest_entries(table, ledger, ledger.where(is_recent))
-    write_csv_file(table.read(), f"{folder}/latest.csv")
+    run_payment_latest(spark, warehouse, ledger.where(is_recent), table.path, f"{folder}/latest.csv")
     return table.read()

@@ -57,7 +57,8 @@ FROM {_side_by_side(ranked)} AND b.has_query
 
 
 def _usable(vector: str) -> str:
-    return f"len({vector}) = 32 AND len([x FOR x IN {vector} IF isfinite(x)]) = 32 AND list_distinct({vector}) <> [0]"
+    magnitude = f"list_max([abs(x) FOR x IN {vector}])"
+    return f"len({vector}) = 32 AND list_count({vector}) = 32 AND {magnitude} > 0 AND isfinite({magnitude})"
 
 
 RANKED_PASSAGES = _ranked(
@@ -129,14 +130,16 @@ FROM (
 """
 
 POOLED_PASSAGE_SEARCH = f"""
-WITH pool AS (
+WITH pool AS MATERIALIZED (
     SELECT source_question_id, passage_no, passage.is_gold, passage.challenger_vec::DOUBLE[] AS vector FROM (
         SELECT question_id AS source_question_id, generate_subscripts(contexts, 1)::INTEGER AS passage_no,
                unnest(contexts) AS passage
         FROM qa_samples
     ) WHERE {_usable("passage.challenger_vec")}
 ),
-queries AS (SELECT question_id, challenger_vec::DOUBLE[] AS vector FROM qa_samples WHERE {_usable("challenger_vec")})
+queries AS MATERIALIZED (
+    SELECT question_id, challenger_vec::DOUBLE[] AS vector FROM qa_samples WHERE {_usable("challenger_vec")}
+)
 SELECT question_id,
        (row_number() OVER (PARTITION BY question_id ORDER BY round(score, 6) DESC, source_question_id, passage_no))
            ::INTEGER AS passage_rank,

@@ -1,11 +1,11 @@
 """The typed load of staged scans into the stored history, and the audit that precedes it."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelyard.clock import SNAPSHOT_TIME, local_time
 from parcelyard.functions.casts import is_missing, typed
 from parcelyard.functions.times import wall_clock
 from parcelyard.operators.ranking import latest_rows
@@ -62,26 +62,32 @@ def typed_history(staged: DataFrame) -> DataFrame:
 
 
 def run_piece_history_load(
-    spark: SparkSession, staging: str, target: str, quarantine: str, loads: Sequence[datetime] | None = None
+    spark: SparkSession,
+    staging: str,
+    target: str,
+    quarantine: str,
+    loads_from: datetime | None = None,
+    loads_before: datetime | None = None,
 ) -> None:
-    """Type the given loads of staged scans (by default all) and replace the stored history's rows by scan id."""
+    """Type a span of the staged loads (by default all), and replace the stored history's rows by scan id."""
     staged = spark.read.parquet(staging)
     require_columns(staged.columns, [*HISTORY_COLUMNS, "loaded_at"], f"The staged scan history at {staging}")
-    if loads is not None:
-        staged = staged.where(F.col("loaded_at").isin([wall_clock(load) for load in loads]))
+    if loads_from is not None:
+        staged = staged.where(F.col("loaded_at") >= wall_clock(loads_from))
+    if loads_before is not None:
+        staged = staged.where(F.col("loaded_at") < wall_clock(loads_before))
     failures = type_failures(staged, CONVERTED_COLUMNS, ["loaded_at", "history_id"])
     quarantine_values(failures, staged.select("loaded_at"), quarantine)
     Table(spark, target).replace_by_key(typed_history(staged), ["history_id"])
 
 
-def piece_history_load(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The typed scan history, after a catch-up run over the earlier loads and a nightly run over the last one."""
-    nights = read_table(spark, warehouse, "piece_scans").select("loaded_at").distinct()
-    loads = sorted(datetime.fromisoformat(text) for (text,) in nights.select(nights.loaded_at.cast("string")).collect())
+def piece_history_load(spark: SparkSession, warehouse: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The typed scan history, after a catch-up run over the earlier loads and a nightly run over the run's own."""
     folder, staging = scratch_folder(spark, "piece-history"), table_path(warehouse, "piece_scans")
-    for run in (loads[:-1], loads[-1:]):
-        run_piece_history_load(spark, staging, f"{folder}/history", f"{folder}/quarantine", run)
-    return Table(spark, f"{folder}/history").read()
+    target, quarantine, tonight = f"{folder}/history", f"{folder}/quarantine", local_time(run_time)
+    run_piece_history_load(spark, staging, target, quarantine, loads_before=tonight)
+    run_piece_history_load(spark, staging, target, quarantine, loads_from=tonight)
+    return Table(spark, target).read()
 
 
 def piece_cast_audit(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -9,7 +9,7 @@ from parcelyard.plans.scans.versions import current_scans, piece_timeline, scan_
 from parcelyard.scratch import materialize
 from parcelyard.sources.warehouse import read_table
 
-# 2^13 buckets give a standard error of about 1.1% in at most 8 KB per sketch.
+# A sketch keeps the 2^13 smallest hashes: exact up to that many parcels, with a standard error of 1.1% beyond.
 _SKETCH_BITS = 13
 
 
@@ -46,10 +46,11 @@ def hub_distinct_parcels(spark: SparkSession, warehouse: str) -> DataFrame:
     scans = scan_versions(read_table(spark, warehouse, "piece_scans"), "stt_id", "history_location").dropna()
     week_start = F.trunc(calendar_day("scanned_at"), "week")
     cells = scans.groupBy(F.col("history_location").alias("hub"), week_start.alias("week_start")).agg(
-        F.count("*").alias("scan_rows"), F.hll_sketch_agg("stt_id", _SKETCH_BITS).alias("sketch")
+        F.count("*").alias("scan_rows"), F.theta_sketch_agg("stt_id", _SKETCH_BITS).alias("sketch")
     )
     return cells.cube("hub", "week_start").agg(
-        F.sum("scan_rows").alias("scan_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("parcels")
+        F.sum("scan_rows").alias("scan_rows"),
+        F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS)).alias("parcels"),
     )
 
 

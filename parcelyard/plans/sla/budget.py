@@ -11,7 +11,7 @@ from parcelyard.functions.sales import lane_product
 from parcelyard.functions.statuses import FORCED, VOIDED, is_delivered
 from parcelyard.functions.text import empty_to_null
 from parcelyard.functions.times import add_days, days_between
-from parcelyard.operators.joins import look_up
+from parcelyard.operators.joins import look_up, summarize
 from parcelyard.plans.sla.scope import parcels_in_scope
 from parcelyard.sources.warehouse import read_table
 
@@ -20,53 +20,51 @@ ROUTE_COLUMNS = ("origin", "destination", "fwd_area_origin", "fwd_area_dest")
 
 # Lanes as they are sold at outlets; other lanes are agreed with single clients.
 OUTLET_LANES = "pos"
+LANE_KEY = ("estimate_sla_origin", "estimate_sla_destination", "estimate_sla_product")
 
-_LANE_KEY = ("estimate_sla_origin", "estimate_sla_destination", "estimate_sla_product")
+# A district's two allowances, with the parcel column that names the district.
+_DISTRICT_DAYS = {"sla_origin": "fwd_area_origin", "sla_destination": "fwd_area_dest"}
 
 
 @dataclass(frozen=True)
 class Allowances:
-    """The days granted for a parcel's origin district, its destination district and its lane.
+    """The days granted for a parcel's two districts and for its lane."""
 
-    Each table holds distinct rows, so a parcel is repeated only where the tables disagree about it, and the large
-    result needs no ``distinct`` of its own.
-    """
-
-    origins: DataFrame
-    destinations: DataFrame
+    districts: DataFrame
     lanes: DataFrame
 
     @classmethod
-    def from_tables(cls, districts: DataFrame, lanes: DataFrame, lane_type: str | None) -> "Allowances":
+    def read(cls, spark: SparkSession, warehouse: str, lane_type: str | None = OUTLET_LANES) -> "Allowances":
         """``lane_type`` None takes lanes of every type. A lane grants the third character of a range like ``2-4``."""
-        origins, destinations = (
-            districts.select("name", F.coalesce(days, F.lit(0)).alias(days)).distinct()
-            for days in ("sla_origin", "sla_destination")
-        )
-        offered = lanes if lane_type is None else lanes.where(F.col("estimate_sla_type") == lane_type)
+        lanes = read_table(spark, warehouse, "lanes")
+        if lane_type is not None:
+            lanes = lanes.where(F.col("estimate_sla_type") == lane_type)
         upper_end = empty_to_null(F.substring("estimate_sla", 3, 1)).alias("estimate_sla")
-        return cls(origins, destinations, offered.select(*_LANE_KEY, upper_end).distinct())
-
-    @classmethod
-    def read(cls, spark: SparkSession, warehouse: str, lane_type: str | None = OUTLET_LANES) -> "Allowances":
-        districts, lanes = read_table(spark, warehouse, "districts"), read_table(spark, warehouse, "lanes")
-        return cls.from_tables(districts, lanes, lane_type)
+        return cls(read_table(spark, warehouse, "districts"), lanes.select(*LANE_KEY, upper_end))
 
     def most_generous(self) -> "Allowances":
         """Only the greatest allowance of each district and lane, which gives every parcel exactly one budget."""
         return Allowances(
-            self.origins.groupBy("name").agg(F.max("sla_origin").alias("sla_origin")),
-            self.destinations.groupBy("name").agg(F.max("sla_destination").alias("sla_destination")),
-            self.lanes.groupBy(*_LANE_KEY).agg(F.max(_lane_days()).cast("string").alias("estimate_sla")),
+            summarize(self.districts, ["name"], *(F.max(days).alias(days) for days in _DISTRICT_DAYS)),
+            summarize(self.lanes, LANE_KEY, F.max(_lane_days()).cast("string").alias("estimate_sla")),
         )
 
     def budget(self, parcels: DataFrame) -> DataFrame:
-        """Add ``sla_origin``, ``sla_destination``, ``estimate_sla`` and their sum ``sla_max``; a gap counts as 0."""
-        parcels = look_up(parcels, self.origins, {"name": "fwd_area_origin"})
-        parcels = look_up(parcels, self.destinations, {"name": "fwd_area_dest"})
-        parcels = look_up(parcels, self.lanes, dict(zip(_LANE_KEY, ["origin", "destination", lane_product("product")])))
-        total = F.col("sla_origin") + F.col("sla_destination") + _lane_days()
-        return parcels.fillna(0, ["sla_origin", "sla_destination"]).withColumn("sla_max", total)
+        """Add ``sla_origin``, ``sla_destination``, ``estimate_sla`` and their sum ``sla_max``; a gap counts as 0.
+
+        The small tables are made distinct first. A parcel is then repeated only where they disagree about it, and
+        the large result needs no shuffle of its own.
+        """
+        for days, area in _DISTRICT_DAYS.items():
+            granted = self.districts.select("name", days).fillna(0).distinct()
+            parcels = look_up(parcels, granted, {"name": area}).fillna(0, [days])
+        parcels = look_up(parcels, self.lanes.distinct(), lane_of_parcel())
+        return parcels.withColumn("sla_max", F.col("sla_origin") + F.col("sla_destination") + _lane_days())
+
+
+def lane_of_parcel() -> dict[str, Column]:
+    """The key columns of the lanes table, each with its value for a parcel."""
+    return dict(zip(LANE_KEY, [F.col("origin"), F.col("destination"), lane_product("product")]))
 
 
 def with_outcome(parcels: DataFrame, today: date) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelyard.clock import SNAPSHOT_TIME
 from parcelyard.functions.sales import INTERNATIONAL_PRODUCT
-from parcelyard.operators.joins import look_up
+from parcelyard.operators.joins import look_up, summarize
 from parcelyard.plans.sla.scope import parcels_in_scope
 from parcelyard.sources.sheets import read_sheet
 
@@ -32,7 +32,7 @@ def with_routing(parcels: DataFrame, routing: DataFrame, network: DataFrame) ->
 def with_route_type(parcels: DataFrame, islands: DataFrame) -> DataFrame:
     """Add ``route_type``. Where the sheet puts a city on several islands, a parcel gets each type that results."""
     # The struct keeps null islands in the set, and a city that is not listed is treated as having one.
-    cities = islands.groupBy("lc").agg(F.collect_set(F.struct("pulau"))["pulau"].alias("islands"))
+    cities = summarize(islands, ["lc"], F.collect_set(F.struct("pulau"))["pulau"].alias("islands"))
     placed = look_up(parcels, cities.withColumnRenamed("islands", "starts"), {"lc": "origin"})
     placed = look_up(placed, cities.withColumnRenamed("islands", "ends"), {"lc": "destination"})
     starts, ends = (F.coalesce(side, F.array(F.lit(None).cast("string"))) for side in ("starts", "ends"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelyard.clock import SNAPSHOT_TIME, local_time
 from parcelyard.functions.sales import NEXT_DAY_PRODUCT, display_product, lane_product, source_group
 from parcelyard.functions.times import in_lookback, month_label
-from parcelyard.operators.joins import look_up
+from parcelyard.operators.joins import look_up, summarize
 from parcelyard.sources.sheets import read_sheet
 from parcelyard.sources.warehouse import distinct_parcels, read_table
 
@@ -23,13 +23,9 @@ def recent_parcels(parcels: DataFrame, run_time: datetime, lookback_days: int =
 
 def with_agreed_product(parcels: DataFrame, overrides: DataFrame) -> DataFrame:
     """Set ``product`` to next-day for corporate clients whose agreement says so, whatever they booked."""
-    agreements = (
-        overrides.where((F.col("sla_edit") == "Onepack") & F.col("nama_customer").isNotNull())
-        .select("code_customer", F.lit(NEXT_DAY_PRODUCT).alias("agreed_product"))
-        .distinct()
-    )
-    corporate_client = F.when(F.col("source") == "CORPORATE", F.col("client_code"))
-    matched = look_up(parcels, agreements, {"code_customer": corporate_client})
+    agreed = overrides.where((F.col("sla_edit") == "Onepack") & F.col("nama_customer").isNotNull())
+    clients = summarize(agreed, ["code_customer"]).withColumn("agreed_product", F.lit(NEXT_DAY_PRODUCT))
+    matched = look_up(parcels, clients, {"code_customer": "client_code"}, only_if=F.col("source") == "CORPORATE")
     return matched.withColumn("product", F.coalesce("agreed_product", "product")).drop("agreed_product")
 
 

@@ -37,7 +37,7 @@ def area_zones(areas: DataFrame, zone_map: DataFrame) -> DataFrame:
     first, second, third = _pieces("fwd_area_dest")
     place, rest = _without_tag(F.concat(first, F.lit(","), second)), F.trim(_without_tag(third))
     matched = look_up(areas, villages, {"threelc": "destination", "place": F.rtrim(place), "regency": rest})
-    matched = look_up(matched, subdistricts, {"threelc": "destination", "place": F.when(rest == "", F.trim(place))})
+    matched = look_up(matched, subdistricts, {"threelc": "destination", "place": F.trim(place)}, only_if=rest == "")
     return matched.select(
         "destination",
         "fwd_area_dest",

@@ -82,7 +82,7 @@ def open_parcel_deadlines(
     )
     budgets = waybill_budgets(parcels, Allowances.read(spark, warehouse, lane_type=None))
     needs_budget = ~F.col("product").eqNullSafe(NEXT_DAY_PRODUCT)
-    budgeted = look_up(rows, budgets, {"stt_no": F.when(needs_budget, F.col("stt_no"))})
+    budgeted = look_up(rows, budgets, {"stt_no": "stt_no"}, only_if=needs_budget)
     return with_deadlines(budgeted, "sla_max", run_time)
 
 

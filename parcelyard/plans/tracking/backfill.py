@@ -30,7 +30,7 @@ def recorded_lookup(responses: DataFrame) -> Lookup:
         attempts = responses.select(
             F.col("sttno").alias("key"), status.eqNullSafe(200).alias("ok"), "fetched_at", "request_id", status, "body"
         )
-        best = last_row(attempts.join(keys, "key", "left_semi"), ["key"], ["ok", "fetched_at", "request_id"])
+        best = last_row(attempts, ["key"], ["ok", "fetched_at", "request_id"])
         failure = F.coalesce(F.concat(F.lit("HTTP "), status.cast("string")), F.lit("timeout"))
         error = F.when(F.col("ok").isNull(), "never asked").when(~F.col("ok"), failure)
         answers = keys.join(best, "key", "left")

@@ -1,13 +1,17 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import posixpath
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelyard.filesystem import FileSystem
 
-_RUN_FOLDER = f"parcelyard-{uuid4().hex}"
+_scope = ContextVar("scratch_scope", default=f"parcelyard-{uuid4().hex}")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,8 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused folder of this run."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid4().hex[:12]}"
+    """A new, unused folder. It stays unless it is taken within ``temporary_scratch``."""
+    return f"{shared_folder(spark)}/{_scope.get()}/{label}-{uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -35,7 +39,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this process made. DataFrames that read from them become unusable."""
-    folder = f"{shared_folder(spark)}/{_RUN_FOLDER}"
-    FileSystem(spark, folder).remove_scratch(folder)
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch folders of the block under a new folder, and remove that folder when the block ends."""
+    root = shared_folder(spark)
+    with FileSystem(spark, root).working_folder(root, "parcelyard") as folder:
+        outer = _scope.set(posixpath.basename(folder))
+        try:
+            yield
+        finally:
+            _scope.reset(outer)

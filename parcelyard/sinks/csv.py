@@ -1,6 +1,5 @@
 """CSV exports. Quoting follows RFC 4180, spaces are kept, and null and empty text are both an empty field."""
 
-import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -32,7 +31,7 @@ def write_csv_file(
     fields = F.array(*(F.col(name).cast("string") for name in rows.columns))
     names = F.lit(list(header or rows.columns))
     header_line = rows.sparkSession.range(0, 1, 1, 1).select(dialect.join(names))
-    write_file(header_line.union(rows.select(dialect.join(fields))), *posixpath.split(path))
+    write_file(header_line.union(rows.select(dialect.join(fields))), path)
 
 
 def _writer(rows: DataFrame, by: str | None, dialect: Dialect) -> DataFrameWriter:

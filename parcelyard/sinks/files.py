@@ -1,25 +1,25 @@
 """Text files with given names. Tasks write parts in parallel, and the parts of each file are then joined."""
 
-from collections.abc import Iterator, Sequence
+import posixpath
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from parcelyard.filesystem import FileSystem
 
+# Spark's readers skip names that start with an underscore, so they never see unfinished parts.
+_PARTS = "_parts"
 _PARALLEL_RENAMES = 8
 
 
-def write_file(lines: DataFrame, folder: str, name: str) -> None:
-    """Write a one-column DataFrame as the lines of ``folder/name``, in the order of its partitions."""
-    fs = FileSystem(lines.sparkSession, folder or ".")
-    with _parts_folder(fs, folder or ".") as parts:
+def write_file(lines: DataFrame, path: str) -> None:
+    """Write a one-column DataFrame as the lines of the file ``path``, in the order of its partitions."""
+    fs = FileSystem(lines.sparkSession, path)
+    with fs.working_folder(posixpath.dirname(path) or ".", _PARTS) as parts:
         lines.write.text(parts, compression="none")
-        fs.publish(_parts_in_order(fs, parts), f"{folder or '.'}/{name}")
+        fs.publish(_parts_in_order(fs, parts), path)
 
 
 def write_files(lines: DataFrame, root: str, order: Sequence[str] = ("line_no",)) -> None:
@@ -29,24 +29,14 @@ def write_files(lines: DataFrame, root: str, order: Sequence[str] = ("line_no",)
     """
     fs = FileSystem(lines.sparkSession, root)
     position = ["file_path", *order]
-    with _parts_folder(fs, root) as parts:
+    with fs.working_folder(root, _PARTS) as parts:
         ordered = lines.repartitionByRange(*position).sortWithinPartitions(*position)
-        ordered.select("file_path", F.col("line")).write.partitionBy("file_path").text(parts, compression="none")
+        ordered.select("file_path", "line").write.partitionBy("file_path").text(parts, compression="none")
         targets = {name: _below(root, unquote(name.removeprefix("file_path="))) for name in fs.names(parts)}
         with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
             list(pool.map(lambda name: fs.publish(_parts_in_order(fs, f"{parts}/{name}"), targets[name]), targets))
 
 
-@contextmanager
-def _parts_folder(fs: FileSystem, parent: str) -> Iterator[str]:
-    """A new folder beside the targets, hidden from Spark's readers and removed afterwards."""
-    folder = f"{parent}/_parts-{uuid4().hex}"
-    try:
-        yield folder
-    finally:
-        fs.remove_scratch(folder)
-
-
 def _parts_in_order(fs: FileSystem, folder: str) -> list[str]:
     names = sorted(fs.names(folder), key=lambda name: (int(name.split("-")[1]), len(name), name))
     return [f"{folder}/{name}" for name in names]

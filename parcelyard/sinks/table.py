@@ -92,7 +92,8 @@ class Table:
         if manifest.files:
             replaced = self._scan(manifest, files) if delete_keys is None else delete_keys
             touched = self._files_with(manifest, replaced.select(*keys))
-            files += self._rewritten(manifest, touched, lambda rows: surviving_rows(rows, replaced, keys, batch_column))
+            survivors = surviving_rows(self._scan(manifest, touched), replaced, keys, batch_column)
+            files += self._swap(manifest, touched, survivors, keys)
         self._commit(manifest, batch.schema, files, step)
 
     def merge(
@@ -106,11 +107,11 @@ class Table:
         if _has_taken(manifest, step):
             return
         if not manifest.files:
-            files = self._write(combine(batch).select(*batch.columns))
+            files = self._write(combine(batch))
         else:
-            news = batch if self._has_few_files(manifest) else materialize(batch, "merge")
+            news = batch if self._has_few_files(manifest) else materialize(combine(batch), "merge")
             touched = self._files_with(manifest, news.select(*keys))
-            files = self._rewritten(manifest, touched, lambda rows: combine(rows.unionByName(news)))
+            files = self._swap(manifest, touched, combine(self._scan(manifest, touched).unionByName(news)), keys)
         self._commit(manifest, batch.schema, files, step)
 
     def unused_files(self) -> list[str]:
@@ -155,10 +156,15 @@ class Table:
     def _files_in(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in self._fs.names(f"{self.path}/{folder}")]
 
-    def _rewritten(self, manifest: Manifest, touched: list[str], change: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The table's files after the rows of the ``touched`` ones have been passed through ``change``."""
-        untouched = sorted(set(manifest.files) - set(touched))
-        return untouched + self._write(change(self._scan(manifest, touched)))
+    def _swap(self, manifest: Manifest, touched: list[str], rows: DataFrame, keys: Sequence[str]) -> list[str]:
+        """The table's files with ``rows`` written in place of the ``touched`` ones.
+
+        A large table gets them in key ranges. Keys grow with time, so old rows settle into files that later batches
+        leave alone. The row hash lets a hot key span several ranges.
+        """
+        if not self._has_few_files(manifest):
+            rows = rows.repartitionByRange(*keys, F.xxhash64(*rows.columns))
+        return sorted(set(manifest.files) - set(touched)) + self._write(rows)
 
     def _has_few_files(self, manifest: Manifest) -> bool:
         return len(manifest.files) <= int(self.spark.conf.get(FEW_FILES_SETTING, str(DEFAULT_FEW_FILES)))

@@ -78,7 +78,10 @@ def read_records(spark: SparkSession, root: str, entries: Sequence[str], dialect
 
 
 def assemble_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Join text lines (``file_path``, ``block``, ``position`` within the block, ``line``) into numbered records."""
+    """Join text lines (``file_path``, ``block``, ``position`` within the block, ``line``) into numbered records.
+
+    A quote that is never closed does not swallow the rest of its file: from there on every line is a record.
+    """
     in_block = Window.partitionBy(*_BLOCK).orderBy("position")
     line, has_quote = F.col("line"), F.col("line").contains('"')
     lines = lines.withColumns(
@@ -88,15 +91,19 @@ def assemble_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
         }
     )
     lines = _chain_quote_states(lines, in_block)
-    readings = lines.withColumns(
-        {
-            "from_outside": _reading(F.col("open_from_outside"), False, in_block),
-            "from_inside": _reading(F.col("open_from_inside"), True, in_block),
-        }
-    )
-    reading = F.when(F.col("starts_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
-    numbered = readings.join(_block_starts(lines), _BLOCK, "left").withColumns(
-        {"line_no": F.col("records_before") + reading["record"], "is_whole": reading["is_whole"]}
+
+    is_open = _as_block_starts("open")
+    was_open = F.coalesce(F.lag(is_open).over(in_block), "starts_inside")
+    record_no = F.col("records_before") + F.count_if(~is_open).over(in_block) + is_open.cast("long")
+    is_unclosed = record_no > F.col("records_in_file")
+    place_in_file = F.col("lines_before") + F.row_number().over(in_block)
+    ends_with_crlf = line.endswith("\r") & (is_unclosed | ~is_open)
+    numbered = lines.join(_block_starts(lines), _BLOCK, "left").select(
+        *_BLOCK,
+        "position",
+        F.when(is_unclosed, place_in_file).otherwise(record_no).alias("line_no"),
+        (is_unclosed | ~(was_open | is_open)).alias("is_whole"),
+        F.when(ends_with_crlf, F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
     )
 
     pieces = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
@@ -105,8 +112,7 @@ def assemble_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
         .groupBy("file_path", "line_no")
         .agg(F.array_join(pieces["line"], "\n").alias("line"))
     )
-    records = numbered.where("is_whole").select("file_path", "line_no", "line").unionByName(mended)
-    return records.withColumn("line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
+    return numbered.where("is_whole").select("file_path", "line_no", "line").unionByName(mended)
 
 
 def _chain_quote_states(steps: DataFrame, order: WindowSpec) -> DataFrame:
@@ -127,26 +133,35 @@ def _chain_quote_states(steps: DataFrame, order: WindowSpec) -> DataFrame:
     )
 
 
-def _reading(is_open: Column, starts_inside: bool, in_block: WindowSpec) -> Column:
-    """Under one assumption about its start: the block's record that a line belongs to, and whether it is all of it."""
-    ended_before = F.count_if(~is_open).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
-    was_open = F.lag(is_open, 1, starts_inside).over(in_block)
-    return F.struct((ended_before + 1).alias("record"), (~was_open & ~is_open).alias("is_whole"))
-
-
 def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block: whether it starts inside a quoted field, and how many records of its file end before it."""
+    """Per block: whether it starts inside a quoted field, and how many records and lines of its file precede it."""
     blocks = lines.groupBy(*_BLOCK).agg(
+        F.count("*").alias("lines"),
         F.count_if(~F.col("open_from_outside")).alias("ends_from_outside"),
         F.count_if(~F.col("open_from_inside")).alias("ends_from_inside"),
         F.max_by("open_from_outside", "position").alias("open_from_outside"),
         F.max_by("open_from_inside", "position").alias("open_from_inside"),
     )
-    in_file = Window.partitionBy("file_path").orderBy("block")
-    blocks = _chain_quote_states(blocks, in_file)
-    blocks = blocks.withColumn("starts_inside", F.lag("open_from_outside", 1, False).over(in_file))
-    ends = F.when(F.col("starts_inside"), F.col("ends_from_inside")).otherwise(F.col("ends_from_outside"))
-    return blocks.select(*_BLOCK, "starts_inside", (F.sum(ends).over(in_file) - ends).alias("records_before"))
+    file = Window.partitionBy("file_path")
+    in_file = file.orderBy("block")
+    starts_inside = F.lag("open_from_outside", 1, False).over(in_file)
+    ends = _as_block_starts("ends")
+    return (
+        _chain_quote_states(blocks, in_file)
+        .withColumn("starts_inside", starts_inside)
+        .select(
+            *_BLOCK,
+            "starts_inside",
+            (F.sum(ends).over(in_file) - ends).alias("records_before"),
+            (F.sum("lines").over(in_file) - F.col("lines")).alias("lines_before"),
+            F.sum(ends).over(file).alias("records_in_file"),
+        )
+    )
+
+
+def _as_block_starts(name: str) -> Column:
+    """Of the two versions of a column, the one that fits how the block really starts."""
+    return F.when(F.col("starts_inside"), F.col(f"{name}_from_inside")).otherwise(F.col(f"{name}_from_outside"))
 
 
 def _literal(path: str) -> str:

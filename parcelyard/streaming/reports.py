@@ -8,7 +8,7 @@ from parcelyard.plans.reports.fields import PARCEL_REPORT_COLUMNS
 from parcelyard.plans.reports.landing import restore_feed
 from parcelyard.scratch import scratch_folder
 from parcelyard.sources.landing import list_files, read_records, relative_path
-from parcelyard.streaming.runner import FILES_PER_BATCH, follow, replay_batch_size, watch
+from parcelyard.streaming.runner import FILES_PER_BATCH, follow, replay_batch_size, result_folder, watch
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -20,7 +20,7 @@ def run_booking_report_stream(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> None:
-    """Clean each new file under ``landing`` once, and write its rows to ``<store>/bookings`` under their report date.
+    """Clean each new file under ``landing`` once, and write its rows to ``<store>/result`` under their report date.
 
     The stream carries only file names; a batch's files are then read in parallel blocks like any other report. Each
     batch owns one subfolder per date, which a repeat of the batch overwrites.
@@ -31,7 +31,7 @@ def run_booking_report_stream(
         records = read_records(spark, landing, [path for (path,) in batch.collect()], BOOKING_FORMAT.dialect)
         rows = clean_bookings(records, f"{store}/quarantine").withColumn("step", F.lit(step))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("created_at", "step").parquet(f"{store}/bookings")
+        writer.partitionBy("created_at", "step").parquet(result_folder(store))
 
     follow(files.select(relative_path(spark, landing).alias("file_path")), store, apply, poll_seconds)
 
@@ -39,7 +39,7 @@ def run_booking_report_stream(
 def cleaned_bookings(spark: SparkSession, store: str) -> DataFrame:
     """The rows that the job with this ``store`` has written so far."""
     schema = ", ".join(["created_at date", *(f"{name} string" for name in PARCEL_REPORT_COLUMNS)])
-    return spark.read.schema(schema).parquet(f"{store}/bookings").select("created_at", *PARCEL_REPORT_COLUMNS)
+    return spark.read.schema(schema).parquet(result_folder(store)).select("created_at", *PARCEL_REPORT_COLUMNS)
 
 
 def booking_report_stream(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -6,14 +6,25 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelyard.filesystem import FileSystem
 from parcelyard.functions.times import calendar_day
 from parcelyard.operators.joins import without_keys
-from parcelyard.scratch import scratch_folder
+from parcelyard.scratch import scratch_folder, temporary_scratch
 from parcelyard.sinks.table import Table
 from parcelyard.sources.warehouse import SCHEMAS, read_table
 
 FILES_PER_BATCH = 1000
 
+# The columns of each raw table that the streaming jobs use.
+STREAMED_COLUMNS = {
+    "parcels": ("stt_id", "stt_no", "stt_booked_at", "loaded_at"),
+    "payment_ledger": ("*",),
+    "piece_scans": (
+        *("history_id", "stt_piece_id", "stt_id", "history_actor_id", "history_status", "history_location"),
+        *("history_created_at", "loaded_at"),
+    ),
+}
+
 # A replay of a whole table is worked off in about this many micro-batches.
 REPLAY_BATCHES = 3
 
@@ -23,20 +34,30 @@ _REMEMBER_FILES = "36500d"
 
 def watch(spark: SparkSession, folder: str, file_format: str, schema: str, files_per_batch: int) -> DataFrame:
     """The rows of all files that are in ``folder`` or will arrive there, at any depth."""
+    FileSystem(spark, folder).make_folder(folder)
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": _REMEMBER_FILES}
     return spark.readStream.load(folder, file_format, schema, **options)
 
 
 def arriving_rows(spark: SparkSession, inbox: str, table: str, files_per_batch: int) -> DataFrame:
     """The loads of a raw table as they arrive in ``inbox``, under the table's declared schema."""
-    return watch(spark, inbox, "parquet", SCHEMAS[table], files_per_batch)
+    return watch(spark, inbox, "parquet", SCHEMAS[table], files_per_batch).select(*STREAMED_COLUMNS[table])
 
 
 def follow(stream: DataFrame, store: str, apply: Callable[[DataFrame, str], None], poll_seconds: int | None) -> None:
-    """Call ``apply(batch, step)`` for each micro-batch. After a stop, the last one may come again under its name."""
+    """Call ``apply(batch, step)`` for each micro-batch. After a stop, the last one may come again under its name.
+
+    If nothing has ever arrived, one empty batch is applied, so that readers find an empty result and not none.
+    """
+    spark = stream.sparkSession
+
+    def apply_step(batch: DataFrame, step: str) -> None:
+        with temporary_scratch(spark):
+            apply(batch, step)
+
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     query = (
-        stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
+        stream.writeStream.foreachBatch(lambda batch, number: apply_step(batch, f"batch-{number}"))
         .option("checkpointLocation", f"{store}/checkpoint")
         .trigger(**trigger)
         .start()
@@ -45,11 +66,17 @@ def follow(stream: DataFrame, store: str, apply: Callable[[DataFrame, str], None
         query.awaitTermination()
     finally:
         query.stop()
+    if not FileSystem(spark, store).exists(result_folder(store)):
+        apply_step(spark.createDataFrame([], stream.schema), "empty")
+
+
+def result_folder(store: str) -> str:
+    return f"{store}/result"
 
 
 def result_table(spark: SparkSession, store: str) -> Table:
     """The table that the job with this ``store`` keeps current."""
-    return Table(spark, f"{store}/result")
+    return Table(spark, result_folder(store))
 
 
 def first_sightings(rows: DataFrame, seen: Table, step: str) -> DataFrame:
@@ -67,7 +94,7 @@ def first_sightings(rows: DataFrame, seen: Table, step: str) -> DataFrame:
 def replay_inbox(spark: SparkSession, warehouse: str, table: str) -> tuple[str, int]:
     """Lay a table's past loads out week by week in a new inbox. Returns it with the files to take per batch."""
     inbox = scratch_folder(spark, f"{table}-inbox")
-    rows = read_table(spark, warehouse, table)
+    rows = read_table(spark, warehouse, table).select(*STREAMED_COLUMNS[table])
     rows.withColumn("week", F.trunc(calendar_day("loaded_at"), "week")).write.partitionBy("week").parquet(inbox)
     return inbox, replay_batch_size(len(spark.read.schema(rows.schema).parquet(inbox).inputFiles()))
 
