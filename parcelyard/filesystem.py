@@ -70,17 +70,16 @@ class FileSystem:
             self._fs.delete(self._path(folder), True)
 
     def _concatenate(self, parts: list[JavaObject]) -> JavaObject:
-        first, *rest = parts
-        if self._fs.hasPathCapability(first, "fs.capability.paths.concat"):
-            # HDFS refuses to append empty files.
-            if rest := [part for part in rest if self._fs.getFileStatus(part).getLen()]:
-                self._fs.concat(first, self._array(self._path, rest))
-            return first
-        whole = first.suffix(".whole")
-        with closing(self._fs.create(whole, False)) as output:
-            for part in parts:
-                with closing(self._fs.open(part)) as stream:
-                    stream.transferTo(output)
+        whole = parts[0].suffix(".whole")
+        filled = [part for part in parts if self._fs.getFileStatus(part).getLen()]
+        if filled and self._fs.hasPathCapability(whole, "fs.capability.paths.concat"):
+            self._fs.createNewFile(whole)
+            self._fs.concat(whole, self._array(self._path, filled))
+        else:
+            with closing(self._fs.create(whole, False)) as output:
+                for part in filled:
+                    with closing(self._fs.open(part)) as stream:
+                        stream.transferTo(output)
         return whole
 
     def _rename_over(self, source: JavaObject, target: JavaObject) -> None:

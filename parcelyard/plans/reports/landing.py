@@ -15,8 +15,8 @@ from parcelyard.sources.warehouse import read_feeds, read_table
 # Parcel reports are comma-separated; every other feed uses semicolons.
 PARCEL_REPORT_FEEDS = ("booking", "delivery", "delivery_split")
 
-# Where files go whose name gives no date.
-UNDATED_FOLDER = "undated"
+# Where files go whose name gives no date. The underscore keeps jobs from picking them up.
+UNDATED_FOLDER = "_undated"
 
 
 def restore_feed(spark: SparkSession, warehouse: str, feed: str) -> str:

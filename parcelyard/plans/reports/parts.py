@@ -100,16 +100,17 @@ def _merged_lines(rows: DataFrame, records: DataFrame, columns: Sequence[str]) -
     """The lines of the merged reports. Each has the columns of its own parts, in the order they first appear."""
     report = F.coalesce(_merged_path(), F.concat(F.lit(f"{UNDATED_FOLDER}/"), _merged_name())).alias("report")
     index = (F.array_position(F.lit(list(columns)), F.col("clean_name")) - 1).cast("int").alias("index")
+
+    # Ordering by the length of the name first puts part 10 after part 9.
+    part = F.struct(F.length("file_path").alias("length"), "file_path").alias("part")
     first_uses = (
         DELIVERY_FORMAT.header_fields(records)
         .groupBy(report, "clean_name")
-        .agg(F.min(F.struct("file_path", "column_no", "raw_name", index)).alias("use"))
+        .agg(F.min(F.struct(part, "column_no", "raw_name", index)).alias("use"))
     )
     layouts = summarize(first_uses, ["report"], F.sort_array(F.collect_list("use")).alias("uses"))
     layouts = materialize(layouts.select("report", "uses.raw_name", "uses.index"), "report-layouts")
 
-    # Ordering by the length of the name first puts part 10 after part 9.
-    part = F.struct(F.length("file_path").alias("length"), "file_path").alias("part")
     line = COMMA.join(F.transform("index", lambda place: F.get("values", place))).alias("line")
     placed = rows.select(report, part, "line_no", "values").join(layouts, "report")
     body = placed.select("report", "part", "line_no", line)

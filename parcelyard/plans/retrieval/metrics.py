@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelyard.plans.retrieval.ranking import BASE, CHALLENGER, TOP_K, query_entities, ranked_passages
+from parcelyard.plans.retrieval.ranking import BASE, CHALLENGER, TOP_K, query_entities, ranked_passages, target_marks
 from parcelyard.sources.warehouse import read_table
 
 # A gain in mean recall above this decides for the challenger even if it separates worse.
@@ -13,8 +13,8 @@ DECISIVE_RECALL_GAIN = 0.05
 GAIN_DECIMALS = 9
 
 
-def per_question(ranked: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Per question and model: recall at ``k``, the gap between gold and distractor scores, and the target's rank."""
+def per_question(ranked: DataFrame, k: int, *further: Column) -> DataFrame:
+    """Per question and model: recall at ``k``, the gap between gold and distractor scores, and further aggregates."""
     gold, rank, score = F.col("is_gold"), F.col("passage_rank"), F.col("score")
     totals = (
         ranked.where(rank.isNotNull())
@@ -26,7 +26,7 @@ def per_question(ranked: DataFrame, k: int = TOP_K) -> DataFrame:
             F.avg(F.when(~gold, score)).alias("distractor_mean"),
             (F.avg(F.when(gold, score)) - F.avg(F.when(~gold, score))).alias("separation"),
             F.count_if(gold & (rank <= k)).alias("hits"),
-            F.min(F.when(F.col("is_target"), rank)).alias("target_rank"),
+            *further,
         )
     )
     return totals.withColumn("recall", F.try_divide("hits", "gold"))
@@ -51,7 +51,7 @@ def compare_models(questions: DataFrame, base: str, challenger: str, k: int = TO
 
 def question_metrics(spark: SparkSession, warehouse: str, k: int = TOP_K) -> DataFrame:
     """Per question and model: recall at ``k`` and the gap between its gold and distractor scores."""
-    return per_question(ranked_passages(read_table(spark, warehouse, "qa_samples")), k).drop("target_rank")
+    return per_question(ranked_passages(read_table(spark, warehouse, "qa_samples")), k)
 
 
 def retrieval_model_choice(
@@ -65,13 +65,14 @@ def retrieval_model_vote(
     spark: SparkSession, warehouse: str, base: str = BASE, challenger: str = CHALLENGER, k: int = TOP_K
 ) -> DataFrame:
     """Per question, the challenger wins if it is better on at least two of target rank, separation and recall."""
-    ranked = ranked_passages(read_table(spark, warehouse, "qa_samples"), [base, challenger])
+    ranked = ranked_passages(read_table(spark, warehouse, "qa_samples"), [base, challenger], is_target=target_marks())
+    target_rank = F.min(F.when(F.col("is_target"), F.col("passage_rank"))).alias("target_rank")
 
     def gain(metric: str) -> Column:
         return F.max(_under(challenger, metric)) - F.max(_under(base, metric))
 
     gains = (
-        per_question(ranked, k)
+        per_question(ranked, k, target_rank)
         .where(F.col("separation").isNotNull())
         .groupBy("question_id")
         .agg(

@@ -8,7 +8,8 @@ from parcelyard.operators.neighbours import approximate_neighbours, exact_neighb
 from parcelyard.plans.retrieval.ranking import CHALLENGER, TOP_K
 from parcelyard.sources.warehouse import read_table
 
-CHALLENGER_DIMENSIONS = 32
+# The length of the challenger's vectors.
+DIMENSIONS = 32
 
 _HIT_COLUMNS = ("question_id", "passage_rank", "source_question_id", "passage_no", "score")
 
@@ -17,19 +18,18 @@ def queries_and_pool(questions: DataFrame, model: str, dimensions: int) -> tuple
     """The questions and the passages that have a usable vector under ``model``."""
     usable = is_usable_vector("vector", dimensions)
     queries = questions.select("question_id", F.col(f"{model}_vec").alias("vector"))
-    passages = questions.select(
-        "question_id", "contexts.is_gold", F.posexplode(f"contexts.{model}_vec").alias("index", "vector")
-    ).select(
+    labelled = F.arrays_zip(F.col("contexts.is_gold").alias("is_gold"), F.col(f"contexts.{model}_vec").alias("vector"))
+    passages = questions.select("question_id", F.posexplode(labelled).alias("index", "passage")).select(
         F.col("question_id").alias("source_question_id"),
         (F.col("index") + 1).alias("passage_no"),
-        F.get("is_gold", "index").eqNullSafe(True).alias("is_gold"),
-        "vector",
+        F.col("passage.is_gold").eqNullSafe(True).alias("is_gold"),
+        "passage.vector",
     )
     return queries.where(usable), passages.where(usable)
 
 
 def pooled_passage_search(
-    spark: SparkSession, warehouse: str, k: int = TOP_K, model: str = CHALLENGER, dimensions: int = CHALLENGER_DIMENSIONS
+    spark: SparkSession, warehouse: str, k: int = TOP_K, model: str = CHALLENGER, dimensions: int = DIMENSIONS
 ) -> DataFrame:
     """The ``k`` passages of the whole pool most similar to each question, marking those that are its own gold."""
     queries, pool = queries_and_pool(read_table(spark, warehouse, "qa_samples"), model, dimensions)
@@ -39,7 +39,7 @@ def pooled_passage_search(
 
 
 def pooled_search_approx(
-    spark: SparkSession, warehouse: str, k: int = TOP_K, model: str = CHALLENGER, dimensions: int = CHALLENGER_DIMENSIONS
+    spark: SparkSession, warehouse: str, k: int = TOP_K, model: str = CHALLENGER, dimensions: int = DIMENSIONS
 ) -> DataFrame:
     """Approximately the ``k`` most similar passages, for pools too large to compare with every question."""
     queries, pool = queries_and_pool(read_table(spark, warehouse, "qa_samples"), model, dimensions)

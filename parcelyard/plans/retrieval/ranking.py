@@ -35,33 +35,36 @@ def main_entity() -> Column:
     return empty_to_null(F.lower(F.get(F.get("sub_questions.entities", 0), 0)))
 
 
-def ranked_passages(questions: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
-    """One row per question, model and passage, with its ``score``, ``passage_rank``, ``is_gold`` and ``is_target``.
+def ranked_passages(questions: DataFrame, models: Sequence[str] = MODELS, **labels: Column) -> DataFrame:
+    """One row per question, model and passage, with ``passage_rank``, ``passage_no``, ``score`` and ``is_gold``.
+
+    Each of ``labels`` is an array with one element per passage, and becomes a further column.
 
     A question's candidates lie in its own row, so they are sorted there and nothing is shuffled. A question without
     passages keeps one row per model, with a null rank.
     """
     lengths = F.struct(*(norm(f"{model}_vec").alias(model) for model in models))
-    rankings = F.create_map(*(part for model in models for part in (F.lit(model), _ranking(model))))
-    per_model = questions.withColumn("norms", computed_once(lengths)).select(
-        "question_id", main_entity().alias("entity"), F.explode(rankings).alias("model", "ranking")
+    rankings = F.create_map(*(part for model in models for part in (F.lit(model), _ranking(model, labels))))
+    return (
+        questions.withColumn("norms", computed_once(lengths))
+        .select("question_id", F.explode(rankings).alias("model", "ranking"))
+        .select("question_id", "model", F.posexplode_outer("ranking").alias("index", "passage"))
+        .select("question_id", "model", (F.col("index") + 1).alias("passage_rank"), "passage.*")
+        .fillna(False, "is_gold")
     )
-    title = F.col("passage.title")
-    return per_model.select("*", F.posexplode_outer("ranking").alias("index", "passage")).select(
-        "question_id",
-        "model",
-        (F.col("index") + 1).alias("passage_rank"),
-        "passage.passage_no",
-        "passage.score",
-        "passage.is_gold",
-        title,
-        ((F.length(title) < TARGET_TITLE_LIMIT) & F.lower(title).contains(F.col("entity"))).alias("is_target"),
+
+
+def target_marks() -> Column:
+    """Per passage: whether it is titled after the question's main entity."""
+    entity = main_entity()
+    return F.transform(
+        "contexts.title", lambda title: (F.length(title) < TARGET_TITLE_LIMIT) & F.lower(title).contains(entity)
     )
 
 
 def top_passages(spark: SparkSession, warehouse: str, k: int = TOP_K) -> DataFrame:
     """The best ``k`` of each question's own passages under each model, marked as gold or distractor."""
-    ranked = ranked_passages(read_table(spark, warehouse, "qa_samples"))
+    ranked = ranked_passages(read_table(spark, warehouse, "qa_samples"), title=F.col("contexts.title"))
     return ranked.where(F.col("passage_rank") <= k).select(
         "question_id",
         "model",
@@ -75,7 +78,8 @@ def top_passages(spark: SparkSession, warehouse: str, k: int = TOP_K) -> DataFra
 
 def target_passage_rank(spark: SparkSession, warehouse: str) -> DataFrame:
     """Where the passage titled after a question's main entity stands in each model's full ranking."""
-    ranked = ranked_passages(read_table(spark, warehouse, "qa_samples").where(main_entity().isNotNull()))
+    questions = read_table(spark, warehouse, "qa_samples").where(main_entity().isNotNull())
+    ranked = ranked_passages(questions, is_target=target_marks())
     target_rank = F.when(F.col("is_target"), F.col("passage_rank"))
     return ranked.groupBy("question_id", "model").agg(
         F.min(target_rank).alias("target_rank"),
@@ -84,18 +88,18 @@ def target_passage_rank(spark: SparkSession, warehouse: str) -> DataFrame:
     )
 
 
-def _ranking(model: str) -> Column:
+def _ranking(model: str, labels: dict[str, Column]) -> Column:
     """A question's passages, best first; ties keep the order in which they are listed."""
-
-    def scored(passage: Column, index: Column) -> Column:
-        return F.struct(
-            (index + 1).alias("passage_no"),
-            cosine(f"{model}_vec", passage[f"{model}_vec"], F.col("norms")[model]).alias("score"),
-            passage["is_gold"].eqNullSafe(True).alias("is_gold"),
-            passage["title"].alias("title"),
-        )
+    vectors = F.col(f"contexts.{model}_vec")
+    fields = {
+        "passage_no": F.transform(vectors, lambda _, index: index + 1),
+        "score": F.transform(vectors, lambda vector: cosine(f"{model}_vec", vector, F.col("norms")[model])),
+        "is_gold": F.col("contexts.is_gold"),
+        **labels,
+    }
 
     def keyed(passage: Column) -> Column:
         return F.struct((-F.round(passage["score"], SCORE_DECIMALS)).alias("key"), passage.alias("passage"))
 
-    return F.sort_array(F.transform(F.transform("contexts", scored), keyed))["passage"]
+    passages = F.arrays_zip(*(values.alias(name) for name, values in fields.items()))
+    return F.sort_array(F.transform(passages, keyed))["passage"]

@@ -14,27 +14,29 @@ from parcelyard.sources.warehouse import read_table
 
 def passage_features(questions: DataFrame) -> DataFrame:
     """One row per passage with its label ``is_gold`` and an array of numeric ``signals`` that never use labels."""
-    entity_lists = F.array_compact("sub_questions.entities")
-    entities = F.filter(F.transform(F.flatten(entity_lists), lambda name: F.lower(name)), lambda name: name != "")
-    known = F.struct(
+    entities = F.transform(F.flatten(F.array_compact("sub_questions.entities")), lambda name: F.lower(name))
+    asked = F.struct(
         _words("question").alias("words"),
-        entities.alias("entities"),
+        F.filter(entities, lambda name: name != "").alias("entities"),
         *(_cosines(model).alias(model) for model in MODELS),
     )
-    passages = questions.select("question_id", "contexts", computed_once(known).alias("asked")).select(
-        "question_id", "asked.*", F.posexplode("contexts").alias("index", "passage")
+    candidates = F.arrays_zip("contexts.title", "contexts.text", "contexts.is_gold", *(f"asked.{m}" for m in MODELS))
+    passages = (
+        questions.withColumn("asked", computed_once(asked))
+        .withColumn("best", computed_once(F.struct(*(F.array_max(f"asked.{m}").alias(m) for m in MODELS))))
+        .select("question_id", "asked.words", "asked.entities", "best", candidates.alias("candidates"))
+        .select("*", F.posexplode("candidates").alias("index", "passage"))
     )
-    lowered = F.struct(F.lower("passage.title").alias("title"), F.lower("passage.text").alias("text"))
-    passages = passages.withColumn("lowered", computed_once(lowered))
 
     signals = []
     for model in MODELS:
-        score = F.get(model, "index")
-        signals += [score, score == 0, F.when(score != 0, score - F.array_max(model))]
-    for text in (F.col("lowered.title"), F.col("lowered.text")):
-        shared_words = F.array_size(F.array_intersect("words", _words(text)))
-        signals += [_mentions_entity(text), F.try_divide(shared_words, F.array_size("words")), F.log1p(F.length(text))]
-    signals.append(F.array_contains("entities", F.col("lowered.title")))
+        score = F.col("passage")[model]
+        signals += [score, score == 0, F.when(score != 0, score - F.col("best")[model])]
+    title, text = F.lower("passage.title"), F.lower("passage.text")
+    for part in (title, text):
+        shared_words = F.array_size(F.array_intersect("words", _words(part)))
+        signals += [_mentions_entity(part), F.try_divide(shared_words, F.array_size("words")), F.log1p(F.length(part))]
+    signals.append(F.array_contains("entities", title))
     numbers = F.array(*(F.coalesce(signal.cast("double"), F.lit(0.0)) for signal in signals))
     passage_no = (F.col("index") + 1).alias("passage_no")
     return passages.select("question_id", passage_no, "passage.is_gold", numbers.alias("signals"))

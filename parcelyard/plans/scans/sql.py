@@ -2,7 +2,7 @@
 
 from parcelyard.plans.scans.history import CONVERTED_COLUMNS, HISTORY_COLUMNS
 from parcelyard.plans.scans.journeys import MILESTONES
-from parcelyard.plans.sql import CURRENT_SCANS, DISTINCT_PARCELS, days, integer, staged_time
+from parcelyard.plans.sql import CURRENT_SCANS, DISTINCT_PARCELS, TIMED_SCAN_VERSIONS, days, integer, staged_time
 
 
 def _converted(name: str) -> str:
@@ -154,3 +154,10 @@ SELECT source, target, (sum(seconds) // count(*))::BIGINT AS cost FROM (
     WINDOW piece AS (PARTITION BY stt_piece_id ORDER BY scanned_at, history_id)
 ) WHERE source <> target AND seconds > 0 GROUP BY ALL
 """
+
+EXACT_PARCELS_PER_HUB = f"""
+SELECT history_location AS hub, date_trunc('week', scanned_at)::DATE AS week_start, count(*) AS scan_rows,
+       count(DISTINCT stt_id) AS parcels
+FROM {TIMED_SCAN_VERSIONS} WHERE stt_id IS NOT NULL AND history_location IS NOT NULL
+GROUP BY CUBE (hub, week_start)
+"""

@@ -88,10 +88,12 @@ def run_tracking_backfill(
     store: str,
     keys_per_batch: int = 2,
     keys_per_wave: int = 1_000_000,
+    folder_per_batch: bool = False,
 ) -> DataFrame:
     """Look up the waybills listed in the files under ``key_files``, and write and return their history events.
 
-    A restart asks only for the keys that have no answer yet, so a stop costs at most one wave of requests.
+    A restart asks only for the keys that have no answer yet, so a stop costs at most one wave of requests. The batch
+    number is a column unless ``folder_per_batch`` is set, which suits only large batches.
     """
     if keys_per_batch < 1 or keys_per_wave < 1:
         raise ValueError("keys_per_batch and keys_per_wave must be at least 1")
@@ -100,7 +102,7 @@ def run_tracking_backfill(
     fetch_missing_answers(keys, lookup, answers, keys_per_wave)
     answered = with_parcel(look_up(keys, answers.read(), {"key": "sttno"}))
     events = materialize(tracking_events(answered, keys_per_batch), "tracking-events")
-    write_csv(events, store, "events")
+    write_csv(events, store, "events", by="batch" if folder_per_batch else None)
     write_csv(unanswered_keys(answered), store, "unanswered")
     return events
 

@@ -1,20 +1,26 @@
 """Helpers for building small warehouses and comparing results."""
 
+import csv
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from importlib import import_module
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from parcelyard import catalog
+from parcelyard.filesystem import FileSystem
 from parcelyard.sources.warehouse import SCHEMAS, table_path
 
 
@@ -52,6 +58,43 @@ def write_text(root: Path, files: dict[str, str]) -> str:
     return str(root)
 
 
+def csv_rows(path: Path, separator: str = ";") -> list[dict[str, str]]:
+    """The records of a CSV file, or of all CSV files below a folder, as Python's own parser reads them."""
+    rows = []
+    for file in [path] if path.is_file() else sorted(path.rglob("*.csv")):
+        with file.open(newline="", encoding="utf-8") as text:
+            rows += csv.DictReader(text, delimiter=separator)
+    return rows
+
+
+def evaluate(spark: SparkSession, expression: Column, schema: str, rows: Iterable) -> list:
+    """The value of an expression for each of the rows, in order. One-column rows may be bare values."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row if isinstance(row, tuple) else (row,))) for row in rows]
+    inputs = spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
+    return inputs.select(expression).toArrow().column(0).to_pylist()
+
+
+def assert_maps(spark: SparkSession, function: Callable[[Column], Column], cases: dict) -> None:
+    """``function`` of a text column turns each key of ``cases`` into its value."""
+    assert dict(zip(cases, evaluate(spark, function(F.col("text")), "text string", cases))) == cases
+
+
+@contextmanager
+def stop_at_commit(monkeypatch, number: int) -> Iterator[None]:
+    """Expect the block to be cut off just before its ``number``-th table change takes effect."""
+    create_text, calls = FileSystem.create_text, count(1)
+
+    def create_or_stop(self, path: str, text: str) -> None:
+        if next(calls) == number:
+            raise OSError("simulated stop")
+        create_text(self, path, text)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
+        patch.setattr(FileSystem, "create_text", create_or_stop)
+        yield
+
+
 def run_sql(warehouse: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
