@@ -5,6 +5,7 @@ A command's options are the parameters of its function, so the two cannot drift
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from pkgutil import resolve_name
@@ -66,6 +67,8 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("parcelyard").setLevel(logging.INFO)
     with build_session(f"parcelyard {options.function.__name__}") as spark:
         execute(spark, options)
 

@@ -36,17 +36,16 @@ def look_up(
     return rows.join(table.withColumnsRenamed(hidden), condition, "left").drop(*hidden.values())
 
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def with_keys(rows: DataFrame, keys: DataFrame, are_distinct: bool = False) -> DataFrame:
     """The rows that agree with a row of ``keys`` in all its columns. Here null equals null."""
-    return _filter_by_keys(rows, keys, "left_semi")
+    return _filter_by_keys(rows, keys if are_distinct else keys.distinct(), "left_semi")
 
 
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def without_keys(rows: DataFrame, keys: DataFrame, are_distinct: bool = False) -> DataFrame:
     """The rows that ``with_keys`` leaves out."""
-    return _filter_by_keys(rows, keys, "left_anti")
+    return _filter_by_keys(rows, keys if are_distinct else keys.distinct(), "left_anti")
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    names = keys.columns
-    wanted = summarize(keys, names).toDF(*(f"_wanted_{name}" for name in names))
-    return rows.join(wanted, all_of(F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in names), how)
+    wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
+    return rows.join(wanted, all_of(F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns), how)

@@ -37,9 +37,9 @@ def collapse_batches(batches: DataFrame, keys: Sequence[str], batch_column: str)
     That is every key's rows from its last batch, plus all rows with a null key. A job that has several nights to
     catch up thus changes its table once.
     """
-    scoped = batches.withColumn("_scope", _null_key_scope(keys, batch_column))
-    last = summarize(scoped, [*keys, "_scope"], F.max(batch_column).alias(batch_column))
-    return with_keys(batches, last.drop("_scope"))
+    scope = _null_key_scope(keys, batch_column).alias("_scope")
+    last = batches.groupBy(*keys, scope).agg(F.max(batch_column).alias(batch_column))
+    return with_keys(batches, last.drop("_scope"), are_distinct=True)
 
 
 def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

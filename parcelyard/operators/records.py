@@ -15,7 +15,7 @@ from parcelyard.functions.delimited import Dialect
 from parcelyard.functions.text import clean_header, empty_to_null
 
 # Records join facts about their file in blocks of this many lines, which spreads a huge file over many tasks.
-BLOCK_LINES = 100_000
+BLOCK_LINES = 10_000
 
 # More distinct column names than this mean that the files are not reports of one kind.
 MAX_COLUMNS = 2000

@@ -1,16 +1,19 @@
-"""Neighbours, running totals and as-of joins along the time order of each key.
+"""Neighbours, running totals and as-of joins along the order of each key's rows.
 
-A window over a key sends all its rows to one task. For the few keys with very many rows, ``Timeline`` cuts the
-window into one-minute segments, reduces each segment to one row, and passes only those rows along the key.
+A window over a key sends all its rows to one task. ``Timeline`` takes the few keys with very many rows aside, sorts
+them into segments of even size, reduces each segment to one row, and passes only those rows along the key.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from parcelyard.functions.times import MINUTE, time_slot
+from parcelyard.scratch import materialize
+
+SEGMENT = "_segment"
 
 BUSY_KEY_ROWS_SETTING = "spark.parcelyard.busyKeyRows"
 DEFAULT_BUSY_KEY_ROWS = 20_000
@@ -18,102 +21,121 @@ DEFAULT_BUSY_KEY_ROWS = 20_000
 # Only the busiest keys are split. Any other key has under a thousandth of the rows and takes the plain window.
 MAX_BUSY_KEYS = 1000
 
+_WindowFunction = Callable[[Column, WindowSpec], Column]
+
 
-def busy_keys(rows: DataFrame, key: str) -> tuple:
-    """The values of ``key`` that have too many rows for one window task. Reads only that column."""
+def busy_keys(rows: DataFrame, key: str, weight: str | None = None) -> list:
+    """The values of ``key`` with too many rows for one window task. ``weight`` tells how many a row stands for."""
     threshold = int(rows.sparkSession.conf.get(BUSY_KEY_ROWS_SETTING, str(DEFAULT_BUSY_KEY_ROWS)))
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > threshold)
-    return tuple(row[key] for row in counts.orderBy(F.desc("count")).limit(MAX_BUSY_KEYS).collect())
+    sizes = rows.dropna(subset=key).groupBy(key).agg((F.sum(weight) if weight else F.count("*")).alias("size"))
+    busiest = sizes.where(F.col("size") > threshold).orderBy(F.desc("size")).limit(MAX_BUSY_KEYS)
+    return [row[key] for row in busiest.collect()]
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each non-null ``key``, ordered by ``time`` and then ``tiebreak``.
-
-    ``busy`` lists the keys to split, usually from ``busy_keys``. It changes the plan and never the result.
-    """
+    """Rows ordered within each key. Build one with ``of``, chain its methods, and take the result from ``rows``."""
 
     key: str
-    time: str
-    tiebreak: str
-    busy: tuple = ()
-
-    def previous(self, rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+    order: Sequence[str]
+    quiet: DataFrame
+    busy: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, order: Sequence[str], busy: Sequence = ()) -> Self:
+        """``key`` must not be null. ``busy`` lists the keys to split; it changes the plan and never the result."""
+        quiet = rows.withColumn(SEGMENT, F.lit(0))
+        if not busy:
+            return cls(key, order, quiet, None)
+        is_busy = F.col(key).isin(*busy)
+        segments = rows.where(is_busy).repartitionByRange(key, *order).withColumn(SEGMENT, F.spark_partition_id())
+        return cls(key, order, quiet.where(~is_busy), materialize(segments, "busy-keys"))
+
+    def rows(self) -> DataFrame:
+        return (self.quiet if self.busy is None else self.quiet.unionByName(self.busy)).drop(SEGMENT)
+
+    def previous(self, name: str, columns: Sequence[str]) -> Self:
         """Add the struct ``name`` with ``columns`` of the row before; null on a key's first row."""
         value = F.struct(*columns)
-        return self._carry(rows, name, value, F.max_by(value, self._position), _lag, _lag, F.coalesce)
+        return self._carry(name, value, F.max_by(value, F.struct(*self.order)), _lag, _lag, F.coalesce)
 
-    def following(self, rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+    def following(self, name: str, columns: Sequence[str]) -> Self:
         """Add the struct ``name`` with ``columns`` of the row after; null on a key's last row."""
         value = F.struct(*columns)
-        return self._carry(rows, name, value, F.min_by(value, self._position), _lead, _lead, F.coalesce)
+        return self._carry(name, value, F.min_by(value, F.struct(*self.order)), _lead, _lead, F.coalesce)
 
-    def last_known(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+    def last_known(self, name: str, value: Column) -> Self:
         """Add the last non-null ``value`` up to and including each row."""
-        last = F.max_by(value, F.when(value.isNotNull(), self._position))
-        return self._carry(rows, name, value, last, _running(_last_value, 0), _running(_last_value, -1), F.coalesce)
+        last = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
+        return self._carry(name, value, last, _running(_last_value, 0), _running(_last_value, -1), F.coalesce)
 
-    def running_total(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+    def running_total(self, name: str, value: Column) -> Self:
         """Add the sum of a non-null ``value`` up to and including each row."""
-        return self._carry(rows, name, value, F.sum(value), _running(F.sum, 0), _running(F.sum, -1), _add)
+        return self._carry(name, value, F.sum(value), _running(F.sum, 0), _running(F.sum, -1), _add)
 
-    @property
-    def _position(self) -> Column:
-        return F.struct(self.time, self.tiebreak)
+    def collapse_runs(self, run_number: str, labels: Sequence[str], *aggregates: Column) -> Self:
+        """Reduce each run of consecutive rows, which share ``run_number`` and ``labels``, to one row."""
+
+        def collapse(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(self.key, run_number, *labels).agg(*aggregates, F.min(SEGMENT).alias(SEGMENT))
+
+        busy = None if self.busy is None else materialize(collapse(self.busy), "busy-keys")
+        return replace(self, order=[run_number], quiet=collapse(self.quiet), busy=busy)
 
     def _carry(
         self,
-        rows: DataFrame,
         name: str,
         value: Column,
         segment_summary: Column,
-        within_segment: Callable[[Column, WindowSpec], Column],
-        across_segments: Callable[[Column, WindowSpec], Column],
+        within_segment: _WindowFunction,
+        across_segments: _WindowFunction,
         combine: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        order = [self.time, self.tiebreak]
-        if not self.busy:
-            return rows.withColumn(name, within_segment(value, Window.partitionBy(self.key).orderBy(*order)))
-
-        segment = [self.key, "_segment"]
-        split = rows.withColumn("_segment", F.when(F.col(self.key).isin(*self.busy), time_slot(self.time, MINUTE)))
-        carried = across_segments(F.col("_summary"), Window.partitionBy(self.key).orderBy("_segment"))
-        summaries = split.where(F.col("_segment").isNotNull()).groupBy(*segment).agg(segment_summary.alias("_summary"))
-        local = split.withColumn(name, within_segment(value, Window.partitionBy(*segment).orderBy(*order)))
-        return (
-            local.join(summaries.select(*segment, carried.alias("_carried")), segment, "left")
+    ) -> Self:
+        def within(rows: DataFrame, *group: str) -> DataFrame:
+            return rows.withColumn(name, within_segment(value, Window.partitionBy(*group).orderBy(*self.order)))
+
+        quiet = within(self.quiet, self.key)
+        if self.busy is None:
+            return replace(self, quiet=quiet)
+        summaries = self.busy.groupBy(self.key, SEGMENT).agg(segment_summary.alias("_carried"))
+        carried = across_segments(F.col("_carried"), Window.partitionBy(self.key).orderBy(SEGMENT))
+        busy = (
+            within(self.busy, self.key, SEGMENT)
+            .join(summaries.withColumn("_carried", carried), [self.key, SEGMENT], "left")
             .withColumn(name, combine(F.col(name), F.col("_carried")))
-            .select(*local.drop("_segment").columns)
+            .drop("_carried")
         )
+        return replace(self, quiet=quiet, busy=busy)
 
 
 def as_of_join(
-    rows: DataFrame, events: DataFrame, key: str, row_time: str, event_time: str, tiebreak: str
+    rows: DataFrame, events: DataFrame, key: str, row_time: str, event_time: str, event_id: str, busy: Sequence = ()
 ) -> DataFrame:
     """Give each row the columns of its key's latest event at or before ``row_time``, or nulls if there is none.
 
-    Rows and events are merged into one timeline, so the work is their sum and never their product. Events at the
-    same time are ordered by ``tiebreak``.
+    Rows and events are merged into one timeline, so the work is their sum and never their product. Of events at the
+    same time, the one with the greatest integer ``event_id`` is the latest.
     """
-    event_columns = [name for name in events.columns if name != key]
     matchable = F.col(key).isNotNull() & F.col(row_time).isNotNull()
-    no_tiebreak = F.lit(None).cast(events.schema[tiebreak].dataType)
-
-    def entries(source: DataFrame, time: str, is_row: bool, tie: Column, payload: Column) -> DataFrame:
-        turn = F.struct(F.lit(is_row).alias("is_row"), tie.alias("tie"))
-        return source.select(key, F.col(time).alias("_time"), turn.alias("_turn"), payload)
-
-    asked = entries(rows.where(matchable), row_time, True, no_tiebreak, F.struct(*rows.columns).alias("_row"))
-    known = entries(
-        events.dropna(subset=[key, event_time]),
-        event_time,
-        False,
-        F.col(tiebreak),
-        F.struct(*event_columns).alias("_event"),
+
+    # Rows follow the events of their own time. The hash only lets many rows of one instant be spread over segments.
+    asked = rows.where(matchable).select(
+        key,
+        F.col(row_time).alias("time"),
+        F.lit(True).alias("is_row"),
+        F.xxhash64(*rows.columns).alias("tiebreak"),
+        F.struct(*rows.columns).alias("row"),
+    )
+    known = events.dropna(subset=[key, event_time]).select(
+        key,
+        F.col(event_time).alias("time"),
+        F.lit(False).alias("is_row"),
+        F.col(event_id).alias("tiebreak"),
+        F.struct(*(name for name in events.columns if name != key)).alias("event"),
     )
     merged = asked.unionByName(known, allowMissingColumns=True)
-    timeline = Timeline(key, "_time", "_turn", busy_keys(merged, key))
-    matched = timeline.last_known(merged, "_match", F.col("_event")).where("_turn.is_row").select("_row.*", "_match.*")
+    timeline = Timeline.of(merged, key, ["time", "is_row", "tiebreak"], busy)
+    matched = timeline.last_known("match", F.col("event")).rows().where("is_row").select("row.*", "match.*")
     return matched.unionByName(rows.where(~matchable), allowMissingColumns=True)
 
 
@@ -133,5 +155,5 @@ def _add(own: Column, carried: Column) -> Column:
     return own + F.coalesce(carried, F.lit(0))
 
 
-def _running(aggregate: Callable[[Column], Column], last_row: int) -> Callable[[Column, WindowSpec], Column]:
+def _running(aggregate: Callable[[Column], Column], last_row: int) -> _WindowFunction:
     return lambda value, window: aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, last_row))

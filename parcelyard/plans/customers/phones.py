@@ -11,6 +11,9 @@ from parcelyard.sources.warehouse import distinct_parcels, read_table
 
 _PHONES = ("sender_phone", "consignee_phone")
 
+# Each task builds one sketch and one task merges them all, so their number is bounded.
+_MAX_SKETCHES = 10_000
+
 
 def phone_validity(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every distinct customer phone with its repaired form, whether that is a plausible mobile number, and its uses."""
@@ -33,7 +36,7 @@ def frequent_phones(spark: SparkSession, warehouse: str, min_share: float = 0.00
     """
     typed = read_table(spark, warehouse, "parcels").select(F.explode(F.array(*_PHONES)).alias("phone"))
     phones = typed.where(F.col("phone").rlike("[0-9]")).select(digits_only("phone").alias("phone"))
-    (candidates,) = phones.freqItems(["phone"], support=min_share / 2).first()
+    (candidates,) = phones.coalesce(_MAX_SKETCHES).freqItems(["phone"], support=min_share / 2).first()
     candidate = F.when(F.col("phone").isin(candidates), F.col("phone"))
     counts = phones.groupBy(candidate.alias("phone")).agg(F.count("*").alias("uses"))
     total = counts.agg(F.sum("uses")).scalar()
@@ -50,7 +53,7 @@ def customer_identity(spark: SparkSession, warehouse: str, max_accounts_per_phon
     senders = read_table(spark, warehouse, "parcels").select(
         F.trim("shipment_id").alias("shipment_id"), phone_key("sender_phone").alias("phone")
     )
-    uses = orders.join(senders.dropna(), "shipment_id").select("phone", "customer_id").distinct()
+    uses = orders.join(senders.dropna().distinct(), "shipment_id").select("phone", "customer_id").distinct()
     phones = summarize(uses, ["phone"], F.min("customer_id").alias("first_user"), F.count("*").alias("users"))
     links = uses.join(phones.where(F.col("users").between(2, max_accounts_per_phone)), "phone")
 

@@ -1,7 +1,7 @@
-"""Delivery times: their percentiles, and two linear models that judge a parcel when it is booked.
+"""Delivery times: their percentiles, and two linear models that assess a parcel when it is booked.
 
 Features are hashed, so cities and products that training never saw need no special handling. A stored model is a
-Spark ML pipeline.
+Spark ML pipeline. Training needs a new folder for it, so a model that is in use is never overwritten.
 """
 
 from datetime import date

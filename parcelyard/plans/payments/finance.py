@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parcelyard.functions.columns import money
 from parcelyard.functions.times import calendar_day
 from parcelyard.operators.joins import summarize
-from parcelyard.operators.timeline import as_of_join
+from parcelyard.operators.timeline import as_of_join, busy_keys
 from parcelyard.plans.payments.latest import WAYBILL
 from parcelyard.plans.payments.wide import signed_amount
 from parcelyard.plans.scans.journeys import parcel_scans
@@ -60,11 +60,14 @@ def payment_booking_check(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def payment_status_as_of(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every ledger entry with the status and hub that its parcel had at that moment, to audit fees and penalties."""
-    ledger = read_table(spark, warehouse, "payment_ledger")
-    entries = ledger.select("pg_trx_id", WAYBILL, "pg_trx_type", "pg_trx_created_at").distinct()
+    ledger, staged = read_table(spark, warehouse, "payment_ledger"), read_table(spark, warehouse, "piece_scans")
     waybills = summarize(read_table(spark, warehouse, "parcels"), ["stt_id", "stt_no"]).toDF("stt_id", WAYBILL)
-    scans = parcel_scans(read_table(spark, warehouse, "piece_scans")).join(waybills, "stt_id").drop("stt_id")
-    matched = as_of_join(entries, scans, WAYBILL, "pg_trx_created_at", "scanned_at", tiebreak="history_id")
+    scans_per_parcel = staged.groupBy("stt_id").count().join(waybills, "stt_id").drop("stt_id")
+    busy = busy_keys(scans_per_parcel.unionByName(ledger.select(WAYBILL, F.lit(1).alias("count"))), WAYBILL, "count")
+
+    entries = ledger.select("pg_trx_id", WAYBILL, "pg_trx_type", "pg_trx_created_at").distinct()
+    scans = parcel_scans(staged).join(waybills, "stt_id").drop("stt_id")
+    matched = as_of_join(entries, scans, WAYBILL, "pg_trx_created_at", "scanned_at", "history_id", busy)
     return matched.drop("pg_trx_created_at")
 
 

@@ -21,11 +21,8 @@ def hub_peak_load(spark: SparkSession, warehouse: str) -> DataFrame:
     """
     staged = read_table(spark, warehouse, "piece_scans")
     scans = current_scans(staged, "stt_piece_id", "history_location").withColumnRenamed("history_location", "hub")
-    stays = (
-        piece_timeline(staged)
-        .following(scans, "next", ["scanned_at"])
-        .where((F.col("hub") != "") & (F.col("next.scanned_at") > F.col("scanned_at")))
-    )
+    steps = piece_timeline(scans, staged).following("next", ["scanned_at"]).rows()
+    stays = steps.where((F.col("hub") != "") & (F.col("next.scanned_at") > F.col("scanned_at")))
     changes = stays.select("hub", F.posexplode(F.array("scanned_at", "next.scanned_at")).alias("is_end", "instant"))
     instants = changes.groupBy("hub", calendar_day("instant").alias("day"), "instant").agg(
         F.sum(1 - F.col("is_end")).alias("started"), F.sum("is_end").alias("ended")
@@ -57,7 +54,7 @@ def hub_distinct_parcels(spark: SparkSession, warehouse: str) -> DataFrame:
 def hub_links(staged: DataFrame) -> DataFrame:
     """``source``, ``target`` and ``cost`` of every pair of hubs that pieces moved between: their mean whole seconds."""
     scans = current_scans(staged, "stt_piece_id", "history_location").where(F.col("history_location") != "")
-    steps = piece_timeline(staged).following(scans, "next", ["history_location", "scanned_at"])
+    steps = piece_timeline(scans, staged).following("next", ["history_location", "scanned_at"]).rows()
     moves = steps.select(
         F.col("history_location").alias("source"),
         F.col("next.history_location").alias("target"),

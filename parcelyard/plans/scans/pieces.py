@@ -1,7 +1,5 @@
 """Single pieces: the states they pass through and what they weigh."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,16 +14,15 @@ _STATE = ["history_status", "history_location"]
 def piece_status_intervals(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each piece's scans as gapless intervals of equal status and hub, so its state at any moment can be looked up."""
     staged = read_table(spark, warehouse, "piece_scans")
-    timeline = piece_timeline(staged)
-    scans = timeline.previous(current_scans(staged, "stt_piece_id", *_STATE), "before", _STATE)
     changes = ~F.struct(*_STATE).eqNullSafe(F.col("before"))
     intervals = (
-        timeline.running_total(scans, "interval_no", changes.cast("int"))
-        .groupBy("stt_piece_id", "interval_no", *_STATE)
-        .agg(F.min("scanned_at").alias("valid_from"), F.count("*").alias("scans"))
+        piece_timeline(current_scans(staged, "stt_piece_id", *_STATE), staged)
+        .previous("before", _STATE)
+        .running_total("interval_no", changes.cast("int"))
+        .collapse_runs("interval_no", _STATE, F.min("scanned_at").alias("valid_from"), F.count("*").alias("scans"))
+        .following("next", ["valid_from"])
     )
-    closed = replace(timeline, time="valid_from", tiebreak="interval_no").following(intervals, "next", ["valid_from"])
-    return closed.select(
+    return intervals.rows().select(
         "stt_piece_id",
         F.col("interval_no").cast("int"),
         *_STATE,

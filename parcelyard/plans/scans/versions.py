@@ -21,6 +21,6 @@ def current_scans(staged: DataFrame, *columns: str) -> DataFrame:
     return latest.where(latest.scanned_at.isNotNull()).drop("loaded_at")
 
 
-def piece_timeline(staged: DataFrame) -> Timeline:
-    """The order of each piece's scans."""
-    return Timeline("stt_piece_id", "scanned_at", "history_id", busy_keys(staged, "stt_piece_id"))
+def piece_timeline(scans: DataFrame, staged: DataFrame) -> Timeline:
+    """Each piece's ``scans`` in order. Busy pieces are found in ``staged``, where that takes only one column."""
+    return Timeline.of(scans, "stt_piece_id", ["scanned_at", "history_id"], busy_keys(staged, "stt_piece_id"))

@@ -68,7 +68,7 @@ def lane_of_parcel() -> dict[str, Column]:
 
 
 def with_outcome(parcels: DataFrame, today: date) -> DataFrame:
-    """Judge parcels that have a ``sla_max``.
+    """Measure parcels against their budget ``sla_max``.
 
     Adds the due time ``eta_sla``, the days taken ``act_sla``, the verdict ``on_process``, and ``diff_sla``, which is
     the days taken once there is a delivery time and the days left until then.

@@ -4,13 +4,13 @@ Each run recomputes a trailing window of bookings and replaces the stored rows b
 window keep the row of their last run.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.clock import SNAPSHOT_TIME, last_runs
-from parcelyard.functions.times import days_between
+from parcelyard.functions.times import days_between, midnight
 from parcelyard.plans.scans.journeys import (
     MILESTONES,
     STRETCHES,
@@ -46,14 +46,19 @@ _PARCEL_COLUMNS = (
 
 
 def mart_batch(
-    spark: SparkSession, warehouse: str, run_time: datetime, lookback_days: int = LOOKBACK_DAYS
+    spark: SparkSession,
+    warehouse: str,
+    run_time: datetime,
+    lookback_days: int = LOOKBACK_DAYS,
+    scans_since: date | None = None,
 ) -> DataFrame:
     """The mart rows of one run. A parcel has several where lookups disagree or its waybill was reused."""
 
     def sheet(name: str) -> DataFrame:
         return read_sheet(spark, warehouse, name)
 
-    scans = parcel_scans(read_table(spark, warehouse, "piece_scans"))
+    staged = read_table(spark, warehouse, "piece_scans")
+    scans = parcel_scans(staged if scans_since is None else staged.where(F.col("loaded_at") >= midnight(scans_since)))
     rows = parcels_in_scope(spark, warehouse, run_time, *_PARCEL_COLUMNS, lookback_days=lookback_days)
     rows = with_zone(rows, sheet("zones"))
 
@@ -79,10 +84,19 @@ def parcel_ages(parcels: DataFrame, run_time: datetime, lookback_days: int = LOO
 
 
 def run_sla_mart(
-    spark: SparkSession, warehouse: str, target: str, run_time: datetime, lookback_days: int = LOOKBACK_DAYS
+    spark: SparkSession,
+    warehouse: str,
+    target: str,
+    run_time: datetime,
+    lookback_days: int = LOOKBACK_DAYS,
+    scans_since: date | None = None,
 ) -> None:
-    """Refresh the 80-column delivery-promise mart for the parcels booked within the lookback."""
-    batch = mart_batch(spark, warehouse, run_time, lookback_days)
+    """Refresh the 80-column delivery-promise mart for the parcels booked within the lookback.
+
+    All scans are considered by default. With years of history, set ``scans_since`` to a date before the lookback,
+    and older loads are not read.
+    """
+    batch = mart_batch(spark, warehouse, run_time, lookback_days, scans_since)
     Table(spark, target).replace_by_key(batch, ["stt_no"], batch_column="now")
 
 

@@ -53,8 +53,8 @@ SELECT stt_id,
                 THEN 'BUKALAPAK'
             WHEN (n = '88' AND pad = 0 AND s = 'TK') OR contains(shipment_id, 'T1') OR (pad IN (1, 2, 3) AND s[1] = 'T')
                 THEN 'TOKOPEDIA'
-            WHEN n = '88' OR (s = 'AG' AND (pad = 1 OR (pad = 0 AND n = '81'))) OR (pad <= 1 AND s IN ('AD', 'AS', 'AP'))
-                THEN 'CUST APP'
+            WHEN n = '88' OR (s = 'AG' AND (pad = 1 OR (pad = 0 AND n = '81')))
+                OR (pad <= 1 AND s IN ('AD', 'AS', 'AP')) THEN 'CUST APP'
             WHEN n = '19' AND booked_by_type = 'pos' THEN 'CBP'
             ELSE 'OTHER' END AS channel
 FROM (

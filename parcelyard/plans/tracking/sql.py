@@ -56,7 +56,8 @@ FROM (
 
 TRACKING_SCAN_GAPS = f"""
 WITH events AS (
-    SELECT request_id, sttno, event ->> 'status_code' AS status_code, {exact_time("(event ->> 'datetime')")} AS event_time
+    SELECT request_id, sttno, event ->> 'status_code' AS status_code,
+           {exact_time("(event ->> 'datetime')")} AS event_time
     FROM (SELECT *, unnest(history) AS event FROM {_ANSWERS} WHERE http_status = 200)
 )
 SELECT sttno, status_code, event_time, EXISTS (SELECT 1 FROM parcels WHERE stt_no = sttno) AS known_waybill,

@@ -1,10 +1,14 @@
 """The record of what a load set aside, kept as tables under a job's quarantine folder."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from parcelyard.operators.records import header_lines, rejected
 from parcelyard.sinks.table import Table
 
+logger = logging.getLogger(__name__)
+
 
 def quarantine_records(parsed: DataFrame, records: DataFrame, quarantine: str) -> None:
     """Store the rejected ``parsed`` records in ``<quarantine>/records``.
@@ -12,9 +16,16 @@ def quarantine_records(parsed: DataFrame, records: DataFrame, quarantine: str) -
     Earlier entries for the files in ``records`` go, so a rerun doubles nothing and a corrected file clears its own.
     """
     table = Table(parsed.sparkSession, f"{quarantine}/records")
-    table.replace_by_key(rejected(parsed), ["file_path"], delete_keys=header_lines(records))
+    _log(table.replace_by_key(rejected(parsed), ["file_path"], delete_keys=header_lines(records)), "reason", table)
 
 
 def quarantine_values(failures: DataFrame, loads: DataFrame, quarantine: str) -> None:
     """Store values that failed their type in ``<quarantine>/values``, in place of earlier entries for ``loads``."""
-    Table(failures.sparkSession, f"{quarantine}/values").replace_by_key(failures, loads.columns, delete_keys=loads)
+    table = Table(failures.sparkSession, f"{quarantine}/values")
+    _log(table.replace_by_key(failures, loads.columns, delete_keys=loads), "column_name", table)
+
+
+def _log(entries: DataFrame, kind: str, table: Table) -> None:
+    if logger.isEnabledFor(logging.INFO):
+        counts = dict(sorted(entries.groupBy(kind).count().collect()))
+        logger.info("Set aside in %s: %s", table.path, counts or "nothing")

@@ -6,8 +6,9 @@ appears. A stop at any moment leaves the old or the new table. One job writes to
 """
 
 import json
+import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ from parcelyard.operators.joins import with_keys
 from parcelyard.operators.maintenance import surviving_rows
 from parcelyard.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # Rewriting this few files is cheaper than finding out which of them a change touches, and merges small ones.
 FEW_FILES_SETTING = "spark.parcelyard.rewriteAllUpToFiles"
 DEFAULT_FEW_FILES = 16
@@ -26,17 +29,23 @@ DEFAULT_FEW_FILES = 16
 
 @dataclass(frozen=True)
 class Manifest:
+    """One version of a table, with the last named step that it has taken and the files that this step inserted."""
+
     version: int = 0
     schema: dict | None = None
     files: list[str] = field(default_factory=list)
     step: str | None = None
+    step_files: list[str] = field(default_factory=list)
+
+    def has_taken(self, step: str | None) -> bool:
+        return step is not None and step == self.step
 
 
 class Table:
     """The table stored under ``path``.
 
-    Changes that would do harm if repeated take a ``step`` name. They do nothing if the last named step that the
-    table took has that name, which makes it safe to run them again after a stop.
+    A change that would do harm if repeated can be given a ``step`` name. It is skipped if that is the last named
+    step the table took, which makes it safe to run again after a stop.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -49,14 +58,14 @@ class Table:
 
     def read(self) -> DataFrame:
         """The present rows. Later changes do not affect the DataFrame."""
-        manifest = self._existing_manifest()
+        manifest = self._manifest()
+        if not manifest.version:
+            raise FileNotFoundError(f"There is no table at {self.path}")
         return self._scan(manifest, manifest.files)
 
     def rows_around(self, keys: DataFrame) -> DataFrame:
         """At least the rows whose value in the first column of ``keys`` occurs there, skipping files that have none."""
-        manifest = self._existing_manifest()
-        rows = self._scan(manifest, manifest.files)
-        return rows if self._has_few_files(manifest) else rows.where(_in_range_of(keys))
+        return self.read() if self._has_few_files(self._manifest()) else self.read().where(_in_range_of(keys))
 
     def rows_with(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``keys`` in all its columns, null equal to null."""
@@ -64,14 +73,18 @@ class Table:
 
     def overwrite(self, rows: DataFrame, step: str | None = None) -> None:
         """Replace the whole table. ``rows`` may be derived from ``read()``."""
-        manifest = self._manifest()
-        if not _has_taken(manifest, step):
-            self._commit(manifest, rows.schema, self._write(rows), step)
+        manifest = replace(self._manifest(), schema=rows.schema.jsonValue())
+        if not manifest.has_taken(step):
+            self._commit(manifest, self._write(rows), [], step)
 
-    def append(self, rows: DataFrame, step: str | None = None) -> None:
+    def append(self, rows: DataFrame, step: str | None = None) -> DataFrame:
+        """Insert ``rows`` and return them as stored. A repeated step returns what it inserted the first time."""
         manifest = self._manifest_for(rows)
-        if not _has_taken(manifest, step):
-            self._commit(manifest, rows.schema, manifest.files + self._write(rows), step)
+        if manifest.has_taken(step):
+            return self._scan(manifest, manifest.step_files)
+        inserted = self._write(rows)
+        self._commit(manifest, manifest.files, inserted, step)
+        return self._scan(manifest, inserted)
 
     def replace_by_key(
         self,
@@ -80,21 +93,21 @@ class Table:
         batch_column: str | None = None,
         delete_keys: DataFrame | None = None,
         step: str | None = None,
-    ) -> None:
-        """Delete the rows whose key is in ``batch`` (or in ``delete_keys``, if given), then insert the whole batch.
+    ) -> DataFrame:
+        """Like ``append``, but first delete the rows whose key is in ``batch`` or, if given, in ``delete_keys``.
 
         Only files that hold such a key are rewritten. See ``surviving_rows`` for ``batch_column``.
         """
         manifest = self._manifest_for(batch)
-        if _has_taken(manifest, step):
-            return
-        files = self._write(batch)
-        if manifest.files:
-            replaced = self._scan(manifest, files) if delete_keys is None else delete_keys
-            touched = self._files_with(manifest, replaced.select(*keys))
-            survivors = surviving_rows(self._scan(manifest, touched), replaced, keys, batch_column)
-            files += self._swap(manifest, touched, survivors, keys)
-        self._commit(manifest, batch.schema, files, step)
+        if manifest.has_taken(step) or not manifest.files:
+            return self.append(batch, step)
+        inserted = self._write(batch)
+        replaced = self._scan(manifest, inserted) if delete_keys is None else delete_keys
+        kept = self._rewrite(
+            manifest, replaced.select(*keys), lambda rows: surviving_rows(rows, replaced, keys, batch_column)
+        )
+        self._commit(manifest, kept, inserted, step)
+        return self._scan(manifest, inserted)
 
     def merge(
         self, batch: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], step: str | None = None
@@ -104,45 +117,38 @@ class Table:
         It also sees other keys that share a file with these, and must leave rows that are already reduced as they are.
         """
         manifest = self._manifest_for(batch)
-        if _has_taken(manifest, step):
+        if manifest.has_taken(step) or not manifest.files:
+            self.overwrite(combine(batch), step)
             return
-        if not manifest.files:
-            files = self._write(combine(batch))
-        else:
-            news = batch if self._has_few_files(manifest) else materialize(combine(batch), "merge")
-            touched = self._files_with(manifest, news.select(*keys))
-            files = self._swap(manifest, touched, combine(self._scan(manifest, touched).unionByName(news)), keys)
-        self._commit(manifest, batch.schema, files, step)
+        news = batch if self._has_few_files(manifest) else materialize(combine(batch), "merge")
+        files = self._rewrite(manifest, news.select(*keys), lambda rows: combine(rows.unionByName(news)))
+        self._commit(manifest, files, [], step)
 
     def unused_files(self) -> list[str]:
         """Files of earlier versions and interrupted runs. They may be deleted once no reader or writer is active."""
-        folders = [f"data/{name}" for name in self._fs.names(f"{self.path}/data")]
-        present = {file for folder in folders for file in self._files_in(folder)}
-        return [f"{self.path}/{file}" for file in sorted(present - set(self._manifest().files))]
+        manifest = self._manifest()
+        present = {file for name in self._fs.names(f"{self.path}/data") for file in self._files_in(f"data/{name}")}
+        return [f"{self.path}/{file}" for file in sorted(present - {*manifest.files, *manifest.step_files})]
 
     def _manifest(self) -> Manifest:
         names = self._fs.names(f"{self.path}/versions")
-        if not names:
-            return Manifest()
-        return Manifest(**json.loads(self._fs.read_text(f"{self.path}/versions/{names[-1]}")))
-
-    def _existing_manifest(self) -> Manifest:
-        manifest = self._manifest()
-        if not manifest.version:
-            raise FileNotFoundError(f"There is no table at {self.path}")
-        return manifest
+        return Manifest(**json.loads(self._fs.read_text(f"{self.path}/versions/{names[-1]}"))) if names else Manifest()
 
     def _manifest_for(self, rows: DataFrame) -> Manifest:
         manifest = self._manifest()
-        if manifest.version:
-            stored, given = StructType.fromJson(manifest.schema).simpleString(), rows.schema.simpleString()
-            if stored != given:
-                raise ValueError(f"The table at {self.path} holds {stored}, not {given}")
+        if not manifest.version:
+            return replace(manifest, schema=rows.schema.jsonValue())
+        stored, given = StructType.fromJson(manifest.schema).simpleString(), rows.schema.simpleString()
+        if stored != given:
+            raise ValueError(f"The table at {self.path} holds {stored}, not {given}")
         return manifest
 
-    def _commit(self, previous: Manifest, schema: StructType, files: list[str], step: str | None) -> None:
-        manifest = Manifest(previous.version + 1, schema.jsonValue(), files, step or previous.step)
+    def _commit(self, base: Manifest, kept: list[str], inserted: list[str], step: str | None) -> None:
+        manifest = replace(base, version=base.version + 1, files=kept + inserted)
+        if step is not None:
+            manifest = replace(manifest, step=step, step_files=inserted)
         self._fs.create_text(f"{self.path}/versions/{manifest.version:012d}.json", json.dumps(asdict(manifest)))
+        logger.info("%s is at version %d, with %d files", self.path, manifest.version, len(manifest.files))
 
     def _scan(self, manifest: Manifest, files: Sequence[str]) -> DataFrame:
         paths = [f"{self.path}/{file}" for file in files]
@@ -156,30 +162,23 @@ class Table:
     def _files_in(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in self._fs.names(f"{self.path}/{folder}")]
 
-    def _swap(self, manifest: Manifest, touched: list[str], rows: DataFrame, keys: Sequence[str]) -> list[str]:
-        """The table's files with ``rows`` written in place of the ``touched`` ones.
-
-        A large table gets them in key ranges. Keys grow with time, so old rows settle into files that later batches
-        leave alone. The row hash lets a hot key span several ranges.
-        """
-        if not self._has_few_files(manifest):
-            rows = rows.repartitionByRange(*keys, F.xxhash64(*rows.columns))
-        return sorted(set(manifest.files) - set(touched)) + self._write(rows)
-
     def _has_few_files(self, manifest: Manifest) -> bool:
         return len(manifest.files) <= int(self.spark.conf.get(FEW_FILES_SETTING, str(DEFAULT_FEW_FILES)))
 
-    def _files_with(self, manifest: Manifest, keys: DataFrame) -> list[str]:
-        """Files that between them hold every row with one of ``keys``, found by reading only the key columns."""
-        if self._has_few_files(manifest):
-            return manifest.files
-        file = F.substring_index("_metadata.file_path", "/", -3).alias("_file")
-        stored = self._scan(manifest, manifest.files).where(_in_range_of(keys)).select(*keys.columns, file)
-        return [row["_file"] for row in with_keys(stored, keys).select("_file").distinct().collect()]
-
+    def _rewrite(self, manifest: Manifest, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The table's files after the rows of those that hold one of ``keys`` have been passed through ``change``.
 
-def _has_taken(manifest: Manifest, step: str | None) -> bool:
-    return step is not None and manifest.step == step
+        A large table gets the changed rows back in key ranges. Keys grow with time, so old rows settle into files
+        that later batches leave alone. The row hash lets a hot key span several ranges.
+        """
+        stored = self._scan(manifest, manifest.files)
+        if self._has_few_files(manifest):
+            return self._write(change(stored))
+        own_file = F.substring_index("_metadata.file_path", "/", -3).alias("_file")
+        located = stored.where(_in_range_of(keys)).select(*keys.columns, own_file)
+        touched = [file for (file,) in with_keys(located, keys).select("_file").distinct().collect()]
+        changed = change(self._scan(manifest, touched)).repartitionByRange(*keys.columns, F.xxhash64(*stored.columns))
+        return sorted(set(manifest.files) - set(touched)) + self._write(changed)
 
 
 def _in_range_of(keys: DataFrame) -> Column:

@@ -19,9 +19,10 @@ def http_fetcher(
     url: str, parameter: str = "q", headers: Mapping[str, str] | None = None, timeout_seconds: float = 30
 ) -> Fetcher:
     """A fetcher that sends ``GET url?parameter=key``."""
+    joiner = "&" if "?" in url else "?"
 
     def fetch(key: str) -> str:
-        request = Request(f"{url}{'&' if '?' in url else '?'}{urlencode({parameter: key})}", headers=dict(headers or {}))
+        request = Request(f"{url}{joiner}{urlencode({parameter: key})}", headers=dict(headers or {}))
         with urlopen(request, timeout=timeout_seconds) as response:
             return response.read().decode(response.headers.get_content_charset("utf-8"), errors="replace")
 

@@ -86,9 +86,8 @@ def first_sightings(rows: DataFrame, seen: Table, step: str) -> DataFrame:
     """
     fresh = rows.distinct()
     if seen.exists():
-        fresh = without_keys(fresh, seen.rows_around(rows).drop("step"))
-    seen.append(fresh.withColumn("step", F.lit(step)), step)
-    return seen.read().where(F.col("step") == step).drop("step")
+        fresh = without_keys(fresh, seen.rows_around(rows), are_distinct=True)
+    return seen.append(fresh, step)
 
 
 def replay_inbox(spark: SparkSession, warehouse: str, table: str) -> tuple[str, int]:

@@ -7,6 +7,7 @@ short lists so that they collide often.
 import csv
 import io
 import json
+import math
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -87,7 +88,8 @@ class _Maker(random.Random):
         moment = self.moment()
         if moment is None:
             return self.choice(["", "31-Nov-2021 08:15", "07-November-2021 08:15", "07-Nov-2021 08:15 ", "NaT"])
-        return self.choice([f"{moment:%d-%b-%Y %H:%M}", f"{moment.day}-{moment:%b-%Y} {moment.hour}:{moment:%M}".upper()])
+        unpadded = f"{moment.day}-{moment:%b-%Y} {moment.hour}:{moment:%M}"
+        return self.choice([f"{moment:%d-%b-%Y %H:%M}", unpadded.upper()])
 
     def amount(self):
         return self.pick([Decimal(text) for text in ("10.00", "10.00", "0.01", "0", "-5.50", "999999999999.99")])
@@ -100,7 +102,7 @@ class _Maker(random.Random):
             "client_code": CLIENTS,
             "product": PRODUCTS,
             "pcs": [1, 2, 0, -1],
-            "chargeable_weight": [0.0, 0.5, 2.0, float("nan"), float("-inf")],
+            "chargeable_weight": [0.0, 0.5, 2.0, math.nan, -math.inf],
             "quoted_days": [0, 1, 2, 5, -1],
             "created_name": ["desk"] * 8 + ["QA TESTing", ""],
             "shipment_id": ORDERS,
@@ -284,7 +286,7 @@ class _Maker(random.Random):
 
         def vector(size):
             fresh = [self.gauss(0, 1) for _ in range(size)]
-            broken = [[0.0] * size, fresh[1:], [], [None, *fresh[1:]], [float("nan"), *fresh[1:]], [float("inf")] * size]
+            broken = [[0.0] * size, fresh[1:], [], [None, *fresh[1:]], [math.nan, *fresh[1:]], [math.inf] * size]
             return self.pick([fresh] * 20 + shared[size] * 3 + [[2 * x for x in shared[size][0]]] + broken)
 
         def vectors():

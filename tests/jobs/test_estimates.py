@@ -47,7 +47,8 @@ def test_predicted_hours_beat_the_training_median(spark, warehouse):
     outcomes = run_sql(warehouse, PARCEL_OUTCOMES).to_pandas()
     median = outcomes[outcomes.stt_pod_date < CUTOFF].hours.median()
     scored = table(forecasts.transit_time_model(spark, warehouse)).dropna()
-    assert (scored.predicted_hours - scored.actual_hours).abs().mean() <= 0.8 * (median - scored.actual_hours).abs().mean()
+    error = (scored.predicted_hours - scored.actual_hours).abs().mean()
+    assert error <= 0.8 * (median - scored.actual_hours).abs().mean()
 
 
 @pytest.mark.parametrize(
@@ -104,7 +105,7 @@ def test_the_booking_forecast_covers_every_origin_and_ignores_its_own_week(spark
 
 def test_percentiles_are_transits_near_the_right_position(spark, any_warehouse):
     statement = f"SELECT origin, product, list(hours) FROM ({PARCEL_OUTCOMES}) WHERE hours IS NOT NULL GROUP BY ALL"
-    groups = {(origin, product): np.sort(hours) for origin, product, hours in rows_of(run_sql(any_warehouse, statement))}
+    groups = {row[:2]: np.sort(row[2]) for row in rows_of(run_sql(any_warehouse, statement))}
     rows = rows_of(forecasts.transit_percentiles(spark, any_warehouse))
     assert {row[:2]: row[2] for row in rows} == {key: len(hours) for key, hours in groups.items()}
     for origin, product, size, *values in rows:

@@ -11,7 +11,15 @@ from parcelyard.plans.payments.wide import EXPECTED_TYPES
 from parcelyard.plans.shipments.extract import DUMP_COLUMNS
 from parcelyard.sinks.table import Table
 from parcelyard.sources.warehouse import read_table, table_path
-from tests.support import assert_matches_sql, assert_rows, csv_rows, report_sql, stop_at_commit, write_text, write_warehouse
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    csv_rows,
+    report_sql,
+    stop_at_commit,
+    write_text,
+    write_warehouse,
+)
 
 
 def promise_mart(spark, warehouse, folder):
@@ -54,7 +62,7 @@ def scan_history(spark, warehouse, folder):
         (scan_history, 4, "piece_history_load"),
     ],
 )
-def test_a_stop_and_two_reruns_give_the_same_table(spark, awkward_warehouse, tmp_path, monkeypatch, job, commits, report):
+def test_a_stop_and_reruns_give_the_same_table(spark, awkward_warehouse, tmp_path, monkeypatch, job, commits, report):
     with stop_at_commit(monkeypatch, commits):
         job(spark, awkward_warehouse, tmp_path)
     for _ in range(2):
@@ -70,7 +78,7 @@ def test_the_promise_mart_has_80_columns_and_all_seven_outcomes(spark, warehouse
 
 def test_the_stuck_job_exports_flagged_tickets_and_repairs_each_phone_once(spark, tmp_path):
     # A made-up number that a second repair would turn into null.
-    tickets = [{"ticket_id": number, "flag": flag, "mitra_phone": "+62-841"} for number, flag in enumerate([1, 0, None])]
+    tickets = [{"ticket_id": n, "flag": flag, "mitra_phone": "+62-841"} for n, flag in enumerate([1, 0, None])]
     warehouse = write_warehouse(tmp_path / "warehouse", validation_queue=tickets)
     for _ in range(2):
         stuck_table(spark, warehouse, tmp_path)

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,7 +153,8 @@ def test_a_restarted_backfill_asks_only_for_keys_without_an_answer(spark, tmp_pa
     def run(**options):
         tracking.run_tracking_backfill(spark, key_files, lookup, f"{tmp_path}/store", **options)
 
-    key_files = write_text(tmp_path / "keys", {"1.csv": "sttno\n a\n\ncut\ndown\n", "2.csv": "sttno\nempty\nsilent\na\nz"})
+    lists = {"1.csv": "sttno\n a\n\ncut\ndown\n", "2.csv": "sttno\nempty\nsilent\na\nz"}
+    key_files = write_text(tmp_path / "keys", lists)
     with stop_at_commit(monkeypatch, 2):
         run(keys_per_wave=3)
     run()
@@ -161,7 +163,7 @@ def test_a_restarted_backfill_asks_only_for_keys_without_an_answer(spark, tmp_pa
     assert waves[3] == {"down"}
 
     batches = {
-        folder.name: sorted((row["key_no"], row["sttno"], row["origin"], row["status_code"]) for row in csv_rows(folder))
+        folder.name: sorted(map(itemgetter("key_no", "sttno", "origin", "status_code"), csv_rows(folder)))
         for folder in (tmp_path / "store" / "events").glob("batch=*")
     }
     listed = {"batch=1": ("1", "a"), "batch=3": ("6", "a"), "batch=4": ("7", "z")}

@@ -82,7 +82,8 @@ def test_bookings_and_charges_arrive_in_either_order(spark, awkward_warehouse, t
 
 def test_scan_gaps_from_shuffled_scans(spark, awkward_warehouse, tmp_path, monkeypatch):
     inbox, store = shuffled_inbox(awkward_warehouse, "piece_scans", tmp_path), str(tmp_path / "store")
-    run_with_stops(partial(streaming.run_scan_gap_stream, spark, inbox, store, awkward_warehouse), store, monkeypatch, 2)
+    job = partial(streaming.run_scan_gap_stream, spark, inbox, store, awkward_warehouse)
+    run_with_stops(job, store, monkeypatch, 2)
     alerts = alerts_at(result_table(spark, store).read(), local_time(SNAPSHOT_TIME))
     assert_ends_like(alerts, awkward_warehouse, "scan_gap_alert_stream")
 

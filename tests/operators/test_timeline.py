@@ -5,10 +5,15 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from parcelyard.operators.timeline import BUSY_KEY_ROWS_SETTING, Timeline, as_of_join, busy_keys
+from parcelyard.operators.timeline import BUSY_KEY_ROWS_SETTING, SEGMENT, Timeline, as_of_join, busy_keys
 from tests.support import assert_rows
 
 
+@pytest.fixture(autouse=True)
+def several_segments(configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 def random_rows(seed, size):
     """Rows of key, time, id and value; half of them have the key 0, and many share a time."""
     chance, start = random.Random(seed), datetime(2021, 11, 1)
@@ -26,14 +31,15 @@ def random_rows(seed, size):
 def test_only_keys_above_the_threshold_are_busy(spark, configure):
     configure({BUSY_KEY_ROWS_SETTING: "2"})
     rows = spark.createDataFrame([(key,) for key in [1, 1, 1, 2, 2, None, None, None]], "key int")
-    assert busy_keys(rows, "key") == (1,)
+    assert busy_keys(rows, "key") == [1]
+    assert sorted(busy_keys(rows, "key", weight="key")) == [1, 2]
 
 
 @pytest.mark.parametrize("busy", [(), (0, 3)])
 def test_splitting_busy_keys_changes_no_result(spark, busy):
     rows = random_rows(1, 200)
     frame = spark.createDataFrame(rows, "key int, time timestamp_ntz, id long, value long")
-    timeline = Timeline("key", "time", "id", busy)
+    timeline = Timeline.of(frame, "key", ["time", "id"], busy)
     previous, following, totals, known = [], [], [], []
     for _, group in groupby(sorted(rows), key=lambda row: row[0]):
         _, _, ids, values = zip(*group)
@@ -42,15 +48,20 @@ def test_splitting_busy_keys_changes_no_result(spark, busy):
         totals += zip(ids, accumulate(ids))
         known += zip(ids, accumulate(values, lambda last, value: last if value is None else value))
 
-    assert_rows(timeline.previous(frame, "other", ["id"]).select("id", "other.id"), previous)
-    assert_rows(timeline.following(frame, "other", ["id"]).select("id", "other.id"), following)
-    assert_rows(timeline.running_total(frame, "total", F.col("id")).select("id", "total"), totals)
-    assert_rows(timeline.last_known(frame, "known", F.col("value")).select("id", "known"), known)
+    assert_rows(timeline.previous("other", ["id"]).rows().select("id", "other.id"), previous)
+    assert_rows(timeline.following("other", ["id"]).rows().select("id", "other.id"), following)
+    assert_rows(timeline.running_total("total", F.col("id")).rows().select("id", "total"), totals)
+    assert_rows(timeline.last_known("known", F.col("value")).rows().select("id", "known"), known)
+
+
+def test_a_busy_key_is_split_evenly_even_within_one_instant(spark):
+    rows = spark.range(4000).withColumns({"key": F.lit(0), "time": F.lit(0)})
+    sizes = Timeline.of(rows, "key", ["time", "id"], [0]).busy.groupBy(SEGMENT).count()
+    assert max(size for _, size in sizes.collect()) < 1000
 
 
-@pytest.mark.parametrize("busy_rows", ["10", "100000"])
-def test_as_of_join_equals_a_search_of_all_events(spark, configure, busy_rows):
-    configure({BUSY_KEY_ROWS_SETTING: busy_rows})
+@pytest.mark.parametrize("busy", [(), (0, 3, 99)])
+def test_as_of_join_equals_a_search_of_all_events(spark, busy):
     late = datetime(2021, 12, 1)
     events = random_rows(2, 150)
     probes = [row[:3] for row in random_rows(3, 150)]
@@ -69,6 +80,7 @@ def test_as_of_join_equals_a_search_of_all_events(spark, configure, busy_rows):
         "asked",
         "time",
         "id",
+        busy,
     )
     expected = [(*probe, *latest(*probe[:2])) for probe in probes] + [(*row, None, None, None) for row in unmatched]
     assert_rows(joined, expected)

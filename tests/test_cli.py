@@ -32,7 +32,8 @@ def test_options_take_the_types_of_their_parameters():
     promise = parse("run sla_mart --warehouse w --target t --run-time 2021-11-16T01:30+07:00")
     assert (promise.run_time, promise.lookback_days) == (datetime(2021, 11, 15, 18, 30), 30)
     encoder = "parcelyard.plans.retrieval.embedding:INSTRUCTED_ENCODER"
-    assert parse(f"run passage_embedding --warehouse w --target t --encoders {encoder}").encoders == [INSTRUCTED_ENCODER]
+    embedding = parse(f"run passage_embedding --warehouse w --target t --encoders {encoder}")
+    assert embedding.encoders == [INSTRUCTED_ENCODER]
 
 
 def test_a_job_then_its_table_as_plain_parquet(spark, warehouse, tmp_path, command, capsys):

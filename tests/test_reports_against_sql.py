@@ -14,6 +14,8 @@ LARGE_DATA_PATHS = {
     BUSY_KEY_ROWS_SETTING: "20",
     FEW_FILES_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
     "spark.sql.session.timeZone": "Australia/Sydney",
 }
 
