@@ -38,10 +38,19 @@ class Dialect:
         quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.when(field.rlike(f'^ |["\\n\\r{self._separator}]'), quoted).otherwise(field)
 
-    def ends_in_quotes(self, text: Column) -> Column:
-        """Whether ``text``, read from the start of a record, stops inside a quoted field."""
-        field = f'(?:{self._opening_quote}{_QUOTED_TEXT}"|(?!{self._opening_quote}))[^{self._separator}]*+'
-        return ~text.rlike(f"^{field}(?:{self._separator}{field})*+\\z")
+    def records(self, text: ColumnOrName) -> Column:
+        """The records of a file's text. A line whose quote is never closed is a record by itself."""
+        pattern = rf"(?:\A\ufeff)?+(?!\z)({self._record}|[^\n]*+)(?:\n|\z)"
+        return F.regexp_extract_all(text, F.lit(pattern), 1)
+
+    def ends_in_quotes(self, line: Column) -> Column:
+        """Whether a line, read from the start of a record, stops inside a quoted field."""
+        return ~line.rlike(rf"^{self._record}\z")
+
+    @property
+    def _record(self) -> str:
+        field = rf'(?:{self._opening_quote}{_QUOTED_TEXT}"|(?!{self._opening_quote}))[^\n{self._separator}]*+'
+        return f"{field}(?:{self._separator}{field})*+"
 
     @property
     def _separator(self) -> str:

@@ -3,17 +3,19 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelyard.filesystem import FileSystem
 from parcelyard.functions.delimited import Dialect
+from parcelyard.operators.lines import assemble_records
 from parcelyard.scratch import materialize
 
 RECORD_SCHEMA = "file_path string, line_no bigint, line string"
 
-_BLOCK = ["file_path", "block"]
+# A file up to this size is held in memory as one text.
+SMALL_FILE_BYTES = 16 << 20
 
 
 def all_entries(spark: SparkSession, root: str) -> list[str]:
@@ -59,109 +61,32 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | s
 def read_records(spark: SparkSession, root: str, entries: Sequence[str], dialect: Dialect) -> DataFrame:
     """The CSV records of the files or folders ``entries`` under ``root``: ``file_path``, ``line_no`` and ``line``.
 
-    Spark's CSV reader gives a whole file to one task once fields may hold line breaks, and does not number records.
-    Here files are read as lines of text, in blocks. Each block works out its record boundaries twice, as if it
-    began outside and inside a quoted field; a pass over one row per block then settles which of the two holds.
-
-    Jobs go over the records several times, so they are stored in the shared folder.
+    Spark's CSV reader neither numbers records nor keeps their text, and once fields may hold line breaks it gives
+    even a huge file to one task. Here a small file is split where it is read, and a larger one is read in parallel
+    blocks. Jobs go over the records several times, so they are stored in the shared folder.
     """
     if not entries:
         return spark.createDataFrame([], RECORD_SCHEMA)
-    text = spark.read.text([_literal(f"{root}/{entry}") for entry in entries], lineSep="\n", recursiveFileLookup=True)
-    lines = text.select(
-        relative_path(spark, root).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.make_valid_utf8("value").alias("line"),
-    )
-    return materialize(assemble_records(lines, dialect), "records")
-
-
-def assemble_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Join text lines (``file_path``, ``block``, ``position`` within the block, ``line``) into numbered records.
-
-    A quote that is never closed does not swallow the rest of its file: from there on every line is a record.
-    """
-    in_block = Window.partitionBy(*_BLOCK).orderBy("position")
-    line, has_quote = F.col("line"), F.col("line").contains('"')
-    lines = lines.withColumns(
-        {
-            "open_from_outside": has_quote & dialect.ends_in_quotes(line),
-            "open_from_inside": ~has_quote | dialect.ends_in_quotes(F.concat(F.lit('"'), line)),
-        }
-    )
-    lines = _chain_quote_states(lines, in_block)
-
-    is_open = _as_block_starts("open")
-    was_open = F.coalesce(F.lag(is_open).over(in_block), "starts_inside")
-    record_no = F.col("records_before") + F.count_if(~is_open).over(in_block) + is_open.cast("long")
-    is_unclosed = record_no > F.col("records_in_file")
-    place_in_file = F.col("lines_before") + F.row_number().over(in_block)
-    ends_with_crlf = line.endswith("\r") & (is_unclosed | ~is_open)
-    numbered = lines.join(_block_starts(lines), _BLOCK, "left").select(
-        *_BLOCK,
-        "position",
-        F.when(is_unclosed, place_in_file).otherwise(record_no).alias("line_no"),
-        (is_unclosed | ~(was_open | is_open)).alias("is_whole"),
-        F.when(ends_with_crlf, F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
-    )
-
-    pieces = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
-    mended = (
-        numbered.where(~F.col("is_whole"))
-        .groupBy("file_path", "line_no")
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
-    )
-    return numbered.where("is_whole").select("file_path", "line_no", "line").unionByName(mended)
-
-
-def _chain_quote_states(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Make the ``open_from_*`` columns tell whether a quote is open after all steps so far, not just after this one.
-
-    A step either forces the state, flips it or leaves it. So the state is the last forced one, flipped as often as
-    has happened since.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    outside, inside, flipped = F.col("open_from_outside"), F.col("open_from_inside"), F.col("flipped")
-    steps = steps.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
-    steps = steps.withColumn("forced", F.last(F.when(outside == inside, outside != flipped), True).over(so_far))
-    return steps.withColumns(
-        {
-            "open_from_outside": F.coalesce("forced", F.lit(False)) != flipped,
-            "open_from_inside": F.coalesce("forced", F.lit(True)) != flipped,
-        }
-    )
-
-
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block: whether it starts inside a quoted field, and how many records and lines of its file precede it."""
-    blocks = lines.groupBy(*_BLOCK).agg(
-        F.count("*").alias("lines"),
-        F.count_if(~F.col("open_from_outside")).alias("ends_from_outside"),
-        F.count_if(~F.col("open_from_inside")).alias("ends_from_inside"),
-        F.max_by("open_from_outside", "position").alias("open_from_outside"),
-        F.max_by("open_from_inside", "position").alias("open_from_inside"),
-    )
-    file = Window.partitionBy("file_path")
-    in_file = file.orderBy("block")
-    starts_inside = F.lag("open_from_outside", 1, False).over(in_file)
-    ends = _as_block_starts("ends")
-    return (
-        _chain_quote_states(blocks, in_file)
-        .withColumn("starts_inside", starts_inside)
-        .select(
-            *_BLOCK,
-            "starts_inside",
-            (F.sum(ends).over(in_file) - ends).alias("records_before"),
-            (F.sum("lines").over(in_file) - F.col("lines")).alias("lines_before"),
-            F.sum(ends).over(file).alias("records_in_file"),
-        )
+    paths = [_literal(f"{root}/{entry}") for entry in entries]
+    file_path, text = relative_path(spark, root).alias("file_path"), F.make_valid_utf8("value")
+    is_small = F.col("_metadata.file_size") <= SMALL_FILE_BYTES
+
+    small_files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).where(is_small)
+    records = (
+        small_files.select(file_path, text.alias("text"))
+        .select("file_path", F.posexplode(dialect.records("text")).alias("index", "line"))
+        .select("file_path", (F.col("index") + 1).cast("long").alias("line_no"), "line")
     )
 
+    large_files = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(~is_small)
+    if not large_files.isEmpty():
+        block, position = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+        lines = large_files.select(file_path, block.alias("block"), position.alias("position"), text.alias("line"))
+        records = records.unionByName(assemble_records(lines, dialect))
 
-def _as_block_starts(name: str) -> Column:
-    """Of the two versions of a column, the one that fits how the block really starts."""
-    return F.when(F.col("starts_inside"), F.col(f"{name}_from_inside")).otherwise(F.col(f"{name}_from_outside"))
+    line = F.col("line")
+    without_carriage_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return materialize(records.withColumn("line", without_carriage_return), "records")
 
 
 def _literal(path: str) -> str:

@@ -12,16 +12,29 @@ from parcelyard.functions.delimited import COMMA, COMMA_REPORT, SEMICOLON, Diale
 from parcelyard.operators import records
 from parcelyard.sinks.csv import write_csv, write_csv_file, write_csv_partitions
 from parcelyard.sinks.files import write_files
+from parcelyard.sources import landing
 from parcelyard.sources.landing import RECORD_SCHEMA, dated_folders, list_files, read_csv, read_records
 from tests.support import assert_maps, assert_rows, csv_rows, write_text
 
-# Every file is cut into blocks of a few lines, most of which start or end inside a quoted field.
-TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "97"}
-
 FIELDS = st.text(alphabet='ab ,;"\n\r\t\\é', max_size=6)
 EXAMPLES = settings(max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck)
 
 
+@pytest.fixture(params=["whole", "blocks"])
+def read(spark, configure, monkeypatch, request):
+    """Reads a file whole, or in tiny blocks of which many start or end inside a quoted field."""
+
+    def read_file(root, block_bytes):
+        if request.param == "blocks":
+            monkeypatch.setattr(landing, "SMALL_FILE_BYTES", 0)
+            configure({"spark.sql.files.maxPartitionBytes": str(block_bytes)})
+        found = read_records(spark, str(root), ["a.csv"], COMMA)
+        configure({"spark.sql.files.maxPartitionBytes": "128m"})
+        return found
+
+    return read_file
+
+
 def test_splitting_counts_empty_fields_and_drops_only_spaces_outside_quotes(spark):
     cases = {
         "": [""],
@@ -36,26 +49,22 @@ def test_splitting_counts_empty_fields_and_drops_only_spaces_outside_quotes(spar
 
 @EXAMPLES
 @given(st.lists(st.lists(FIELDS, min_size=1, max_size=4), min_size=60, max_size=90), st.sampled_from(["\n", "\r\n"]))
-def test_records_read_in_blocks_equal_what_was_written(spark, configure, tmp_path_factory, rows, line_end):
+def test_the_records_read_equal_those_written(read, tmp_path_factory, rows, line_end):
     def record(fields):
         text = io.StringIO()
         csv.writer(text).writerow(fields)
         return text.getvalue().removesuffix("\r\n") + line_end
 
     root = write_text(tmp_path_factory.mktemp("blocks"), {"a.csv": "".join(map(record, rows))})
-    configure(TINY_BLOCKS)
-    found = read_records(spark, root, ["a.csv"], COMMA)
-    configure({"spark.sql.files.maxPartitionBytes": "128m"})
+    found = read(root, block_bytes=97)
     assert_rows(found.select("line_no", COMMA.split("line")), enumerate(rows, 1))
 
 
 @pytest.mark.parametrize("block_bytes", ["9", "128m"])
-def test_stray_quotes_and_bad_bytes_cost_no_other_record(spark, configure, tmp_path, block_bytes):
+def test_stray_quotes_and_bad_bytes_cost_no_other_record(read, tmp_path, block_bytes):
     content = b'\xef\xbb\xbfh,i\n12" pipe,x\n"a\n\nb",y\nbad\xff,z\n\n"never closed,1\nnext,2\nlast,3'
     (tmp_path / "a.csv").write_bytes(content)
-    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
-    found = read_records(spark, str(tmp_path), ["a.csv"], COMMA)
-    configure({"spark.sql.files.maxPartitionBytes": "128m"})
+    found = read(tmp_path, block_bytes)
     expected = ["h,i", '12" pipe,x', '"a\n\nb",y', "bad\ufffd,z", "", '"never closed,1', "next,2", "last,3"]
     assert [row.line for row in found.orderBy("line_no").collect()] == expected
 

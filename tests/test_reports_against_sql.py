@@ -5,6 +5,7 @@ import pytest
 from parcelyard import catalog
 from parcelyard.operators.timeline import BUSY_KEY_ROWS_SETTING
 from parcelyard.sinks.table import FEW_FILES_SETTING
+from parcelyard.sources import landing
 from tests.support import assert_matches_sql, report_sql
 
 SQL = report_sql()
@@ -26,6 +27,7 @@ def test_on_the_sample_warehouse(spark, warehouse, name):
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_awkward_rows(spark, awkward_warehouse, configure, name):
+def test_on_awkward_rows(spark, awkward_warehouse, configure, monkeypatch, name):
     configure(LARGE_DATA_PATHS)
+    monkeypatch.setattr(landing, "SMALL_FILE_BYTES", 3000)
     assert_matches_sql(catalog.reports()[name](spark, awkward_warehouse), awkward_warehouse, SQL[name])
