@@ -72,7 +72,8 @@ def _labels(rows: DataFrame) -> list[str]:
 
 def _without_surplus_copies(pool: DataFrame, k: int) -> DataFrame:
     """Equal vectors tie for every query, so only their first ``k`` can ever be returned."""
-    return top_rows(pool, ["vector"], _labels(pool), k, "_copy").drop("_copy")
+    hashed = pool.withColumn("_hash", F.xxhash64("vector"))
+    return top_rows(hashed, ["_hash", "vector"], _labels(pool), k, "_copy").select(*pool.columns)
 
 
 def _train_centres(pool: DataFrame, pool_rows: int, cells: int) -> dict[int, np.ndarray]:
@@ -157,7 +158,8 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _scores(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The product of two matrices of unit rows, a few rows at a time, each with the number of its first row."""
+    """The single-precision product of two matrices of unit rows, a few rows at a time, with the first row's number."""
+    left, right = left.astype(np.float32), right.astype(np.float32)
     step = max(1, _SCORES_IN_MEMORY // len(right))
     for start in range(0, len(left), step):
         yield start, left[start : start + step] @ right.T
@@ -166,14 +168,25 @@ def _scores(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarr
 def _best_matches(queries: np.ndarray, members: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """Query index, member index and score of each query's best ``k`` members; ties go to the earlier member."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(members):
-        # The best scores of k separate stretches are k scores that are all reached, so nothing below them counts.
-        stretches = np.linspace(0, len(members), min(len(members), 8 * k), endpoint=False).astype(np.int64)
-        for start, scores in _scores(queries, members):
-            floor = np.sort(np.maximum.reduceat(scores, stretches, axis=1))[:, -min(k, len(stretches))]
-            query, member = np.divmod(np.flatnonzero(scores >= floor[:, None] - 2 * 10**-SCORE_DECIMALS), len(members))
-            score = scores[query, member]
-            order = np.lexsort((member, -score.round(SCORE_DECIMALS), query))
-            best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
-            found.append((start + query[best], member[best], score[best]))
+    for query, member in _contenders(queries, members, k):
+        score = np.einsum("ij,ij->i", queries[query], members[member])
+        order = np.lexsort((member, -score.round(SCORE_DECIMALS), query))
+        best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+        found.append((query[best], member[best], score[best]))
     return tuple(np.concatenate(parts) for parts in zip(*found))
+
+
+def _contenders(queries: np.ndarray, members: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Query and member indexes, sorted by query, that are sure to include each query's best ``k``.
+
+    The best scores of k separate stretches of the members are k scores that are all reached. Whatever lies below
+    them by more than single precision and ties can explain is out.
+    """
+    if not len(members):
+        return
+    stretches = np.linspace(0, len(members), min(len(members), 8 * k), endpoint=False).astype(np.int64)
+    margin = 2 * (10**-SCORE_DECIMALS + (members.shape[1] + 2) * np.finfo(np.float32).eps)
+    for start, scores in _scores(queries, members):
+        reached = np.sort(np.maximum.reduceat(scores, stretches, axis=1))[:, -min(k, len(stretches))]
+        query, member = np.divmod(np.flatnonzero(scores >= reached[:, None] - margin), len(members))
+        yield start + query, member

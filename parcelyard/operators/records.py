@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from parcelyard.functions.columns import computed_once
 from parcelyard.functions.delimited import Dialect
 from parcelyard.functions.text import clean_header, empty_to_null
+from parcelyard.scratch import materialize
 
 # Records join facts about their file in blocks of this many lines, which spreads a huge file over many tasks.
 BLOCK_LINES = 10_000
@@ -36,8 +37,12 @@ def file_outlines(records: DataFrame) -> DataFrame:
 
 
 def with_file_facts(records: DataFrame, facts: DataFrame) -> DataFrame:
-    """Join each record to its file's row in ``facts``, which must have ``file_path`` and ``last_line_no``."""
-    blocks = facts.withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor(F.col("last_line_no") / BLOCK_LINES))))
+    """Join each record to its file's row in ``facts``, which must have ``file_path`` and ``last_line_no``.
+
+    The facts are stored first. Spark then knows their size, and need not shuffle the records if they are few.
+    """
+    last_block = F.floor(F.col("last_line_no") / BLOCK_LINES)
+    blocks = materialize(facts.withColumn("_block", F.explode(F.sequence(F.lit(0), last_block))), "file-facts")
     in_block = records.withColumn("_block", F.floor(F.col("line_no") / BLOCK_LINES))
     return in_block.join(blocks, ["file_path", "_block"], "left").drop("_block")
 

@@ -2,7 +2,7 @@
 
 Each area has three kinds of function:
 
-- transformations from DataFrames to a DataFrame, which hold the logic and do no I/O;
+- transformations from DataFrames to a DataFrame, which hold the logic;
 - jobs, named ``run_...``, which take run parameters and locations and write their results;
 - reports, which take ``(spark, warehouse)`` and return a DataFrame. A report on a job runs it in a scratch folder.
 

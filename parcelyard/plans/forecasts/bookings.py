@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelyard.clock import SNAPSHOT_DATE
@@ -12,8 +12,8 @@ from parcelyard.sources.warehouse import distinct_parcels, read_table
 
 LAST_WEEK_START = SNAPSHOT_DATE - timedelta(days=6)
 
-# The past weeks that set the network's volume and its weekly growth.
-VOLUME_WEEKS, GROWTH_WEEKS = 3, 8
+# The past weeks that set the network's present level, and those that set its trend and its weekday pattern.
+LEVEL_WEEKS, TREND_WEEKS = 2, 8
 
 # How much a week counts towards a city's share, compared with the week after it.
 SHARE_MEMORY = 0.9
@@ -22,33 +22,20 @@ SHARE_MEMORY = 0.9
 def forecast_week(daily: DataFrame, start: date) -> DataFrame:
     """The ``forecast`` per ``origin`` and ``day`` of the week from ``start``, from the ``bookings`` before it.
 
-    Most cities book too little to show a pattern of their own. So the network's volume is forecast per weekday, from
-    earlier weeks raised by the typical weekly growth, and shared out as in the past. Medians keep one sale day or
-    one missing load from carrying over.
+    Most cities book too little to show a pattern of their own. So the whole network is forecast, and its volume is
+    shared out as in the past.
     """
     age = F.datediff(F.lit(start), "day")
     past = daily.where(age > 0).withColumns({"weeks_ago": F.ceil(age / 7), "weekday": F.pmod(-age, F.lit(7))})
-    weeks_ago = F.col("weeks_ago")
-
-    totals = past.groupBy("weekday", "weeks_ago").agg(F.sum("bookings").alias("total"))
-    week_before = totals.select("weekday", (weeks_ago - 1).alias("weeks_ago"), F.col("total").alias("before"))
-    ratios = totals.join(week_before, ["weekday", "weeks_ago"]).where(weeks_ago <= GROWTH_WEEKS)
-    growth = F.coalesce(ratios.agg(F.median(F.col("total") / F.col("before"))).scalar(), F.lit(1.0))
-    volumes = (
-        totals.where(weeks_ago <= VOLUME_WEEKS)
-        .withColumn("expected", F.col("total") * F.pow(growth, weeks_ago))
-        .groupBy("weekday")
-        .agg(F.median("expected").alias("volume"))
-    )
-
-    weights = past.groupBy("origin").agg(F.sum(F.col("bookings") * F.pow(SHARE_MEMORY, weeks_ago)).alias("weight"))
+    weights = past.groupBy("origin").agg(F.sum(F.col("bookings") * F.pow(SHARE_MEMORY, "weeks_ago")).alias("weight"))
     shares = weights.select("origin", F.try_divide("weight", weights.agg(F.sum("weight")).scalar()).alias("share"))
-    days = shares.withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6)))).join(volumes, "weekday", "left")
+    days = shares.withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
 
     # The count with the least expected absolute error is the median, which for Poisson counts is about mean + 1/3.
-    mean = F.coalesce(F.col("share") * F.col("volume"), F.lit(0.0))
-    median = F.floor(mean + 1 / 3).cast("double")
-    return days.select("origin", F.date_add(F.lit(start), "weekday").alias("day"), median.alias("forecast"))
+    median = F.floor(F.greatest(F.col("share") * F.col("volume"), F.lit(0.0)) + 1 / 3).cast("double")
+    return days.join(_network_volumes(past), "weekday", "left").select(
+        "origin", F.date_add(F.lit(start), "weekday").alias("day"), median.alias("forecast")
+    )
 
 
 def booking_forecast(spark: SparkSession, warehouse: str, start: date = LAST_WEEK_START) -> DataFrame:
@@ -58,3 +45,21 @@ def booking_forecast(spark: SparkSession, warehouse: str, start: date = LAST_WEE
     daily = materialize(bookings.groupBy("origin", "day").agg(F.count("*").alias("bookings")), "daily-bookings")
     actual = daily.withColumnRenamed("bookings", "actual")
     return forecast_week(daily, start).join(actual, ["origin", "day"], "left").fillna(0, ["actual"])
+
+
+def _network_volumes(past: DataFrame) -> DataFrame:
+    """The coming ``volume`` of each weekday: its usual volume times the network's level, on a straight-line trend.
+
+    Every figure is a median of at most eight weeks of daily totals, so a sale day or a lost load does not carry over.
+    """
+    weeks_ago, level, weekday = F.col("weeks_ago"), F.col("level"), Window.partitionBy("weekday")
+    totals = past.where(weeks_ago <= TREND_WEEKS).groupBy("weekday", "weeks_ago").agg(F.sum("bookings").alias("total"))
+    levels = totals.withColumn("usual", F.median("total").over(weekday)).withColumn("level", F.expr("total / usual"))
+    earlier = F.lead(F.struct(level, weeks_ago)).over(weekday.orderBy(weeks_ago))
+    levels = levels.withColumn("rise", (level - earlier["level"]) / (earlier["weeks_ago"] - weeks_ago))
+    levels = materialize(levels, "network-levels")
+
+    trend = F.coalesce(levels.agg(F.median("rise")).scalar(), F.lit(0.0))
+    projected = levels.where(weeks_ago <= LEVEL_WEEKS).select((level + trend * weeks_ago).alias("level"))
+    coming_level = projected.agg(F.median("level")).scalar()
+    return levels.select("weekday", (F.col("usual") * coming_level).alias("volume")).distinct()

@@ -1,6 +1,7 @@
 """The daily booking report."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from parcelyard.operators.records import ReportFormat, map_values
 from parcelyard.plans.reports.fields import PARCEL_REPORT_COLUMNS, dated_rows
 from parcelyard.plans.reports.landing import restore_feed
 from parcelyard.scratch import materialize, scratch_folder
-from parcelyard.sinks.csv import write_csv_partitions
+from parcelyard.sinks.csv import write_csv
 from parcelyard.sinks.quarantine import quarantine_records
 from parcelyard.sources.landing import dated_folders, read_records
 
@@ -29,10 +30,11 @@ def run_booking_report(spark: SparkSession, landing: str, working: str, archive:
 
     Columns that nobody expects are written too; the returned rows have only the expected ones.
     """
-    records = read_records(spark, landing, dated_folders(spark, landing)[-1:], BOOKING_FORMAT.dialect)
+    newest = dated_folders(spark, landing)[-1:]
+    records = read_records(spark, landing, newest, BOOKING_FORMAT.dialect)
     rows = clean_bookings(records, quarantine, BOOKING_FORMAT.all_columns(records, PARCEL_REPORT_COLUMNS))
-    for folder in (working, archive):
-        write_csv_partitions(rows.withColumn("report_date", rows.created_at), folder, by="report_date")
+    for folder, report_date in product((working, archive), newest):
+        write_csv(rows, folder, report_date)
     return rows.select("created_at", *PARCEL_REPORT_COLUMNS)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.functions.delimited import COMMA_REPORT, SEMICOLON_REPORT
-from parcelyard.functions.text import file_date, file_name
+from parcelyard.functions.text import empty_to_null, file_date, file_name
 from parcelyard.operators.ranking import last_row
 from parcelyard.operators.records import file_outlines, with_file_facts
 from parcelyard.scratch import materialize, scratch_folder
@@ -19,11 +19,21 @@ PARCEL_REPORT_FEEDS = ("booking", "delivery", "delivery_split")
 UNDATED_FOLDER = "_undated"
 
 
+def restore_files(records: DataFrame) -> str:
+    """Put archived files back into a new landing area, so that jobs can be run over them again.
+
+    Where the archive lacks a file's line 1, that line is left empty and no record moves up into the header's place.
+    """
+    landing = scratch_folder(records.sparkSession, "landing")
+    headless = records.groupBy("file_path").agg(F.min("line_no").alias("first")).where(F.col("first") > 1)
+    gaps = headless.select("file_path", F.lit(1), F.lit(""))
+    write_files(records.select("file_path", "line_no", "line").union(gaps), landing)
+    return landing
+
+
 def restore_feed(spark: SparkSession, warehouse: str, feed: str) -> str:
-    """Put a feed's archived files back into a landing folder, unchanged, so that jobs can be run over them again."""
-    root = scratch_folder(spark, "landing")
-    write_files(read_feeds(spark, warehouse, feed), root)
-    return f"{root}/{feed}"
+    """Restore the archived files of one feed and return its folder."""
+    return f"{restore_files(read_feeds(spark, warehouse, feed))}/{feed}"
 
 
 def land_files(records: DataFrame, landing: str) -> DataFrame:
@@ -66,7 +76,7 @@ def latest_files(spark: SparkSession, landing: str) -> DataFrame:
         file_name(path).alias("file_name"),
         file_date(path).alias("report_date"),
         (F.col("last_line_no") - 1).alias("records"),
-        "header",
+        empty_to_null("header").alias("header"),
     )
 
 
@@ -82,9 +92,7 @@ def report_landing(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def latest_report_file(spark: SparkSession, warehouse: str) -> DataFrame:
     """The last file of each feed, found by listing the restored folders, with its folder, name, date and size."""
-    landing = scratch_folder(spark, "landing")
-    write_files(read_table(spark, warehouse, "report_lines"), landing)
-    return latest_files(spark, landing)
+    return latest_files(spark, restore_files(read_table(spark, warehouse, "report_lines")))
 
 
 def _feed(path: Column) -> Column:

@@ -8,49 +8,29 @@ from parcelyard.sources.sheets import read_sheet
 from parcelyard.sources.warehouse import distinct_parcels, read_table
 
 ZONE, ZONE_REMARK = "update_zona_oktober_final", "update_ket_oktober_final"
+NO_ZONE = "Undefined"
 
 # Service tags that desks append to an area. Only the first of these that occurs is removed.
 SERVICE_TAGS = ("(P)", "(PL)", "(V)")
 
 
-def area_zones(areas: DataFrame, zone_map: DataFrame) -> DataFrame:
-    """The distinct zones and remarks of each ``destination`` and ``fwd_area_dest``.
+def with_zone(parcels: DataFrame, zone_map: DataFrame) -> DataFrame:
+    """Add zone and remark, repeating a parcel for each different pair that the map gives its area.
 
     An area that reads ``VILLAGE, SUBDISTRICT, REGENCY`` matches a village of the map. One that reads only
-    ``SUBDISTRICT, REGENCY`` takes the greatest zone of that subdistrict. A village's values come first.
+    ``SUBDISTRICT, REGENCY`` takes the greatest zone of that subdistrict. Both lookups are made distinct on the map
+    alone, so the parcels are not shuffled.
     """
-    village, subdistrict, regency = _pieces("mapping_city")
-    remark, zone = F.col("update_ket_oktober"), F.col("update_zona_oktober")
-    villages = zone_map.select(
-        "threelc",
-        F.rtrim(F.concat(village, F.lit(", "), subdistrict)).alias("place"),
-        F.trim("kab_kota").alias("regency"),
-        remark.alias("village_remark"),
-        zone.alias("village_zone"),
-    ).distinct()
-    subdistricts = (
-        zone_map.groupBy("threelc", F.concat(subdistrict, F.lit(", "), regency).alias("place"), remark.alias("remark"))
-        .agg(F.max(zone).alias("zone"))
-        .withColumn("place", F.trim("place"))
-    )
-
+    villages, subdistricts = _zone_lookups(zone_map)
     first, second, third = _pieces("fwd_area_dest")
     place, rest = _without_tag(F.concat(first, F.lit(","), second)), F.trim(_without_tag(third))
-    matched = look_up(areas, villages, {"threelc": "destination", "place": F.rtrim(place), "regency": rest})
-    matched = look_up(matched, subdistricts, {"threelc": "destination", "place": F.trim(place)}, only_if=rest == "")
-    return matched.select(
-        "destination",
-        "fwd_area_dest",
-        F.coalesce("village_zone", "zone").alias(ZONE),
-        F.coalesce("village_remark", "remark").alias(ZONE_REMARK),
-    ).distinct()
-
-
-def with_zone(parcels: DataFrame, zone_map: DataFrame) -> DataFrame:
-    """Add zone and remark. Each distinct area is parsed and matched once, however many parcels go there."""
-    zones = area_zones(parcels.select("destination", "fwd_area_dest").distinct(), zone_map)
-    matched = look_up(parcels, zones, {"destination": "destination", "fwd_area_dest": "fwd_area_dest"})
-    return matched.fillna("Undefined", [ZONE])
+    areas = parcels.withColumns({"place": place, "rest": rest})
+    matched = look_up(areas, villages, {"threelc": "destination", "place": F.rtrim("place"), "regency": "rest"})
+    is_unmatched = F.col("by_village").isNull() & (F.col("rest") == "")
+    matched = look_up(matched, subdistricts, {"threelc": "destination", "place": F.trim("place")}, only_if=is_unmatched)
+    found = F.coalesce("by_village", "by_subdistrict")
+    zone = F.coalesce(found["zone"], F.lit(NO_ZONE))
+    return matched.select(*parcels.columns, zone.alias(ZONE), found["remark"].alias(ZONE_REMARK))
 
 
 def delivery_zones(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -59,6 +39,37 @@ def delivery_zones(spark: SparkSession, warehouse: str) -> DataFrame:
     return with_zone(parcels, read_sheet(spark, warehouse, "zones")).select("stt_id", ZONE, ZONE_REMARK)
 
 
+def _zone_lookups(zone_map: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The map by village and by subdistrict.
+
+    A village without a regency answers to two-part areas, as subdistricts do, and fills its gaps from them.
+    """
+    village, subdistrict, regency = _pieces("mapping_city")
+    zone, remark = F.col("update_zona_oktober"), F.col("update_ket_oktober")
+    subdistricts = (
+        zone_map.groupBy("threelc", F.concat(subdistrict, F.lit(", "), regency).alias("place"), remark.alias("remark"))
+        .agg(F.max(zone).alias("zone"))
+        .withColumn("place", F.trim("place"))
+    )
+    keys = {"place": F.rtrim(F.concat(village, F.lit(", "), subdistrict)), "regency": F.trim("kab_kota")}
+    villages = look_up(
+        zone_map.withColumns(keys),
+        subdistricts,
+        {"threelc": "threelc", "place": F.trim("place")},
+        only_if=F.col("regency") == "",
+    )
+
+    def answer(zone: Column, remark: Column) -> Column:
+        return F.struct(F.coalesce(zone, F.lit(NO_ZONE)).alias("zone"), remark.alias("remark"))
+
+    by_village = answer(F.coalesce(zone, "zone"), F.coalesce(remark, "remark")).alias("by_village")
+    by_subdistrict = answer(F.col("zone"), F.col("remark")).alias("by_subdistrict")
+    return (
+        villages.select("threelc", "place", "regency", by_village).distinct(),
+        subdistricts.select("threelc", "place", by_subdistrict).distinct(),
+    )
+
+
 def _pieces(text: str) -> list[Column]:
     return [F.split_part(text, F.lit(","), F.lit(number)) for number in (1, 2, 3)]
 

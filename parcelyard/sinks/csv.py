@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.functions.delimited import SEMICOLON, Dialect
@@ -15,15 +15,20 @@ def write_csv(rows: DataFrame, root: str, name: str, by: str | None = None, dial
     An earlier export of that name is replaced as a whole. ``by`` names a column that becomes subfolders.
     """
     folder = f"{root}/{name}"
-    _writer(rows, by, dialect).option("partitionOverwriteMode", "static").csv(folder)
+    writer = rows.write if by is None else rows.write.partitionBy(by).option("partitionOverwriteMode", "static")
+    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
+        folder,
+        mode="overwrite",
+        sep=dialect.separator,
+        header=True,
+        escape='"',
+        emptyValue="",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
     return folder
 
 
-def write_csv_partitions(rows: DataFrame, root: str, by: str, dialect: Dialect = SEMICOLON) -> None:
-    """Write one folder ``root/<by>=<value>`` per value of a column. Folders of other values stay as they are."""
-    _writer(rows, by, dialect).option("partitionOverwriteMode", "dynamic").csv(root)
-
-
 def write_csv_file(
     rows: DataFrame, path: str, header: Sequence[str] | None = None, dialect: Dialect = SEMICOLON
 ) -> None:
@@ -32,16 +37,3 @@ def write_csv_file(
     names = F.lit(list(header or rows.columns))
     header_line = rows.sparkSession.range(0, 1, 1, 1).select(dialect.join(names))
     write_file(header_line.union(rows.select(dialect.join(fields))), path)
-
-
-def _writer(rows: DataFrame, by: str | None, dialect: Dialect) -> DataFrameWriter:
-    writer = rows.write if by is None else rows.write.partitionBy(by)
-    return writer.mode("overwrite").options(
-        sep=dialect.separator,
-        header=True,
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-    )

@@ -53,7 +53,6 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | s
         escape='"',
         multiLine=True,
         ignoreLeadingWhiteSpace=dialect.skip_leading_spaces,
-        timestampFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]",
         mode="FAILFAST",
     )
 

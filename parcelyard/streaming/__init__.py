@@ -13,7 +13,7 @@ from parcelyard.streaming.activity import (
     run_scanner_shift_stream,
     scanner_shift_stream,
 )
-from parcelyard.streaming.alerts import run_scan_gap_stream, scan_gap_alert_stream
+from parcelyard.streaming.alerts import run_scan_gap_alerts, run_scan_gap_stream, scan_gap_alert_stream
 from parcelyard.streaming.payments import (
     booking_payment_stream,
     payment_latest_stream,
@@ -41,6 +41,7 @@ __all__ = [
     "run_parcel_status_stream",
     "run_payment_latest_stream",
     "run_piece_history_stream",
+    "run_scan_gap_alerts",
     "run_scan_gap_stream",
     "run_scanner_shift_stream",
     "scan_gap_alert_stream",

@@ -80,6 +80,11 @@ def run_scan_gap_stream(
     follow(arriving_rows(spark, inbox, "piece_scans", files_per_batch), store, apply, poll_seconds)
 
 
+def run_scan_gap_alerts(spark: SparkSession, store: str, run_time: datetime) -> DataFrame:
+    """List the alerts that stand at the run time, from the silences that the stream with this ``store`` keeps."""
+    return alerts_at(result_table(spark, store).read(), local_time(run_time))
+
+
 def scan_gap_alert_stream(spark: SparkSession, warehouse: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Every time an open parcel went unscanned past its limit of 8 or 24 hours, after streaming all loads."""
     stored = replay(spark, warehouse, "piece_scans", partial(run_scan_gap_stream, warehouse=warehouse))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelyard.plans import forecasts, retrieval, scans
+from parcelyard.plans.forecasts.bookings import forecast_week
 from parcelyard.plans.forecasts.sql import DAILY_BOOKINGS, PARCEL_OUTCOMES
 from parcelyard.plans.retrieval.encoders import Encoder
 from parcelyard.plans.retrieval.sql import POOLED_PASSAGE_SEARCH, RANKED_PASSAGES
@@ -89,6 +90,18 @@ def test_the_booking_forecast_beats_repeating_last_week(spark, warehouse):
     assert error < sum(abs(daily.get((origin, day - timedelta(7)), 0) - actual) for origin, day, _, actual in rows)
 
 
+@pytest.mark.parametrize("level", [lambda week: 1 + 0.2 * week, lambda week: 1.1**week, lambda week: 2 - 0.1 * week])
+def test_the_booking_forecast_follows_a_trend_where_volume_is_too_high_for_chance_to_hide_it(spark, level):
+    start, pattern = date(2021, 11, 9), [1.2, 1, 1, 1, 0.9, 0.7, 0.4]
+    bookings = {start + timedelta(day - 42): int(1e5 * level(day / 7) * pattern[day % 7]) for day in range(49)}
+    steady_error = sum(abs(count - bookings[day - timedelta(7)]) for day, count in bookings.items() if day >= start)
+    bookings[start - timedelta(3)] *= 2
+    del bookings[start - timedelta(9)]
+    daily = spark.createDataFrame([("AAA", *item) for item in bookings.items()], ["origin", "day", "bookings"])
+    error = sum(abs(forecast - bookings[day]) for _, day, forecast in rows_of(forecast_week(daily, start)))
+    assert error < 0.5 * steady_error
+
+
 def test_the_booking_forecast_covers_every_origin_and_ignores_its_own_week(spark, any_warehouse, tmp_path):
     start = date(2021, 11, 9)
     daily = {(origin, day): count for origin, day, count in rows_of(run_sql(any_warehouse, DAILY_BOOKINGS))}

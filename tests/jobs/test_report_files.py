@@ -37,7 +37,7 @@ def test_booking_reports_go_to_two_folders_with_their_extra_columns(spark, tmp_p
     run(newest)
     run(newest)
     for folder in ("working", "archive"):
-        (old,), (new,) = (csv_rows(tmp_path / folder / f"report_date=2021-11-0{day}") for day in (1, 2))
+        (old,), (new,) = (csv_rows(tmp_path / folder / f"2021-11-0{day}") for day in (1, 2))
         assert old["sttno"] == "old"
         filled = {name: value for name, value in new.items() if value}
         assert filled == {"created_at": "2021-11-02", "sttno": "007", "sttdate": "04/10/21 09.05", "note": "xy"}

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from parcelyard import streaming
-from parcelyard.clock import SNAPSHOT_TIME, local_time
+from parcelyard.clock import SNAPSHOT_TIME
 from parcelyard.sinks.table import Table
 from parcelyard.sources.warehouse import table_path
 from parcelyard.streaming.alerts import alerts_at
@@ -84,7 +84,7 @@ def test_scan_gaps_from_shuffled_scans(spark, awkward_warehouse, tmp_path, monke
     inbox, store = shuffled_inbox(awkward_warehouse, "piece_scans", tmp_path), str(tmp_path / "store")
     job = partial(streaming.run_scan_gap_stream, spark, inbox, store, awkward_warehouse)
     run_with_stops(job, store, monkeypatch, 2)
-    alerts = alerts_at(result_table(spark, store).read(), local_time(SNAPSHOT_TIME))
+    alerts = streaming.run_scan_gap_alerts(spark, store, SNAPSHOT_TIME)
     assert_ends_like(alerts, awkward_warehouse, "scan_gap_alert_stream")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelyard.functions.delimited import COMMA, COMMA_REPORT, SEMICOLON, Dialect
 from parcelyard.operators import records
-from parcelyard.sinks.csv import write_csv, write_csv_file, write_csv_partitions
+from parcelyard.sinks.csv import write_csv, write_csv_file
 from parcelyard.sinks.files import write_files
 from parcelyard.sources import landing
 from parcelyard.sources.landing import RECORD_SCHEMA, dated_folders, list_files, read_csv, read_records
@@ -92,10 +92,11 @@ def test_a_single_file_export_replaces_the_last_and_leaves_nothing_else(spark, c
     assert [path.name for path in tmp_path.iterdir() if path.suffix != ".crc"] == ["ids.csv"]
 
 
-def test_a_partitioned_export_leaves_other_partitions_alone(spark, tmp_path):
-    for rows in ([("mon", 1), ("tue", 2)], [("tue", 3)]):
-        write_csv_partitions(spark.createDataFrame(rows, ["day", "n"]), str(tmp_path), by="day")
-    assert (csv_rows(tmp_path / "day=mon"), csv_rows(tmp_path / "day=tue")) == ([{"n": "1"}], [{"n": "3"}])
+def test_an_export_replaces_its_own_folder_and_nothing_beside_it(spark, tmp_path):
+    for name, rows in [("other", [("sun", 0)]), ("days", [("mon", 1), ("tue", 2)]), ("days", [("tue", 3)])]:
+        write_csv(spark.createDataFrame(rows, ["day", "n"]), str(tmp_path), name, by="day")
+    written = {str(folder.relative_to(tmp_path)): csv_rows(folder) for folder in tmp_path.glob("*/day=*")}
+    assert written == {"other/day=sun": [{"n": "0"}], "days/day=tue": [{"n": "3"}]}
 
 
 def test_named_files_keep_their_line_order_across_tasks(spark, configure, tmp_path):
