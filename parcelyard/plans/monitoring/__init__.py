@@ -1,6 +1,13 @@
 """Checks on the warehouse itself: whether loads are complete and timely, and where lookup tables fall short."""
 
-from parcelyard.plans.monitoring.loads import load_lateness, load_reconciliation
-from parcelyard.plans.monitoring.lookups import lookup_gap_audit
+from parcelyard.plans.monitoring.loads import load_lateness, load_reconciliation, recap_row_diff
+from parcelyard.plans.monitoring.lookups import district_alias_suggestions, lookup_gap_audit, waybill_reuse_audit
 
-__all__ = ["load_lateness", "load_reconciliation", "lookup_gap_audit"]
+__all__ = [
+    "district_alias_suggestions",
+    "load_lateness",
+    "load_reconciliation",
+    "lookup_gap_audit",
+    "recap_row_diff",
+    "waybill_reuse_audit",
+]

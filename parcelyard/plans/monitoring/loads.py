@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from parcelyard.clock import SNAPSHOT_DATE
 from parcelyard.functions.columns import computed_once
 from parcelyard.functions.delimited import SEMICOLON
-from parcelyard.functions.times import calendar_day, days_between, on_dates, parse_staged_time, parse_time
+from parcelyard.functions.times import (
+    calendar_day,
+    days_between,
+    on_dates,
+    parse_staged_time,
+    parse_time,
+    truncate_time,
+)
 from parcelyard.operators.records import body_lines
 from parcelyard.sources.warehouse import read_table
 
@@ -20,6 +27,27 @@ SUBJECTS = ("history", "shipment", "package")
 RECAP_FEEDS = tuple(f"{subject}_recap" for subject in SUBJECTS)
 
 
+def monitored_rows(spark: SparkSession, warehouse: str, start_date: date, run_date: date) -> DataFrame:
+    """``series``, ``shipment_id`` and ``created_at`` of the rows in the three subjects and in their recap lists."""
+    times = F.create_map(
+        *(F.lit("history"), F.col("history.created_at")),
+        *(F.lit("shipment"), F.array("created_at")),
+        *(F.lit("package"), F.col("packages.created_at")),
+    )
+    loaded = (
+        read_table(spark, warehouse, "shipments")
+        .select("shipment_id", F.explode(times).alias("series", "times"))
+        .select("series", "shipment_id", F.explode("times").alias("created_at"))
+    )
+    listed = (
+        body_lines(read_table(spark, warehouse, "report_lines"))
+        .where(F.col("feed").isin(*RECAP_FEEDS))
+        .select("feed", computed_once(SEMICOLON.split("line")).alias("fields"))
+        .select("feed", F.get("fields", 0), computed_once(parse_time(F.get("fields", 1))))
+    )
+    return loaded.union(listed).where(on_dates("created_at", start_date, run_date))
+
+
 def load_reconciliation(
     spark: SparkSession, warehouse: str, start_date: date = RECAP_START, run_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -27,20 +55,9 @@ def load_reconciliation(
 
     Only dates with history rows appear. A set without rows on a date has a null count there, not 0.
     """
-    shipments = read_table(spark, warehouse, "shipments")
-    times = F.create_map(
-        *(F.lit("history"), F.col("history.created_at")),
-        *(F.lit("shipment"), F.array("created_at")),
-        *(F.lit("package"), F.col("packages.created_at")),
-    )
-    loaded = shipments.select(F.explode(times).alias("series", "times")).select("series", F.explode("times"))
-    recaps = body_lines(read_table(spark, warehouse, "report_lines")).where(F.col("feed").isin(*RECAP_FEEDS))
-    listed = recaps.select("feed", computed_once(F.get(SEMICOLON.split("line"), 1)).alias("text"))
-    rows = loaded.union(listed.select("feed", computed_once(parse_time("text")))).toDF("series", "created_at")
-
     totals = {name: F.sum(F.when(F.col("series") == name, 1)) for name in (*SUBJECTS, *RECAP_FEEDS)}
     return (
-        rows.where(on_dates("created_at", start_date, run_date))
+        monitored_rows(spark, warehouse, start_date, run_date)
         .groupBy(calendar_day("created_at").alias("stt_date"))
         .agg(
             *(total.alias(f"total_{name}") for name, total in totals.items()),
@@ -51,6 +68,23 @@ def load_reconciliation(
     )
 
 
+def recap_row_diff(
+    spark: SparkSession, warehouse: str, start_date: date = RECAP_START, run_date: date = SNAPSHOT_DATE
+) -> DataFrame:
+    """The rows that the warehouse and a recap list do not hold equally often, to the second.
+
+    Daily counts only show that something is off, and a missing row can hide behind a doubled one.
+    """
+    in_recap = F.col("series").isin(*RECAP_FEEDS)
+    subject = F.substring_index("series", "_", 1).alias("subject")
+    return (
+        monitored_rows(spark, warehouse, start_date, run_date)
+        .groupBy(subject, "shipment_id", truncate_time("created_at", "second").alias("created_at"))
+        .agg(F.count_if(~in_recap).alias("in_warehouse"), F.count_if(in_recap).alias("in_recap"))
+        .where(F.col("in_warehouse") != F.col("in_recap"))
+    )
+
+
 def load_lateness(spark: SparkSession, warehouse: str) -> DataFrame:
     """How many days after their own time rows first reach the warehouse, and the share that each lookback covers."""
 

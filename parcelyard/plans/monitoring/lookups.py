@@ -1,4 +1,4 @@
-"""Gaps and repeats in the lookup tables, which silently shrink promises or multiply mart rows."""
+"""Gaps and repeats in the keys that jobs join on, which silently shrink promises or multiply mart rows."""
 
 from functools import reduce
 
@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from parcelyard.functions.columns import ColumnOrName
 from parcelyard.functions.sales import lane_product
+from parcelyard.functions.statuses import is_open
+from parcelyard.functions.text import empty_to_null
+from parcelyard.functions.times import days_between
 from parcelyard.plans.sla.budget import OUTLET_LANES, ROUTE_COLUMNS
+from parcelyard.plans.sla.scope import LOOKBACK_DAYS
 from parcelyard.sources.sheets import read_sheet
 from parcelyard.sources.warehouse import distinct_parcels, read_table
 
@@ -42,6 +46,47 @@ def lookup_gap_audit(spark: SparkSession, warehouse: str) -> DataFrame:
     )
 
 
+def district_alias_suggestions(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Area texts that miss the district table only by their spelling, with the district that they mean.
+
+    ``uses`` counts the parcel ends, origin or destination, whose promise lacks that district's days.
+    """
+    ends = ("fwd_area_origin", "fwd_area_dest")
+    parcels = distinct_parcels(read_table(spark, warehouse, "parcels"), *ends)
+    areas = parcels.select(F.explode(F.array(*ends)).alias("area")).groupBy("area").agg(F.count("*").alias("uses"))
+    names = read_table(spark, warehouse, "districts").select("name")
+    plainest = F.min_by("name", F.struct(F.length("name"), "name")).alias("district")
+    districts = names.groupBy(_plain_area("name").alias("plain")).agg(plainest)
+    unlisted = areas.join(names, F.col("area") == F.col("name"), "left_anti").withColumn("plain", _plain_area("area"))
+    return unlisted.join(districts, "plain").select("area", "district", "uses")
+
+
+def waybill_reuse_audit(spark: SparkSession, warehouse: str, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Waybills that several parcels carry, which the marts cannot tell apart.
+
+    ``shares_window`` says whether all of them fit into one run's lookback. If not, no run of the promise mart holds
+    them all, and the later parcel's rows replace the earlier one's.
+    """
+    parcels = read_table(spark, warehouse, "parcels").dropna(subset="stt_no")
+    return (
+        distinct_parcels(parcels, "stt_no", "stt_booked_at", "last_status")
+        .groupBy("stt_no")
+        .agg(
+            F.count("*").alias("parcels"),
+            F.count_if(is_open("last_status")).alias("open_parcels"),
+            F.min("stt_booked_at").alias("first_booked_at"),
+            F.max("stt_booked_at").alias("last_booked_at"),
+        )
+        .where(F.col("parcels") > 1)
+        .withColumn("shares_window", days_between("first_booked_at", "last_booked_at") <= lookback_days)
+    )
+
+
+def _plain_area(area: ColumnOrName) -> Column:
+    """An area's first three parts in upper case, without tags or spaces; null if that leaves nothing."""
+    return empty_to_null(F.regexp_replace(F.upper(F.substring_index(area, ",", 3)), r"\([A-Z]*\)| ", ""))
+
+
 def _lane_key(origin: ColumnOrName, destination: ColumnOrName, product: ColumnOrName) -> Column:
     return F.concat(origin, F.lit("|"), destination, F.lit("|"), product)
 

@@ -1,7 +1,11 @@
 """The monitoring reports in DuckDB SQL, for the default dates."""
 
 from parcelyard.plans.sla.sql import LANE_PRODUCT
-from parcelyard.plans.sql import csv_fields, days, exact_time, sheet, staged_time
+from parcelyard.plans.sql import CLOSED_STATUSES, DISTINCT_PARCELS, csv_fields, days, exact_time, sheet, staged_time
+
+_RECAP_RECORDS = f"""(
+    SELECT feed, {csv_fields("line", ";", False)} AS fields FROM report_lines WHERE feed LIKE '%recap' AND line_no > 1
+)"""
 
 LOAD_RECONCILIATION = f"""
 WITH counts AS (
@@ -9,9 +13,7 @@ WITH counts AS (
         SELECT 'history' AS series, unnest(history).created_at AS created_at FROM shipments
         UNION ALL SELECT 'shipment', created_at FROM shipments
         UNION ALL SELECT 'package', unnest(packages).created_at FROM shipments
-        UNION ALL SELECT feed, {exact_time("fields[2]")} FROM (
-            SELECT feed, {csv_fields("line", ";", False)} AS fields FROM report_lines
-            WHERE feed LIKE '%recap' AND line_no > 1)
+        UNION ALL SELECT feed, {exact_time("fields[2]")} FROM {_RECAP_RECORDS}
     ) WHERE stt_date BETWEEN '2021-10-01' AND '2021-11-15' GROUP BY ALL
 )
 SELECT stt_date, n['history'] AS total_history, n['shipment'] AS total_shipment, n['package'] AS total_package,
@@ -22,6 +24,18 @@ FROM (SELECT stt_date, map_from_entries(list((series, n))) AS n FROM counts GROU
 WHERE total_history IS NOT NULL ORDER BY stt_date DESC
 """
 
+RECAP_ROW_DIFF = f"""
+SELECT subject, shipment_id, date_trunc('second', moment) AS created_at, count(*) FILTER (is_own) AS in_warehouse,
+       count(*) FILTER (NOT is_own) AS in_recap
+FROM (
+    SELECT 'history' AS subject, shipment_id, unnest(history).created_at AS moment, true AS is_own FROM shipments
+    UNION ALL SELECT 'shipment', shipment_id, created_at, true FROM shipments
+    UNION ALL SELECT 'package', shipment_id, unnest(packages).created_at, true FROM shipments
+    UNION ALL SELECT replace(feed, '_recap', ''), fields[1], {exact_time("fields[2]")}, false FROM {_RECAP_RECORDS}
+) WHERE moment::DATE BETWEEN '2021-10-01' AND '2021-11-15'
+GROUP BY subject, shipment_id, created_at HAVING in_warehouse <> in_recap
+"""
+
 
 def _first_arrivals(table: str, identifier: str, time: str) -> str:
     return f"""SELECT '{table}' AS table_name, {days(time, "loaded_at")} AS days_late FROM {table}
@@ -63,3 +77,25 @@ LOOKUP_GAP_AUDIT = "UNION ALL".join(
         _gaps("outlet", "pos_code", sheet("outlets", name=1)),
     ]
 )
+
+
+def _plain(area: str) -> str:
+    parts = f"string_split(regexp_replace(upper({area}), '[(][A-Z]*[)]', '', 'g'), ',')[1:3]"
+    return f"nullif(replace(array_to_string({parts}, ','), ' ', ''), '')"
+
+
+DISTRICT_ALIAS_SUGGESTIONS = f"""
+SELECT area, name AS district, uses
+FROM (SELECT area, count(*) AS uses FROM (
+    SELECT unnest([fwd_area_origin, fwd_area_dest]) AS area FROM {DISTINCT_PARCELS}) GROUP BY area)
+JOIN districts ON {_plain("name")} = {_plain("area")}
+QUALIFY NOT bool_or(name = area) OVER (PARTITION BY area)
+    AND row_number() OVER (PARTITION BY area ORDER BY length(name), name) = 1
+"""
+
+WAYBILL_REUSE_AUDIT = f"""
+SELECT stt_no, count(*) AS parcels, count(*) FILTER (last_status NOT IN {CLOSED_STATUSES}) AS open_parcels,
+       min(stt_booked_at) AS first_booked_at, max(stt_booked_at) AS last_booked_at,
+       {days("first_booked_at", "last_booked_at")} <= 30 AS shares_window
+FROM {DISTINCT_PARCELS} WHERE stt_no IS NOT NULL GROUP BY stt_no HAVING count(*) > 1
+"""

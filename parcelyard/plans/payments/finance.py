@@ -1,9 +1,12 @@
 """Totals and audits of the ledger. Loads repeat entries as exact copies; here each counts once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelyard.functions.columns import money
+from parcelyard.functions.statuses import CANCELLED
 from parcelyard.functions.times import calendar_day
 from parcelyard.operators.joins import summarize
 from parcelyard.operators.timeline import as_of_join, busy_keys
@@ -13,6 +16,7 @@ from parcelyard.plans.scans.journeys import parcel_scans
 from parcelyard.sources.warehouse import distinct_parcels, read_table
 
 BOOKING_CHARGE_TYPES = ("booking", "booking_revert")
+REFUND_TYPE = "booking_cancel"
 
 
 def payment_daily_totals(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -38,12 +42,8 @@ def payment_daily_totals(spark: SparkSession, warehouse: str) -> DataFrame:
 def payment_booking_check(spark: SparkSession, warehouse: str) -> DataFrame:
     """Waybills whose billed amount and booking charges in the ledger disagree, or that have only one of the two."""
     parcels = distinct_parcels(read_table(spark, warehouse, "parcels"), "stt_no", "stt_total_amount")
-    charges = (
-        read_table(spark, warehouse, "payment_ledger")
-        .where(F.col("pg_trx_type").isin(*BOOKING_CHARGE_TYPES))
-        .select("pg_trx_id", F.col(WAYBILL).alias("stt_no"), _or_zero(signed_amount(other=F.lit(0))).alias("charged"))
-        .distinct()
-    )
+    entries = _signed_entries(read_table(spark, warehouse, "payment_ledger"), BOOKING_CHARGE_TYPES)
+    charges = entries.select("stt_no", F.col("amount").alias("charged"))
     billed, charged = F.col("billed"), F.col("charged")
     issue = F.when(charged.isNull(), "not_charged").when(billed.isNull(), "no_parcel").otherwise("amount_differs")
     return (
@@ -58,6 +58,24 @@ def payment_booking_check(spark: SparkSession, warehouse: str) -> DataFrame:
     )
 
 
+def cancel_refund_audit(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Waybills whose parcels are all cancelled but whose booking charges and refunds do not come to zero."""
+    parcels = read_table(spark, warehouse, "parcels")
+    is_cancelled = F.coalesce(F.col("last_status").isin(*CANCELLED), F.lit(False))
+    cancelled = parcels.groupBy("stt_no").agg(F.bool_and(is_cancelled).alias("is_cancelled")).where("is_cancelled")
+    is_refund, amount = F.col("pg_trx_type") == REFUND_TYPE, F.col("amount")
+    balances = (
+        _signed_entries(read_table(spark, warehouse, "payment_ledger"), [*BOOKING_CHARGE_TYPES, REFUND_TYPE])
+        .groupBy("stt_no")
+        .agg(
+            money(_or_zero(F.sum(F.when(~is_refund, amount)))).alias("charged"),
+            money(_or_zero(F.sum(F.when(is_refund, -amount)))).alias("refunded"),
+            money(F.sum(amount)).alias("owed_to_customer"),
+        )
+    )
+    return balances.where(F.col("owed_to_customer") != 0).join(cancelled, "stt_no", "left_semi")
+
+
 def payment_status_as_of(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every ledger entry with the status and hub that its parcel had at that moment, to audit fees and penalties."""
     ledger, staged = read_table(spark, warehouse, "payment_ledger"), read_table(spark, warehouse, "piece_scans")
@@ -71,5 +89,12 @@ def payment_status_as_of(spark: SparkSession, warehouse: str) -> DataFrame:
     return matched.drop("pg_trx_created_at")
 
 
+def _signed_entries(ledger: DataFrame, types: Sequence[str]) -> DataFrame:
+    """Each entry of the given types once, with its ``stt_no`` and its signed ``amount``, which is 0 if it has none."""
+    amount = _or_zero(signed_amount(other=F.lit(0))).alias("amount")
+    entries = ledger.where(F.col("pg_trx_type").isin(*types))
+    return entries.select("pg_trx_id", "pg_trx_type", F.col(WAYBILL).alias("stt_no"), amount).distinct()
+
+
 def _or_zero(amount: Column) -> Column:
     return F.coalesce(amount, F.lit(0))

@@ -60,3 +60,19 @@ LEFT JOIN (SELECT s.*, p.stt_no FROM {CURRENT_SCANS} s JOIN {DISTINCT_PARCELS} p
     ON stt_no = pg_trx_stt_no AND scanned_at <= pg_trx_created_at
 QUALIFY row_number() OVER (PARTITION BY pg_trx_id ORDER BY scanned_at DESC, history_id DESC) = 1
 """
+
+CANCEL_REFUND_AUDIT = f"""
+SELECT stt_no, coalesce(sum(amount) FILTER (pg_trx_type IN ('booking', 'booking_revert')), 0) AS charged,
+       coalesce(-sum(amount) FILTER (pg_trx_type = 'booking_cancel'), 0) AS refunded,
+       charged - refunded AS owed_to_customer
+FROM (
+    SELECT pg_trx_stt_no AS stt_no, pg_trx_type,
+           CASE pg_trx_activity WHEN 'debit' THEN pg_trx_amount WHEN 'credit' THEN -pg_trx_amount END AS amount
+    FROM {DISTINCT_ENTRIES}
+)
+WHERE stt_no IN (
+    SELECT stt_no FROM parcels
+    EXCEPT SELECT stt_no FROM parcels WHERE coalesce(last_status, '') NOT IN ('CNX', 'CANX', 'STT REMOVE')
+)
+GROUP BY stt_no HAVING charged <> refunded
+"""

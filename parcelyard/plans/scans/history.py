@@ -13,7 +13,7 @@ from parcelyard.operators.staging import cast_columns, require_columns, type_fai
 from parcelyard.scratch import scratch_folder
 from parcelyard.sinks.quarantine import quarantine_values
 from parcelyard.sinks.table import Table
-from parcelyard.sources.warehouse import read_table, table_path
+from parcelyard.sources.warehouse import read_table
 
 # The columns of the stored history, in order.
 HISTORY_COLUMNS = {
@@ -63,15 +63,14 @@ def typed_history(staged: DataFrame) -> DataFrame:
 
 def run_piece_history_load(
     spark: SparkSession,
-    staging: str,
+    staged: DataFrame,
     target: str,
     quarantine: str,
     loads_from: datetime | None = None,
     loads_before: datetime | None = None,
 ) -> None:
     """Type a span of the staged loads (by default all), and replace the stored history's rows by scan id."""
-    staged = spark.read.parquet(staging)
-    require_columns(staged.columns, [*HISTORY_COLUMNS, "loaded_at"], f"The staged scan history at {staging}")
+    require_columns(staged.columns, [*HISTORY_COLUMNS, "loaded_at"], "The staged scan history")
     if loads_from is not None:
         staged = staged.where(F.col("loaded_at") >= wall_clock(loads_from))
     if loads_before is not None:
@@ -83,10 +82,10 @@ def run_piece_history_load(
 
 def piece_history_load(spark: SparkSession, warehouse: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The typed scan history, after a catch-up run over the earlier loads and a nightly run over the run's own."""
-    folder, staging = scratch_folder(spark, "piece-history"), table_path(warehouse, "piece_scans")
+    folder, staged = scratch_folder(spark, "piece-history"), read_table(spark, warehouse, "piece_scans")
     target, quarantine, tonight = f"{folder}/history", f"{folder}/quarantine", local_time(run_time)
-    run_piece_history_load(spark, staging, target, quarantine, loads_before=tonight)
-    run_piece_history_load(spark, staging, target, quarantine, loads_from=tonight)
+    run_piece_history_load(spark, staged, target, quarantine, loads_before=tonight)
+    run_piece_history_load(spark, staged, target, quarantine, loads_from=tonight)
     return Table(spark, target).read()
 
 

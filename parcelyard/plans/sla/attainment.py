@@ -1,8 +1,8 @@
-"""How often the promise is kept."""
+"""How often the promise is kept, and where it would have to be longer."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelyard.clock import SNAPSHOT_TIME
@@ -17,16 +17,10 @@ from parcelyard.sources.warehouse import distinct_parcels, read_table
 
 
 def sla_attainment(spark: SparkSession, warehouse: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Of the parcels booked in the last 30 days, how many met their promise, by booked product and route type.
-
-    Lookups are reduced to one value per key, so that every parcel counts once.
-    """
-    recent = recent_parcels(read_table(spark, warehouse, "parcels"), run_time)
-    taken = F.when(is_delivered("last_status"), days_between("stt_booked_at", "stt_pod_date"))
-    parcels = distinct_parcels(recent.withColumn("taken", taken), "product", *ROUTE_COLUMNS, "taken")
+    """Of the parcels booked in the last 30 days, how many met their promise, by booked product and route type."""
     islands = read_sheet(spark, warehouse, "islands").groupBy("lc").agg(F.max("pulau").alias("pulau"))
     return (
-        with_route_type(Allowances.read(spark, warehouse).most_generous().budget(parcels), islands)
+        with_route_type(_promised_and_taken(spark, warehouse, run_time), islands)
         .groupBy(display_product("product").alias("product"), "route_type")
         .agg(
             F.count("*").alias("parcels"),
@@ -35,3 +29,40 @@ def sla_attainment(spark: SparkSession, warehouse: str, run_time: datetime = SNA
         )
         .withColumn("met_share", F.try_divide("met", "delivered"))
     )
+
+
+def promise_calibration(
+    spark: SparkSession, warehouse: str, run_time: datetime = SNAPSHOT_TIME, target_percent: int = 90
+) -> DataFrame:
+    """Per lane and product: the fewest days to add to the promise so that the target share of deliveries meets it.
+
+    A negative number means that the promise could be shortened.
+    """
+    lane = ["origin", "destination", "product"]
+    days_over, deliveries = F.col("days_over"), F.col("count")
+    histogram = (
+        _promised_and_taken(spark, warehouse, run_time)
+        .dropna(subset=["origin", "destination", "taken"])
+        .withColumns({"product": display_product("product"), "days_over": F.col("taken") - F.col("sla_max")})
+        .groupBy(*lane, "days_over")
+        .count()
+    )
+    window = Window.partitionBy(*lane)
+    reaches_target = 100 * F.sum(deliveries).over(window.orderBy(days_over)) >= target_percent * F.col("delivered")
+    return (
+        histogram.withColumn("delivered", F.sum(deliveries).over(window))
+        .withColumn("is_enough", reaches_target)
+        .groupBy(*lane, "delivered")
+        .agg(
+            F.sum(F.when(days_over <= 0, deliveries).otherwise(0)).alias("met"),
+            F.min(F.when(F.col("is_enough"), days_over)).alias("extra_days"),
+        )
+    )
+
+
+def _promised_and_taken(spark: SparkSession, warehouse: str, run_time: datetime) -> DataFrame:
+    """Each recent parcel once, with its most generous budget ``sla_max`` and, if delivered, the days ``taken``."""
+    recent = recent_parcels(read_table(spark, warehouse, "parcels"), run_time)
+    taken = F.when(is_delivered("last_status"), days_between("stt_booked_at", "stt_pod_date"))
+    parcels = distinct_parcels(recent.withColumn("taken", taken), "product", *ROUTE_COLUMNS, "taken")
+    return Allowances.read(spark, warehouse).most_generous().budget(parcels)

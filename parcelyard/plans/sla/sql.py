@@ -130,20 +130,31 @@ WHERE NOT contains(lower(created_name), 'testing')
 QUALIFY stt_no IS NULL OR now = max(now) OVER (PARTITION BY stt_no)
 """
 
-SLA_ATTAINMENT = f"""
-WITH islands AS (SELECT city, max(island) AS island FROM {_ISLANDS} GROUP BY city),
-judged AS (
-    SELECT {_DISPLAY_PRODUCT} AS shown, {_ROUTE_TYPE} AS route_type,
+_PROMISED_AND_TAKEN = f"""(
+    SELECT *, {_DISPLAY_PRODUCT} AS shown,
            if(last_status IN ('POD', 'CODREJ'), {days("stt_booked_at", "stt_pod_date")}, NULL) AS taken,
            coalesce((SELECT max(sla_origin) FROM districts WHERE name = fwd_area_origin), 0)
            + coalesce((SELECT max(sla_destination) FROM districts WHERE name = fwd_area_dest), 0)
            + coalesce((SELECT max(try_cast(estimate_sla[3] AS INTEGER)) FROM lanes l
                        WHERE {LANE_MATCH} AND l.estimate_sla_type = 'pos'), 0) AS promise
     FROM {_RECENT}
+)"""
+
+SLA_ATTAINMENT = f"""
+WITH islands AS (SELECT city, max(island) AS island FROM {_ISLANDS} GROUP BY city),
+routed AS (
+    SELECT shown, {_ROUTE_TYPE} AS route_type, taken, promise FROM {_PROMISED_AND_TAKEN}
     LEFT JOIN islands here ON here.city = origin
     LEFT JOIN islands there ON there.city = destination
 )
 SELECT shown AS product, route_type, count(*) AS parcels, count(taken) AS delivered,
        count(*) FILTER (taken <= promise) AS met, met / nullif(delivered, 0) AS met_share
-FROM judged GROUP BY shown, route_type
+FROM routed GROUP BY shown, route_type
+"""
+
+PROMISE_CALIBRATION = f"""
+SELECT origin, destination, shown AS product, count(*) AS delivered, count(*) FILTER (taken <= promise) AS met,
+       list_sort(list(taken - promise))[(90 * count(*) + 99) // 100] AS extra_days
+FROM {_PROMISED_AND_TAKEN} WHERE origin IS NOT NULL AND destination IS NOT NULL AND taken IS NOT NULL
+GROUP BY origin, destination, shown
 """

@@ -1,6 +1,7 @@
 """Open parcels that have stopped moving or are about to miss their promise."""
 
-from parcelyard.plans.stuck.deadlines import open_backlog, sales_channel, stuck_deadlines, stuck_flags
+from parcelyard.plans.stuck.backlog import backlog_history, open_backlog
+from parcelyard.plans.stuck.deadlines import sales_channel, stuck_deadlines, stuck_flags
 from parcelyard.plans.stuck.mart import (
     run_closed_case_purge,
     run_open_parcel_refresh,
@@ -11,6 +12,7 @@ from parcelyard.plans.stuck.mart import (
 )
 
 __all__ = [
+    "backlog_history",
     "open_backlog",
     "run_closed_case_purge",
     "run_open_parcel_refresh",

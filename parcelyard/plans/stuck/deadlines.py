@@ -1,12 +1,12 @@
 """The two deadlines of an open parcel, its next scan and its delivery, and the flags that follow from them."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.clock import SNAPSHOT_TIME, local_time
-from parcelyard.functions.sales import NEXT_DAY_PRODUCT, STANDARD_SCAN_HOURS, booking_channel, scan_limit_hours
+from parcelyard.functions.sales import NEXT_DAY_PRODUCT, booking_channel, scan_limit_hours
 from parcelyard.functions.statuses import folded_status, is_open, journey_stage
 from parcelyard.functions.times import add_days, add_hours, days_between, hours_between, on_dates, wall_clock
 from parcelyard.operators.joins import look_up
@@ -110,24 +110,6 @@ def stuck_flags(
     return distinct_parcels(flagged, "grouping", "valid_status", "valid_sla", "valid_final")
 
 
-def open_backlog(
-    spark: SparkSession, warehouse: str, run_time: datetime = SNAPSHOT_TIME, start_date: date = FOLLOW_UP_START
-) -> DataFrame:
-    """Open parcels per destination and folded status, with how many have gone unscanned for over a day."""
-    parcels = with_stage(open_parcels(read_table(spark, warehouse, "parcels"), run_time, start_date))
-    groups = ["destination", "status_system", "grouping"]
-    silent_before = wall_clock(local_time(run_time) - timedelta(hours=STANDARD_SCAN_HOURS))
-    return (
-        distinct_parcels(parcels, *groups, "stt_updated_at")
-        .groupBy(*groups)
-        .agg(
-            F.count("*").alias("parcels"),
-            F.count_if(F.col("stt_updated_at") < silent_before).alias("silent"),
-            F.min("stt_updated_at").alias("oldest_update"),
-        )
-    )
-
-
 def _flag(next_day: Column, other: Column) -> Column:
     """``FALSE`` if the test for the parcel's product holds. A parcel without a product is never flagged."""
     is_next_day = F.col("product") == NEXT_DAY_PRODUCT

@@ -108,3 +108,15 @@ FROM {DISTINCT_PARCELS} JOIN latest USING (stt_id)
 WHERE stt_booked_at::DATE BETWEEN '2021-10-17' AND now::DATE - 1 AND history_status NOT IN {CLOSED_STATUSES}
 QUALIFY stt_no IS NULL OR now = max(now) OVER (PARTITION BY stt_no)
 """
+
+BACKLOG_HISTORY = f"""
+SELECT destination, day, count(*) FILTER (is_open) AS open_parcels,
+       count(*) FILTER (is_open AND day > booked + quoted_days) AS overdue_parcels
+FROM (
+    SELECT *, stt_booked_at::DATE AS booked,
+           booked <= day AND (last_status NOT IN {CLOSED_STATUSES} OR day < stt_updated_at::DATE) AS is_open
+    FROM (SELECT *, DATE '2021-10-17' + unnest(range(30))::INTEGER AS day FROM {DISTINCT_PARCELS})
+    WHERE booked BETWEEN '2021-10-17' AND '2021-11-15' AND last_status IS NOT NULL
+) GROUP BY destination, day
+QUALIFY sum(open_parcels) OVER (PARTITION BY destination ORDER BY day) > 0
+"""

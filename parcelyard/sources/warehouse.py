@@ -1,6 +1,13 @@
-"""The raw tables. A warehouse is a folder with one Parquet file or folder, ``<name>.parquet``, per table."""
+"""The raw tables.
+
+A warehouse is a folder with one Parquet file or folder, ``<name>.parquet``, per table, or ``catalog:<database>`` for
+tables in the session's catalog.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+CATALOG_PREFIX = "catalog:"
 
 SCHEMAS = {
     "parcels": """
@@ -65,6 +72,8 @@ def table_path(warehouse: str, name: str) -> str:
 
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """A raw table under its declared schema."""
+    if warehouse.startswith(CATALOG_PREFIX):
+        return spark.table(f"{warehouse.removeprefix(CATALOG_PREFIX)}.{name}").to(StructType.fromDDL(SCHEMAS[name]))
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(warehouse, name))
 
 

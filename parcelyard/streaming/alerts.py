@@ -68,7 +68,10 @@ def run_scan_gap_stream(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> None:
-    """Keep the silences of the warehouse's parcels current, withdrawing or shortening those that late scans fill."""
+    """Keep the silences of the warehouse's parcels current, withdrawing or shortening those that late scans fill.
+
+    A parcel that reaches the warehouse only after its first scans is caught up with its next scan.
+    """
     spans, stored = Table(spark, f"{store}/spans"), result_table(spark, store)
 
     def apply(batch: DataFrame, step: str) -> None:

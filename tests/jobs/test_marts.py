@@ -10,7 +10,7 @@ from parcelyard.plans import customers, payments, scans, shipments, sla, stuck
 from parcelyard.plans.payments.wide import EXPECTED_TYPES
 from parcelyard.plans.shipments.extract import DUMP_COLUMNS
 from parcelyard.sinks.table import Table
-from parcelyard.sources.warehouse import read_table, table_path
+from parcelyard.sources.warehouse import read_table
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -46,7 +46,7 @@ def care_feed(spark, warehouse, folder):
 
 
 def scan_history(spark, warehouse, folder):
-    locations = table_path(warehouse, "piece_scans"), f"{folder}/table", f"{folder}/quarantine"
+    locations = read_table(spark, warehouse, "piece_scans"), f"{folder}/table", f"{folder}/quarantine"
     scans.run_piece_history_load(spark, *locations, loads_before=datetime(2021, 11, 10))
     scans.run_piece_history_load(spark, *locations, loads_from=datetime(2021, 11, 10))
 
@@ -76,6 +76,18 @@ def test_the_promise_mart_has_80_columns_and_all_seven_outcomes(spark, warehouse
     assert mart.select("on_process").distinct().count() == 7
 
 
+def test_the_promise_mart_can_skip_old_scan_loads(spark, tmp_path):
+    def scan(number, status, day):
+        times = {"history_created_at": f"2021-11-{day} 08:00:00", "loaded_at": datetime(2021, 11, day, 23)}
+        return {"history_id": number, "stt_id": 1, "history_status": status, **times}
+
+    parcel = {"stt_id": 1, "created_name": "desk", "stt_booked_at": datetime(2021, 11, 10)}
+    warehouse = write_warehouse(tmp_path, parcels=[parcel], piece_scans=[scan(1, "BKD", 10), scan(2, "STI", 12)])
+    for since, booked in [(None, datetime(2021, 11, 10, 8)), (date(2021, 11, 11), None)]:
+        sla.run_sla_mart(spark, warehouse, f"{tmp_path}/mart", SNAPSHOT_TIME, scans_since=since)
+        assert_rows(Table(spark, f"{tmp_path}/mart").read().select("bkd", "sti"), [(booked, datetime(2021, 11, 12, 8))])
+
+
 def test_the_stuck_job_exports_flagged_tickets_and_repairs_each_phone_once(spark, tmp_path):
     # A made-up number that a second repair would turn into null.
     tickets = [{"ticket_id": n, "flag": flag, "mitra_phone": "+62-841"} for n, flag in enumerate([1, 0, None])]
@@ -116,9 +128,9 @@ def test_the_history_load_reports_bad_values_and_refuses_missing_columns(spark,
         scan_history(spark, warehouse, tmp_path)
     assert_rows(Table(spark, f"{tmp_path}/quarantine/values").read(), [(load, 7, "stt_piece_no", "N/A")])
 
-    read_table(spark, warehouse, "piece_scans").drop("history_meta").write.parquet(f"{tmp_path}/narrow")
+    narrow = read_table(spark, warehouse, "piece_scans").drop("history_meta")
     with pytest.raises(ValueError, match="lacks the columns history_meta"):
-        scans.run_piece_history_load(spark, f"{tmp_path}/narrow", f"{tmp_path}/other", f"{tmp_path}/quarantine")
+        scans.run_piece_history_load(spark, narrow, f"{tmp_path}/other", f"{tmp_path}/quarantine")
 
 
 def test_the_shipment_mart_accounts_for_every_record_and_takes_corrected_dumps(spark, tmp_path):

@@ -1,6 +1,8 @@
 """Streams must end with the batch result whatever the order of arrival, and wherever they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -111,6 +113,34 @@ def test_an_alert_is_raised_by_the_clock_then_shortened_then_withdrawn(spark, tm
     assert_rows(alerts(23), [])
 
 
+def test_a_stream_without_input_leaves_an_empty_result(spark, tmp_path):
+    streaming.run_hub_hourly_stream(spark, f"{tmp_path}/inbox", f"{tmp_path}/store")
+    assert_rows(result_table(spark, f"{tmp_path}/store").read(), [])
+
+
+def test_a_polling_stream_takes_loads_that_arrive_while_it_runs(spark, tmp_path):
+    history = result_table(spark, f"{tmp_path}/store")
+
+    def deliver_and_wait(number):
+        draft = tmp_path / "inbox" / "_draft"
+        write_rows(draft, "piece_scans", [{"history_id": number, "loaded_at": datetime(2021, 11, number)}])
+        draft.rename(draft.with_name(f"{number}.parquet"))
+        deadline = time.monotonic() + 120
+        while not (history.exists() and history.read().count() == number):
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as background:
+        locations = f"{tmp_path}/inbox", f"{tmp_path}/store"
+        job = background.submit(streaming.run_piece_history_stream, spark, *locations, poll_seconds=1)
+        try:
+            deliver_and_wait(1)
+            deliver_and_wait(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_each_booking_report_is_cleaned_once_late_ones_too(spark, tmp_path):
     store = str(tmp_path / "store")
     landing = write_text(tmp_path / "landing", {"2021-11-02/20211102_a.csv": "STT No.\non time\non time\n"})

@@ -13,7 +13,8 @@ from parcelyard.sinks.table import Table
 from parcelyard.sources import service
 from parcelyard.sources.database import Connection, read_in_ranges
 from parcelyard.sources.sheets import CellRange, grid_to_table
-from tests.support import assert_rows
+from parcelyard.sources.warehouse import read_table
+from tests.support import assert_rows, rows_of
 
 TASKS = [(courier, f" Ünï {courier} ", datetime(2021, 11, 1, 2, 3, 4, 5)) for courier in [None, -7, 1, 1, 40, 2**62]]
 
@@ -43,6 +44,12 @@ def test_a_connection_does_not_print_its_secrets():
     assert "secret" not in repr(Connection("jdbc:x://db.invalid?password=secret", {"password": "secret"}))
 
 
+def test_a_warehouse_may_be_a_database_of_the_catalog(spark, warehouse):
+    ledger = read_table(spark, warehouse, "payment_ledger")
+    ledger.selectExpr("1 AS extra", *reversed(ledger.columns)).createOrReplaceGlobalTempView("payment_ledger")
+    assert_rows(read_table(spark, "catalog:global_temp", "payment_ledger"), rows_of(ledger))
+
+
 def test_a_cell_range_cuts_rows_and_columns_and_pads_short_rows(spark):
     cells = [["title"], ["-", "Code", None, "Name", "Beyond"], ["1", "a", "x", "", "y"], ["2", "b"], ["3", "c"]]
     grid = spark.createDataFrame(list(enumerate(cells, 1)), "row_no long, cells array<string>")
