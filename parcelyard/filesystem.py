@@ -28,12 +28,14 @@ class FileSystem:
         if not self.exists(folder):
             self._fs.mkdirs(self._path(folder))
 
+    def sizes(self, folder: str) -> dict[str, int]:
+        """Bytes by name of what is in a folder, without what Spark hides; empty if the folder does not exist."""
+        statuses = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        entries = ((status.getPath().getName(), status.getLen()) for status in statuses)
+        return {name: size for name, size in entries if not name.startswith(("_", "."))}
+
     def names(self, folder: str) -> list[str]:
-        """Sorted names in a folder, without those Spark hides; empty if the folder does not exist."""
-        if not self.exists(folder):
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self.sizes(folder))
 
     def read_text(self, path: str) -> str:
         with closing(self._fs.open(self._path(path))) as stream:

@@ -4,6 +4,7 @@ Spark's ``from_csv`` needs the number of fields beforehand and cannot tell a sho
 reports differ in their columns from file to file and are judged by their field count, so they are split to arrays.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -27,7 +28,8 @@ class Dialect:
         field = f'(?:{self._opening_quote}{_QUOTED_TEXT}")?+[^{self._separator}]*+'
         terminated = F.concat(record, F.lit(self.separator))
         raw_fields = F.regexp_extract_all(terminated, F.lit(f"({field}){self._separator}"), 1)
-        return F.transform(raw_fields, lambda raw: self._unquote(raw))
+        unquoted = F.transform(raw_fields, lambda raw: self._unquote(raw))
+        return F.when(record.contains('"'), unquoted).otherwise(self._split_plain(record))
 
     def join(self, fields: Column) -> Column:
         """The record that ``split`` turns back into ``fields``. Nulls are written as empty fields."""
@@ -54,12 +56,17 @@ class Dialect:
 
     @property
     def _separator(self) -> str:
-        return f"\\u{ord(self.separator):04x}"
+        return re.escape(self.separator)
 
     @property
     def _opening_quote(self) -> str:
         return ' *+"' if self.skip_leading_spaces else '"'
 
+    def _split_plain(self, record: Column) -> Column:
+        if self.skip_leading_spaces:
+            return F.split(F.ltrim(record), f"{self._separator} *")
+        return F.split(record, self._separator)
+
     def _unquote(self, raw: Column) -> Column:
         field = F.ltrim(raw) if self.skip_leading_spaces else raw
         inner = F.replace(F.regexp_replace(field, f'^"({_QUOTED_TEXT})"', "$1"), F.lit('""'), F.lit('"'))

@@ -7,7 +7,7 @@ appears. A stop at any moment leaves the old or the new table. One job writes to
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
@@ -22,9 +22,12 @@ from parcelyard.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# Rewriting this few files is cheaper than finding out which of them a change touches, and merges small ones.
-FEW_FILES_SETTING = "spark.parcelyard.rewriteAllUpToFiles"
-DEFAULT_FEW_FILES = 16
+# Rewriting a table this small is cheaper than finding out which files a change touches, and merges its files.
+SMALL_TABLE_SETTING = "spark.parcelyard.smallTableBytes"
+DEFAULT_SMALL_TABLE_BYTES = 128 << 20
+
+# Sizes in bytes, by path within the table.
+Files = dict[str, int]
 
 
 @dataclass(frozen=True)
@@ -33,9 +36,9 @@ class Manifest:
 
     version: int = 0
     schema: dict | None = None
-    files: list[str] = field(default_factory=list)
+    files: Files = field(default_factory=dict)
     step: str | None = None
-    step_files: list[str] = field(default_factory=list)
+    step_files: Files = field(default_factory=dict)
 
     def has_taken(self, step: str | None) -> bool:
         return step is not None and step == self.step
@@ -65,7 +68,7 @@ class Table:
 
     def rows_around(self, keys: DataFrame) -> DataFrame:
         """At least the rows whose value in the first column of ``keys`` occurs there, skipping files that have none."""
-        return self.read() if self._has_few_files(self._manifest()) else self.read().where(_in_range_of(keys))
+        return self.read() if self._is_small(self._manifest()) else self.read().where(_in_range_of(keys))
 
     def rows_with(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``keys`` in all its columns, null equal to null."""
@@ -75,7 +78,7 @@ class Table:
         """Replace the whole table. ``rows`` may be derived from ``read()``."""
         manifest = replace(self._manifest(), schema=rows.schema.jsonValue())
         if not manifest.has_taken(step):
-            self._commit(manifest, self._write(rows), [], step)
+            self._commit(manifest, self._write(rows), {}, step)
 
     def append(self, rows: DataFrame, step: str | None = None) -> DataFrame:
         """Insert ``rows`` and return them as stored. A repeated step returns what it inserted the first time."""
@@ -120,9 +123,9 @@ class Table:
         if manifest.has_taken(step) or not manifest.files:
             self.overwrite(combine(batch), step)
             return
-        news = batch if self._has_few_files(manifest) else materialize(combine(batch), "merge")
+        news = batch if self._is_small(manifest) else materialize(combine(batch), "merge")
         files = self._rewrite(manifest, news.select(*keys), lambda rows: combine(rows.unionByName(news)))
-        self._commit(manifest, files, [], step)
+        self._commit(manifest, files, {}, step)
 
     def unused_files(self) -> list[str]:
         """Files of earlier versions and interrupted runs. They may be deleted once no reader or writer is active."""
@@ -143,42 +146,43 @@ class Table:
             raise ValueError(f"The table at {self.path} holds {stored}, not {given}")
         return manifest
 
-    def _commit(self, base: Manifest, kept: list[str], inserted: list[str], step: str | None) -> None:
-        manifest = replace(base, version=base.version + 1, files=kept + inserted)
+    def _commit(self, base: Manifest, kept: Files, inserted: Files, step: str | None) -> None:
+        manifest = replace(base, version=base.version + 1, files=kept | inserted)
         if step is not None:
             manifest = replace(manifest, step=step, step_files=inserted)
         self._fs.create_text(f"{self.path}/versions/{manifest.version:012d}.json", json.dumps(asdict(manifest)))
         logger.info("%s is at version %d, with %d files", self.path, manifest.version, len(manifest.files))
 
-    def _scan(self, manifest: Manifest, files: Sequence[str]) -> DataFrame:
-        paths = [f"{self.path}/{file}" for file in files]
+    def _scan(self, manifest: Manifest, files: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{file}" for file in sorted(files)]
         return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame) -> Files:
         folder = f"data/{uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}")
         return self._files_in(folder)
 
-    def _files_in(self, folder: str) -> list[str]:
-        return [f"{folder}/{name}" for name in self._fs.names(f"{self.path}/{folder}")]
+    def _files_in(self, folder: str) -> Files:
+        return {f"{folder}/{name}": size for name, size in self._fs.sizes(f"{self.path}/{folder}").items()}
 
-    def _has_few_files(self, manifest: Manifest) -> bool:
-        return len(manifest.files) <= int(self.spark.conf.get(FEW_FILES_SETTING, str(DEFAULT_FEW_FILES)))
+    def _is_small(self, manifest: Manifest) -> bool:
+        limit = int(self.spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
+        return sum(manifest.files.values()) <= limit
 
-    def _rewrite(self, manifest: Manifest, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> list[str]:
+    def _rewrite(self, manifest: Manifest, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Files:
         """The table's files after the rows of those that hold one of ``keys`` have been passed through ``change``.
 
         A large table gets the changed rows back in key ranges. Keys grow with time, so old rows settle into files
         that later batches leave alone. The row hash lets a hot key span several ranges.
         """
         stored = self._scan(manifest, manifest.files)
-        if self._has_few_files(manifest):
+        if self._is_small(manifest):
             return self._write(change(stored))
         own_file = F.substring_index("_metadata.file_path", "/", -3).alias("_file")
         located = stored.where(_in_range_of(keys)).select(*keys.columns, own_file)
-        touched = [file for (file,) in with_keys(located, keys).select("_file").distinct().collect()]
+        touched = {file for (file,) in with_keys(located, keys).select("_file").distinct().collect()}
         changed = change(self._scan(manifest, touched)).repartitionByRange(*keys.columns, F.xxhash64(*stored.columns))
-        return sorted(set(manifest.files) - set(touched)) + self._write(changed)
+        return {file: size for file, size in manifest.files.items() if file not in touched} | self._write(changed)
 
 
 def _in_range_of(keys: DataFrame) -> Column:

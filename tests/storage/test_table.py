@@ -1,13 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from parcelyard.sinks.table import FEW_FILES_SETTING, Table
+from parcelyard.sinks.table import SMALL_TABLE_SETTING, Table
 from tests.support import assert_rows, stop_at_commit
 
 
-@pytest.fixture(params=["16", "0"], ids=["few files", "many files"])
+@pytest.fixture(params=["1000000", "0"], ids=["small", "large"])
 def table(spark, tmp_path, configure, request):
-    configure({FEW_FILES_SETTING: request.param})
+    configure({SMALL_TABLE_SETTING: request.param})
     return Table(spark, str(tmp_path / "a table"))
 
 
@@ -69,7 +69,7 @@ def test_a_batch_with_other_columns_is_refused(table, rows):
 
 
 def test_a_large_table_rewrites_only_files_that_hold_a_key(spark, tmp_path, configure, rows):
-    configure({FEW_FILES_SETTING: "0"})
+    configure({SMALL_TABLE_SETTING: "0"})
     table = Table(spark, str(tmp_path))
     table.append(rows(("a", 1), ("c", 1)))
     (untouched,) = table.read().inputFiles()

@@ -4,7 +4,7 @@ import pytest
 
 from parcelyard import catalog
 from parcelyard.operators.timeline import BUSY_KEY_ROWS_SETTING
-from parcelyard.sinks.table import FEW_FILES_SETTING
+from parcelyard.sinks.table import SMALL_TABLE_SETTING
 from parcelyard.sources import landing
 from tests.support import assert_matches_sql, report_sql
 
@@ -13,7 +13,7 @@ SQL = report_sql()
 # These send the small data down the paths meant for large data, in a zone with daylight saving.
 LARGE_DATA_PATHS = {
     BUSY_KEY_ROWS_SETTING: "20",
-    FEW_FILES_SETTING: "0",
+    SMALL_TABLE_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
