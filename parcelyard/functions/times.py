@@ -80,7 +80,8 @@ def in_lookback(moment: ColumnOrName, today: date, days: int) -> Column:
 
 
 def add_days(moment: ColumnOrName, days: ColumnOrName) -> Column:
-    return column(moment) + F.make_dt_interval(days=days)
+    """The same time of day, ``days`` later; null if that is beyond what a timestamp can hold."""
+    return F.try_add(moment, F.try_multiply(F.make_dt_interval(days=F.lit(1)), days))
 
 
 def add_hours(moment: ColumnOrName, hours: ColumnOrName) -> Column:

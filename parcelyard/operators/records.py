@@ -37,14 +37,14 @@ def file_outlines(records: DataFrame) -> DataFrame:
 
 
 def with_file_facts(records: DataFrame, facts: DataFrame) -> DataFrame:
-    """Join each record to its file's row in ``facts``, which must have ``file_path`` and ``last_line_no``.
+    """Join each record to the row of ``facts`` for its ``file_path``.
 
     The facts are stored first. Spark then knows their size, and need not shuffle the records if they are few.
     """
-    last_block = F.floor(F.col("last_line_no") / BLOCK_LINES)
-    blocks = materialize(facts.withColumn("_block", F.explode(F.sequence(F.lit(0), last_block))), "file-facts")
-    in_block = records.withColumn("_block", F.floor(F.col("line_no") / BLOCK_LINES))
-    return in_block.join(blocks, ["file_path", "_block"], "left").drop("_block")
+    block = ["file_path", "_block"]
+    in_blocks = records.withColumn("_block", F.floor(F.col("line_no") / BLOCK_LINES))
+    facts_per_block = materialize(in_blocks.select(*block).distinct().join(facts, "file_path"), "file-facts")
+    return in_blocks.join(facts_per_block, block, "left").drop("_block")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -110,8 +110,7 @@ def _with_archive_name(tickets: DataFrame, created: Column) -> DataFrame:
     """An export is archived under the month of its first ticket that has a creation time."""
     first_created = F.min_by(created, F.when(created.isNotNull(), F.col("line_no")))
     name = F.concat(F.lit("complaints_"), F.substring(first_created, 1, 7), F.lit(".csv"))
-    exports = tickets.groupBy("file_path").agg(name.alias("archive_name"), F.max("line_no").alias("last_line_no"))
-    return with_file_facts(tickets, exports)
+    return with_file_facts(tickets, tickets.groupBy("file_path").agg(name.alias("archive_name")))
 
 
 def _archive_lines(tickets: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from parcelyard.functions.delimited import COMMA_REPORT, SEMICOLON_REPORT
 from parcelyard.functions.text import empty_to_null, file_date, file_name
 from parcelyard.operators.ranking import last_row
 from parcelyard.operators.records import file_outlines, with_file_facts
-from parcelyard.scratch import materialize, scratch_folder
+from parcelyard.scratch import scratch_folder
 from parcelyard.sinks.files import write_files
 from parcelyard.sources.landing import list_files, read_records
 from parcelyard.sources.warehouse import read_feeds, read_table
@@ -42,21 +42,19 @@ def land_files(records: DataFrame, landing: str) -> DataFrame:
     A file that is landed again takes the place of its earlier version, also within one call; no other is touched.
     """
     path = F.col("file_path")
-    files = records.groupBy("file_path").agg(
+    landing_path = F.concat(_feed(path), F.lit("/"), file_date(path).cast("string"), F.lit("/"), file_name(path))
+    target = F.coalesce(landing_path, F.concat(F.lit(f"{UNDATED_FOLDER}/"), path))
+    arrivals = records.select(path, "landed_at").distinct().withColumn("target", target)
+    newest = last_row(arrivals, ["target"], ["landed_at", "file_path"])
+    lines = with_file_facts(records.select(path, "line_no", "line"), newest).dropna(subset="target")
+    write_files(lines.select(F.col("target").alias("file_path"), "line_no", "line"), landing)
+    return records.groupBy(path).agg(
+        file_name(path).alias("file_name"),
+        file_date(path).alias("report_date"),
+        landing_path.alias("landing_path"),
         F.count("*").alias("lines"),
         F.sum(F.length("line")).alias("characters"),
-        F.max("line_no").alias("last_line_no"),
-        F.max("landed_at").alias("landed_at"),
     )
-    landing_path = F.concat(_feed(path), F.lit("/"), F.col("report_date").cast("string"), F.lit("/"), "file_name")
-    files = files.withColumns({"file_name": file_name(path), "report_date": file_date(path)})
-    files = materialize(files.withColumn("landing_path", landing_path), "manifest")
-
-    target = F.coalesce("landing_path", F.concat(F.lit(f"{UNDATED_FOLDER}/"), path)).alias("target")
-    newest = last_row(files.select(target, "landed_at", path, "last_line_no"), ["target"], ["landed_at", "file_path"])
-    lines = with_file_facts(records.select(path, "line_no", "line"), newest).where(F.col("target").isNotNull())
-    write_files(lines.select(F.col("target").alias("file_path"), "line_no", "line"), landing)
-    return files.select("file_path", "file_name", "report_date", "landing_path", "lines", "characters")
 
 
 def latest_files(spark: SparkSession, landing: str) -> DataFrame:

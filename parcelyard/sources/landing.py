@@ -15,7 +15,7 @@ from parcelyard.scratch import materialize
 RECORD_SCHEMA = "file_path string, line_no bigint, line string"
 
 # A file up to this size is held in memory as one text.
-SMALL_FILE_BYTES = 16 << 20
+SMALL_FILE_BYTES = 8 << 20
 
 
 def all_entries(spark: SparkSession, root: str) -> list[str]:
@@ -44,7 +44,7 @@ def relative_path(spark: SparkSession, root: str) -> Column:
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str, dialect: Dialect) -> DataFrame:
-    """Well-formed CSV files with a header and a known schema, such as the exports of other jobs."""
+    """Well-formed CSV files with a header and a known schema, one task each: for exports that come in many parts."""
     return spark.read.csv(
         paths,
         schema=schema,

@@ -37,6 +37,11 @@ def test_differences_count_boundaries_and_not_elapsed_time(spark):
     assert evaluate(spark, times.elapsed_hours("start", "end"), SPAN, spans) == [2 / 60, 59 / 60, -26.5, None]
 
 
+def test_adding_days_keeps_the_time_of_day_and_survives_absurd_counts(spark):
+    later = times.add_days(times.wall_clock(datetime(2021, 11, 30, 23, 59)), "days")
+    assert evaluate(spark, later, "days int", [2, None, 2**31 - 1]) == [datetime(2021, 12, 2, 23, 59), None, None]
+
+
 def test_a_lookback_covers_both_end_days_whole(spark):
     moments = [
         datetime(2021, 11, 11, 23, 59, 59, 999_999),

@@ -194,6 +194,13 @@ def test_the_payment_jobs_from_change_feed_to_wide_file(spark, tmp_path):
     assert [wide["007"]["booking"], wide["007"]["crate_fee"], wide["008"]["crate_fee"]] == ["20.0", "-4.0", "0.0"]
 
 
+def test_a_cut_export_stops_the_pivot_before_it_writes(spark, tmp_path):
+    (tmp_path / "latest.csv").write_text("header\n007;booking;5.00;debit;2021-11-02 00:00:00\n008;book")
+    with pytest.raises(Exception, match="too_few_fields in record 3 of latest.csv"):
+        payments.run_payment_wide(spark, f"{tmp_path}/latest.csv", f"{tmp_path}/wide.csv")
+    assert not (tmp_path / "wide.csv").exists()
+
+
 def test_the_branch_master_is_exported_and_needs_its_key_columns(spark, warehouse, tmp_path):
     customers.run_branch_master_load(spark, warehouse, f"{tmp_path}/table", str(tmp_path), cells="A1:C20")
     exported = csv_rows(tmp_path / "branch_master")
