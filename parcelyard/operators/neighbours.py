@@ -130,6 +130,7 @@ def _search_tiles(queries: DataFrame, members: DataFrame, k: int, tile_rows: int
     def each_of(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
+    # One row per cell, so at most MAX_CELLS.
     grid = F.broadcast(cuts(queries, "bands").join(cuts(members, "shards"), "cell"))
     left = queries.join(grid, "cell").select(
         "cell", one_of("bands", query_labels).alias("band"), each_of("shards").alias("shard"), "vector", *query_labels

@@ -91,7 +91,7 @@ class ReportFormat:
     def parse(self, records: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Records without header and footer, with the array ``values`` and the ``reason`` to reject them, if any.
 
-        ``values`` follows ``columns`` whatever order a file has them in; a column or field that is absent is null.
+        ``values`` follows ``columns`` whatever order a file has them in; a field that is empty or absent is null.
         """
         names = F.col("_names")
         layouts = (
@@ -108,7 +108,7 @@ class ReportFormat:
         body = with_file_facts(body_lines(records), layouts)
         if self.has_footer:
             body = body.where(F.col("line_no") < F.col("last_line_no"))
-        values = F.transform("_positions", lambda position: F.get("_fields", position.cast("int")))
+        values = F.transform("_positions", lambda position: empty_to_null(F.get("_fields", position.cast("int"))))
         return body.withColumn("_fields", computed_once(self.dialect.split("line"))).select(
             "file_path", "line_no", "line", self._reason().alias("reason"), values.alias("values")
         )
@@ -123,11 +123,15 @@ class ReportFormat:
         return reason.when(fields > width, "too_many_fields")
 
 
-def map_values(parsed: DataFrame, clean: Callable[[Column], Column]) -> DataFrame:
-    """Apply ``clean`` to every field of the parsed records."""
-    return parsed.withColumn("values", F.transform("values", lambda value: clean(value)))
+def map_values(parsed: DataFrame, clean: Callable[[Column], Column], only: Sequence[int] | None = None) -> DataFrame:
+    """Apply ``clean`` to the values of parsed records, or to those at the positions ``only``. Emptied ones are null."""
+
+    def cleaned(value: Column, index: Column) -> Column:
+        return clean(value) if only is None else F.when(index.isin(*only), clean(value)).otherwise(value)
+
+    return parsed.withColumn("values", F.transform(F.transform("values", cleaned), lambda value: empty_to_null(value)))
 
 
 def named_values(columns: Sequence[str]) -> dict[str, Column]:
-    """The fields of parsed records by column name; empty fields are null."""
-    return {name: empty_to_null(F.get("values", index)) for index, name in enumerate(columns)}
+    """The values of parsed records by column name."""
+    return {name: F.get("values", index) for index, name in enumerate(columns)}

@@ -46,7 +46,7 @@ def run_transit_time_training(spark: SparkSession, warehouse: str, model: str, c
 
 def estimates(spark: SparkSession, warehouse: str, model: str, since: date) -> DataFrame:
     """The parcels booked on or after ``since`` with the stored model's ``estimate`` and their outcomes, if known."""
-    parcels = parcel_examples(spark, warehouse).where(F.col("stt_booked_at") >= midnight(since))
+    parcels = parcel_examples(spark, warehouse, F.col("stt_booked_at") >= midnight(since))
     scored = PipelineModel.load(model).transform(parcels)
     if "probability" in scored.columns:
         estimate = vector_to_array(F.col("probability"))[1]
@@ -90,7 +90,7 @@ def transit_percentiles(spark: SparkSession, warehouse: str) -> DataFrame:
 def _past(spark: SparkSession, warehouse: str, cutoff: date, outcome: str) -> DataFrame:
     """The parcels whose ``outcome`` was known at the cutoff, with it as their ``label``."""
     finished = (F.col("stt_booked_at") < midnight(cutoff)) & (F.col("stt_pod_date") < midnight(cutoff))
-    examples = parcel_examples(spark, warehouse).where(finished & F.col(outcome).isNotNull())
+    examples = parcel_examples(spark, warehouse, finished).dropna(subset=outcome)
     return examples.select(F.col(outcome).cast("double").alias("label"), *CATEGORIES, *NUMBERS)
 
 

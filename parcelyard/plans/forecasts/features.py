@@ -28,10 +28,10 @@ def arrived_late() -> Column:
     return F.when(is_delivered("last_status"), days_between("stt_booked_at", "stt_pod_date") > F.col("quoted_days"))
 
 
-def parcel_examples(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Each parcel once, with its features, its two times and the outcomes ``is_late`` and ``actual_hours``."""
+def parcel_examples(spark: SparkSession, warehouse: str, period: Column) -> DataFrame:
+    """Each parcel of the ``period`` once, with its features and the outcomes ``is_late`` and ``actual_hours``."""
     parcels = distinct_parcels(
-        read_table(spark, warehouse, "parcels"),
+        read_table(spark, warehouse, "parcels").where(period),
         *("stt_booked_at", "stt_pod_date", "last_status", "product", "source", "pcs", "chargeable_weight"),
         *("quoted_days", *ROUTE_COLUMNS),
     )
@@ -57,9 +57,7 @@ def parcel_examples(spark: SparkSession, warehouse: str) -> DataFrame:
         "weight": _log_size(F.col("chargeable_weight")),
     }
     outcomes = {"is_late": arrived_late(), "actual_hours": transit_hours()}
-    return planned.withColumns(features | outcomes).select(
-        "stt_id", "stt_booked_at", "stt_pod_date", *outcomes, *CATEGORIES, *NUMBERS
-    )
+    return planned.withColumns(features | outcomes).select("stt_id", *outcomes, *CATEGORIES, *NUMBERS)
 
 
 def _with_planned_days(parcels: DataFrame, districts: DataFrame, lanes: DataFrame) -> DataFrame:

@@ -79,14 +79,21 @@ def cancel_refund_audit(spark: SparkSession, warehouse: str) -> DataFrame:
 def payment_status_as_of(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every ledger entry with the status and hub that its parcel had at that moment, to audit fees and penalties."""
     ledger, staged = read_table(spark, warehouse, "payment_ledger"), read_table(spark, warehouse, "piece_scans")
-    waybills = summarize(read_table(spark, warehouse, "parcels"), ["stt_id", "stt_no"]).toDF("stt_id", WAYBILL)
-    scans_per_parcel = staged.groupBy("stt_id").count().join(waybills, "stt_id").drop("stt_id")
-    busy = busy_keys(scans_per_parcel.unionByName(ledger.select(WAYBILL, F.lit(1).alias("count"))), WAYBILL, "count")
-
+    waybills = summarize(read_table(spark, warehouse, "parcels"), ["stt_id", "stt_no"])
+    busy, placeholders = _busy_waybills(ledger, staged, waybills)
     entries = ledger.select("pg_trx_id", WAYBILL, "pg_trx_type", "pg_trx_created_at").distinct()
+    entries = entries.withColumn("stt_no", F.when(~F.col(WAYBILL).isin(placeholders), F.col(WAYBILL)))
     scans = parcel_scans(staged).join(waybills, "stt_id").drop("stt_id")
-    matched = as_of_join(entries, scans, WAYBILL, "pg_trx_created_at", "scanned_at", "history_id", busy)
-    return matched.drop("pg_trx_created_at")
+    matched = as_of_join(entries, scans, "stt_no", "pg_trx_created_at", "scanned_at", "history_id", busy)
+    return matched.drop("stt_no", "pg_trx_created_at")
+
+
+def _busy_waybills(ledger: DataFrame, staged: DataFrame, waybills: DataFrame) -> tuple[list[str], list[str]]:
+    """The waybills with very many entries or scans: those of parcels, and placeholders that need no lookup at all."""
+    scans = staged.groupBy("stt_id").count().join(waybills, "stt_id").select("stt_no", "count")
+    busy = busy_keys(scans.union(ledger.select(WAYBILL, F.lit(1))), "stt_no", weight="count")
+    real = {waybill for (waybill,) in waybills.where(F.col("stt_no").isin(busy)).select("stt_no").distinct().collect()}
+    return sorted(real), sorted(set(busy) - real)
 
 
 def _signed_entries(ledger: DataFrame, types: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from parcelyard.functions.delimited import SEMICOLON, SEMICOLON_REPORT
 from parcelyard.functions.times import days_between, elapsed_hours, minute_label, parse_report_time
 from parcelyard.operators.joins import look_up, summarize
 from parcelyard.operators.ranking import exact_median, last_row
-from parcelyard.operators.records import ReportFormat, accepted, named_values, with_file_facts
+from parcelyard.operators.records import ReportFormat, accepted, map_values, named_values, with_file_facts
 from parcelyard.plans.reports.landing import restore_feed
 from parcelyard.scratch import materialize, scratch_folder
 from parcelyard.sinks.csv import write_csv
@@ -99,11 +99,7 @@ def complaint_resolution(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def _with_times_reformatted(parsed: DataFrame) -> DataFrame:
     times = [index for index, name in enumerate(COMPLAINT_COLUMNS) if name.endswith("_date")]
-
-    def reformat(value: Column, index: Column) -> Column:
-        return F.when(index.isin(times), minute_label(parse_report_time(value))).otherwise(value)
-
-    return parsed.withColumn("values", F.transform("values", reformat))
+    return map_values(parsed, lambda text: minute_label(parse_report_time(text)), only=times)
 
 
 def _with_archive_name(tickets: DataFrame, created: Column) -> DataFrame:

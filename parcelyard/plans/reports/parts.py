@@ -11,7 +11,7 @@ from parcelyard.functions.delimited import COMMA
 from parcelyard.functions.text import file_date, file_name, scrub_control_characters, strip_backslashes
 from parcelyard.operators.joins import summarize
 from parcelyard.operators.maintenance import collapse_batches
-from parcelyard.operators.records import accepted, named_values
+from parcelyard.operators.records import accepted, map_values, named_values
 from parcelyard.plans.reports.delivery import DELIVERY_COLUMNS, DELIVERY_FORMAT, hand_over
 from parcelyard.plans.reports.fields import PARCEL_REPORT_COLUMNS
 from parcelyard.plans.reports.landing import UNDATED_FOLDER, restore_feed
@@ -88,12 +88,8 @@ def _merged_path() -> Column:
 
 def _scrubbed(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Booking ids lose their backslashes first, or one before a ``t``, ``n`` or ``r`` would take that letter along."""
-
-    def scrub(value: Column, index: Column) -> Column:
-        is_booking_id = index == columns.index("bookingid")
-        return scrub_control_characters(F.when(is_booking_id, strip_backslashes(value)).otherwise(value))
-
-    return parsed.withColumn("values", F.transform("values", scrub))
+    stripped = map_values(parsed, strip_backslashes, only=[columns.index("bookingid")])
+    return map_values(stripped, scrub_control_characters)
 
 
 def _merged_lines(rows: DataFrame, records: DataFrame, columns: Sequence[str]) -> DataFrame:

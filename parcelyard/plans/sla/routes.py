@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.clock import SNAPSHOT_TIME
@@ -31,13 +31,22 @@ def with_routing(parcels: DataFrame, routing: DataFrame, network: DataFrame) ->
 
 def with_route_type(parcels: DataFrame, islands: DataFrame) -> DataFrame:
     """Add ``route_type``. Where the sheet puts a city on several islands, a parcel gets each type that results."""
-    # The struct keeps null islands in the set, and a city that is not listed is treated as having one.
-    cities = summarize(islands, ["lc"], F.collect_set(F.struct("pulau"))["pulau"].alias("islands"))
-    placed = look_up(parcels, cities.withColumnRenamed("islands", "starts"), {"lc": "origin"})
-    placed = look_up(placed, cities.withColumnRenamed("islands", "ends"), {"lc": "destination"})
-    starts, ends = (F.coalesce(side, F.array(F.lit(None).cast("string"))) for side in ("starts", "ends"))
-    types = F.flatten(F.transform(starts, lambda start: F.transform(ends, lambda end: _route_type(start, end))))
-    return placed.withColumn("route_type", F.explode(F.array_distinct(types))).drop("starts", "ends")
+    facts = F.struct(F.collect_set("pulau").alias("islands"), F.bool_and(F.col("pulau").isNotNull()).alias("is_known"))
+    cities = summarize(islands, ["lc"], facts.alias("city"))
+    placed = look_up(parcels, cities.withColumnRenamed("city", "start"), {"lc": "origin"})
+    placed = look_up(placed, cities.withColumnRenamed("city", "end"), {"lc": "destination"})
+
+    starts, ends = F.col("start.islands"), F.col("end.islands")
+    may_differ = (F.least(F.size(starts), F.size(ends)) > 0) & (F.size(F.array_union(starts, ends)) > 1)
+    may_be_unknown = ~F.coalesce(F.col("start.is_known") & F.col("end.is_known"), F.lit(False))
+    unknown_type = F.when(F.col("product") == INTERNATIONAL_PRODUCT, "INTERNATIONAL").otherwise("Undefined")
+    between_cities = F.array(
+        F.when(F.arrays_overlap(starts, ends), "INTRA-ISLAND"),
+        F.when(may_differ, "INTER-ISLAND"),
+        F.when(may_be_unknown, unknown_type),
+    )
+    types = F.when(F.col("origin") == F.col("destination"), F.lit(["INTRA-CITY"])).otherwise(between_cities)
+    return placed.withColumn("route_type", F.explode(types)).dropna(subset="route_type").drop("start", "end")
 
 
 def sla_routes(spark: SparkSession, warehouse: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -46,13 +55,3 @@ def sla_routes(spark: SparkSession, warehouse: str, run_time: datetime = SNAPSHO
     routed = with_routing(parcels, read_sheet(spark, warehouse, "routing"), read_sheet(spark, warehouse, "network"))
     typed = with_route_type(routed, read_sheet(spark, warehouse, "islands"))
     return typed.select("stt_id", "result_string", *ROUTING_COLUMNS, "route_type")
-
-
-def _route_type(origin_island: Column, destination_island: Column) -> Column:
-    same_island = origin_island == destination_island
-    return F.coalesce(
-        F.when(F.col("origin") == F.col("destination"), "INTRA-CITY"),
-        F.when(same_island, "INTRA-ISLAND").when(~same_island, "INTER-ISLAND"),
-        F.when(F.col("product") == INTERNATIONAL_PRODUCT, "INTERNATIONAL"),
-        F.lit("Undefined"),
-    )

@@ -13,8 +13,9 @@ from parcelyard.sources.warehouse import read_table
 HEADER_FIELDS = ("stt_no", "product_type", "origin", "destination", "current_status", "sender_name", "recipient_name")
 EVENT_FIELDS = ("datetime", "status_code", "location", "remarks")
 
-_EVENT_SCHEMA = ", ".join(f"{name}: string" for name in EVENT_FIELDS)
-_PARCEL_SCHEMA = ", ".join([*(f"{name} string" for name in HEADER_FIELDS), f"history array<struct<{_EVENT_SCHEMA}>>"])
+# Events stay JSON text until they are taken one by one, so that a malformed one does not cost the whole history.
+_PARCEL_SCHEMA = ", ".join([*(f"{name} string" for name in HEADER_FIELDS), "history array<string>"])
+_EVENT_SCHEMA = ", ".join(f"{name} string" for name in EVENT_FIELDS)
 
 
 def with_parcel(answers: DataFrame) -> DataFrame:
@@ -23,6 +24,13 @@ def with_parcel(answers: DataFrame) -> DataFrame:
     return checked.withColumn("parcel", computed_once(F.from_json(first_object("document", "stts"), _PARCEL_SCHEMA)))
 
 
+def with_events(parcels: DataFrame) -> DataFrame:
+    """One row per element of a ``parcel``'s history, with its position ``event_no`` and the struct ``event``."""
+    elements = parcels.select("*", F.posexplode("parcel.history").alias("event_no", "event"))
+    numbered = elements.withColumn("event_no", F.col("event_no") + 1)
+    return numbered.withColumn("event", computed_once(F.from_json("event", _EVENT_SCHEMA)))
+
+
 def tracking_header_fields(spark: SparkSession, warehouse: str, fields: int = 7) -> DataFrame:
     """The first fields of each recorded answer in document order, whatever their names are."""
     answers = read_table(spark, warehouse, "tracking_responses")
@@ -40,8 +48,8 @@ def tracking_scan_gaps(spark: SparkSession, warehouse: str, tolerance_seconds: i
     """Events that the tracking service reports but for which the warehouse has no scan within the tolerance."""
     answers = with_parcel(read_table(spark, warehouse, "tracking_responses").where(F.col("http_status") == 200))
     events = (
-        answers.select("request_id", "sttno", F.inline("parcel.history"))
-        .select("request_id", "sttno", "status_code", parse_time("datetime").alias("event_time"))
+        with_events(answers)
+        .select("request_id", "sttno", "event.status_code", parse_time("event.datetime").alias("event_time"))
         .dropna()
         .groupBy("sttno", "status_code", "event_time")
         .agg(F.count_distinct("request_id").alias("responses"))

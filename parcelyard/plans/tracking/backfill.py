@@ -13,7 +13,7 @@ from parcelyard.operators.joins import look_up
 from parcelyard.operators.ranking import last_row, number_rows
 from parcelyard.operators.records import body_lines
 from parcelyard.plans.reports.landing import restore_feed
-from parcelyard.plans.tracking.answers import HEADER_FIELDS, with_parcel
+from parcelyard.plans.tracking.answers import HEADER_FIELDS, with_events, with_parcel
 from parcelyard.scratch import materialize, scratch_folder
 from parcelyard.sinks.csv import write_csv
 from parcelyard.sinks.table import Table
@@ -58,10 +58,9 @@ def fetch_missing_answers(keys: DataFrame, lookup: Lookup, answers: Table, keys_
 
 def tracking_events(answered: DataFrame, keys_per_batch: int) -> DataFrame:
     """One row per key and history event, with the answer's header fields and the key's batch number."""
-    events = answered.select("*", F.posexplode("parcel.history").alias("index", "event"))
-    return events.select(
+    return with_events(answered).select(
         "key_no",
-        (F.col("index") + 1).alias("event_no"),
+        "event_no",
         F.expr(f"(key_no - 1) div {keys_per_batch} + 1").alias("batch"),
         "sttno",
         *(f"parcel.{name}" for name in HEADER_FIELDS),

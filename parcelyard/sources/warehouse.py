@@ -84,5 +84,8 @@ def read_feeds(spark: SparkSession, warehouse: str, *feeds: str) -> DataFrame:
 
 
 def distinct_parcels(parcels: DataFrame, *columns: str) -> DataFrame:
-    """``stt_id`` and ``columns`` of each parcel once. Loads repeat parcels, always as exact copies."""
-    return parcels.select("stt_id", *columns).distinct()
+    """``stt_id`` and ``columns`` of each parcel once. Loads repeat parcels, always as exact copies.
+
+    The result is partitioned by ``stt_id``, which a following join to per-parcel figures reuses.
+    """
+    return parcels.select("stt_id", *columns).dropDuplicates(["stt_id"])

@@ -150,7 +150,7 @@ class _Maker(random.Random):
         rows = [
             {
                 "pg_trx_id": number,
-                "pg_trx_stt_no": self.pick([*WAYBILLS, *["8800"] * 30, "unknown"]),
+                "pg_trx_stt_no": self.pick([*WAYBILLS, *["8800"] * 30, *["unknown"] * 8]),
                 "pg_trx_type": self.pick(types),
                 "pg_trx_amount": self.amount(),
                 "pg_trx_activity": self.pick(["debit", "debit", "debit", "credit", "DEBIT", "hold", ""]),
@@ -213,7 +213,7 @@ class _Maker(random.Random):
     def tracking_responses(self):
         def event():
             fields = {"datetime": self.time_text(), "status_code": self.pick(STATUSES), "location": self.pick(CITIES)}
-            return self.pick([fields, {**fields, "remarks": self.pick(TEXTS), "proof": {"kind": 1}}])
+            return self.pick([fields, {**fields, "remarks": self.pick(TEXTS), "proof": {"kind": 1}}] * 5 + [7, []])
 
         def body():
             names = ["stt_no", "product_type", "origin", "destination", "current_status", "sender_name", "näme.x"]

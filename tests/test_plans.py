@@ -48,6 +48,11 @@ def test_intervals_shuffle_once_for_versions_and_once_for_pieces(spark, warehous
     assert plan_of(scans.piece_status_intervals(spark, warehouse)).count("Exchange") == 2
 
 
+def test_joins_by_parcel_reuse_the_partitioning_of_both_sides(spark, warehouse, plan_of):
+    for report in (scans.parcel_milestones, scans.weight_audit):
+        assert plan_of(report(spark, warehouse)).count("Exchange") == 3
+
+
 def test_large_plans_force_no_broadcast_pair_no_rows_and_stay_in_the_jvm(spark, warehouse, plan_of):
     names = ["hub_peak_load", "tracking_scan_gaps", "report_footer_check", "lookup_gap_audit", "sla_attainment"]
     plans = [mart_batch(spark, warehouse, SNAPSHOT_TIME), payments.payment_status_as_of(spark, warehouse)]
