@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.functions.casts import fails_type, typed
+from parcelyard.functions.columns import ColumnOrName
 
 
 def require_columns(present: Iterable[str], required: Iterable[str], subject: str) -> None:
@@ -21,11 +22,11 @@ def cast_columns(staged: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return staged.withColumns({name: typed(name, data_type) for name, data_type in types.items()})
 
 
-def type_failures(staged: DataFrame, types: Mapping[str, str], identifiers: Sequence[str]) -> DataFrame:
+def type_failures(staged: DataFrame, types: Mapping[str, str], identifiers: Sequence[ColumnOrName]) -> DataFrame:
     """One row per value that ``cast_columns`` would lose: the ``identifiers``, ``column_name`` and ``value``."""
     cells = [
         F.when(fails_type(name, data_type), F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value")))
         for name, data_type in types.items()
     ]
     failures = staged.select(*identifiers, F.explode(F.array(*cells)).alias("_cell"))
-    return failures.where(F.col("_cell").isNotNull()).select(*identifiers, "_cell.*")
+    return failures.where(F.col("_cell").isNotNull()).select(*failures.columns[:-1], "_cell.*")

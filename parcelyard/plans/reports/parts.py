@@ -32,9 +32,10 @@ def run_parts_merge(
 ) -> DataFrame:
     """Merge the parts of each report of the given dates (by default all) and land it in the folder of its date.
 
-    Parts are appended by column name, without footers and scrubbed of control characters. Returns the merged rows.
+    The parts lie directly under ``parts`` or in dated folders there. They are appended by column name, without
+    footers and scrubbed of control characters. Returns the merged rows.
     """
-    stamps = ("",) if dates is None else tuple(f"{day:%Y%m%d}_" for day in dates)
+    stamps = ("",) if dates is None else tuple(stamp for day in dates for stamp in (f"{day:%Y%m%d}_", f"{day}"))
     names = [name for name in all_entries(spark, parts) if name.startswith(stamps)]
     records = read_records(spark, parts, names, DELIVERY_FORMAT.dialect)
     columns = DELIVERY_FORMAT.all_columns(records, PARCEL_REPORT_COLUMNS)

@@ -9,7 +9,7 @@ from parcelyard.clock import SNAPSHOT_TIME, local_time
 from parcelyard.functions.casts import is_missing, typed
 from parcelyard.functions.times import wall_clock
 from parcelyard.operators.ranking import latest_rows
-from parcelyard.operators.staging import cast_columns, require_columns, type_failures
+from parcelyard.operators.staging import cast_columns, require_columns
 from parcelyard.scratch import scratch_folder
 from parcelyard.sinks.quarantine import quarantine_values
 from parcelyard.sinks.table import Table
@@ -75,8 +75,7 @@ def run_piece_history_load(
         staged = staged.where(F.col("loaded_at") >= wall_clock(loads_from))
     if loads_before is not None:
         staged = staged.where(F.col("loaded_at") < wall_clock(loads_before))
-    failures = type_failures(staged, CONVERTED_COLUMNS, ["loaded_at", "history_id"])
-    quarantine_values(failures, staged.select("loaded_at"), quarantine)
+    quarantine_values(staged, CONVERTED_COLUMNS, "loaded_at", "history_id", quarantine)
     Table(spark, target).replace_by_key(typed_history(staged), ["history_id"])
 
 

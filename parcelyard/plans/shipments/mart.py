@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from parcelyard.clock import SNAPSHOT_DATE
 from parcelyard.functions.text import folder_date
 from parcelyard.operators.maintenance import collapse_batches
-from parcelyard.operators.staging import cast_columns, type_failures
+from parcelyard.operators.staging import cast_columns
 from parcelyard.plans.reports.landing import restore_feed
 from parcelyard.plans.shipments.extract import DUMP_COLUMNS, LOOKBACK_DAYS, run_shipment_extract
 from parcelyard.plans.shipments.staging import run_shipment_staging
@@ -47,8 +47,7 @@ def run_shipment_mart(
     staged = Table(spark, staging).read().withColumn("da_batchdate", folder_date("file_path"))
     kept_as_text = ("string",) if boolean_flags else ("string", "boolean")
     types = {name: data_type for name, data_type in DUMP_COLUMNS.items() if data_type not in kept_as_text}
-    failures = type_failures(staged, types, ["file_path", "shipment_id"])
-    quarantine_values(failures, staged.select("file_path"), quarantine)
+    quarantine_values(staged, types, "file_path", "shipment_id", quarantine)
     batch = mart_rows(staged, read_table(spark, warehouse, "shipments"), types)
     Table(spark, target).replace_by_key(batch, ["shipment_id"], batch_column="da_batchdate")
 

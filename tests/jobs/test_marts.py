@@ -126,7 +126,7 @@ def test_the_history_load_reports_bad_values_and_refuses_missing_columns(spark,
     warehouse = write_warehouse(tmp_path / "warehouse", piece_scans=[scan])
     for _ in range(2):
         scan_history(spark, warehouse, tmp_path)
-    assert_rows(Table(spark, f"{tmp_path}/quarantine/values").read(), [(load, 7, "stt_piece_no", "N/A")])
+    assert_rows(Table(spark, f"{tmp_path}/quarantine/values").read(), [(str(load), "7", "stt_piece_no", "N/A")])
 
     narrow = read_table(spark, warehouse, "piece_scans").drop("history_meta")
     with pytest.raises(ValueError, match="lacks the columns history_meta"):
@@ -152,7 +152,7 @@ def test_the_shipment_mart_accounts_for_every_record_and_takes_corrected_dumps(s
     load(2, ("A", "1.5", 10), ("", "2", 10), ("B", "2", 9))
     assert_rows(stored("staging", "shipment_id", "quantity"), [("A", "1.5"), (None, "2")])
     assert_rows(stored("quarantine/records", "file_path", "reason"), [("dumps/2021-11-02/a.csv", "too_few_fields")])
-    assert_rows(stored("quarantine/values", "shipment_id", "column_name", "value"), [("A", "quantity", "1.5")])
+    assert_rows(stored("quarantine/values", "key", "column_name", "value"), [("A", "quantity", "1.5")])
 
     load(2, ("A", "2", 10), ("", "2", 10))
     expected = [("A", "p1", 2), ("A", "p2", 2), ("B", None, 1), (None, None, 1), (None, None, 2)]

@@ -76,7 +76,7 @@ def test_merged_reports_have_their_own_original_headers_and_no_footer(spark, tmp
 def test_split_reports_load_day_by_day_and_survive_a_stop(spark, tmp_path, folders, monkeypatch):
     files = {
         "20211101_a_pod1.csv": "STT No.,Origin\nkept,1\nreplaced,1\n,1\nTotal,3\n",
-        "20211102_a_pod1.csv": "STT No.,Origin\n,2\nreplaced,2\nTotal,2\n",
+        "2021-11-02/20211102_a_pod1.csv": "STT No.,Origin\n,2\nreplaced,2\nTotal,2\n",
     }
     locations = write_text(tmp_path / "parts", files), *folders("landing", "exports", "table", "quarantine")
     reports.run_delivery_parts_load(spark, *locations, [date(2021, 11, 1)])
