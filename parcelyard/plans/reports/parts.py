@@ -19,7 +19,7 @@ from parcelyard.scratch import materialize, scratch_folder
 from parcelyard.sinks.files import write_files
 from parcelyard.sinks.quarantine import quarantine_records
 from parcelyard.sinks.table import Table
-from parcelyard.sources.landing import all_entries, dated_folders, read_records
+from parcelyard.sources.landing import all_entries, dated_folders, list_files, read_records
 
 PART_MARK, MERGED_SUFFIX = "_pod", "_podv1.csv"
 
@@ -32,12 +32,10 @@ def run_parts_merge(
 ) -> DataFrame:
     """Merge the parts of each report of the given dates (by default all) and land it in the folder of its date.
 
-    The parts lie directly under ``parts`` or in dated folders there. They are appended by column name, without
-    footers and scrubbed of control characters. Returns the merged rows.
+    The parts may lie at any depth under ``parts``. They are appended by column name, without footers and scrubbed of
+    control characters. Returns the merged rows.
     """
-    stamps = ("",) if dates is None else tuple(stamp for day in dates for stamp in (f"{day:%Y%m%d}_", f"{day}"))
-    names = [name for name in all_entries(spark, parts) if name.startswith(stamps)]
-    records = read_records(spark, parts, names, DELIVERY_FORMAT.dialect)
+    records = read_records(spark, parts, _part_files(spark, parts, dates), DELIVERY_FORMAT.dialect)
     columns = DELIVERY_FORMAT.all_columns(records, PARCEL_REPORT_COLUMNS)
     parsed = materialize(_scrubbed(DELIVERY_FORMAT.parse(records, columns), columns), "report-parts")
     quarantine_records(parsed, records, quarantine)
@@ -79,6 +77,13 @@ def delivery_parts_to_table(spark: SparkSession, warehouse: str) -> DataFrame:
     return Table(spark, target).read()
 
 
+def _part_files(spark: SparkSession, parts: str, dates: Sequence[date] | None) -> list[str]:
+    """A part belongs to the date in its name, whichever folder it came in."""
+    if dates is None:
+        return all_entries(spark, parts)
+    return [row.file_path for row in list_files(spark, parts).where(file_date("file_path").isin(list(dates))).collect()]
+
+
 def _merged_name() -> Column:
     return F.concat(F.substring_index(file_name("file_path"), PART_MARK, 1), F.lit(MERGED_SUFFIX))
 
@@ -99,7 +104,8 @@ def _merged_lines(rows: DataFrame, records: DataFrame, columns: Sequence[str]) -
     index = (F.array_position(F.lit(list(columns)), F.col("clean_name")) - 1).cast("int").alias("index")
 
     # Ordering by the length of the name first puts part 10 after part 9.
-    part = F.struct(F.length("file_path").alias("length"), "file_path").alias("part")
+    name = file_name("file_path")
+    part = F.struct(F.length(name).alias("length"), name.alias("name"), "file_path").alias("part")
     first_uses = (
         DELIVERY_FORMAT.header_fields(records)
         .groupBy(report, "clean_name")

@@ -73,6 +73,14 @@ def test_merged_reports_have_their_own_original_headers_and_no_footer(spark, tmp
     assert_rows(quarantined(), [("too_many_fields", "1,2,3,4")])
 
 
+def test_a_late_part_joins_the_report_that_its_name_gives(spark, tmp_path, folders):
+    files = {"2021-11-02/20211101_a_pod1.csv": "STT No.\nlate\nTotal,1", "20211101_a_pod2.csv": "STT No.\nw\nTotal,1"}
+    locations = write_text(tmp_path / "parts", files), *folders("landing", "quarantine")
+    for day in (1, 2):
+        reports.run_parts_merge(spark, *locations, [date(2021, 11, day)])
+    assert [path.read_text() for path in (tmp_path / "landing").rglob("*.csv")] == ["STT No.\nlate\nw\n"]
+
+
 def test_split_reports_load_day_by_day_and_survive_a_stop(spark, tmp_path, folders, monkeypatch):
     files = {
         "20211101_a_pod1.csv": "STT No.,Origin\nkept,1\nreplaced,1\n,1\nTotal,3\n",
