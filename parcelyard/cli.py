@@ -15,6 +15,7 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelyard import catalog
+from parcelyard.clock import local_time
 from parcelyard.scratch import temporary_scratch
 from parcelyard.session import build_session
 from parcelyard.sinks.table import Table
@@ -29,8 +30,7 @@ def read_table_rows(spark: SparkSession, path: str) -> DataFrame:
 
 def compact_table(spark: SparkSession, path: str) -> None:
     """Rewrite a stored table in files of even size."""
-    table = Table(spark, path)
-    table.overwrite(table.read().hint("rebalance"))
+    Table(spark, path).update(lambda rows: rows.hint("rebalance"))
 
 
 def print_unused_files(spark: SparkSession, path: str) -> None:
@@ -74,11 +74,17 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def utc_time(text: str) -> datetime:
-    """An ISO time as the jobs take it, without zone; one with an offset is converted to UTC."""
+    """A run time in ISO form: UTC, unless it has an offset."""
     moment = datetime.fromisoformat(text)
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def carrier_time(text: str) -> datetime:
+    """A time of the warehouse in ISO form: the carrier's wall clock, unless it has an offset."""
+    moment = datetime.fromisoformat(text)
+    return local_time(utc_time(text)) if moment.tzinfo else moment
+
+
 def _add_commands(group: argparse.ArgumentParser, functions: Mapping[str, Callable]) -> None:
     commands = group.add_subparsers(required=True, metavar="NAME")
     for name, function in sorted(functions.items()):
@@ -113,7 +119,7 @@ def _option(parameter: inspect.Parameter) -> dict:
         int: (int, "N"),
         float: (float, "X"),
         date: (date.fromisoformat, "YYYY-MM-DD"),
-        datetime: (utc_time, "YYYY-MM-DDTHH:MM"),
+        datetime: (utc_time if parameter.name == "run_time" else carrier_time, "YYYY-MM-DDTHH:MM"),
         DataFrame: (str, "PARQUET"),
     }.get(kind, (resolve_name, "MODULE:NAME"))
     return {**settings, "type": reader, "metavar": placeholder}

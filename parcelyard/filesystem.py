@@ -1,6 +1,7 @@
 """File operations through the session's Hadoop file systems, so every location Spark can read works here too."""
 
 import posixpath
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from uuid import uuid4
@@ -9,6 +10,11 @@ from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """Keep Spark's readers from taking characters of a path for a glob pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 class FileSystem:
     """The file system that holds ``location``. Methods take full paths."""
 

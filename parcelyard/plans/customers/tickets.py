@@ -16,6 +16,7 @@ from parcelyard.sources.landing import read_csv
 from parcelyard.sources.warehouse import SCHEMAS, read_table
 
 PHONE_COLUMNS = ("mitra_phone", "sender_phone", "recipient_phone")
+CASE_KEY = ("stt_no", "stage")
 
 
 def with_repaired_phones(rows: DataFrame, columns: Sequence[str] = PHONE_COLUMNS) -> DataFrame:
@@ -25,7 +26,7 @@ def with_repaired_phones(rows: DataFrame, columns: Sequence[str] = PHONE_COLUMNS
 
 def closed_cases(queue: DataFrame) -> DataFrame:
     """The ``stt_no`` and ``stage`` of every closed ticket."""
-    return queue.where(F.col("closed_at").isNotNull()).select("stt_no", "stage")
+    return queue.where(F.col("closed_at").isNotNull()).select(*CASE_KEY)
 
 
 def export_flagged_tickets(queue: DataFrame, path: str) -> None:
@@ -45,15 +46,12 @@ def run_phone_cleanse(
 
     Repairing a repaired number can change it again, so give a ``run_name`` if the run may be retried.
     """
-    stored = Table(spark, table)
-    stored.overwrite(with_repaired_phones(stored.read(), columns), step=run_name)
+    Table(spark, table).update(lambda rows: with_repaired_phones(rows, columns), step=run_name)
 
 
 def run_closed_ticket_purge(spark: SparkSession, table: str) -> None:
     """Delete from a stored queue the flagged tickets whose waybill and stage already have a closed ticket."""
-    stored = Table(spark, table)
-    queue = stored.read()
-    stored.overwrite(delete_matching(queue, closed_cases(queue), ["stt_no", "stage"], _is_flagged()))
+    Table(spark, table).update(lambda queue: delete_matching(queue, closed_cases(queue), CASE_KEY, _is_flagged()))
 
 
 def run_queue_export(spark: SparkSession, warehouse: str, export_file: str) -> None:

@@ -1,6 +1,7 @@
 """The daily proof-of-delivery report."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelyard.functions.delimited import COMMA_REPORT, SEMICOLON
 from parcelyard.operators.records import ReportFormat
@@ -28,15 +29,20 @@ def hand_over(parsed: DataFrame, exports: str) -> DataFrame:
 
 
 def run_delivery_report(spark: SparkSession, landing: str, exports: str, target: str, quarantine: str) -> None:
-    """Clean the files in the newest dated folder, export them as CSV, and load them in place of that date's rows."""
-    records = read_records(spark, landing, dated_folders(spark, landing)[-1:], DELIVERY_FORMAT.dialect)
+    """Clean the files in the newest dated folder, export them as CSV, and load them into a table.
+
+    The table notes the ``folder`` of each row, and a rerun replaces the rows of that folder only.
+    """
+    newest = dated_folders(spark, landing)[-1:]
+    records = read_records(spark, landing, newest, DELIVERY_FORMAT.dialect)
     parsed = DELIVERY_FORMAT.parse(records, DELIVERY_COLUMNS)
     quarantine_records(parsed, records, quarantine)
-    Table(spark, target).replace_by_key(hand_over(parsed, exports), ["created_at"], batch_column="created_at")
+    rows = hand_over(parsed, exports).withColumn("folder", F.lit(max(newest, default="")))
+    Table(spark, target).replace_by_key(rows, ["folder"])
 
 
 def delivery_report_clean(spark: SparkSession, warehouse: str) -> DataFrame:
     """The newest delivery report as the warehouse gets it: without footer, dated, and cut to 11 columns."""
     landing, folder = restore_feed(spark, warehouse, "delivery"), scratch_folder(spark, "delivery-report")
     run_delivery_report(spark, landing, f"{folder}/exports", f"{folder}/table", f"{folder}/quarantine")
-    return Table(spark, f"{folder}/table").read()
+    return Table(spark, f"{folder}/table").read().drop("folder")

@@ -87,9 +87,9 @@ def run_stuck_parcels(
 
 def run_closed_case_purge(spark: SparkSession, warehouse: str, target: str) -> None:
     """Delete the stuck rows whose waybill and stage customer care has already closed a ticket for."""
-    table = Table(spark, target)
     closed = closed_cases(read_table(spark, warehouse, "validation_queue")).withColumnRenamed("stage", "grouping")
-    table.overwrite(delete_matching(table.read(), closed, ["stt_no", "grouping"], F.col("valid_final") == "FALSE"))
+    is_stuck = F.col("valid_final") == "FALSE"
+    Table(spark, target).update(lambda rows: delete_matching(rows, closed, ["stt_no", "grouping"], is_stuck))
 
 
 def run_open_parcel_refresh(

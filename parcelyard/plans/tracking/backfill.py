@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.functions.delimited import SEMICOLON, SEMICOLON_REPORT
+from parcelyard.functions.documents import valid_json
 from parcelyard.operators.joins import look_up
 from parcelyard.operators.ranking import last_row, number_rows
 from parcelyard.operators.records import body_lines
@@ -46,10 +47,10 @@ def listed_keys(records: DataFrame) -> DataFrame:
 
 
 def fetch_missing_answers(keys: DataFrame, lookup: Lookup, answers: Table, keys_per_wave: int) -> None:
-    """Ask once for each distinct key that has no stored answer. Each wave is stored before the next one starts."""
+    """Ask once for each distinct key without a complete stored answer. Each wave is stored before the next starts."""
     pending = keys.select(F.col("sttno").alias("key")).distinct()
     if answers.exists():
-        pending = pending.join(answers.read().where(F.col("body").isNotNull()), "key", "left_anti")
+        pending = pending.join(answers.read().where(valid_json("body").isNotNull()), "key", "left_anti")
     pending = materialize(pending, "pending-keys")
     waves = max(1, math.ceil(pending.count() / keys_per_wave))
     for wave in range(waves):

@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelyard.filesystem import FileSystem
+from parcelyard.filesystem import FileSystem, literal_path
 
 _scope = ContextVar("scratch_scope", default=f"parcelyard-{uuid4().hex}")
 
@@ -36,7 +36,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
 
 @contextmanager

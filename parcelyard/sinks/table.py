@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parcelyard.filesystem import FileSystem
+from parcelyard.filesystem import FileSystem, literal_path
 from parcelyard.operators.joins import with_keys
 from parcelyard.operators.maintenance import surviving_rows
 from parcelyard.scratch import materialize
@@ -74,11 +74,16 @@ class Table:
         """The rows that agree with a row of ``keys`` in all its columns, null equal to null."""
         return with_keys(self.rows_around(keys), keys)
 
-    def overwrite(self, rows: DataFrame, step: str | None = None) -> None:
-        """Replace the whole table. ``rows`` may be derived from ``read()``."""
-        manifest = replace(self._manifest(), schema=rows.schema.jsonValue())
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table, and with it all memory of earlier steps."""
+        self._commit(Manifest(self._manifest().version, rows.schema.jsonValue()), self._write(rows), {}, None)
+
+    def update(self, change: Callable[[DataFrame], DataFrame], step: str | None = None) -> None:
+        """Pass all rows through ``change``."""
+        changed = change(self.read())
+        manifest = self._manifest_for(changed)
         if not manifest.has_taken(step):
-            self._commit(manifest, self._write(rows), {}, step)
+            self._commit(manifest, self._write(changed), {}, step)
 
     def append(self, rows: DataFrame, step: str | None = None) -> DataFrame:
         """Insert ``rows`` and return them as stored. A repeated step returns what it inserted the first time."""
@@ -121,7 +126,7 @@ class Table:
         """
         manifest = self._manifest_for(batch)
         if manifest.has_taken(step) or not manifest.files:
-            self.overwrite(combine(batch), step)
+            self.append(combine(batch), step)
             return
         news = batch if self._is_small(manifest) else materialize(combine(batch), "merge")
         files = self._rewrite(manifest, news.select(*keys), lambda rows: combine(rows.unionByName(news)))
@@ -154,7 +159,7 @@ class Table:
         logger.info("%s is at version %d, with %d files", self.path, manifest.version, len(manifest.files))
 
     def _scan(self, manifest: Manifest, files: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{file}" for file in sorted(files)]
+        paths = [literal_path(f"{self.path}/{file}") for file in sorted(files)]
         return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> Files:

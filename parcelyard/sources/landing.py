@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parcelyard.filesystem import FileSystem
+from parcelyard.filesystem import FileSystem, literal_path
 from parcelyard.functions.delimited import Dialect
 from parcelyard.operators.lines import assemble_records
 from parcelyard.scratch import materialize
@@ -32,7 +32,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     """``file_path`` (relative to ``root``) and ``bytes`` of every non-empty file at any depth. No file is opened."""
     if not FileSystem(spark, root).exists(root):
         return spark.createDataFrame([], "file_path string, bytes bigint")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_literal(root))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(root))
     return files.select(relative_path(spark, root).alias("file_path"), F.col("length").alias("bytes"))
 
 
@@ -43,10 +43,10 @@ def relative_path(spark: SparkSession, root: str) -> Column:
     return F.substr(path, F.lit(len(FileSystem(spark, root).absolute(root).rstrip("/")) + 2))
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str, dialect: Dialect) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, dialect: Dialect) -> DataFrame:
     """Well-formed CSV files with a header and a known schema, one task each: for exports that come in many parts."""
     return spark.read.csv(
-        paths,
+        literal_path(path),
         schema=schema,
         sep=dialect.separator,
         header=True,
@@ -66,7 +66,7 @@ def read_records(spark: SparkSession, root: str, entries: Sequence[str], dialect
     """
     if not entries:
         return spark.createDataFrame([], RECORD_SCHEMA)
-    paths = [_literal(f"{root}/{entry}") for entry in entries]
+    paths = [literal_path(f"{root}/{entry}") for entry in entries]
     file_path, text = relative_path(spark, root).alias("file_path"), F.make_valid_utf8("value")
     is_small = F.col("_metadata.file_size") <= SMALL_FILE_BYTES
 
@@ -86,8 +86,3 @@ def read_records(spark: SparkSession, root: str, entries: Sequence[str], dialect
     line = F.col("line")
     without_carriage_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return materialize(records.withColumn("line", without_carriage_return), "records")
-
-
-def _literal(path: str) -> str:
-    """Keep Spark from reading characters of a path as a glob pattern."""
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)

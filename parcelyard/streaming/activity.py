@@ -1,7 +1,7 @@
 """Scanning activity: counts per hub and hour, and the work sessions of those who scan.
 
-Both count each scan once. A table of scans already seen turns every batch into its new scans, whose totals are then
-added to the stored ones.
+A scan that is sent again counts once, unless it names another time, hub or actor: then it counts there as well. A
+table of scans already seen turns every batch into its new scans, whose totals are added to the stored ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

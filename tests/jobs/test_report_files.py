@@ -55,6 +55,13 @@ def test_a_delivery_report_loses_its_last_line_and_loads_once(spark, tmp_path, f
     assert_rows(quarantined(), [("too_many_fields", "1,2,3")] * 2)
 
 
+def test_a_late_delivery_report_does_not_displace_the_others_of_its_day(spark, tmp_path, folders):
+    for path, waybill in [("2021-11-01/20211101_a.csv", "on time"), ("2021-11-02/20211101_b.csv", "late")]:
+        landing = write_text(tmp_path / "landing", {path: f"STT No.\n{waybill}\nTotal,1\n"})
+        reports.run_delivery_report(spark, landing, *folders("exports", "table", "quarantine"))
+    assert_rows(Table(spark, f"{tmp_path}/table").read().select("sttno"), [("on time",), ("late",)])
+
+
 def test_merged_reports_have_their_own_original_headers_and_no_footer(spark, tmp_path, folders, quarantined):
     files = {
         "20211101_a_pod2.csv": "STT No.,Booking ID,Product\n1,A\\tB,A\\tB\n1,2,3,4\nTotal,2\n",
@@ -73,8 +80,14 @@ def test_merged_reports_have_their_own_original_headers_and_no_footer(spark, tmp
     assert_rows(quarantined(), [("too_many_fields", "1,2,3,4")])
 
 
-def test_a_late_part_joins_the_report_that_its_name_gives(spark, tmp_path, folders):
-    files = {"2021-11-02/20211101_a_pod1.csv": "STT No.\nlate\nTotal,1", "20211101_a_pod2.csv": "STT No.\nw\nTotal,1"}
+def test_a_part_sent_again_replaces_itself_in_the_report_that_its_name_gives(spark, tmp_path, folders):
+    waybills = {
+        "2021-11-01/20211101_a_pod1.csv": "first try",
+        "2021-11-02/20211101_a_pod1.csv": "late",
+        "2021-11-02/20211101_a_pod3.csv.tmp": "unfinished",
+        "20211101_a_pod2.csv": "w",
+    }
+    files = {path: f"STT No.\n{waybill}\nTotal,1" for path, waybill in waybills.items()}
     locations = write_text(tmp_path / "parts", files), *folders("landing", "quarantine")
     for day in (1, 2):
         reports.run_parts_merge(spark, *locations, [date(2021, 11, day)])
@@ -167,8 +180,8 @@ def test_a_restarted_backfill_asks_only_for_keys_without_an_answer(spark, tmp_pa
         run(keys_per_wave=3)
     run()
     run(folder_per_batch=True)
-    assert waves[0] and waves[2] == ({*bodies} - waves[0]) | {"down"}
-    assert waves[3] == {"down"}
+    assert waves[0] and waves[2] == ({*bodies} - waves[0]) | {"down", "cut"}
+    assert waves[3] == {"down", "cut"}
 
     batches = {
         folder.name: sorted(map(itemgetter("key_no", "sttno", "origin", "status_code"), csv_rows(folder)))

@@ -8,7 +8,7 @@ from tests.support import assert_rows, stop_at_commit
 @pytest.fixture(params=["1000000", "0"], ids=["small", "large"])
 def table(spark, tmp_path, configure, request):
     configure({SMALL_TABLE_SETTING: request.param})
-    return Table(spark, str(tmp_path / "a table"))
+    return Table(spark, str(tmp_path / "a table [1]"))
 
 
 @pytest.fixture
@@ -45,12 +45,19 @@ def test_merging_combines_stored_and_new_rows_null_keys_too(table, rows):
 
 def test_a_named_step_is_taken_once_even_after_other_changes(table, rows):
     table.merge(rows(("a", 1)), ["key"], add_up, step="first")
-    table.overwrite(table.read())
+    table.update(lambda stored: stored.coalesce(1))
     table.merge(rows(("a", 1)), ["key"], add_up, step="first")
     table.merge(rows(("a", 1)), ["key"], add_up, step="second")
     assert_rows(table.read(), [("a", 2)])
 
 
+def test_new_contents_may_take_the_same_step_again(table, rows):
+    for _ in range(2):
+        table.overwrite(rows(("a", 1)))
+        table.update(lambda stored: stored.withColumn("amount", F.col("amount") * 10), step="scale")
+    assert_rows(table.read(), [("a", 10)])
+
+
 def test_a_stop_leaves_the_old_table_and_a_rerun_gives_the_new_one(table, rows, monkeypatch):
     table.overwrite(rows(("a", 1), ("b", 1)))
     opened_before = table.read()

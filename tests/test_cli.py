@@ -31,6 +31,8 @@ def test_options_take_the_types_of_their_parameters():
     assert (mart.dates, mart.boolean_flags) == ([date(2021, 11, 1), date(2021, 11, 2)], True)
     promise = parse("run sla_mart --warehouse w --target t --run-time 2021-11-16T01:30+07:00")
     assert (promise.run_time, promise.lookback_days) == (datetime(2021, 11, 15, 18, 30), 30)
+    load = parse("run piece_history_load --staged s --target t --quarantine q --loads-before 2021-11-15T18:30Z")
+    assert load.loads_before == datetime(2021, 11, 16, 1, 30)
     encoder = "parcelyard.plans.retrieval.embedding:INSTRUCTED_ENCODER"
     embedding = parse(f"run passage_embedding --warehouse w --target t --encoders {encoder}")
     assert embedding.encoders == [INSTRUCTED_ENCODER]
