@@ -42,13 +42,13 @@ def report_footer_check(spark: SparkSession, warehouse: str) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.max(F.when(is_last, stated_total)).alias("footer_total"))
         .withColumn("surplus", F.array_size(COMMA.split("record")) - F.col("width"))
     )
-    surplus, copies = F.col("surplus"), F.col("copies")
+    surplus, copies, is_record = F.col("surplus"), F.col("copies"), F.col("record").isNotNull()
     files = texts.groupBy("file_path").agg(
-        F.sum(F.when(surplus.isNotNull(), copies).otherwise(0)).alias("records"),
+        F.sum(F.when(is_record, copies).otherwise(0)).alias("records"),
         F.max("footer_total").alias("footer_total"),
         F.sum(F.when(surplus < 0, copies).otherwise(0)).alias("short_records"),
         F.sum(F.when(surplus > 0, copies).otherwise(0)).alias("long_records"),
-        F.sum(F.when(surplus.isNotNull(), copies - 1).otherwise(0)).alias("repeated_records"),
+        F.sum(F.when(is_record, copies - 1).otherwise(0)).alias("repeated_records"),
     )
     total_ok = F.col("footer_total").eqNullSafe(F.col("records")).alias("total_ok")
     return files.select(*files.columns[:3], total_ok, *files.columns[3:])

@@ -79,7 +79,7 @@ def delivery_parts_to_table(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def _part_files(spark: SparkSession, parts: str, dates: Sequence[date] | None) -> list[str]:
     """A part belongs to the date in its name, whichever folder it came in. Of one sent twice, the later counts."""
-    files = list_files(spark, parts).where(F.col("file_path").endswith(".csv"))
+    files = list_files(spark, parts).where(F.col("file_path").rlike(r"(?i)\.csv$"))
     if dates is not None:
         files = files.where(file_date("file_path").isin(list(dates)))
     return [path for _, path in files.groupBy(file_name("file_path")).agg(F.max("file_path")).collect()]

@@ -48,7 +48,7 @@ def weight_audit(spark: SparkSession, warehouse: str, tolerance_kg: float = 0.5)
         distinct_parcels(charged, "stt_no", "chargeable_weight")
         .join(measured, "stt_id")
         .withColumn("excess", F.col("measured_weight") - F.col("chargeable_weight"))
-        .where(F.round("excess", 9) > tolerance_kg)
+        .where(F.col("excess") > tolerance_kg)
         .select("stt_id", "stt_no", "pieces_weighed", "measured_weight", "chargeable_weight", "excess")
     )
 

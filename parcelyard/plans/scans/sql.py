@@ -130,7 +130,7 @@ SELECT stt_id, stt_no, count(weight) AS pieces_weighed, sum(weight)::DOUBLE AS m
 FROM {DISTINCT_PARCELS} JOIN pieces USING (stt_id)
 WHERE isfinite(chargeable_weight)
 GROUP BY stt_id, stt_no, chargeable_weight
-HAVING round(excess, 9) > 0.5
+HAVING excess > 0.5
 """
 
 HUB_PEAK_LOAD = f"""

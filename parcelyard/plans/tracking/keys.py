@@ -13,11 +13,15 @@ from parcelyard.scratch import materialize, scratch_folder
 from parcelyard.sinks.csv import write_csv
 from parcelyard.sources.warehouse import read_feeds, read_table
 
+# The report columns that are compared, with their headers as the desks write them.
+_HEADERS = {"sttno": "STT No.", "laststatus": "Last Status", "sttdate": "STTDate", "isspod": "IsSPOD"}
+_STRICT_FORMAT = replace(DELIVERY_FORMAT, column_name=lambda header: header, pad_short_records=False)
+
 
 def doubtful_waybills(delivery_records: DataFrame, parcels: DataFrame) -> DataFrame:
     """Waybills whose last delivery-report record is unknown, incomplete or at odds with the warehouse, and why."""
-    columns = ["sttno", "laststatus", "sttdate", "isspod"]
-    parsed = accepted(replace(DELIVERY_FORMAT, pad_short_records=False).parse(delivery_records, columns))
+    columns = list(_HEADERS)
+    parsed = accepted(_STRICT_FORMAT.parse(delivery_records, list(_HEADERS.values())))
     trimmed = map_values(parsed, lambda value: F.btrim(value, F.lit(" \t"))).withColumns(named_values(columns))
     records = trimmed.select(*columns, "file_path", "line_no").dropna(subset="sttno")
     latest = last_row(records, ["sttno"], ["file_path", "line_no"])

@@ -265,6 +265,7 @@ class _Maker(random.Random):
         rows = file("booking/2021-11-15/20211115_d_booking.csv", [*REPORT_HEADER, "Address"], ",", 3)
         rows += file("booking/2021-11-14/20211131_d_booking.csv", REPORT_HEADER, ",", 3)
         rows += file("shipment_dump/2021-11-15/20211115_headless.csv", list(DUMP_COLUMNS), ";", 5)[1:]
+        rows += file("delivery/2021-11-14/20211114_headless.csv", REPORT_HEADER, ",", 3, footer=True)[1:]
         for day in ("2021-11-14", "2021-11-15"):
             for part, (desk, (header, records)) in enumerate(layouts.items(), 1):
                 stamp = day.replace("-", "")
