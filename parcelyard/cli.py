@@ -28,9 +28,9 @@ def read_table_rows(spark: SparkSession, path: str) -> DataFrame:
     return Table(spark, path).read()
 
 
-def compact_table(spark: SparkSession, path: str) -> None:
-    """Rewrite a stored table in files of even size."""
-    Table(spark, path).update(lambda rows: rows.hint("rebalance"))
+def compact_table(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    """Rewrite a stored table in files of even size, ordered by the keys that its job replaces rows by."""
+    Table(spark, path).compact(keys)
 
 
 def print_unused_files(spark: SparkSession, path: str) -> None:

@@ -46,6 +46,17 @@ def without_keys(rows: DataFrame, keys: DataFrame, are_distinct: bool = False) -
     return _filter_by_keys(rows, keys if are_distinct else keys.distinct(), "left_anti")
 
 
+def in_range_of(keys: DataFrame) -> Column:
+    """A filter on the first key column that all ``keys`` pass. Parquet statistics then rule out most old files."""
+    key = keys.schema[0]
+    value = F.col(key.name)
+    low, high, nulls = keys.agg(
+        F.min(value).cast("string"), F.max(value).cast("string"), F.count_if(value.isNull())
+    ).first()
+    in_range = value.between(F.lit(low).cast(key.dataType), F.lit(high).cast(key.dataType))
+    return in_range | value.isNull() if nulls else in_range
+
+
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
     return rows.join(wanted, all_of(F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns), how)

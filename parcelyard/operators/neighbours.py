@@ -25,7 +25,8 @@ from parcelyard.functions.vectors import SCORE_DECIMALS
 from parcelyard.operators.ranking import top_rows
 from parcelyard.scratch import materialize
 
-TILE_ROWS = 16_384
+# Every row is shuffled once per tile that it lies in, so the exact search takes larger tiles as the work grows.
+TILE_ROWS, MAX_TILE_ROWS = 16_384, 262_144
 
 # These bound what is broadcast (the cell centres and sizes) and what is collected (the trial queries).
 MAX_CELLS = 16_384
@@ -35,11 +36,11 @@ _TRAINING_ROWS_PER_CELL = 64
 _SCORES_IN_MEMORY = 1 << 20
 
 
-def exact_neighbours(queries: DataFrame, pool: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+def exact_neighbours(queries: DataFrame, pool: DataFrame, k: int, tile_rows: int | None = None) -> DataFrame:
     """The ``k`` pool rows nearest to each query, with their cosine ``score`` and their ``rank`` from 1."""
     only_cell = F.lit(0).alias("cell")
     members = materialize(_without_surplus_copies(pool, k).select("*", only_cell), "pool")
-    found = _search_tiles(queries.select("*", only_cell), members, k, tile_rows)
+    found = _search_tiles(queries.select("*", only_cell), members, k, tile_rows or _tile_rows_for(queries, members))
     order = [F.desc("rounded"), *_labels(pool)]
     return top_rows(found, _labels(queries), order, k, "rank").drop("rounded")
 
@@ -70,6 +71,12 @@ def _labels(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in ("vector", "cell")]
 
 
+def _tile_rows_for(queries: DataFrame, pool: DataFrame) -> int:
+    """The side of the largest tiles that still give every core several of them."""
+    tiles = 4 * pool.sparkSession.sparkContext.defaultParallelism
+    return min(max(math.isqrt(queries.count() * pool.count() // tiles), TILE_ROWS), MAX_TILE_ROWS)
+
+
 def _without_surplus_copies(pool: DataFrame, k: int) -> DataFrame:
     """Equal vectors tie for every query, so only their first ``k`` can ever be returned."""
     hashed = pool.withColumn("_hash", F.xxhash64("vector"))
@@ -93,8 +100,9 @@ def _nearest_cells(rows: DataFrame, centres: dict[int, np.ndarray], count: int)
     @F.arrow_udf("array<int>")
     def nearest(vectors: pa.Array) -> pa.Array:
         cells, matrix = shared.value
-        best = [np.argpartition(-scores, count - 1)[:, :count] for _, scores in _scores(_unit_rows(vectors), matrix)]
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * count, cells[np.concatenate(best).ravel()])
+        chunks = _scores(_unit_rows(vectors), matrix)
+        best = [cells[np.argpartition(-scores, count - 1)[:, :count]] for _, scores in chunks]
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * count, np.concatenate(best).ravel())
 
     return rows.withColumn("cell", F.explode(nearest("vector")))
 

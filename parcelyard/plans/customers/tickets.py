@@ -12,8 +12,8 @@ from parcelyard.operators.staging import require_columns
 from parcelyard.scratch import scratch_folder
 from parcelyard.sinks.csv import write_csv_file
 from parcelyard.sinks.table import Table
-from parcelyard.sources.landing import read_csv
-from parcelyard.sources.warehouse import SCHEMAS, read_table
+from parcelyard.sources.landing import read_export
+from parcelyard.sources.warehouse import read_table
 
 PHONE_COLUMNS = ("mitra_phone", "sender_phone", "recipient_phone")
 CASE_KEY = ("stt_no", "stage")
@@ -79,7 +79,8 @@ def validation_queue_export(spark: SparkSession, warehouse: str) -> DataFrame:
     """The flagged tickets as the customer-care system finds them in the exported file."""
     export_file = f"{scratch_folder(spark, 'queue-export')}/tickets.csv"
     run_queue_export(spark, warehouse, export_file)
-    return read_csv(spark, export_file, SCHEMAS["validation_queue"], SEMICOLON)
+    columns = dict(read_table(spark, warehouse, "validation_queue").dtypes)
+    return read_export(spark, export_file, columns, SEMICOLON).replace("", None)
 
 
 def _is_flagged() -> Column:

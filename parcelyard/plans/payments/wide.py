@@ -4,21 +4,17 @@ The spread keeps one row per entry and a fixed set of columns. The pivot has one
 for every type that turns up.
 """
 
-import posixpath
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelyard.functions.casts import typed
 from parcelyard.functions.delimited import SEMICOLON
 from parcelyard.functions.times import truncate_time
-from parcelyard.operators.records import parse_by_position
 from parcelyard.operators.reshape import categories_seen, pivot_mean, sparse_spread
 from parcelyard.plans.payments.latest import ENTRY_COLUMNS, WAYBILL, latest_entries
 from parcelyard.scratch import materialize, scratch_folder
 from parcelyard.sinks.csv import write_csv, write_csv_file
 from parcelyard.sinks.table import Table
-from parcelyard.sources.landing import read_records
+from parcelyard.sources.landing import read_export
 from parcelyard.sources.warehouse import read_table
 
 # The payment types of the spread, in column order. The ledger uses both spellings of "commission".
@@ -82,7 +78,7 @@ def run_payment_wide(spark: SparkSession, latest_export: str, export_file: str)
     Everything but a debit counts as negative. The file has the types seen in name order and then the other expected
     ones; the returned rows have just the expected types.
     """
-    entries = _read_latest_export(spark, latest_export).dropna(subset="pg_trx_amount")
+    entries = read_export(spark, latest_export, ENTRY_COLUMNS, SEMICOLON).dropna(subset="pg_trx_amount")
     entries = entries.withColumn("amount", signed_amount(other=-F.col("pg_trx_amount")))
     seen = categories_seen(entries, "pg_trx_type")
     types = [*seen, *(name for name in EXPECTED_TYPES if name not in seen)]
@@ -104,13 +100,3 @@ def payment_wide(spark: SparkSession, warehouse: str) -> DataFrame:
     folder = scratch_folder(spark, "payment-wide")
     latest_export = write_csv(latest_entries(read_table(spark, warehouse, "payment_ledger")), folder, "latest")
     return run_payment_wide(spark, latest_export, f"{folder}/wide.csv")
-
-
-def _read_latest_export(spark: SparkSession, path: str) -> DataFrame:
-    """The export may be one huge file, so it is read in blocks. A job wrote it, so a malformed record is an error."""
-    folder, name = posixpath.split(path.rstrip("/"))
-    parsed = parse_by_position(read_records(spark, folder or ".", [name], SEMICOLON), SEMICOLON, len(ENTRY_COLUMNS))
-    complaint = F.format_string("%s in record %s of %s", "reason", "line_no", "file_path")
-    values = F.when(F.col("reason").isNull(), F.col("values")).otherwise(F.raise_error(complaint))
-    fields = enumerate(ENTRY_COLUMNS.items())
-    return parsed.select(*(typed(F.get(values, index), data_type).alias(name) for index, (name, data_type) in fields))

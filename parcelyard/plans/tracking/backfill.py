@@ -46,13 +46,13 @@ def listed_keys(records: DataFrame) -> DataFrame:
     return number_rows(keys.where(F.col("sttno") != ""), ["file_path", "line_no"], "key_no").select("key_no", "sttno")
 
 
-def fetch_missing_answers(keys: DataFrame, lookup: Lookup, answers: Table, keys_per_wave: int) -> None:
+def fetch_missing_answers(keys: DataFrame, lookup: Lookup, answers: Table, keys_per_wave: int | None) -> None:
     """Ask once for each distinct key without a complete stored answer. Each wave is stored before the next starts."""
     pending = keys.select(F.col("sttno").alias("key")).distinct()
     if answers.exists():
         pending = pending.join(answers.read().where(valid_json("body").isNotNull()), "key", "left_anti")
     pending = materialize(pending, "pending-keys")
-    waves = max(1, math.ceil(pending.count() / keys_per_wave))
+    waves = max(1, math.ceil(pending.count() / keys_per_wave)) if keys_per_wave else 1
     for wave in range(waves):
         answers.replace_by_key(lookup(pending.where(F.pmod(F.xxhash64("key"), F.lit(waves)) == wave)), ["key"])
 
@@ -87,7 +87,7 @@ def run_tracking_backfill(
     lookup: Lookup,
     store: str,
     keys_per_batch: int = 2,
-    keys_per_wave: int = 1_000_000,
+    keys_per_wave: int | None = 1_000_000,
     folder_per_batch: bool = False,
 ) -> DataFrame:
     """Look up the waybills listed in the files under ``key_files``, and write and return their history events.
@@ -95,8 +95,8 @@ def run_tracking_backfill(
     A restart asks only for the keys that have no answer yet, so a stop costs at most one wave of requests. The batch
     number is a column unless ``folder_per_batch`` is set, which suits only large batches.
     """
-    if keys_per_batch < 1 or keys_per_wave < 1:
-        raise ValueError("keys_per_batch and keys_per_wave must be at least 1")
+    if keys_per_batch < 1:
+        raise ValueError("keys_per_batch must be at least 1")
     keys = listed_keys(read_records(spark, key_files, all_entries(spark, key_files), SEMICOLON_REPORT))
     answers = Table(spark, f"{store}/answers")
     fetch_missing_answers(keys, lookup, answers, keys_per_wave)
@@ -120,5 +120,7 @@ def tracking_backfill_failures(spark: SparkSession, warehouse: str) -> DataFrame
 
 
 def _backfill_from_records(spark: SparkSession, warehouse: str, store: str) -> DataFrame:
+    """Recorded answers are one join and cost no requests, so they are taken in a single wave."""
     lookup = recorded_lookup(read_table(spark, warehouse, "tracking_responses"))
-    return run_tracking_backfill(spark, restore_feed(spark, warehouse, "backfill_keys"), lookup, store)
+    key_files = restore_feed(spark, warehouse, "backfill_keys")
+    return run_tracking_backfill(spark, key_files, lookup, store, keys_per_wave=None)

@@ -11,12 +11,12 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelyard.filesystem import FileSystem, literal_path
-from parcelyard.operators.joins import with_keys
+from parcelyard.operators.joins import in_range_of, with_keys
 from parcelyard.operators.maintenance import surviving_rows
 from parcelyard.scratch import materialize
 
@@ -55,6 +55,7 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self._fs = FileSystem(spark, path)
+        self._known = Manifest()
 
     def exists(self) -> bool:
         return self._manifest().version > 0
@@ -68,7 +69,7 @@ class Table:
 
     def rows_around(self, keys: DataFrame) -> DataFrame:
         """At least the rows whose value in the first column of ``keys`` occurs there, skipping files that have none."""
-        return self.read() if self._is_small(self._manifest()) else self.read().where(_in_range_of(keys))
+        return self.read() if self._is_small(self._manifest()) else self.read().where(in_range_of(keys))
 
     def rows_with(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``keys`` in all its columns, null equal to null."""
@@ -132,15 +133,28 @@ class Table:
         files = self._rewrite(manifest, news.select(*keys), lambda rows: combine(rows.unionByName(news)))
         self._commit(manifest, files, {}, step)
 
+    def compact(self, keys: Sequence[str]) -> None:
+        """Rewrite the table in files of even size, each holding one range of ``keys``."""
+        self.update(lambda rows: _in_key_ranges(rows, keys))
+
     def unused_files(self) -> list[str]:
         """Files of earlier versions and interrupted runs. They may be deleted once no reader or writer is active."""
         manifest = self._manifest()
         present = {file for name in self._fs.names(f"{self.path}/data") for file in self._files_in(f"data/{name}")}
-        return [f"{self.path}/{file}" for file in sorted(present - {*manifest.files, *manifest.step_files})]
+        unused = sorted(present - {*manifest.files, *manifest.step_files}) + sorted(self._files_in("versions"))[:-1]
+        return [f"{self.path}/{file}" for file in unused]
 
     def _manifest(self) -> Manifest:
-        names = self._fs.names(f"{self.path}/versions")
-        return Manifest(**json.loads(self._fs.read_text(f"{self.path}/versions/{names[-1]}"))) if names else Manifest()
+        """The latest manifest. The versions are listed only if the one last seen is no longer it."""
+        known = self._known.version
+        if not self._fs.exists(self._manifest_path(known)) or self._fs.exists(self._manifest_path(known + 1)):
+            names = self._fs.names(f"{self.path}/versions")
+            latest = json.loads(self._fs.read_text(f"{self.path}/versions/{names[-1]}")) if names else {}
+            self._known = Manifest(**latest)
+        return self._known
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/versions/{version:012d}.json"
 
     def _manifest_for(self, rows: DataFrame) -> Manifest:
         manifest = self._manifest()
@@ -155,7 +169,8 @@ class Table:
         manifest = replace(base, version=base.version + 1, files=kept | inserted)
         if step is not None:
             manifest = replace(manifest, step=step, step_files=inserted)
-        self._fs.create_text(f"{self.path}/versions/{manifest.version:012d}.json", json.dumps(asdict(manifest)))
+        self._fs.create_text(self._manifest_path(manifest.version), json.dumps(asdict(manifest)))
+        self._known = manifest
         logger.info("%s is at version %d, with %d files", self.path, manifest.version, len(manifest.files))
 
     def _scan(self, manifest: Manifest, files: Iterable[str]) -> DataFrame:
@@ -175,27 +190,20 @@ class Table:
         return sum(manifest.files.values()) <= limit
 
     def _rewrite(self, manifest: Manifest, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Files:
-        """The table's files after the rows of those that hold one of ``keys`` have been passed through ``change``.
-
-        A large table gets the changed rows back in key ranges. Keys grow with time, so old rows settle into files
-        that later batches leave alone. The row hash lets a hot key span several ranges.
-        """
+        """The table's files after the rows of those that hold one of ``keys`` have been passed through ``change``."""
         stored = self._scan(manifest, manifest.files)
         if self._is_small(manifest):
             return self._write(change(stored))
         own_file = F.substring_index("_metadata.file_path", "/", -3).alias("_file")
-        located = stored.where(_in_range_of(keys)).select(*keys.columns, own_file)
+        located = stored.where(in_range_of(keys)).select(*keys.columns, own_file)
         touched = {file for (file,) in with_keys(located, keys).select("_file").distinct().collect()}
-        changed = change(self._scan(manifest, touched)).repartitionByRange(*keys.columns, F.xxhash64(*stored.columns))
+        changed = _in_key_ranges(change(self._scan(manifest, touched)), keys.columns)
         return {file: size for file, size in manifest.files.items() if file not in touched} | self._write(changed)
 
 
-def _in_range_of(keys: DataFrame) -> Column:
-    """A filter on the first key column that all ``keys`` pass. Parquet statistics then rule out most old files."""
-    key = keys.schema[0]
-    value = F.col(key.name)
-    low, high, nulls = keys.agg(
-        F.min(value).cast("string"), F.max(value).cast("string"), F.count_if(value.isNull())
-    ).first()
-    in_range = value.between(F.lit(low).cast(key.dataType), F.lit(high).cast(key.dataType))
-    return in_range | value.isNull() if nulls else in_range
+def _in_key_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys grow with time, so in key ranges old rows settle into files that later batches leave alone.
+
+    The row hash lets a hot key span several ranges.
+    """
+    return rows.repartitionByRange(*keys, F.xxhash64(*rows.columns))

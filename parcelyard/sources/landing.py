@@ -1,7 +1,8 @@
 """Landed CSV files, which lie under a root as ``<yyyy-MM-dd>/<yyyyMMdd>_<desk>_<name>.csv``."""
 
+import posixpath
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 from parcelyard.filesystem import FileSystem, literal_path
 from parcelyard.functions.delimited import Dialect
 from parcelyard.operators.lines import assemble_records
+from parcelyard.operators.records import parse_by_position
 from parcelyard.scratch import materialize
 
 RECORD_SCHEMA = "file_path string, line_no bigint, line string"
@@ -86,3 +88,16 @@ def read_records(spark: SparkSession, root: str, entries: Sequence[str], dialect
     line = F.col("line")
     without_carriage_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return materialize(records.withColumn("line", without_carriage_return), "records")
+
+
+def read_export(spark: SparkSession, path: str, columns: Mapping[str, str], dialect: Dialect) -> DataFrame:
+    """An export that may be one huge file, with its fields as typed ``columns``. Empty text stays empty.
+
+    A job wrote it, so a malformed record is an error.
+    """
+    folder, name = posixpath.split(path.rstrip("/"))
+    parsed = parse_by_position(read_records(spark, folder or ".", [name], dialect), dialect, len(columns))
+    complaint = F.format_string("%s in record %s of %s", "reason", "line_no", "file_path")
+    values = F.when(F.col("reason").isNull(), F.col("values")).otherwise(F.raise_error(complaint))
+    fields = enumerate(columns.items())
+    return parsed.select(*(F.get(values, index).try_cast(kind).alias(name) for index, (name, kind) in fields))

@@ -15,6 +15,7 @@ from parcelyard.clock import SNAPSHOT_TIME, local_time
 from parcelyard.functions.sales import NEXT_DAY_SCAN_HOURS, scan_limit_hours
 from parcelyard.functions.statuses import is_open
 from parcelyard.functions.times import HOUR, add_hours, time_slot, wall_clock
+from parcelyard.operators.joins import in_range_of, with_keys
 from parcelyard.plans.scans.versions import scan_versions
 from parcelyard.sinks.table import Table
 from parcelyard.sources.warehouse import distinct_parcels, read_table
@@ -77,7 +78,8 @@ def run_scan_gap_stream(
     def apply(batch: DataFrame, step: str) -> None:
         spans.merge(scan_spans(batch), ["stt_id"], _merge_spans, step)
         scanned = batch.select("stt_id").dropna()
-        current = silences(spans.rows_with(scanned), read_table(spark, warehouse, "parcels"))
+        parcels = with_keys(read_table(spark, warehouse, "parcels").where(in_range_of(scanned)), scanned)
+        current = silences(spans.rows_around(scanned), parcels)
         stored.replace_by_key(current, ["stt_id"], delete_keys=scanned, step=step)
 
     follow(arriving_rows(spark, inbox, "piece_scans", files_per_batch), store, apply, poll_seconds)

@@ -84,4 +84,22 @@ def test_a_large_table_rewrites_only_files_that_hold_a_key(spark, tmp_path, conf
     (touched,) = set(table.read().inputFiles()) - {untouched}
     table.replace_by_key(rows(("b", 2)), ["key"])
     assert untouched in table.read().inputFiles()
-    assert [f"file://{path}" for path in table.unused_files()] == [touched]
+    old_manifests = [f"file://{tmp_path}/versions/{version:012d}.json" for version in (1, 2)]
+    assert [f"file://{path}" for path in table.unused_files()] == [touched, *old_manifests]
+
+
+def test_after_compaction_neighbouring_keys_share_a_file(spark, tmp_path, configure):
+    configure({SMALL_TABLE_SETTING: "0", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = Table(spark, str(tmp_path))
+    table.overwrite(spark.range(8000).repartition(8, "id"))
+    table.compact(["id"])
+    before = set(table.read().inputFiles())
+    table.replace_by_key(spark.range(7900, 8000), ["id"])
+    assert (len(before), len(before - set(table.read().inputFiles()))) == (8, 1)
+
+
+def test_a_reader_sees_what_another_writer_commits(spark, table, rows):
+    reader = Table(spark, table.path)
+    for amount in (1, 2):
+        table.overwrite(rows(("a", amount)))
+        assert_rows(reader.read(), [("a", amount)])

@@ -40,7 +40,7 @@ def test_options_take_the_types_of_their_parameters():
 
 def test_a_job_then_its_table_as_plain_parquet(spark, warehouse, tmp_path, command, capsys):
     command(f"run sla_mart --warehouse {warehouse} --target {tmp_path}/mart --run-time 2021-11-15T18:30")
-    command(f"table compact --path {tmp_path}/mart")
+    command(f"table compact --path {tmp_path}/mart --keys stt_no")
     command(f"table read --path {tmp_path}/mart --save-to {tmp_path}/copy")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/copy"), warehouse, report_sql()["sla_mart"])
     command(f"table unused_files --path {tmp_path}/mart")
