@@ -1,4 +1,9 @@
-"""Run times. No job reads the system clock: each takes its run time as an argument, so it can be repeated."""
+"""Run times. No job reads the system clock: each takes its run time as an argument, so it can be repeated.
+
+The nightly run starts after local midnight, so it has two dates. Its UTC date, ``run_time.date()``, is the business
+day that has just ended: promises are measured on it, and follow-up covers the bookings through it. Its local time is
+the present: the promise mart takes bookings up to it, and stuck parcels count down from it.
+"""
 
 from datetime import datetime, timedelta
 

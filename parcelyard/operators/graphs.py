@@ -119,12 +119,19 @@ def _small_star(pairs: DataFrame) -> DataFrame:
 
 
 def _double_reach(state: DataFrame) -> DataFrame:
-    """Append to each node's stretch of chain the stretch of the node ahead of it."""
+    """Append to each node's stretch of chain the stretch of the node ahead of it, which doubles its length n.
+
+    - ``ahead`` is the node n steps up, or null if the chain ends sooner, at ``root`` after ``depth`` steps.
+    - ``least_passed`` is the smallest node of the stretch. All nodes of a loop come to agree on it.
+    - ``total`` is the weight of the nodes fewer than n steps below.
+    - ``is_reached`` says that the node was ahead of some node. In the end only nodes on loops are.
+    - ``is_moving`` says that ``is_reached`` or ``least_passed`` has not settled, so another pass is needed.
+    """
     views = state.select("node", F.struct("ahead", "root", "depth", "least_passed").alias("far"))
     handed_up = state.groupBy("ahead").agg(F.sum("total").alias("handed"))
     joined = look_up(look_up(state, views, {"node": "ahead"}), handed_up, {"ahead": "node"})
-    is_reached = F.col("handed").isNotNull()
-    label_unsettled = is_reached & ~F.col("least_passed").eqNullSafe(F.col("far.least_passed"))
+    was_reached, now_reached = F.col("is_reached"), F.col("handed").isNotNull()
+    loop_disagrees = now_reached & ~F.col("least_passed").eqNullSafe(F.col("far.least_passed"))
     return joined.select(
         "node",
         "far.ahead",
@@ -133,6 +140,6 @@ def _double_reach(state: DataFrame) -> DataFrame:
         F.least("least_passed", "far.least_passed").alias("least_passed"),
         (F.col("total") + F.coalesce("handed", F.lit(0))).alias("total"),
         "weight",
-        is_reached.alias("is_reached"),
-        ((is_reached != F.col("is_reached")) | label_unsettled).alias("is_moving"),
+        now_reached.alias("is_reached"),
+        ((now_reached != was_reached) | loop_disagrees).alias("is_moving"),
     )

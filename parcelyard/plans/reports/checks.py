@@ -1,4 +1,7 @@
-"""Checks on landed files, to run before trusting a load."""
+"""Checks on landed files, to run before trusting a load.
+
+They read strict CSV, without the loads' tolerance for leading spaces, so that they show a file as it was sent.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -103,9 +103,10 @@ class Table:
         delete_keys: DataFrame | None = None,
         step: str | None = None,
     ) -> DataFrame:
-        """Like ``append``, but first delete the rows whose key is in ``batch`` or, if given, in ``delete_keys``.
+        """Like ``append``, but first delete the rows whose key is in ``batch``. Only their files are rewritten.
 
-        Only files that hold such a key are rewritten. See ``surviving_rows`` for ``batch_column``.
+        Where a key may have no rows left in the batch, pass ``delete_keys``: its keys are deleted instead of the
+        batch's, so it must include those. See ``surviving_rows`` for ``batch_column``.
         """
         manifest = self._manifest_for(batch)
         if manifest.has_taken(step) or not manifest.files:

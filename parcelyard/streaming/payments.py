@@ -1,6 +1,6 @@
 """The ledger as a stream: the latest entries per waybill, and whether each booking is charged in time."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelyard.functions.columns import money
@@ -51,26 +51,21 @@ def with_prompt_charges(bookings: DataFrame, charges: DataFrame) -> DataFrame:
     That hour is the rest of one clock hour and the start of the next. Both parts are read off running totals within
     the clock hour, so bookings and charges are never paired, however many share a waybill.
     """
-    booked = F.col("stt_booked_at")
-    ends = F.posexplode(F.array(booked, add_hours(booked, F.lit(1)))).alias("is_end", "time")
-    probes = bookings.select("stt_no", "stt_booked_at").dropna().distinct().select("*", ends)
-    amounts = charges.groupBy("stt_no", F.col("charged_at").alias("time")).agg(
-        F.count("*").alias("charges"), F.sum("amount").alias("charged"), F.min("charged_at").alias("first_charge_at")
+    probes = _probes(bookings)
+    instants = charges.groupBy("stt_no", F.col("charged_at").alias("time")).agg(
+        F.count("*").alias("entries"), F.sum("amount").alias("amount")
+    )
+    timeline = probes.unionByName(instants, allowMissingColumns=True).withColumn("hour", truncate_time("time", "hour"))
+    part = F.when(F.col("looks_back"), _totals_in_clock_hour(F.asc("time"))).otherwise(
+        _totals_in_clock_hour(F.desc("time"))
+    )
+    found = summarize(
+        timeline.withColumn("part", part).dropna(subset="stt_booked_at"),
+        ["stt_no", "stt_booked_at"],
+        F.sum("part.entries").alias("charges"),
+        F.sum("part.amount").alias("charged"),
+        F.min("part.earliest").alias("first_charge_at"),
     )
-    totals = {"charges": F.sum("charges"), "charged": F.sum("charged"), "first_charge_at": F.min("first_charge_at")}
-
-    def in_clock_hour(order: Column) -> WindowSpec:
-        return Window.partitionBy("stt_no", "hour").orderBy(order)
-
-    parts = {
-        name: F.when(F.col("is_end") == 1, total.over(in_clock_hour(F.asc("time")))).otherwise(
-            total.over(in_clock_hour(F.desc("time")))
-        )
-        for name, total in totals.items()
-    }
-    timeline = probes.unionByName(amounts, allowMissingColumns=True).withColumn("hour", truncate_time("time", "hour"))
-    probed = timeline.withColumns(parts).where(booked.isNotNull())
-    found = summarize(probed, ["stt_no", "stt_booked_at"], *(total.alias(name) for name, total in totals.items()))
     return bookings.join(found, ["stt_no", "stt_booked_at"], "left").select(
         *bookings.columns,
         F.coalesce("charges", F.lit(0)).alias("charges"),
@@ -101,10 +96,10 @@ def run_booking_payment_stream(
         new_charges = first_sightings(batch.select(*_CHARGE).dropna(subset=["stt_no", "charged_at"]), charges, step)
         bookings = batch.select(*_BOOKING).dropna(subset="stt_booked_at")
         if matched.exists():
-            near = matched.rows_around(_and_hours_later(new_charges, "charged_at", -1, "stt_booked_at"))
+            near = matched.rows_around(new_charges.select(F.explode(_hour_until("charged_at")).alias("stt_booked_at")))
             bookings = bookings.union(with_keys(near, new_charges.select("stt_no")).select(*_BOOKING))
         bookings = materialize(bookings.distinct(), "bookings")
-        candidates = charges.rows_around(_and_hours_later(bookings, "stt_booked_at", 1, "charged_at"))
+        candidates = charges.rows_around(bookings.select(F.explode(_hour_from("stt_booked_at")).alias("charged_at")))
         candidates = with_keys(candidates, bookings.select("stt_no"))
         matched.replace_by_key(with_prompt_charges(bookings, candidates), ["stt_id"], step=step)
 
@@ -129,6 +124,26 @@ def _last_refresh(waybills: DataFrame) -> DataFrame:
     return waybills.groupBy(WAYBILL).agg(F.max("refreshed_at").alias("refreshed_at"))
 
 
-def _and_hours_later(rows: DataFrame, time: str, hours: int, name: str) -> DataFrame:
-    """The column ``name`` with each ``time`` and that time shifted, which together span all possible partners."""
-    return rows.select(F.explode(F.array(time, add_hours(time, F.lit(hours)))).alias(name))
+def _probes(bookings: DataFrame) -> DataFrame:
+    """Two per booking: one at its ``time`` that looks ahead, and one an hour later that ``looks_back``."""
+    booked = bookings.select("stt_no", "stt_booked_at").dropna().distinct()
+    ends = booked.select("*", F.posexplode(_hour_from("stt_booked_at")).alias("end", "time"))
+    return ends.withColumn("looks_back", F.col("end") == 1).drop("end")
+
+
+def _totals_in_clock_hour(order: Column) -> Column:
+    """The charges of a row's waybill and clock hour that come no later than the row in ``order``."""
+    window = Window.partitionBy("stt_no", "hour").orderBy(order)
+    return F.struct(
+        F.sum("entries").over(window).alias("entries"),
+        F.sum("amount").over(window).alias("amount"),
+        F.min(F.when(F.col("entries") > 0, F.col("time"))).over(window).alias("earliest"),
+    )
+
+
+def _hour_from(time: str) -> Column:
+    return F.array(time, add_hours(time, F.lit(1)))
+
+
+def _hour_until(time: str) -> Column:
+    return F.array(add_hours(time, F.lit(-1)), time)

@@ -70,15 +70,16 @@ def test_stray_quotes_and_bad_bytes_cost_no_other_record(read, tmp_path, block_b
 
 
 @EXAMPLES
-@given(st.lists(st.tuples(FIELDS, st.none() | FIELDS), min_size=30, max_size=60))
-def test_both_csv_writers_keep_every_character(spark, tmp_path_factory, rows):
+@given(st.lists(st.tuples(FIELDS, st.none() | FIELDS), min_size=30, max_size=60), st.sampled_from([COMMA, SEMICOLON]))
+def test_both_csv_writers_keep_every_character(spark, tmp_path_factory, rows, dialect):
     folder = tmp_path_factory.mktemp("exports")
     frame = spark.createDataFrame(rows, "a string, b string")
-    write_csv(frame, str(folder), "parts")
-    write_csv_file(frame, str(folder / "one.csv"))
+    write_csv(frame, str(folder), "parts", dialect=dialect)
+    write_csv_file(frame, str(folder / "one.csv"), dialect=dialect)
     for export in (folder / "parts", folder / "one.csv"):
-        assert sorted((row["a"], row["b"]) for row in csv_rows(export)) == sorted((a, b or "") for a, b in rows)
-        assert_rows(read_csv(spark, str(export), frame.schema, SEMICOLON), [(a or None, b or None) for a, b in rows])
+        written = csv_rows(export, dialect.separator)
+        assert sorted((row["a"], row["b"]) for row in written) == sorted((a, b or "") for a, b in rows)
+        assert_rows(read_csv(spark, str(export), frame.schema, dialect), [(a or None, b or None) for a, b in rows])
 
 
 @pytest.mark.parametrize("implementation", ["LocalFileSystem", "RawLocalFileSystem"], ids=["copy", "concatenate"])

@@ -28,7 +28,7 @@ def test_a_table_exists_from_its_first_change_even_if_that_is_empty(table, rows)
     assert_rows(table.read(), [])
 
 
-def test_replacing_by_key_and_by_extra_delete_keys(table, rows):
+def test_replacing_by_the_batchs_keys_or_by_given_ones_instead(table, rows):
     table.append(rows(("a", 1), ("a", 2), (None, 3)))
     table.append(rows(("b", 4), ("c", 5)))
     table.replace_by_key(rows(("a", 6), (None, 7)), ["key"])

@@ -21,6 +21,12 @@ LARGE_DATA_PATHS = {
 }
 
 
+def test_only_estimates_and_shortest_routes_go_without_sql():
+    models = {"booking_forecast", "late_risk_model", "transit_time_model", "passage_reranker"}
+    approximations = {"transit_percentiles", "hub_distinct_parcels", "pooled_search_approx"}
+    assert set(catalog.reports()) - set(SQL) == {*models, *approximations, "hub_fastest_routes"}
+
+
 @pytest.mark.parametrize("name", SQL)
 def test_on_the_sample_warehouse(spark, warehouse, name):
     assert_matches_sql(catalog.reports()[name](spark, warehouse), warehouse, SQL[name])
