@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from parcelyard.functions.delimited import Dialect
 
+# A record's lines meet in one task. If one encloses a whole block of more lines than this, the read fails first.
+MAX_ENCLOSED_LINES = 1000
+
 _BLOCK = ["file_path", "block"]
 
 
@@ -79,17 +82,19 @@ def _block_starts(lines: DataFrame) -> DataFrame:
     )
     file = Window.partitionBy("file_path")
     in_file = file.orderBy("block")
-    starts_inside = F.lag("open_from_outside", 1, False).over(in_file)
     ends = _as_block_starts("ends")
+    records_before, records_in_file = F.sum(ends).over(in_file) - ends, F.sum(ends).over(file)
+    is_runaway = (ends == 0) & (F.col("lines") > MAX_ENCLOSED_LINES) & (records_before < records_in_file)
+    complaint = F.format_string("A stray quote in record %s of %s", records_before + 1, "file_path")
     return (
         _chain_quote_states(blocks, in_file)
-        .withColumn("starts_inside", starts_inside)
+        .withColumn("starts_inside", F.lag("open_from_outside", 1, False).over(in_file))
         .select(
             *_BLOCK,
             "starts_inside",
-            (F.sum(ends).over(in_file) - ends).alias("records_before"),
+            F.when(is_runaway, F.raise_error(complaint)).otherwise(records_before).alias("records_before"),
             (F.sum("lines").over(in_file) - F.col("lines")).alias("lines_before"),
-            F.sum(ends).over(file).alias("records_in_file"),
+            records_in_file.alias("records_in_file"),
         )
     )
 

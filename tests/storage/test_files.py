@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelyard.functions.delimited import COMMA, COMMA_REPORT, SEMICOLON, Dialect
 from parcelyard.operators import records
+from parcelyard.operators.lines import assemble_records
 from parcelyard.sinks.csv import write_csv, write_csv_file
 from parcelyard.sinks.files import write_files
 from parcelyard.sources import landing
@@ -69,6 +70,17 @@ def test_stray_quotes_and_bad_bytes_cost_no_other_record(read, tmp_path, block_b
     assert [row.line for row in found.orderBy("line_no").collect()] == expected
 
 
+def test_a_quote_that_encloses_whole_blocks_fails_the_read_unless_it_never_closes(spark):
+    def assembled(last_line):
+        text = ["header", '"stray', *["a,b"] * 5000, last_line]
+        rows = [("big.csv", position // 2000, position, line) for position, line in enumerate(text)]
+        return assemble_records(spark.createDataFrame(rows, ["file_path", "block", "position", "line"]), COMMA)
+
+    assert len(assembled("a,b").collect()) == 5003
+    with pytest.raises(Exception, match="stray quote in record 2 of big.csv"):
+        assembled('5" box').collect()
+
+
 @EXAMPLES
 @given(st.lists(st.tuples(FIELDS, st.none() | FIELDS), min_size=30, max_size=60), st.sampled_from([COMMA, SEMICOLON]))
 def test_both_csv_writers_keep_every_character(spark, tmp_path_factory, rows, dialect):
