@@ -33,7 +33,10 @@ MAX_CELLS = 16_384
 TRIAL_QUERIES = 256
 
 _TRAINING_ROWS_PER_CELL = 64
-_SCORES_IN_MEMORY = 1 << 20
+_TILES_PER_CORE = 16
+
+# A product takes about this many scores at a time, but enough rows to be worth a pass over the other matrix.
+_SCORES_IN_MEMORY, _MIN_ROWS_PER_PRODUCT = 1 << 20, 64
 
 
 def exact_neighbours(queries: DataFrame, pool: DataFrame, k: int, tile_rows: int | None = None) -> DataFrame:
@@ -73,7 +76,7 @@ def _labels(rows: DataFrame) -> list[str]:
 
 def _tile_rows_for(queries: DataFrame, pool: DataFrame) -> int:
     """The side of the largest tiles that still give every core several of them."""
-    tiles = 4 * pool.sparkSession.sparkContext.defaultParallelism
+    tiles = _TILES_PER_CORE * pool.sparkSession.sparkContext.defaultParallelism
     return min(max(math.isqrt(queries.count() * pool.count() // tiles), TILE_ROWS), MAX_TILE_ROWS)
 
 
@@ -169,7 +172,7 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _scores(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The single-precision product of two matrices of unit rows, a few rows at a time, with the first row's number."""
     left, right = left.astype(np.float32), right.astype(np.float32)
-    step = max(1, _SCORES_IN_MEMORY // len(right))
+    step = max(_MIN_ROWS_PER_PRODUCT, _SCORES_IN_MEMORY // len(right))
     for start in range(0, len(left), step):
         yield start, left[start : start + step] @ right.T
 
