@@ -35,20 +35,20 @@ def _is_address(match: regex.Match) -> bool:
 def _is_card(match: regex.Match) -> bool:
     digits = _digits(match)[::-1]
     luhn_sum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-    return 12 <= len(digits) <= 19 and luhn_sum % 10 == 0
+    return len(digits) <= 19 and luhn_sum % 10 == 0
 
 
 # If a match fails after its first run of characters, it fails from every later start in that run too. (*SKIP) says
 # so, which keeps the search linear on a very long run.
 _EMAIL = r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _IP = r"[0-9]++(*SKIP)\.[0-9]+\.[0-9]+\.[0-9]+"
-_CARD = r"[0-9](?:[\x20-]?[0-9])+"
+_CARD = r"[0-9](?:[\x20-]?[0-9]){11,}"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 PATTERNS = (
     Pattern("email", _EMAIL, hint="@"),
     Pattern("ip", _IP, hint=r"[0-9]\.[0-9]", is_valid=_is_address),
-    Pattern("card", _CARD, hint="[0-9]", is_valid=_is_card),
+    Pattern("card", _CARD, hint="(?:[0-9][ -]?){12}", is_valid=_is_card),
     Pattern("phone", _PHONE, hint=r"\+[0-9]", is_valid=lambda match: 9 <= len(_digits(match)) <= 15),
 )
 NAME = "name"
