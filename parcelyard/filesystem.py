@@ -2,11 +2,10 @@
 
 import posixpath
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
-from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -19,10 +18,14 @@ class FileSystem:
     """The file system that holds ``location``. Methods take full paths."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._gateway = spark.sparkContext._gateway
-        self._path = self._class("Path")
+        self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def origin(self) -> str:
+        """The scheme and host, as in ``hdfs://namenode:8020``."""
+        uri = self._fs.getUri()
+        return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}"
+
     def absolute(self, path: str) -> str:
         """``path`` from the root of the file system, without scheme or host."""
         return self._fs.makeQualified(self._path(path)).toUri().getPath()
@@ -55,19 +58,6 @@ class FileSystem:
         if self.exists(path) or not self._fs.rename(self._path(draft), self._path(path)):
             raise FileExistsError(path)
 
-    def publish(self, parts: Sequence[str], path: str) -> None:
-        """Turn freshly written ``parts`` into the one file ``path``, which takes the place of any earlier version.
-
-        Joining is a metadata operation where the file system can concatenate (HDFS) and a byte copy elsewhere.
-        """
-        target, pending = self._path(path), [self._path(part) for part in parts]
-        whole = self._concatenate(pending) if len(pending) > 1 else pending[0]
-        self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target):
-            self._rename_over(whole, target)
-        elif not self._fs.rename(whole, target):
-            raise OSError(f"Could not create {path}")
-
     @contextmanager
     def working_folder(self, parent: str, prefix: str) -> Iterator[str]:
         """A folder with a new, unique name under ``parent``, which is removed again when the block ends."""
@@ -76,29 +66,3 @@ class FileSystem:
             yield folder
         finally:
             self._fs.delete(self._path(folder), True)
-
-    def _concatenate(self, parts: list[JavaObject]) -> JavaObject:
-        whole = parts[0].suffix(".whole")
-        filled = [part for part in parts if self._fs.getFileStatus(part).getLen()]
-        if filled and self._fs.hasPathCapability(whole, "fs.capability.paths.concat"):
-            self._fs.createNewFile(whole)
-            self._fs.concat(whole, self._array(self._path, filled))
-        else:
-            with closing(self._fs.create(whole, False)) as output:
-                for part in filled:
-                    with closing(self._fs.open(part)) as stream:
-                        stream.transferTo(output)
-        return whole
-
-    def _rename_over(self, source: JavaObject, target: JavaObject) -> None:
-        option = self._class("Options$Rename")
-        context = self._class("FileContext").getFileContext(self._fs.getUri(), self._fs.getConf())
-        context.rename(source, target, self._array(option, [option.OVERWRITE]))
-
-    def _class(self, name: str) -> JavaClass:
-        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")
-
-    def _array(self, element_class: JavaClass, elements: list[JavaObject]) -> JavaObject:
-        array = self._gateway.new_array(element_class, len(elements))
-        array[:] = elements
-        return array

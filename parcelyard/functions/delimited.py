@@ -40,19 +40,20 @@ class Dialect:
         quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.when(field.rlike(f'^ |["\\n\\r{self._separator}]'), quoted).otherwise(field)
 
-    def records(self, text: ColumnOrName) -> Column:
-        """The records of a file's text. A line whose quote is never closed is a record by itself."""
-        pattern = rf"(?:\A\ufeff)?+(?!\z)({self._record}|[^\n]*+)(?:\n|\z)"
-        return F.regexp_extract_all(text, F.lit(pattern), 1)
+    def is_well_formed(self, record: Column) -> Column:
+        """Whether a text is one record by RFC 4180: quotes and line breaks stand only in fields that are quoted whole."""
+        field = rf'(?:{self._opening_quote}{_QUOTED_TEXT}"|[^"\n\r{self._separator}]*+)'
+        return record.rlike(rf"^{field}(?:{self._separator}{field})*+\z")
 
-    def ends_in_quotes(self, line: Column) -> Column:
-        """Whether a line, read from the start of a record, stops inside a quoted field."""
-        return ~line.rlike(rf"^{self._record}\z")
+    def well_formed(self, record: ColumnOrName) -> Column:
+        """A text that is known to be one record, with its fields quoted anew if a reader could mistake its end."""
+        record = column(record)
+        is_doubtful = record.rlike(r'["\n\r]') & ~self.is_well_formed(record)
+        return F.when(is_doubtful, self.join(self.split(record))).otherwise(record)
 
-    @property
-    def _record(self) -> str:
-        field = rf'(?:{self._opening_quote}{_QUOTED_TEXT}"|(?!{self._opening_quote}))[^\n{self._separator}]*+'
-        return f"{field}(?:{self._separator}{field})*+"
+    def has_unclosed_quote(self, record: ColumnOrName) -> Column:
+        field = rf'(?:{self._opening_quote}{_QUOTED_TEXT}"|(?!{self._opening_quote}))[^{self._separator}]*+'
+        return column(record).contains('"') & ~column(record).rlike(rf"^{field}(?:{self._separator}{field})*+\z")
 
     @property
     def _separator(self) -> str:

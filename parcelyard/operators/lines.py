@@ -1,104 +1,56 @@
-"""From lines of text to CSV records, for files that are read in parallel blocks.
+"""Joining the lines of CSV records whose quoted fields hold line breaks."""
 
-A quoted field may hold line breaks, so a block cannot tell by itself where its records end. Each block is therefore
-followed twice, as if it began outside and as if it began inside a quoted field, and a pass over one row per block
-settles which of the two holds (Ge et al., "Speculative Distributed CSV Data Parsing", 2019, the two-pass approach).
-"""
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.functions.delimited import Dialect
-
-# A record's lines meet in one task. If one encloses a whole block of more lines than this, the read fails first.
-MAX_ENCLOSED_LINES = 1000
-
-_BLOCK = ["file_path", "block"]
+from parcelyard.operators.timeline import Timeline
+from parcelyard.scratch import materialize
 
 
-def assemble_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Join text lines (``file_path``, ``block``, ``position`` within the block, ``line``) into numbered records.
+def quote_role(line: Column, dialect: Dialect) -> Column:
+    """Whether a line could be the first of a well-formed record of several (``opens``), or the last (``closes``).
 
-    A quote that is never closed does not swallow the rest of its file: from there on every line is a record.
+    Null for a line that could lie in the middle of one, as any line without a quote could.
     """
-    in_block = Window.partitionBy(*_BLOCK).orderBy("position")
-    line, has_quote = F.col("line"), F.col("line").contains('"')
-    lines = lines.withColumns(
-        {
-            "open_from_outside": has_quote & dialect.ends_in_quotes(line),
-            "open_from_inside": ~has_quote | dialect.ends_in_quotes(F.concat(F.lit('"'), line)),
-        }
-    )
-    lines = _chain_quote_states(lines, in_block)
 
-    is_open = _as_block_starts("open")
-    was_open = F.coalesce(F.lag(is_open).over(in_block), "starts_inside")
-    record_no = F.col("records_before") + F.count_if(~is_open).over(in_block) + is_open.cast("long")
-    is_unclosed = record_no > F.col("records_in_file")
-    place_in_file = F.col("lines_before") + F.row_number().over(in_block)
-    numbered = lines.join(_block_starts(lines), _BLOCK, "left").select(
-        *_BLOCK,
-        "position",
-        F.when(is_unclosed, place_in_file).otherwise(record_no).alias("line_no"),
-        (is_unclosed | ~(was_open | is_open)).alias("is_whole"),
-        line,
-    )
+    def fits(before: str, after: str) -> Column:
+        return dialect.is_well_formed(F.concat(F.lit(before), without_carriage_return(line), F.lit(after)))
 
-    pieces = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
-    mended = (
-        numbered.where(~F.col("is_whole"))
-        .groupBy("file_path", "line_no")
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
-    )
-    return numbered.where("is_whole").select("file_path", "line_no", "line").unionByName(mended)
+    role = F.struct(fits("", '"').alias("opens"), fits('"', "").alias("closes"))
+    return F.when(line.contains('"') & ~fits('"', '"'), role)
 
 
-def _chain_quote_states(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Make the ``open_from_*`` columns tell whether a quote is open after all steps so far, not just after this one.
+def join_lines(lines: DataFrame, long_files: list[str]) -> DataFrame:
+    """Records from ``lines`` (``file_path``, ``line_no``, ``line``, ``role``), each under its first line's number.
 
-    A step either forces the state, flips it or leaves it. So the state is the last forced one, flipped as often as
-    has happened since.
+    Lines are joined only if together they are a well-formed record. Any other line is a record by itself, so a stray
+    quote costs no record but its own. ``long_files`` are paired in segments, which does not change the result.
     """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    outside, inside, flipped = F.col("open_from_outside"), F.col("open_from_inside"), F.col("flipped")
-    steps = steps.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
-    steps = steps.withColumn("forced", F.last(F.when(outside == inside, outside != flipped), True).over(so_far))
-    return steps.withColumns(
-        {
-            "open_from_outside": F.coalesce("forced", F.lit(False)) != flipped,
-            "open_from_inside": F.coalesce("forced", F.lit(True)) != flipped,
-        }
+    starts = materialize(_record_starts(lines.dropna(subset="role").drop("line"), long_files), "joined-lines")
+    place = ["file_path", "line_no"]
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    joined = lines.join(starts, place).groupBy("file_path", "start").agg(F.array_join(parts["line"], "\n"))
+    records = lines.join(starts, place, "left_anti").select(*place, "line").union(joined)
+    return records.withColumn("line", without_carriage_return(F.col("line")))
+
+
+def without_carriage_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _record_starts(marks: DataFrame, long_files: list[str]) -> DataFrame:
+    """For each line of a record of several lines, the record's ``start``."""
+    role, number = F.col("role"), F.col("number")
+    # Lines that could both open and close take turns, counting from the last place that was surely between records.
+    last_between = F.when(~role.opens, number).when(~role.closes, number - 1)
+    paired = (
+        Timeline.of(marks, "file_path", ["line_no"], long_files)
+        .following("next", ["line_no", "role"])
+        .running_total("number", F.lit(1))
+        .last_known("between", last_between)
+        .rows()
+        .where(((number - F.coalesce("between", F.lit(0))) % 2 == 1) & F.col("next.role.closes"))
     )
-
-
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block: whether it starts inside a quoted field, and how many records and lines of its file precede it."""
-    blocks = lines.groupBy(*_BLOCK).agg(
-        F.count("*").alias("lines"),
-        F.count_if(~F.col("open_from_outside")).alias("ends_from_outside"),
-        F.count_if(~F.col("open_from_inside")).alias("ends_from_inside"),
-        F.max_by("open_from_outside", "position").alias("open_from_outside"),
-        F.max_by("open_from_inside", "position").alias("open_from_inside"),
-    )
-    file = Window.partitionBy("file_path")
-    in_file = file.orderBy("block")
-    ends = _as_block_starts("ends")
-    records_before, records_in_file = F.sum(ends).over(in_file) - ends, F.sum(ends).over(file)
-    is_runaway = (ends == 0) & (F.col("lines") > MAX_ENCLOSED_LINES) & (records_before < records_in_file)
-    complaint = F.format_string("A stray quote in record %s of %s", records_before + 1, "file_path")
-    return (
-        _chain_quote_states(blocks, in_file)
-        .withColumn("starts_inside", F.lag("open_from_outside", 1, False).over(in_file))
-        .select(
-            *_BLOCK,
-            "starts_inside",
-            F.when(is_runaway, F.raise_error(complaint)).otherwise(records_before).alias("records_before"),
-            (F.sum("lines").over(in_file) - F.col("lines")).alias("lines_before"),
-            records_in_file.alias("records_in_file"),
-        )
-    )
-
-
-def _as_block_starts(name: str) -> Column:
-    """Of the two versions of a column, the one that fits how the block really starts."""
-    return F.when(F.col("starts_inside"), F.col(f"{name}_from_inside")).otherwise(F.col(f"{name}_from_outside"))
+    enclosed = F.explode(F.sequence("line_no", "next.line_no"))
+    return paired.select("file_path", F.col("line_no").alias("start"), enclosed.alias("line_no"))

@@ -18,7 +18,7 @@ from parcelyard.scratch import materialize
 # Records join facts about their file in blocks of this many lines, which spreads a huge file over many tasks.
 BLOCK_LINES = 10_000
 
-# More distinct column names than this mean that the files are not reports of one kind.
+# The most unexpected columns that a load carries along. A file that needs more is set aside.
 MAX_COLUMNS = 2000
 
 
@@ -60,7 +60,8 @@ def rejected(parsed: DataFrame) -> DataFrame:
 def parse_by_position(records: DataFrame, dialect: Dialect, width: int) -> DataFrame:
     """Records after the header with their fields as ``values``, and a ``reason`` unless there are just ``width``."""
     fields = F.array_size("values")
-    reason = F.when(fields < width, "too_few_fields").when(fields > width, "too_many_fields")
+    reason = F.when(dialect.has_unclosed_quote("line"), "unclosed_quote")
+    reason = reason.when(fields < width, "too_few_fields").when(fields > width, "too_many_fields")
     return body_lines(records).withColumn("values", computed_once(dialect.split("line"))).withColumn("reason", reason)
 
 
@@ -81,17 +82,20 @@ class ReportFormat:
         return named.drop("_index", "line")
 
     def all_columns(self, records: DataFrame, expected: Sequence[str]) -> list[str]:
-        """``expected``, followed by the other column names that occur in any header, in name order."""
-        others = self.header_fields(records).select("clean_name").where(~F.col("clean_name").isin(*expected)).distinct()
-        names = [row.clean_name for row in others.orderBy("clean_name").limit(MAX_COLUMNS + 1).collect()]
-        if len(names) > MAX_COLUMNS:
-            raise ValueError(f"The headers name more than {MAX_COLUMNS} unexpected columns")
-        return [*expected, *names]
-
-    def parse(self, records: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """``expected``, followed in name order by the other names in the headers, up to ``MAX_COLUMNS`` of them.
+
+        Narrow files are served first, and a header that is too wide by itself is not served at all.
+        """
+        sized = records.withColumn("width", F.array_size(self.dialect.split("line")))
+        fields = self.header_fields(sized).where((F.col("width") <= MAX_COLUMNS) & ~F.col("clean_name").isin(*expected))
+        others = fields.groupBy("clean_name").agg(F.min("width").alias("width")).orderBy("width", "clean_name")
+        return [*expected, *sorted(row.clean_name for row in others.limit(MAX_COLUMNS).collect())]
+
+    def parse(self, records: DataFrame, columns: Sequence[str], are_all_columns: bool = False) -> DataFrame:
         """Records without header and footer, with the array ``values`` and the ``reason`` to reject them, if any.
 
-        ``values`` follows ``columns`` whatever order a file has them in; a field that is empty or absent is null.
+        ``values`` follows ``columns`` whatever order a file has them in; a field that is empty or absent is null. With
+        ``are_all_columns``, a file that has further ones is rejected, and not cut down to ``columns``.
         """
         names = F.col("_names")
         layouts = (
@@ -102,6 +106,7 @@ class ReportFormat:
                 "last_line_no",
                 F.array_size(names).alias("_width"),
                 (F.array_size(F.array_distinct(names)) < F.array_size(names)).alias("_collides"),
+                (F.array_size(F.array_except(names, F.lit(list(columns)))) > 0).alias("_has_more"),
                 F.transform(F.lit(list(columns)), lambda name: F.array_position(names, name) - 1).alias("_positions"),
             )
         )
@@ -110,14 +115,17 @@ class ReportFormat:
             body = body.where(F.col("line_no") < F.col("last_line_no"))
         values = F.transform("_positions", lambda position: empty_to_null(F.get("_fields", position.cast("int"))))
         return body.withColumn("_fields", computed_once(self.dialect.split("line"))).select(
-            "file_path", "line_no", "line", self._reason().alias("reason"), values.alias("values")
+            "file_path", "line_no", "line", self._reason(are_all_columns).alias("reason"), values.alias("values")
         )
 
-    def _reason(self) -> Column:
+    def _reason(self, are_all_columns: bool) -> Column:
         fields, width = F.array_size("_fields"), F.col("_width")
         reason = F.when(width.isNull(), "no_header")
         if self.refuse_colliding_names:
             reason = reason.when(F.col("_collides"), "colliding_column_names")
+        if are_all_columns:
+            reason = reason.when(F.col("_has_more"), "too_many_columns")
+        reason = reason.when(self.dialect.has_unclosed_quote("line"), "unclosed_quote")
         if not self.pad_short_records:
             reason = reason.when(fields < width, "too_few_fields")
         return reason.when(fields > width, "too_many_fields")

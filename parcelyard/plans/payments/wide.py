@@ -12,7 +12,7 @@ from parcelyard.functions.times import truncate_time
 from parcelyard.operators.reshape import categories_seen, pivot_mean, sparse_spread
 from parcelyard.plans.payments.latest import ENTRY_COLUMNS, WAYBILL, latest_entries
 from parcelyard.scratch import materialize, scratch_folder
-from parcelyard.sinks.csv import write_csv, write_csv_file
+from parcelyard.sinks.csv import write_csv, write_csv_with_header
 from parcelyard.sinks.table import Table
 from parcelyard.sources.landing import read_export
 from parcelyard.sources.warehouse import read_table
@@ -72,18 +72,18 @@ def run_payment_spread(spark: SparkSession, source: str, target: str) -> None:
     Table(spark, target).replace_by_key(spread_entries(Table(spark, source).read()), [WAYBILL])
 
 
-def run_payment_wide(spark: SparkSession, latest_export: str, export_file: str) -> DataFrame:
+def run_payment_wide(spark: SparkSession, latest_export: str, exports: str) -> DataFrame:
     """Pivot a CSV export of the latest entries to one row per waybill with mean signed amounts, and write it as CSV.
 
-    Everything but a debit counts as negative. The file has the types seen in name order and then the other expected
-    ones; the returned rows have just the expected types.
+    Everything but a debit counts as negative. The parts in ``<exports>/payment_wide`` have the types seen in name order
+    and then the other expected ones; the returned rows have just the expected types.
     """
     entries = read_export(spark, latest_export, ENTRY_COLUMNS, SEMICOLON).dropna(subset="pg_trx_amount")
     entries = entries.withColumn("amount", signed_amount(other=-F.col("pg_trx_amount")))
     seen = categories_seen(entries, "pg_trx_type")
     types = [*seen, *(name for name in EXPECTED_TYPES if name not in seen)]
     wide = materialize(pivot_mean(entries, WAYBILL, "pg_trx_type", "amount", types), "payment-wide")
-    write_csv_file(wide, export_file, header=[WAYBILL, *types])
+    write_csv_with_header(wide, exports, "payment_wide", [WAYBILL, *types])
     return wide.select(WAYBILL, *(F.col(str(types.index(name))).alias(name) for name in EXPECTED_TYPES))
 
 
@@ -99,4 +99,4 @@ def payment_wide(spark: SparkSession, warehouse: str) -> DataFrame:
     """One row per waybill with the mean signed amount of its latest entries of each expected payment type."""
     folder = scratch_folder(spark, "payment-wide")
     latest_export = write_csv(latest_entries(read_table(spark, warehouse, "payment_ledger")), folder, "latest")
-    return run_payment_wide(spark, latest_export, f"{folder}/wide.csv")
+    return run_payment_wide(spark, latest_export, folder)

@@ -1,6 +1,5 @@
 """The daily booking report."""
 
-from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +17,10 @@ from parcelyard.sources.landing import dated_folders, read_records
 BOOKING_FORMAT = ReportFormat(COMMA_REPORT, refuse_colliding_names=True)
 
 
-def clean_bookings(records: DataFrame, quarantine: str, columns: Sequence[str] = PARCEL_REPORT_COLUMNS) -> DataFrame:
-    """Scrubbed and dated booking rows. Overlong records and files with ambiguous columns go to the quarantine."""
-    parsed = materialize(BOOKING_FORMAT.parse(records, columns), "bookings")
+def clean_bookings(records: DataFrame, quarantine: str, keep_unexpected: bool = False) -> DataFrame:
+    """Scrubbed and dated booking rows. Malformed records and files with ambiguous columns go to the quarantine."""
+    columns = BOOKING_FORMAT.all_columns(records, PARCEL_REPORT_COLUMNS) if keep_unexpected else PARCEL_REPORT_COLUMNS
+    parsed = materialize(BOOKING_FORMAT.parse(records, columns, are_all_columns=keep_unexpected), "bookings")
     quarantine_records(parsed, records, quarantine)
     return dated_rows(map_values(parsed, scrub_control_characters), columns)
 
@@ -32,7 +32,7 @@ def run_booking_report(spark: SparkSession, landing: str, working: str, archive:
     """
     newest = dated_folders(spark, landing)[-1:]
     records = read_records(spark, landing, newest, BOOKING_FORMAT.dialect)
-    rows = clean_bookings(records, quarantine, BOOKING_FORMAT.all_columns(records, PARCEL_REPORT_COLUMNS))
+    rows = clean_bookings(records, quarantine, keep_unexpected=True)
     for folder, report_date in product((working, archive), newest):
         write_csv(rows, folder, report_date)
     return rows.select("created_at", *PARCEL_REPORT_COLUMNS)
@@ -40,5 +40,6 @@ def run_booking_report(spark: SparkSession, landing: str, working: str, archive:
 
 def booking_report_clean(spark: SparkSession, warehouse: str) -> DataFrame:
     """The newest booking report, scrubbed of control characters, dated, and with normalised headers and times."""
-    landing, folder = restore_feed(spark, warehouse, "booking"), scratch_folder(spark, "booking-report")
+    landing = restore_feed(spark, warehouse, "booking", newest_only=True)
+    folder = scratch_folder(spark, "booking-report")
     return run_booking_report(spark, landing, f"{folder}/working", f"{folder}/archive", f"{folder}/quarantine")

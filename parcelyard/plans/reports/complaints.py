@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.clock import SNAPSHOT_DATE
-from parcelyard.functions.delimited import SEMICOLON, SEMICOLON_REPORT
+from parcelyard.functions.delimited import SEMICOLON_REPORT
 from parcelyard.functions.times import days_between, elapsed_hours, minute_label, parse_report_time
 from parcelyard.operators.joins import look_up, summarize
 from parcelyard.operators.ranking import exact_median, last_row
@@ -15,9 +15,8 @@ from parcelyard.operators.records import ReportFormat, accepted, map_values, nam
 from parcelyard.plans.reports.landing import restore_feed
 from parcelyard.scratch import materialize, scratch_folder
 from parcelyard.sinks.csv import write_csv
-from parcelyard.sinks.files import write_files
 from parcelyard.sinks.quarantine import quarantine_records
-from parcelyard.sources.landing import all_entries, read_records
+from parcelyard.sources.landing import read_records
 from parcelyard.sources.warehouse import read_feeds, read_table
 
 # The export's 40 columns under their warehouse names. Those ending in ``_date`` are times.
@@ -53,15 +52,18 @@ COMPLAINT_FORMAT = ReportFormat(SEMICOLON_REPORT, column_name=complaint_column_n
 def run_complaints_report(
     spark: SparkSession, landing: str, working: str, archive: str, quarantine: str, run_date: date
 ) -> DataFrame:
-    """Clean all landed exports, write them to the working folder, and archive them by month under the run date."""
-    records = read_records(spark, landing, all_entries(spark, landing), COMPLAINT_FORMAT.dialect)
+    """Clean all landed exports, write them to the working folder, and archive them by month under the run date.
+
+    A rerun replaces the run date's folder as a whole, so a ticket whose month was corrected is archived only once.
+    """
+    records = read_records(spark, landing, None, COMPLAINT_FORMAT.dialect)
     parsed = materialize(_with_times_reformatted(COMPLAINT_FORMAT.parse(records, COMPLAINT_COLUMNS)), "complaints")
     quarantine_records(parsed, records, quarantine)
     values = named_values(COMPLAINT_COLUMNS)
     tickets = _with_archive_name(accepted(parsed), values["created_date"])
     rows = tickets.select("archive_name", *(value.alias(name) for name, value in values.items()))
     write_csv(rows.drop("archive_name"), working, "complaints")
-    write_files(_archive_lines(tickets), f"{archive}/{run_date}", ["export", "line_no"])
+    write_csv(rows.fillna(UNDATED_ARCHIVE, "archive_name"), archive, run_date.isoformat(), by="archive_name")
     return rows
 
 
@@ -76,7 +78,8 @@ def complaint_resolution(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per category and priority: tickets, the median hours to solve them, and how many concern a late parcel."""
     columns = ["ticket_id", "category", "priority", "stt_number", "created_date", "solved_date"]
     strict = replace(COMPLAINT_FORMAT, pad_short_records=False)
-    records = accepted(strict.parse(read_feeds(spark, warehouse, "complaints"), columns))
+    archived = read_feeds(spark, warehouse, "complaints").withColumn("line", strict.dialect.well_formed("line"))
+    records = accepted(strict.parse(archived, columns))
     versions = records.withColumns(named_values(columns)).select(*columns, "file_path", "line_no")
     latest = last_row(versions.dropna(subset="ticket_id"), ["ticket_id"], ["file_path", "line_no"])
 
@@ -107,14 +110,3 @@ def _with_archive_name(tickets: DataFrame, created: Column) -> DataFrame:
     first_created = F.min_by(created, F.when(created.isNotNull(), F.col("line_no")))
     name = F.concat(F.lit("complaints_"), F.substring(first_created, 1, 7), F.lit(".csv"))
     return with_file_facts(tickets, tickets.groupBy("file_path").agg(name.alias("archive_name")))
-
-
-def _archive_lines(tickets: DataFrame) -> DataFrame:
-    body = tickets.select(
-        F.coalesce("archive_name", F.lit(UNDATED_ARCHIVE)).alias("file_path"),
-        F.col("file_path").alias("export"),
-        "line_no",
-        SEMICOLON.join(F.col("values")).alias("line"),
-    )
-    headers = body.select("file_path", F.lit(SEMICOLON.separator.join(COMPLAINT_COLUMNS)).alias("line")).distinct()
-    return body.unionByName(headers, allowMissingColumns=True)

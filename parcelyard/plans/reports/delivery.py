@@ -37,12 +37,14 @@ def run_delivery_report(spark: SparkSession, landing: str, exports: str, target:
     records = read_records(spark, landing, newest, DELIVERY_FORMAT.dialect)
     parsed = DELIVERY_FORMAT.parse(records, DELIVERY_COLUMNS)
     quarantine_records(parsed, records, quarantine)
-    rows = hand_over(parsed, exports).withColumn("folder", F.lit(max(newest, default="")))
-    Table(spark, target).replace_by_key(rows, ["folder"])
+    folder = F.lit(max(newest, default="")).alias("folder")
+    rows = hand_over(parsed, exports).select("*", folder)
+    Table(spark, target).replace_by_key(rows, ["folder"], delete_keys=spark.range(1).select(folder))
 
 
 def delivery_report_clean(spark: SparkSession, warehouse: str) -> DataFrame:
     """The newest delivery report as the warehouse gets it: without footer, dated, and cut to 11 columns."""
-    landing, folder = restore_feed(spark, warehouse, "delivery"), scratch_folder(spark, "delivery-report")
+    landing = restore_feed(spark, warehouse, "delivery", newest_only=True)
+    folder = scratch_folder(spark, "delivery-report")
     run_delivery_report(spark, landing, f"{folder}/exports", f"{folder}/table", f"{folder}/quarantine")
     return Table(spark, f"{folder}/table").read().drop("folder")

@@ -19,8 +19,11 @@ TIME_COLUMNS = ("sttdate", "isspod")
 
 
 def dated_rows(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The accepted records as columns, after their file's date ``created_at`` and with times in the short form."""
+    """The accepted records as columns, after their file's date ``created_at`` and with times in the short form.
+
+    A report's own column of that name becomes ``created_at_1``. No cleaned name holds a 1, so that cannot collide.
+    """
     values = named_values(columns)
     values.update({name: short_time_label(parse_report_time(values[name])) for name in TIME_COLUMNS})
-    named = (value.alias(name) for name, value in values.items() if name != "created_at")
+    named = (value.alias("created_at_1" if name == "created_at" else name) for name, value in values.items())
     return accepted(parsed).select(file_date("file_path").alias("created_at"), *named)

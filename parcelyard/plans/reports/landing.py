@@ -1,12 +1,15 @@
 """The landing area, where incoming files are filed as ``<feed>/<yyyy-MM-dd>/<name>``."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelyard.functions.delimited import COMMA_REPORT, SEMICOLON_REPORT
-from parcelyard.functions.text import empty_to_null, file_date, file_name
+from parcelyard.functions.columns import any_of
+from parcelyard.functions.delimited import COMMA_REPORT, SEMICOLON, SEMICOLON_REPORT, Dialect
+from parcelyard.functions.text import file_date, file_name
 from parcelyard.operators.ranking import last_row
-from parcelyard.operators.records import file_outlines, with_file_facts
+from parcelyard.operators.records import with_file_facts
 from parcelyard.scratch import scratch_folder
 from parcelyard.sinks.files import write_files
 from parcelyard.sources.landing import list_files, read_records
@@ -31,9 +34,23 @@ def restore_files(records: DataFrame) -> str:
     return landing
 
 
-def restore_feed(spark: SparkSession, warehouse: str, feed: str) -> str:
-    """Restore the archived files of one feed and return its folder."""
-    return f"{restore_files(read_feeds(spark, warehouse, feed))}/{feed}"
+def restore_feed(spark: SparkSession, warehouse: str, feed: str, newest_only: bool = False) -> str:
+    """Restore the archived files of one feed, or just its newest dated folder, and return the feed's folder.
+
+    The archive knows where each record ends and a file does not. A record with a stray quote is therefore written with
+    that quote as plain text, so that it is read back as exactly one record.
+    """
+    records = read_feeds(spark, warehouse, feed).withColumn("line", feed_dialect(feed).well_formed("line"))
+    if newest_only:
+        (newest,) = records.agg(F.max(F.regexp_substr("file_path", F.lit(rf"^{feed}/\d{{4}}-\d\d-\d\d/")))).first()
+        records = records.where(F.col("file_path").startswith(F.lit(newest)))
+    return f"{restore_files(records)}/{feed}"
+
+
+def feed_dialect(feed: str) -> Dialect:
+    if feed in PARCEL_REPORT_FEEDS:
+        return COMMA_REPORT
+    return SEMICOLON if feed == "shipment_dump" else SEMICOLON_REPORT
 
 
 def land_files(records: DataFrame, landing: str) -> DataFrame:
@@ -59,23 +76,12 @@ def land_files(records: DataFrame, landing: str) -> DataFrame:
 
 def latest_files(spark: SparkSession, landing: str) -> DataFrame:
     """The last file listed under each feed of a landing area, with its date, size and header. Only these are read."""
-    listing = list_files(spark, landing).groupBy(_feed(F.col("file_path")).alias("feed"))
-    last = dict(listing.agg(F.max("file_path")).collect())
-    comma = [path for feed, path in last.items() if feed in PARCEL_REPORT_FEEDS]
-    semicolon = [path for feed, path in last.items() if feed not in PARCEL_REPORT_FEEDS]
-    records = read_records(spark, landing, comma, COMMA_REPORT).union(
-        read_records(spark, landing, semicolon, SEMICOLON_REPORT)
-    )
-    path = F.col("file_path")
-    return file_outlines(records).select(
-        _feed(path).alias("feed"),
-        path,
-        F.regexp_substr(path, F.lit("(?s)(?<=/).*(?=/)")).alias("folder"),
-        file_name(path).alias("file_name"),
-        file_date(path).alias("report_date"),
-        (F.col("last_line_no") - 1).alias("records"),
-        empty_to_null("header").alias("header"),
+    last = _last_listed(spark, landing)
+    by_dialect = (
+        read_records(spark, landing, [path for feed, path in last.items() if feed_dialect(feed) == dialect], dialect)
+        for dialect in (COMMA_REPORT, SEMICOLON, SEMICOLON_REPORT)
     )
+    return _describe_files(reduce(DataFrame.union, by_dialect))
 
 
 def run_report_landing(spark: SparkSession, warehouse: str, landing: str) -> DataFrame:
@@ -89,8 +95,32 @@ def report_landing(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def latest_report_file(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The last file of each feed, found by listing the restored folders, with its folder, name, date and size."""
-    return latest_files(spark, restore_files(read_table(spark, warehouse, "report_lines")))
+    """The last file of each feed, with its folder, name, date and size.
+
+    Only the last day of each feed is restored for the listing. The file found is described from its archived records.
+    """
+    archive, path = read_table(spark, warehouse, "report_lines"), F.col("file_path")
+    last_days = archive.groupBy("feed").agg(F.regexp_replace(F.max(path), r"_[^/]*\z", "")).collect()
+    landing = restore_files(archive.where(any_of([F.lit(False), *(path.startswith(day) for _, day in last_days)])))
+    return _describe_files(archive.where(path.isin(*_last_listed(spark, landing).values())))
+
+
+def _last_listed(spark: SparkSession, landing: str) -> dict[str, str]:
+    return dict(list_files(spark, landing).groupBy(_feed(F.col("file_path"))).agg(F.max("file_path")).collect())
+
+
+def _describe_files(records: DataFrame) -> DataFrame:
+    path, is_header = F.col("file_path"), F.col("line_no") == 1
+    sizes = F.count_if(F.col("line_no") > 1).alias("records"), F.max(F.when(is_header, F.col("line"))).alias("header")
+    return records.groupBy(path).agg(*sizes).select(
+        _feed(path).alias("feed"),
+        path,
+        F.regexp_substr(path, F.lit("(?s)(?<=/).*(?=/)")).alias("folder"),
+        file_name(path).alias("file_name"),
+        file_date(path).alias("report_date"),
+        "records",
+        "header",
+    )
 
 
 def _feed(path: Column) -> Column:

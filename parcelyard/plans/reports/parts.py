@@ -4,14 +4,14 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelyard.functions.delimited import COMMA
 from parcelyard.functions.text import file_date, file_name, scrub_control_characters, strip_backslashes
-from parcelyard.operators.joins import summarize
+from parcelyard.operators.joins import look_up, summarize
 from parcelyard.operators.maintenance import collapse_batches
-from parcelyard.operators.records import accepted, map_values, named_values
+from parcelyard.operators.records import accepted, header_lines, map_values, named_values
 from parcelyard.plans.reports.delivery import DELIVERY_COLUMNS, DELIVERY_FORMAT, hand_over
 from parcelyard.plans.reports.fields import PARCEL_REPORT_COLUMNS
 from parcelyard.plans.reports.landing import UNDATED_FOLDER, restore_feed
@@ -19,7 +19,7 @@ from parcelyard.scratch import materialize, scratch_folder
 from parcelyard.sinks.files import write_files
 from parcelyard.sinks.quarantine import quarantine_records
 from parcelyard.sinks.table import Table
-from parcelyard.sources.landing import all_entries, dated_folders, list_files, read_records
+from parcelyard.sources.landing import dated_folders, read_records
 
 PART_MARK, MERGED_SUFFIX = "_pod", "_podv1.csv"
 
@@ -28,18 +28,33 @@ MERGED_FORMAT = replace(DELIVERY_FORMAT, has_footer=False)
 
 
 def run_parts_merge(
-    spark: SparkSession, parts: str, landing: str, quarantine: str, dates: Sequence[date] | None = None
+    spark: SparkSession,
+    parts: str,
+    landing: str,
+    quarantine: str,
+    dates: Sequence[date] | None = None,
+    skip_leftovers: bool = False,
 ) -> DataFrame:
     """Merge the parts of each report of the given dates (by default all) and land it in the folder of its date.
 
-    The parts may lie at any depth under ``parts``. They are appended by column name, without footers and scrubbed of
-    control characters. Returns the merged rows.
+    Every file at any depth under ``parts`` is a part, of the date in its name. Parts are appended by column name,
+    without footers and scrubbed of control characters. Returns the merged rows.
+
+    Where senders leave unfinished uploads or send parts again, ``skip_leftovers`` moves to the quarantine the records of
+    files that are not named ``.csv`` or whose name recurs under a later path.
     """
-    records = read_records(spark, parts, _part_files(spark, parts, dates), DELIVERY_FORMAT.dialect)
+    of_dates = None if dates is None else file_date("file_path").isin(list(dates))
+    records = read_records(spark, parts, None, DELIVERY_FORMAT.dialect, of_dates)
     columns = DELIVERY_FORMAT.all_columns(records, PARCEL_REPORT_COLUMNS)
-    parsed = materialize(_scrubbed(DELIVERY_FORMAT.parse(records, columns), columns), "report-parts")
+    parsed, headers = DELIVERY_FORMAT.parse(records, columns, are_all_columns=True), header_lines(records)
+    if skip_leftovers:
+        leftovers = _leftovers(headers)
+        marked = look_up(parsed, leftovers, {"file_path": "file_path"})
+        parsed = marked.withColumn("reason", F.coalesce("leftover", "reason")).drop("leftover")
+        headers = headers.join(leftovers, "file_path", "left_anti")
+    parsed = materialize(_scrubbed(parsed, columns), "report-parts")
     quarantine_records(parsed, records, quarantine)
-    write_files(_merged_lines(accepted(parsed), records, columns), landing, ["part", "line_no"])
+    write_files(_merged_lines(accepted(parsed), headers, columns), landing, ["part", "line_no"])
     values = named_values(PARCEL_REPORT_COLUMNS)
     return accepted(parsed).select(_merged_path().alias("merged_path"), *(values[name].alias(name) for name in values))
 
@@ -52,13 +67,12 @@ def run_delivery_parts_load(
     target: str,
     quarantine: str,
     dates: Sequence[date] | None = None,
+    skip_leftovers: bool = False,
 ) -> None:
     """Merge, land and clean the split reports of the given dates, and replace the table's rows by waybill."""
-    run_parts_merge(spark, parts, landing, quarantine, dates)
-    days = dated_folders(spark, landing) if dates is None else [day.isoformat() for day in dates]
-    landed = (f"{day}/{name}" for day in days for name in all_entries(spark, f"{landing}/{day}"))
-    merged = [path for path in landed if path.endswith(MERGED_SUFFIX)]
-    records = read_records(spark, landing, merged, MERGED_FORMAT.dialect)
+    run_parts_merge(spark, parts, landing, quarantine, dates, skip_leftovers)
+    days = [day for day in dated_folders(spark, landing) if dates is None or day in map(date.isoformat, dates)]
+    records = read_records(spark, landing, days, MERGED_FORMAT.dialect, F.col("file_path").endswith(MERGED_SUFFIX))
     rows = hand_over(MERGED_FORMAT.parse(records, DELIVERY_COLUMNS), exports)
     Table(spark, target).replace_by_key(collapse_batches(rows, ["sttno"], "created_at"), ["sttno"], "created_at")
 
@@ -77,12 +91,11 @@ def delivery_parts_to_table(spark: SparkSession, warehouse: str) -> DataFrame:
     return Table(spark, target).read()
 
 
-def _part_files(spark: SparkSession, parts: str, dates: Sequence[date] | None) -> list[str]:
-    """A part belongs to the date in its name, whichever folder it came in. Of one sent twice, the later counts."""
-    files = list_files(spark, parts).where(F.col("file_path").rlike(r"(?i)\.csv$"))
-    if dates is not None:
-        files = files.where(file_date("file_path").isin(list(dates)))
-    return [path for _, path in files.groupBy(file_name("file_path")).agg(F.max("file_path")).collect()]
+def _leftovers(headers: DataFrame) -> DataFrame:
+    path = F.col("file_path")
+    last_of_name = F.max(path).over(Window.partitionBy(file_name(path)))
+    reason = F.when(~path.rlike(r"(?i)\.csv$"), "not_a_csv_file").when(path != last_of_name, "sent_again")
+    return headers.select(path, reason.alias("leftover")).dropna()
 
 
 def _merged_name() -> Column:
@@ -99,7 +112,7 @@ def _scrubbed(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return map_values(stripped, scrub_control_characters)
 
 
-def _merged_lines(rows: DataFrame, records: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _merged_lines(rows: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The lines of the merged reports. Each has the columns of its own parts, in the order they first appear."""
     report = F.coalesce(_merged_path(), F.concat(F.lit(f"{UNDATED_FOLDER}/"), _merged_name())).alias("report")
     index = (F.array_position(F.lit(list(columns)), F.col("clean_name")) - 1).cast("int").alias("index")
@@ -108,7 +121,8 @@ def _merged_lines(rows: DataFrame, records: DataFrame, columns: Sequence[str]) -
     name = file_name("file_path")
     part = F.struct(F.length(name).alias("length"), name.alias("name"), "file_path").alias("part")
     first_uses = (
-        DELIVERY_FORMAT.header_fields(records)
+        DELIVERY_FORMAT.header_fields(headers)
+        .where(index >= 0)
         .groupBy(report, "clean_name")
         .agg(F.min(F.struct(part, "column_no", "raw_name", index)).alias("use"))
     )

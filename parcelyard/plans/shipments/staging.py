@@ -15,14 +15,14 @@ from parcelyard.plans.shipments.extract import DUMP_COLUMNS
 from parcelyard.scratch import scratch_folder
 from parcelyard.sinks.quarantine import quarantine_records
 from parcelyard.sinks.table import Table
-from parcelyard.sources.landing import all_entries, read_records
+from parcelyard.sources.landing import read_records
 
 
 def run_shipment_staging(
     spark: SparkSession, dumps: str, staging: str, quarantine: str, dates: Sequence[date] | None = None
 ) -> None:
     """Replace the staging table with the dumps of the given dates (by default all), and set malformed records aside."""
-    entries = all_entries(spark, dumps) if dates is None else [day.isoformat() for day in dates]
+    entries = None if dates is None else [day.isoformat() for day in dates]
     feed_path = F.concat(F.lit(f"{PurePosixPath(dumps).name}/"), "file_path")
     records = read_records(spark, dumps, entries, SEMICOLON).withColumn("file_path", feed_path)
     parsed = parse_by_position(records, SEMICOLON, len(DUMP_COLUMNS))

@@ -18,7 +18,7 @@ from parcelyard.plans.tracking.answers import HEADER_FIELDS, with_events, with_p
 from parcelyard.scratch import materialize, scratch_folder
 from parcelyard.sinks.csv import write_csv
 from parcelyard.sinks.table import Table
-from parcelyard.sources.landing import all_entries, read_csv, read_records
+from parcelyard.sources.landing import read_csv, read_records
 from parcelyard.sources.service import Lookup
 from parcelyard.sources.warehouse import read_table
 
@@ -97,7 +97,7 @@ def run_tracking_backfill(
     """
     if keys_per_batch < 1:
         raise ValueError("keys_per_batch must be at least 1")
-    keys = listed_keys(read_records(spark, key_files, all_entries(spark, key_files), SEMICOLON_REPORT))
+    keys = listed_keys(read_records(spark, key_files, None, SEMICOLON_REPORT))
     answers = Table(spark, f"{store}/answers")
     fetch_missing_answers(keys, lookup, answers, keys_per_wave)
     answered = with_parcel(look_up(keys, answers.read(), {"key": "sttno"}))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.functions.delimited import SEMICOLON, Dialect
@@ -29,11 +29,26 @@ def write_csv(rows: DataFrame, root: str, name: str, by: str | None = None, dial
     return folder
 
 
-def write_csv_file(
-    rows: DataFrame, path: str, header: Sequence[str] | None = None, dialect: Dialect = SEMICOLON
-) -> None:
-    """Write one file, for receivers that take nothing else. ``header`` defaults to the column names."""
-    fields = F.array(*(F.col(name).cast("string") for name in rows.columns))
-    names = F.lit(list(header or rows.columns))
-    header_line = rows.sparkSession.range(0, 1, 1, 1).select(dialect.join(names))
-    write_file(header_line.union(rows.select(dialect.join(fields))), path)
+def write_csv_with_header(
+    rows: DataFrame, root: str, name: str, header: Sequence[str], dialect: Dialect = SEMICOLON
+) -> str:
+    """Like ``write_csv``, for names that come from the data: Spark's CSV writer refuses two that differ only in case."""
+    if len({column.lower() for column in header}) == len(header) and all(map(str.isidentifier, header)):
+        return write_csv(rows.toDF(*header), root, name, dialect=dialect)
+    folder, names = f"{root}/{name}", dialect.join(F.lit(list(header)))
+    lines = rows.select(_record(rows, dialect).alias("line"), F.monotonically_increasing_id().alias("position"))
+    # The low 33 bits of the position count the rows of a partition. The added part gives an empty export its header.
+    headed = F.concat_ws("\n", F.when(F.col("position") % (1 << 33) == 0, names), "line")
+    parts = rows.sparkSession.range(0, 1, 1, 1).select(names).union(lines.select(headed))
+    parts.write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder)
+    return folder
+
+
+def write_csv_file(rows: DataFrame, path: str, dialect: Dialect = SEMICOLON) -> None:
+    """Write one file, for receivers that take nothing else. Its parts are formatted in parallel and joined by a task."""
+    header = rows.sparkSession.range(0, 1, 1, 1).select(dialect.join(F.lit(rows.columns)))
+    write_file(header.union(rows.select(_record(rows, dialect))), path)
+
+
+def _record(rows: DataFrame, dialect: Dialect) -> Column:
+    return dialect.join(F.array(*(F.col(name).cast("string") for name in rows.columns)))

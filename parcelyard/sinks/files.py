@@ -1,48 +1,99 @@
-"""Text files with given names. Tasks write parts in parallel, and the parts of each file are then joined."""
+"""Text files with given names, which Spark's own writers cannot make.
+
+Tasks write the lines as parts, in parallel. One task per file then renames its only part, or joins its parts byte by
+byte. Both steps use Arrow's file systems on the executors, and both can be repeated after a loss.
+"""
 
 import posixpath
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
+import re
+import shutil
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
+from urllib.parse import quote
+from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parcelyard.filesystem import FileSystem
 
 # Spark's readers skip names that start with an underscore, so they never see unfinished parts.
 _PARTS = "_parts"
-_PARALLEL_RENAMES = 8
+_COPY_BYTES = 8 << 20
 
 
 def write_file(lines: DataFrame, path: str) -> None:
-    """Write a one-column DataFrame as the lines of the file ``path``, in the order of its partitions."""
-    fs = FileSystem(lines.sparkSession, path)
-    with fs.working_folder(posixpath.dirname(path) or ".", _PARTS) as parts:
-        lines.write.text(parts, compression="none")
-        fs.publish(_parts_in_order(fs, parts), path)
+    """Write a one-column DataFrame, which must have rows, as the lines of ``path``, in the order of its partitions."""
+    folder, name = posixpath.split(path)
+    _write_in_order(lines.toDF("line").withColumn("file_path", F.lit(name)), folder or ".")
 
 
 def write_files(lines: DataFrame, root: str, order: Sequence[str] = ("line_no",)) -> None:
     """Write each ``line`` to the file ``root/<file_path>``, sorted by ``order``. Other files stay as they are.
 
-    The lines are range-partitioned, so a huge file is written by many tasks and small files share one.
+    The lines are range-partitioned, so a huge file is sorted by many tasks and small files share one.
     """
-    fs = FileSystem(lines.sparkSession, root)
     position = ["file_path", *order]
-    with fs.working_folder(root, _PARTS) as parts:
-        ordered = lines.repartitionByRange(*position).sortWithinPartitions(*position)
-        ordered.select("file_path", "line").write.partitionBy("file_path").text(parts, compression="none")
-        targets = {name: _below(root, unquote(name.removeprefix("file_path="))) for name in fs.names(parts)}
-        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-            list(pool.map(lambda name: fs.publish(_parts_in_order(fs, f"{parts}/{name}"), targets[name]), targets))
+    _write_in_order(lines.repartitionByRange(*position).sortWithinPartitions(*position), root)
+
+
+def _write_in_order(lines: DataFrame, root: str) -> None:
+    store = FileSystem(lines.sparkSession, root)
+    with store.working_folder(root, _PARTS) as folder:
+        store.make_folder(folder)
+        uri = re.sub("^s3[an]:", "s3:", store.origin()) + quote(store.absolute(folder))
+        text = F.concat("line", F.lit("\n")).cast("binary").alias("text")
+        parts = lines.select("file_path", text).mapInArrow(partial(_write_parts, uri), "file_path string, part string")
+        numbered = parts.select("file_path", F.struct(F.spark_partition_id(), "part").alias("own"))
+        files = numbered.groupBy("file_path").agg(F.sort_array(F.collect_list("own")).part.alias("parts"))
+        files.mapInArrow(partial(_publish, uri), "file_path string").write.format("noop").mode("append").save()
+
+
+def _write_parts(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, folder = fs.FileSystem.from_uri(uri)
+    for path, runs in groupby(_runs(batches), itemgetter(0)):
+        if any(step in ("", ".", "..") for step in path.split("/")):
+            raise ValueError(f"{path!r} is not a path below {posixpath.dirname(folder)}")
+        part = f"{folder}/{uuid4().hex}"
+        with store.open_output_stream(part) as output:
+            for _, text in runs:
+                output.write(text)
+        yield pa.record_batch({"file_path": [path], "part": [part]})
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """The path and the joined text of each run of lines that go to the same file."""
+    for batch in batches:
+        paths, texts = pc.run_end_encode(batch["file_path"]), batch["text"].to_numpy(zero_copy_only=False)
+        for path, (start, end) in zip(paths.values.to_pylist(), pairwise([0, *paths.run_ends.to_pylist()])):
+            yield path, b"".join(texts[start:end])
+
 
+def _publish(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, folder = fs.FileSystem.from_uri(uri)
 
-def _parts_in_order(fs: FileSystem, folder: str) -> list[str]:
-    names = sorted(fs.names(folder), key=lambda name: (int(name.split("-")[1]), len(name), name))
-    return [f"{folder}/{name}" for name in names]
+    def exists(path: str) -> bool:
+        return store.get_file_info(path).is_file
 
+    def joined(parts: list[str]) -> str:
+        whole = f"{folder}/{uuid4().hex}"
+        with store.open_output_stream(whole) as output:
+            for part in parts:
+                with store.open_input_stream(part) as source:
+                    shutil.copyfileobj(source, output, _COPY_BYTES)
+        return whole
 
-def _below(root: str, relative: str) -> str:
-    if any(step in ("", ".", "..") for step in relative.split("/")):
-        raise ValueError(f"{relative!r} is not a path below {root}")
-    return f"{root}/{relative}"
+    for batch in batches:
+        for path, parts in zip(batch["file_path"].to_pylist(), batch["parts"].to_pylist()):
+            target = posixpath.join(posixpath.dirname(folder), path)
+            whole = parts[0] if len(parts) == 1 else joined(parts)
+            store.create_dir(posixpath.dirname(target))
+            # An earlier attempt of this task may have moved the part already.
+            if exists(whole) or not exists(target):
+                store.move(whole, target)
+        yield batch.select(["file_path"])

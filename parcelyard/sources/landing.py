@@ -4,30 +4,23 @@ import posixpath
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelyard.filesystem import FileSystem, literal_path
 from parcelyard.functions.delimited import Dialect
-from parcelyard.operators.lines import assemble_records
+from parcelyard.operators.lines import join_lines, quote_role
 from parcelyard.operators.records import parse_by_position
+from parcelyard.operators.timeline import busy_keys
 from parcelyard.scratch import materialize
 
 RECORD_SCHEMA = "file_path string, line_no bigint, line string"
 
-# A file up to this size is held in memory as one text.
-SMALL_FILE_BYTES = 8 << 20
-
-
-def all_entries(spark: SparkSession, root: str) -> list[str]:
-    """The names of the files and folders directly under ``root``."""
-    return FileSystem(spark, root).names(root)
-
 
 def dated_folders(spark: SparkSession, root: str) -> list[str]:
     """The names of the dated folders under ``root``, oldest first."""
-    return [name for name in all_entries(spark, root) if re.fullmatch(r"\d{4}-\d\d-\d\d", name)]
+    return [name for name in FileSystem(spark, root).names(root) if re.fullmatch(r"\d{4}-\d\d-\d\d", name)]
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -59,35 +52,35 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, dialect:
     )
 
 
-def read_records(spark: SparkSession, root: str, entries: Sequence[str], dialect: Dialect) -> DataFrame:
-    """The CSV records of the files or folders ``entries`` under ``root``: ``file_path``, ``line_no`` and ``line``.
+def read_records(
+    spark: SparkSession, root: str, entries: Sequence[str] | None, dialect: Dialect, only: Column | None = None
+) -> DataFrame:
+    """The CSV records under ``root``: ``file_path``, ``line`` and ``line_no``, the line of its file where it starts.
 
-    Spark's CSV reader neither numbers records nor keeps their text, and once fields may hold line breaks it gives
-    even a huge file to one task. Here a small file is split where it is read, and a larger one is read in parallel
-    blocks. Jobs go over the records several times, so they are stored in the shared folder.
+    ``entries`` names the files or folders to read, or is None for all; ``only`` is a condition on ``file_path``.
+
+    Spark's CSV reader neither numbers records nor keeps their text. Once fields may hold line breaks, it also gives a
+    whole file to one task and lets a stray quote swallow the records after it. So Spark's text reader splits the files,
+    and the few lines that belong together are joined afterwards.
     """
-    if not entries:
+    if not (FileSystem(spark, root).exists(root) if entries is None else entries):
         return spark.createDataFrame([], RECORD_SCHEMA)
-    paths = [literal_path(f"{root}/{entry}") for entry in entries]
-    file_path, text = relative_path(spark, root).alias("file_path"), F.make_valid_utf8("value")
-    is_small = F.col("_metadata.file_size") <= SMALL_FILE_BYTES
-
-    small_files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).where(is_small)
-    records = (
-        small_files.select(file_path, text.alias("text"))
-        .select("file_path", F.posexplode(dialect.records("text")).alias("index", "line"))
-        .select("file_path", (F.col("index") + 1).cast("long").alias("line_no"), "line")
+    paths = [root] if entries is None else [f"{root}/{entry}" for entry in entries]
+    lines = spark.read.text(list(map(literal_path, paths)), lineSep="\n", recursiveFileLookup=True).select(
+        relative_path(spark, root).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.make_valid_utf8("value").alias("line"),
     )
+    lines = lines if only is None else lines.where(only)
+    described = {"position": F.monotonically_increasing_id(), "role": quote_role(F.col("line"), dialect)}
+    lines = materialize(lines.withColumns(described), "lines")
 
-    large_files = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    if not large_files.isEmpty():
-        block, position = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-        lines = large_files.select(file_path, block.alias("block"), position.alias("position"), text.alias("line"))
-        records = records.unionByName(assemble_records(lines, dialect))
-
-    line = F.col("line")
-    without_carriage_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return materialize(records.withColumn("line", without_carriage_return), "records")
+    splits = lines.groupBy("file_path", "split").agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+    through = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
+    splits = materialize(splits.withColumn("shift", through - F.col("last")), "splits")
+    line_no = (F.col("position") + F.col("shift")).alias("line_no")
+    numbered = lines.join(splits, ["file_path", "split"]).select("file_path", line_no, "line", "role")
+    return join_lines(numbered, busy_keys(splits, "file_path", "lines"))
 
 
 def read_export(spark: SparkSession, path: str, columns: Mapping[str, str], dialect: Dialect) -> DataFrame:
@@ -97,7 +90,7 @@ def read_export(spark: SparkSession, path: str, columns: Mapping[str, str], dial
     """
     folder, name = posixpath.split(path.rstrip("/"))
     parsed = parse_by_position(read_records(spark, folder or ".", [name], dialect), dialect, len(columns))
-    complaint = F.format_string("%s in record %s of %s", "reason", "line_no", "file_path")
+    complaint = F.format_string("%s in line %s of %s", "reason", "line_no", "file_path")
     values = F.when(F.col("reason").isNull(), F.col("values")).otherwise(F.raise_error(complaint))
     fields = enumerate(columns.items())
     return parsed.select(*(F.get(values, index).try_cast(kind).alias(name) for index, (name, kind) in fields))

@@ -188,17 +188,17 @@ def test_the_payment_jobs_from_change_feed_to_wide_file(spark, tmp_path):
     amounts = [("007", "10.00"), ("007", "30.00"), ("007", "0.00"), ("008", "-5.00")]
     assert_rows(spread, [(waybill, Decimal(amount)) for waybill, amount in amounts])
 
-    payments.run_payment_wide(spark, f"{tmp_path}/latest.csv", f"{tmp_path}/wide.csv")
-    wide = {row["pg_trx_stt_no"]: row for row in csv_rows(tmp_path / "wide.csv")}
+    payments.run_payment_wide(spark, f"{tmp_path}/latest.csv", str(tmp_path))
+    wide = {row["pg_trx_stt_no"]: row for row in csv_rows(tmp_path / "payment_wide")}
     assert list(wide["007"]) == ["pg_trx_stt_no", "booking", "crate_fee", *EXPECTED_TYPES[1:]]
     assert [wide["007"]["booking"], wide["007"]["crate_fee"], wide["008"]["crate_fee"]] == ["20.0", "-4.0", "0.0"]
 
 
 def test_a_cut_export_stops_the_pivot_before_it_writes(spark, tmp_path):
     (tmp_path / "latest.csv").write_text("header\n007;booking;5.00;debit;2021-11-02 00:00:00\n008;book")
-    with pytest.raises(Exception, match="too_few_fields in record 3 of latest.csv"):
-        payments.run_payment_wide(spark, f"{tmp_path}/latest.csv", f"{tmp_path}/wide.csv")
-    assert not (tmp_path / "wide.csv").exists()
+    with pytest.raises(Exception, match="too_few_fields in line 3 of latest.csv"):
+        payments.run_payment_wide(spark, f"{tmp_path}/latest.csv", str(tmp_path))
+    assert not (tmp_path / "payment_wide").exists()
 
 
 def test_the_branch_master_is_exported_and_needs_its_key_columns(spark, warehouse, tmp_path):

@@ -7,7 +7,7 @@ from operator import itemgetter
 import pytest
 from pyspark.sql import functions as F
 
-from parcelyard.plans import reports, tracking
+from parcelyard.plans import reports, shipments, tracking
 from parcelyard.plans.reports.landing import latest_files
 from parcelyard.sinks.table import Table
 from tests.support import assert_rows, csv_rows, stop_at_commit, write_text, write_warehouse
@@ -44,6 +44,47 @@ def test_booking_reports_go_to_two_folders_with_their_extra_columns(spark, tmp_p
     assert_rows(quarantined(), [("too_many_fields", "1,2,3,4"), ("colliding_column_names", "here,there")])
 
 
+@pytest.mark.parametrize("padding", [0, 10_000], ids=["kilobytes", "20 megabytes"])
+def test_a_stray_quote_costs_only_its_own_record_at_any_file_size(spark, tmp_path, folders, quarantined, padding):
+    plain = "".join(f"w{number},{'x' * padding}\n" for number in range(2000))
+    files = {
+        "2021-11-02/20211102_a_booking.csv": f'STT No.,Commodity\nbad,"stray\n{plain}quoted,"a, b"\nlong,"c\nd"\n',
+        "2021-11-02/20211102_b_booking.csv": "STT No.\nclean\n",
+    }
+    locations = write_text(tmp_path / "landing", files), *folders("working", "archive", "quarantine")
+    waybills = [*(f"w{number}" for number in range(2000)), "quoted", "long", "clean"]
+    assert_rows(reports.run_booking_report(spark, *locations).select("sttno"), zip(waybills))
+    assert_rows(quarantined(), [("unclosed_quote", 'bad,"stray')])
+
+
+def test_archived_records_keep_their_bounds_whatever_their_quotes(spark, tmp_path):
+    lines = ['\ufeff"header', *(key + ";" * 15 for key in ("a", '"stray', "b", '12"', '"c;d"'))]
+    path = "shipment_dump/2021-11-01/20211101_a.csv"
+    rows = [{"feed": "shipment_dump", "file_path": path, "line_no": n, "line": line} for n, line in enumerate(lines, 1)]
+    warehouse = write_warehouse(tmp_path, report_lines=rows)
+    staged = shipments.shipment_stage_load(spark, warehouse)
+    assert_rows(staged.select("shipment_id"), zip(["a", '"stray', "b", '12"', "c;d"]))
+    assert_rows(reports.latest_report_file(spark, warehouse).select("records", "header"), [(5, lines[0])])
+
+
+def test_a_file_of_countless_columns_is_set_aside_and_created_at_is_kept(spark, tmp_path, folders, quarantined):
+    files = {
+        "2021-11-02/20211102_a_booking.csv": "STT No.,Created_At\nw,yesterday\n",
+        "2021-11-02/20211102_b_booking.csv": ",".join(f"c{n}".replace("1", "i") for n in range(2500)) + "\nwide\n",
+    }
+    reports.run_booking_report(spark, write_text(tmp_path / "landing", files), *folders("working", "b", "quarantine"))
+    (row,) = csv_rows(tmp_path / "working")
+    assert (len(row), row["created_at"], row["created_at_1"]) == (17, "2021-11-02", "yesterday")
+    assert_rows(quarantined(), [("too_many_columns", "wide")])
+
+
+def test_a_delivery_report_corrected_to_no_records_leaves_no_rows(spark, tmp_path, folders):
+    for text in ("STT No.\nw\nTotal,1\n", "STT No.\nTotal,0\n"):
+        landing = write_text(tmp_path / "landing", {"2021-11-01/20211101_a.csv": text})
+        reports.run_delivery_report(spark, landing, *folders("exports", "table", "quarantine"))
+    assert_rows(Table(spark, f"{tmp_path}/table").read(), [])
+
+
 def test_a_delivery_report_loses_its_last_line_and_loads_once(spark, tmp_path, folders, quarantined):
     for day in (1, 2, 2):
         text = f'STT No.,Origin\nw{day},"a\tb\n"\n1,2,3\nlooks,real\n'
@@ -80,7 +121,7 @@ def test_merged_reports_have_their_own_original_headers_and_no_footer(spark, tmp
     assert_rows(quarantined(), [("too_many_fields", "1,2,3,4")])
 
 
-def test_a_part_sent_again_replaces_itself_in_the_report_that_its_name_gives(spark, tmp_path, folders):
+def test_a_part_sent_again_replaces_itself_in_the_report_that_its_name_gives(spark, tmp_path, folders, quarantined):
     waybills = {
         "2021-11-01/20211101_a_pod1.csv": "first try",
         "2021-11-02/20211101_a_pod1.csv": "late",
@@ -89,9 +130,11 @@ def test_a_part_sent_again_replaces_itself_in_the_report_that_its_name_gives(spa
     }
     files = {path: f"STT No.\n{waybill}\nTotal,1" for path, waybill in waybills.items()}
     locations = write_text(tmp_path / "parts", files), *folders("landing", "quarantine")
+    assert_rows(reports.run_parts_merge(spark, *locations).select("sttno"), zip(waybills.values()))
     for day in (1, 2):
-        reports.run_parts_merge(spark, *locations, [date(2021, 11, day)])
+        reports.run_parts_merge(spark, *locations, [date(2021, 11, day)], skip_leftovers=True)
     assert [path.read_text() for path in (tmp_path / "landing").rglob("*.csv")] == ["STT No.\nlate\nw\n"]
+    assert_rows(quarantined(), [("sent_again", "first try"), ("not_a_csv_file", "unfinished")])
 
 
 def test_split_reports_load_day_by_day_and_survive_a_stop(spark, tmp_path, folders, monkeypatch):
@@ -120,8 +163,9 @@ def test_complaints_are_archived_by_the_month_of_their_first_dated_ticket(spark,
     for day in (2, 3, 3):
         reports.run_complaints_report(spark, *locations, date(2021, 11, day))
     assert len(csv_rows(tmp_path / "working")) == len(csv_rows(tmp_path / "archive" / "2021-11-02")) == 5
+    ticket = itemgetter("ticket_id", "cl_from", "created_date")
     archived = {
-        path.name: [(row["ticket_id"], row["cl_from"], row["created_date"]) for row in csv_rows(path)]
+        path.name.removeprefix("archive_name="): sorted(map(ticket, csv_rows(path)))
         for path in (tmp_path / "archive" / "2021-11-03").glob("*.csv")
     }
     october = [("t1", "A\nB", ""), ("t2", "C", "2021-10-31 09:05"), ("t3", "D", "2021-11-01 10:00")]
@@ -131,6 +175,13 @@ def test_complaints_are_archived_by_the_month_of_their_first_dated_ticket(spark,
     }
 
 
+def test_a_ticket_whose_month_is_corrected_is_archived_once(spark, tmp_path, folders):
+    for created in ("31-Oct-2021 9:05", "01-Nov-2021 9:05"):
+        landing = write_text(tmp_path / "landing", {"a.csv": f"Ticket ID;Created Date\nt1;{created}\n"})
+        reports.run_complaints_report(spark, landing, *folders("working", "archive", "quarantine"), date(2021, 11, 2))
+    assert [row["created_date"] for row in csv_rows(tmp_path / "archive")] == ["2021-11-01 09:05"]
+
+
 def test_landing_replaces_single_files_and_sets_undated_ones_aside(spark, tmp_path):
     def land(name, files):
         rows = [

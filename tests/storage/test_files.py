@@ -2,17 +2,20 @@
 
 import csv
 import io
+from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from parcelyard.functions.delimited import COMMA, COMMA_REPORT, SEMICOLON, Dialect
 from parcelyard.operators import records
-from parcelyard.operators.lines import assemble_records
-from parcelyard.sinks.csv import write_csv, write_csv_file
-from parcelyard.sinks.files import write_files
+from parcelyard.operators.timeline import BUSY_KEY_ROWS_SETTING
+from parcelyard.sinks.csv import write_csv, write_csv_file, write_csv_with_header
+from parcelyard.sinks.files import _publish, write_files
 from parcelyard.sources import landing
 from parcelyard.sources.landing import RECORD_SCHEMA, dated_folders, list_files, read_csv, read_records
 from tests.support import assert_maps, assert_rows, csv_rows, write_text
@@ -24,14 +27,18 @@ EXAMPLES = settings(max_examples=6, deadline=None, database=None, derandomize=Tr
 @pytest.fixture(params=["whole", "blocks"])
 def read(spark, configure, monkeypatch, request):
     """Reads a file whole, or in tiny blocks of which many start or end inside a quoted field."""
+    store = landing.materialize
+
+    def store_and_restore_split_size(rows, label):
+        stored = store(rows, label)
+        configure({"spark.sql.files.maxPartitionBytes": "128m"})
+        return stored
 
     def read_file(root, block_bytes):
         if request.param == "blocks":
-            monkeypatch.setattr(landing, "SMALL_FILE_BYTES", 0)
-            configure({"spark.sql.files.maxPartitionBytes": str(block_bytes)})
-        found = read_records(spark, str(root), ["a.csv"], COMMA)
-        configure({"spark.sql.files.maxPartitionBytes": "128m"})
-        return found
+            monkeypatch.setattr(landing, "materialize", store_and_restore_split_size)
+            configure({"spark.sql.files.maxPartitionBytes": str(block_bytes), BUSY_KEY_ROWS_SETTING: "3"})
+        return read_records(spark, str(root), ["a.csv"], COMMA)
 
     return read_file
 
@@ -58,7 +65,8 @@ def test_the_records_read_equal_those_written(read, tmp_path_factory, rows, line
 
     root = write_text(tmp_path_factory.mktemp("blocks"), {"a.csv": "".join(map(record, rows))})
     found = read(root, block_bytes=97)
-    assert_rows(found.select("line_no", COMMA.split("line")), enumerate(rows, 1))
+    first_lines = accumulate((record(fields).count("\n") for fields in rows), initial=1)
+    assert_rows(found.select("line_no", COMMA.split("line")), zip(first_lines, rows))
 
 
 @pytest.mark.parametrize("block_bytes", ["9", "128m"])
@@ -70,15 +78,10 @@ def test_stray_quotes_and_bad_bytes_cost_no_other_record(read, tmp_path, block_b
     assert [row.line for row in found.orderBy("line_no").collect()] == expected
 
 
-def test_a_quote_that_encloses_whole_blocks_fails_the_read_unless_it_never_closes(spark):
-    def assembled(last_line):
-        text = ["header", '"stray', *["a,b"] * 5000, last_line]
-        rows = [("big.csv", position // 2000, position, line) for position, line in enumerate(text)]
-        return assemble_records(spark.createDataFrame(rows, ["file_path", "block", "position", "line"]), COMMA)
-
-    assert len(assembled("a,b").collect()) == 5003
-    with pytest.raises(Exception, match="stray quote in record 2 of big.csv"):
-        assembled('5" box').collect()
+def test_a_stray_quote_does_not_pair_with_the_quotes_of_later_records(read, tmp_path):
+    lines = ["h,i", '"stray,1', "a,b", '"x,y",2', '3,"stray', '"",4', '5,"p\nq"', '"stray', '5" box,6', '"\n","\n"']
+    found = read(write_text(tmp_path, {"a.csv": "\n".join(lines)}), block_bytes=11)
+    assert [row.line for row in found.orderBy("line_no").collect()] == lines
 
 
 @EXAMPLES
@@ -94,9 +97,7 @@ def test_both_csv_writers_keep_every_character(spark, tmp_path_factory, rows, di
         assert_rows(read_csv(spark, str(export), frame.schema, dialect), [(a or None, b or None) for a, b in rows])
 
 
-@pytest.mark.parametrize("implementation", ["LocalFileSystem", "RawLocalFileSystem"], ids=["copy", "concatenate"])
-def test_a_single_file_export_replaces_the_last_and_leaves_nothing_else(spark, configure, tmp_path, implementation):
-    configure({"fs.file.impl": f"org.apache.hadoop.fs.{implementation}", "fs.file.impl.disable.cache": "true"})
+def test_a_single_file_export_replaces_the_last_and_leaves_nothing_else(spark, tmp_path):
     export = tmp_path / "ids.csv"
     for size in (5, 0, 1000):
         write_csv_file(spark.range(0, size, 1, 12), str(export))
@@ -112,6 +113,12 @@ def test_an_export_replaces_its_own_folder_and_nothing_beside_it(spark, tmp_path
     assert written == {"other/day=sun": [{"n": "0"}], "days/day=tue": [{"n": "3"}]}
 
 
+def test_names_that_differ_only_in_case_head_every_part(spark, tmp_path):
+    write_csv_with_header(spark.range(0, 4, 1, 2).selectExpr("id", "-id AS other"), str(tmp_path), "wide", ["fee", "Fee"])
+    parts = sorted(path.read_text() for path in (tmp_path / "wide").glob("part-*"))
+    assert parts == ["fee;Fee\n", "fee;Fee\n0;0\n1;-1\n", "fee;Fee\n2;-2\n3;-3\n"]
+
+
 def test_named_files_keep_their_line_order_across_tasks(spark, configure, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     files = {"2021-11-01/big.csv": [f"line {n}" for n in range(900)], "2021-11-02/a b+[1]%20=.csv": ['"x\ny"', "", "z"]}
@@ -120,12 +127,21 @@ def test_named_files_keep_their_line_order_across_tasks(spark, configure, tmp_pa
     write_files(spark.createDataFrame(rows[::-1], RECORD_SCHEMA), root)
     assert dated_folders(spark, root) == ["2021-11-01", "2021-11-02"]
     assert_rows(list_files(spark, root).select("file_path"), [(path,) for path in files])
-    assert_rows(read_records(spark, root, list(files), COMMA), rows)
+    found = read_records(spark, root, list(files), COMMA).orderBy("file_path", "line_no")
+    assert [(row.file_path, row.line) for row in found.collect()] == [(path, line) for path, _, line in rows]
+
+
+def test_a_publishing_task_can_be_repeated(tmp_path):
+    parts = write_text(tmp_path / "_parts", {"1": "a\n", "2": "b\n", "3": "c\n"})
+    batch = pa.record_batch({"file_path": ["x/one", "two"], "parts": [[f"{parts}/1"], [f"{parts}/2", f"{parts}/3"]]})
+    for _ in range(2):
+        list(_publish(f"file://{parts}", [batch]))
+    assert [(tmp_path / name).read_text() for name in ("x/one", "two")] == ["a\n", "b\nc\n"]
 
 
 @pytest.mark.parametrize("path", ["../outside.csv", "/absolute.csv", "a/../../b.csv"])
 def test_file_names_from_the_data_cannot_leave_the_root(spark, tmp_path, path):
-    with pytest.raises(ValueError, match="not a path below"):
+    with pytest.raises(PythonException, match="not a path below"):
         write_files(spark.createDataFrame([(path, 1, "x")], RECORD_SCHEMA), str(tmp_path / "root"))
     assert not list(tmp_path.rglob("*.csv"))
 

@@ -25,6 +25,8 @@ from parcelyard.sources.warehouse import SCHEMAS, table_path
 
 
 def sample_warehouse(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -61,7 +63,7 @@ def write_text(root: Path, files: dict[str, str]) -> str:
 def csv_rows(path: Path, separator: str = ";") -> list[dict[str, str]]:
     """The records of a CSV file, or of all CSV files below a folder, as Python's own parser reads them."""
     rows = []
-    for file in [path] if path.is_file() else sorted(path.rglob("*.csv")):
+    for file in [path] if path.is_file() else sorted(filter(Path.is_file, path.rglob("*.csv"))):
         with file.open(newline="", encoding="utf-8") as text:
             rows += csv.DictReader(text, delimiter=separator)
     return rows
