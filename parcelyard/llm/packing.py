@@ -108,7 +108,8 @@ def sequences(placed: DataFrame) -> DataFrame:
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     return (
-        placed.groupBy("sequence_id")
+        placed.dropna(subset="sequence_id")
+        .groupBy("sequence_id")
         .agg(ordered)
         .select("sequence_id", joined, "pieces.doc_id", "pieces.offset")
         .toDF("sequence_id", "ids", "doc_ids", "offsets")

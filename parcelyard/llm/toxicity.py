@@ -24,6 +24,7 @@ THRESHOLD = 0.7
 # Among many terms, some reach a G statistic of about 10 by chance. The prior of a weight is narrow up to there and then
 # widens, which keeps the thousands of harmless terms of a long text from adding up to a verdict.
 _CHANCE_EVIDENCE, _MAX_WEIGHT_SPREAD, _FACTOR_SPREAD = 10.0, 10.0, 0.3
+_ROWS_AT_A_TIME = 512
 
 
 @dataclass(frozen=True, eq=False)
@@ -106,8 +107,10 @@ def _score(spark: SparkSession, model: ToxicityModel, text: ColumnOrName) -> Col
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         terms, parameters = shared.value
-        for own in batches:
-            yield pa.array(FactorizationMachine(**parameters).probabilities(*_features(own, terms)))
+        machine = FactorizationMachine(**parameters)
+        for batch in batches:
+            for first in range(0, len(batch), _ROWS_AT_A_TIME):
+                yield pa.array(machine.probabilities(*_features(batch.slice(first, _ROWS_AT_A_TIME), terms)))
 
     return score(hashed_terms(text))
 

@@ -15,7 +15,8 @@ from parcelyard.llm.spans import find_spans
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-FRAGMENTS = ["Token", "api_key", "paſſwd", "to\u212aen", "=", ": ", '"', " ", "abc", "😀", "AKIA", "Z" * 8, "0a1b2c3d4e5f"]
+NAMES = ["Token", "api_key", "paſſwd", "to\u212aen"]
+FRAGMENTS = [*NAMES, "=", ": ", '"', " ", "abc", "😀", "AKIA", "Z" * 8, "0a1b2c3d4e5f"]
 
 
 def plain_spans(text):
