@@ -41,7 +41,7 @@ class Dialect:
         return F.when(field.rlike(f'^ |["\\n\\r{self._separator}]'), quoted).otherwise(field)
 
     def is_well_formed(self, record: Column) -> Column:
-        """Whether a text is one record by RFC 4180: quotes and line breaks stand only in fields that are quoted whole."""
+        """Whether a text is one record by RFC 4180: quotes and line breaks stand only in quoted fields."""
         field = rf'(?:{self._opening_quote}{_QUOTED_TEXT}"|[^"\n\r{self._separator}]*+)'
         return record.rlike(rf"^{field}(?:{self._separator}{field})*+\z")
 

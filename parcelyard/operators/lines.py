@@ -15,7 +15,7 @@ def quote_role(line: Column, dialect: Dialect) -> Column:
     """
 
     def fits(before: str, after: str) -> Column:
-        return dialect.is_well_formed(F.concat(F.lit(before), without_carriage_return(line), F.lit(after)))
+        return dialect.is_well_formed(F.concat(F.lit(before), _without_carriage_return(line), F.lit(after)))
 
     role = F.struct(fits("", '"').alias("opens"), fits('"', "").alias("closes"))
     return F.when(line.contains('"') & ~fits('"', '"'), role)
@@ -27,15 +27,21 @@ def join_lines(lines: DataFrame, long_files: list[str]) -> DataFrame:
     Lines are joined only if together they are a well-formed record. Any other line is a record by itself, so a stray
     quote costs no record but its own. ``long_files`` are paired in segments, which does not change the result.
     """
-    starts = materialize(_record_starts(lines.dropna(subset="role").drop("line"), long_files), "joined-lines")
-    place = ["file_path", "line_no"]
+    place, line_no = ["file_path", "line_no"], F.col("line_no")
     parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    joined = lines.join(starts, place).groupBy("file_path", "start").agg(F.array_join(parts["line"], "\n"))
-    records = lines.join(starts, place, "left_anti").select(*place, "line").union(joined)
-    return records.withColumn("line", without_carriage_return(F.col("line")))
+    changes = (
+        lines.join(_record_starts(lines.dropna(subset="role").drop("line"), long_files), place)
+        .groupBy("file_path", "start")
+        .agg(F.array_join(parts["line"], "\n").alias("record"), parts["line_no"].alias("line_nos"))
+        .withColumn("line_no", F.explode("line_nos"))
+        .select(*place, "start", F.when(line_no == F.col("start"), F.col("record")).alias("record"))
+    )
+    changed = lines.join(materialize(changes, "joined-lines"), place, "left")
+    records = changed.where(F.coalesce("start", line_no) == line_no)
+    return records.select(*place, _without_carriage_return(F.coalesce("record", "line")).alias("line"))
 
 
-def without_carriage_return(line: Column) -> Column:
+def _without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 

@@ -40,8 +40,8 @@ def run_parts_merge(
     Every file at any depth under ``parts`` is a part, of the date in its name. Parts are appended by column name,
     without footers and scrubbed of control characters. Returns the merged rows.
 
-    Where senders leave unfinished uploads or send parts again, ``skip_leftovers`` moves to the quarantine the records of
-    files that are not named ``.csv`` or whose name recurs under a later path.
+    Where senders leave unfinished uploads or send parts again, ``skip_leftovers`` moves to the quarantine the records
+    of files that are not named ``.csv`` or whose name recurs under a later path.
     """
     of_dates = None if dates is None else file_date("file_path").isin(list(dates))
     records = read_records(spark, parts, None, DELIVERY_FORMAT.dialect, of_dates)

@@ -32,7 +32,7 @@ def write_csv(rows: DataFrame, root: str, name: str, by: str | None = None, dial
 def write_csv_with_header(
     rows: DataFrame, root: str, name: str, header: Sequence[str], dialect: Dialect = SEMICOLON
 ) -> str:
-    """Like ``write_csv``, for names that come from the data: Spark's CSV writer refuses two that differ only in case."""
+    """Like ``write_csv``, for names from the data: Spark's CSV writer refuses two that differ only in case."""
     if len({column.lower() for column in header}) == len(header) and all(map(str.isidentifier, header)):
         return write_csv(rows.toDF(*header), root, name, dialect=dialect)
     folder, names = f"{root}/{name}", dialect.join(F.lit(list(header)))
@@ -45,7 +45,7 @@ def write_csv_with_header(
 
 
 def write_csv_file(rows: DataFrame, path: str, dialect: Dialect = SEMICOLON) -> None:
-    """Write one file, for receivers that take nothing else. Its parts are formatted in parallel and joined by a task."""
+    """Write one file, for receivers that take nothing else. Tasks format its parts, and one joins them."""
     header = rows.sparkSession.range(0, 1, 1, 1).select(dialect.join(F.lit(rows.columns)))
     write_file(header.union(rows.select(_record(rows, dialect))), path)
 

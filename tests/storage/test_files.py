@@ -114,7 +114,8 @@ def test_an_export_replaces_its_own_folder_and_nothing_beside_it(spark, tmp_path
 
 
 def test_names_that_differ_only_in_case_head_every_part(spark, tmp_path):
-    write_csv_with_header(spark.range(0, 4, 1, 2).selectExpr("id", "-id AS other"), str(tmp_path), "wide", ["fee", "Fee"])
+    rows = spark.range(0, 4, 1, 2).selectExpr("id", "-id AS other")
+    write_csv_with_header(rows, str(tmp_path), "wide", ["fee", "Fee"])
     parts = sorted(path.read_text() for path in (tmp_path / "wide").glob("part-*"))
     assert parts == ["fee;Fee\n", "fee;Fee\n0;0\n1;-1\n", "fee;Fee\n2;-2\n3;-3\n"]
 
