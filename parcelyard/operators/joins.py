@@ -8,8 +8,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from parcelyard.functions.columns import ColumnOrName, all_of, column
+from parcelyard.functions.columns import ColumnOrName, all_of, any_of, column
+
+_SERIES_CHARACTERS, _MAX_RANGES = 2, 64
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -47,14 +50,26 @@ def without_keys(rows: DataFrame, keys: DataFrame, are_distinct: bool = False) -
 
 
 def in_range_of(keys: DataFrame) -> Column:
-    """A filter on the first key column that all ``keys`` pass. Parquet statistics then rule out most old files."""
+    """A filter on the first key column that all ``keys`` pass. Parquet statistics then rule out most old files.
+
+    Text keys such as waybills are issued in series that each count up, so they get one range per series. The series
+    beyond the first ``_MAX_RANGES`` share the last range.
+    """
     key = keys.schema[0]
     value = F.col(key.name)
-    low, high, nulls = keys.agg(
-        F.min(value).cast("string"), F.max(value).cast("string"), F.count_if(value.isNull())
-    ).first()
-    in_range = value.between(F.lit(low).cast(key.dataType), F.lit(high).cast(key.dataType))
-    return in_range | value.isNull() if nulls else in_range
+    series = F.left(value, F.lit(_SERIES_CHARACTERS)) if isinstance(key.dataType, StringType) else value.isNotNull()
+    ends = keys.groupBy(series.alias("series")).agg(F.min(value).cast("string"), F.max(value).cast("string"))
+    tests = [F.lit(False)]
+    for number, (_, low, high) in enumerate(ends.orderBy("series").limit(_MAX_RANGES).collect(), start=1):
+        from_low = value.isNull() if low is None else value >= F.lit(low).cast(key.dataType)
+        is_open_ended = low is None or number == _MAX_RANGES
+        tests.append(from_low if is_open_ended else from_low & (value <= F.lit(high).cast(key.dataType)))
+    return any_of(tests)
+
+
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in the one column of ``keys``, which must be distinct. Files out of range are not read."""
+    return rows.where(in_range_of(keys)).join(keys, keys.columns, "left_semi")
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -48,13 +48,15 @@ class Table:
     """The table stored under ``path``.
 
     A change that would do harm if repeated can be given a ``step`` name. It is skipped if that is the last named
-    step the table took, which makes it safe to run again after a stop.
+    step the table took, which makes it safe to run again after a stop. The rows of each file that is written are
+    sorted by ``order``, so that filters on those columns skip most of the file.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, order: Sequence[str] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
         self._fs = FileSystem(spark, path)
+        self._order = order
         self._known = Manifest()
 
     def exists(self) -> bool:
@@ -138,6 +140,15 @@ class Table:
         """Rewrite the table in files of even size, each holding one range of ``keys``."""
         self.update(lambda rows: _in_key_ranges(rows, keys))
 
+    def compact_small_files(self, keys: Sequence[str], at_least: int) -> None:
+        """Like ``compact``, but only for the small files that appends leave, and only once there are so many."""
+        manifest, full = self._manifest(), self._small_table_bytes()
+        small = {file: size for file, size in manifest.files.items() if size < full // 4}
+        if len(small) >= at_least:
+            merged = self._scan(manifest, small).repartitionByRange(1 + sum(small.values()) // full, *keys)
+            others = {file: size for file, size in manifest.files.items() if file not in small}
+            self._commit(manifest, others | self._write(merged), {}, None)
+
     def unused_files(self) -> list[str]:
         """Files of earlier versions and interrupted runs. They may be deleted once no reader or writer is active."""
         manifest = self._manifest()
@@ -180,15 +191,17 @@ class Table:
 
     def _write(self, rows: DataFrame) -> Files:
         folder = f"data/{uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        (rows.sortWithinPartitions(*self._order) if self._order else rows).write.parquet(f"{self.path}/{folder}")
         return self._files_in(folder)
 
     def _files_in(self, folder: str) -> Files:
         return {f"{folder}/{name}": size for name, size in self._fs.sizes(f"{self.path}/{folder}").items()}
 
+    def _small_table_bytes(self) -> int:
+        return int(self.spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
+
     def _is_small(self, manifest: Manifest) -> bool:
-        limit = int(self.spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-        return sum(manifest.files.values()) <= limit
+        return sum(manifest.files.values()) <= self._small_table_bytes()
 
     def _rewrite(self, manifest: Manifest, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Files:
         """The table's files after the rows of those that hold one of ``keys`` have been passed through ``change``."""

@@ -15,6 +15,9 @@ from parcelyard.sources.warehouse import SCHEMAS, read_table
 
 FILES_PER_BATCH = 1000
 
+# A table that every batch appends to has its small files merged when they number this many.
+SMALL_FILES = 32
+
 # The columns of each raw table that the streaming jobs use.
 STREAMED_COLUMNS = {
     "parcels": ("stt_id", "stt_no", "stt_booked_at", "loaded_at"),
@@ -86,6 +89,7 @@ def first_sightings(rows: DataFrame, seen: Table, step: str) -> DataFrame:
     """
     fresh = rows.distinct()
     if seen.exists():
+        seen.compact_small_files(rows.columns, SMALL_FILES)
         fresh = without_keys(fresh, seen.rows_around(rows), are_distinct=True)
     return seen.append(fresh, step)
 

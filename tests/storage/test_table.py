@@ -98,6 +98,21 @@ def test_after_compaction_neighbouring_keys_share_a_file(spark, tmp_path, config
     assert (len(before), len(before - set(table.read().inputFiles()))) == (8, 1)
 
 
+def test_the_newest_waybills_of_several_series_need_few_stored_rows(spark, tmp_path, configure, rows):
+    configure({SMALL_TABLE_SETTING: "0"})
+    waybills = [(f"{series}LP{number:05}", number) for series in ("10", "11", "88", "99") for number in range(1000)]
+    table = Table(spark, str(tmp_path))
+    table.overwrite(rows(("-", 0), (None, 0), *waybills))
+    tonight = [("-", 0), (None, 0), *(waybill for waybill in waybills if waybill[1] >= 990)]
+    assert_rows(table.rows_around(rows(*tonight)), tonight)
+
+
+def test_keys_of_very_many_series_are_all_found(table, rows):
+    keys = [(f"{number:03}", number) for number in range(0, 1000, 3)] + [("", 0), (None, 0)]
+    table.overwrite(rows(*keys))
+    assert_rows(table.rows_around(rows(*keys)), keys)
+
+
 def test_a_reader_sees_what_another_writer_commits(spark, table, rows):
     reader = Table(spark, table.path)
     for amount in (1, 2):
