@@ -1,21 +1,19 @@
 """Alerts on open parcels that go unscanned for too long.
 
-The job stores silences: gaps between a parcel's scans that exceed its limit, and the open-ended one after its last
-scan. They do not depend on the clock. ``alerts_at`` picks those that are overdue at a given moment, so a parcel that
-never gets another scan raises its alert without any new input.
+The job stores silences: gaps between a parcel's scans that exceed the shortest limit, and the open-ended one after its
+last scan. They depend neither on the clock nor on the parcel's booking. ``alerts_at`` picks those that are overdue at a
+given moment, so an alert needs no further scan, even if the booking arrives after the last one.
 """
 
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelyard.clock import SNAPSHOT_TIME, local_time
 from parcelyard.functions.sales import NEXT_DAY_SCAN_HOURS, scan_limit_hours
 from parcelyard.functions.statuses import is_open
 from parcelyard.functions.times import HOUR, add_hours, time_slot, wall_clock
-from parcelyard.operators.joins import in_range_of, with_keys
 from parcelyard.plans.scans.versions import scan_versions
 from parcelyard.sinks.table import Table
 from parcelyard.sources.warehouse import distinct_parcels, read_table
@@ -38,62 +36,56 @@ def scan_spans(batch: DataFrame) -> DataFrame:
     )
 
 
-def silences(spans: DataFrame, parcels: DataFrame) -> DataFrame:
-    """The silences that begin before a parcel closes and are not broken by their ``deadline``."""
+def silences(spans: DataFrame) -> DataFrame:
+    """The silences that begin before a parcel closes and outlast the shortest limit."""
     parcel = Window.partitionBy("stt_id")
-    limits = distinct_parcels(parcels.withColumn("limit_hours", scan_limit_hours("product")), "limit_hours")
-    gaps = spans.join(limits, "stt_id").select(
+    gaps = spans.select(
         "stt_id",
         F.col("last_scan_at").alias("silent_since"),
-        add_hours("last_scan_at", "limit_hours").alias("deadline"),
         F.lead("first_scan_at").over(parcel.orderBy("slot")).alias("next_scan_at"),
         F.min("closed_at").over(parcel).alias("closed_at"),
     )
     while_open = F.col("closed_at").isNull() | (F.col("silent_since") < F.col("closed_at"))
-    unbroken = F.col("next_scan_at").isNull() | (F.col("next_scan_at") > F.col("deadline"))
-    return gaps.where(while_open & unbroken).drop("closed_at")
+    shortest_deadline = add_hours("silent_since", F.lit(NEXT_DAY_SCAN_HOURS))
+    return gaps.where(while_open & _lasts_beyond(shortest_deadline)).drop("closed_at")
 
 
-def alerts_at(stored_silences: DataFrame, now: datetime) -> DataFrame:
-    """The silences whose deadline has passed at the local time ``now``. Scans dated after it do not count yet."""
-    moment, next_scan = wall_clock(now), F.col("next_scan_at")
-    overdue = stored_silences.where(F.col("deadline") < moment)
-    return overdue.withColumn("next_scan_at", F.when(next_scan <= moment, next_scan))
+def alerts_at(stored_silences: DataFrame, parcels: DataFrame, now: datetime) -> DataFrame:
+    """The silences past their product's deadline at the local time ``now``. Scans dated after it do not count yet."""
+    moment, next_scan, deadline = wall_clock(now), F.col("next_scan_at"), add_hours("silent_since", "limit_hours")
+    limits = distinct_parcels(parcels.withColumn("limit_hours", scan_limit_hours("product")), "limit_hours")
+    overdue = stored_silences.join(limits, "stt_id").where((deadline < moment) & _lasts_beyond(deadline))
+    known_next_scan = F.when(next_scan <= moment, next_scan)
+    return overdue.select("stt_id", "silent_since", deadline.alias("deadline"), known_next_scan.alias("next_scan_at"))
 
 
 def run_scan_gap_stream(
-    spark: SparkSession,
-    inbox: str,
-    store: str,
-    warehouse: str,
-    files_per_batch: int = FILES_PER_BATCH,
-    poll_seconds: int | None = None,
+    spark: SparkSession, inbox: str, store: str, files_per_batch: int = FILES_PER_BATCH, poll_seconds: int | None = None
 ) -> None:
-    """Keep the silences of the warehouse's parcels current, withdrawing or shortening those that late scans fill.
-
-    A parcel that reaches the warehouse only after its first scans is caught up with its next scan.
-    """
+    """Keep the silences of all scanned parcels current, withdrawing or shortening those that late scans fill."""
     spans, stored = Table(spark, f"{store}/spans"), result_table(spark, store)
 
     def apply(batch: DataFrame, step: str) -> None:
         spans.merge(scan_spans(batch), ["stt_id"], _merge_spans, step)
         scanned = batch.select("stt_id").dropna()
-        parcels = with_keys(read_table(spark, warehouse, "parcels").where(in_range_of(scanned)), scanned)
-        current = silences(spans.rows_around(scanned), parcels)
-        stored.replace_by_key(current, ["stt_id"], delete_keys=scanned, step=step)
+        stored.replace_by_key(silences(spans.rows_with(scanned)), ["stt_id"], delete_keys=scanned, step=step)
 
     follow(arriving_rows(spark, inbox, "piece_scans", files_per_batch), store, apply, poll_seconds)
 
 
-def run_scan_gap_alerts(spark: SparkSession, store: str, run_time: datetime) -> DataFrame:
+def run_scan_gap_alerts(spark: SparkSession, store: str, warehouse: str, run_time: datetime) -> DataFrame:
     """List the alerts that stand at the run time, from the silences that the stream with this ``store`` keeps."""
-    return alerts_at(result_table(spark, store).read(), local_time(run_time))
+    return alerts_at(result_table(spark, store).read(), read_table(spark, warehouse, "parcels"), local_time(run_time))
 
 
 def scan_gap_alert_stream(spark: SparkSession, warehouse: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Every time an open parcel went unscanned past its limit of 8 or 24 hours, after streaming all loads."""
-    stored = replay(spark, warehouse, "piece_scans", partial(run_scan_gap_stream, warehouse=warehouse))
-    return alerts_at(stored, local_time(run_time))
+    stored = replay(spark, warehouse, "piece_scans", run_scan_gap_stream)
+    return alerts_at(stored, read_table(spark, warehouse, "parcels"), local_time(run_time))
+
+
+def _lasts_beyond(deadline: Column) -> Column:
+    return F.col("next_scan_at").isNull() | (F.col("next_scan_at") > deadline)
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:

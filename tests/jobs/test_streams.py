@@ -13,7 +13,8 @@ import pytest
 from parcelyard import streaming
 from parcelyard.clock import SNAPSHOT_TIME
 from parcelyard.sinks.table import Table
-from parcelyard.sources.warehouse import table_path
+from parcelyard.sources.warehouse import read_table, table_path
+from parcelyard.streaming import runner
 from parcelyard.streaming.alerts import alerts_at
 from parcelyard.streaming.reports import cleaned_bookings
 from parcelyard.streaming.runner import result_table
@@ -84,9 +85,9 @@ def test_bookings_and_charges_arrive_in_either_order(spark, awkward_warehouse, t
 
 def test_scan_gaps_from_shuffled_scans(spark, awkward_warehouse, tmp_path, monkeypatch):
     inbox, store = shuffled_inbox(awkward_warehouse, "piece_scans", tmp_path), str(tmp_path / "store")
-    job = partial(streaming.run_scan_gap_stream, spark, inbox, store, awkward_warehouse)
+    job = partial(streaming.run_scan_gap_stream, spark, inbox, store)
     run_with_stops(job, store, monkeypatch, 2)
-    alerts = streaming.run_scan_gap_alerts(spark, store, SNAPSHOT_TIME)
+    alerts = streaming.run_scan_gap_alerts(spark, store, awkward_warehouse, SNAPSHOT_TIME)
     assert_ends_like(alerts, awkward_warehouse, "scan_gap_alert_stream")
 
 
@@ -97,14 +98,15 @@ def test_an_alert_is_raised_by_the_clock_then_shortened_then_withdrawn(spark, tm
     def scan(hour, status):
         row = {"history_id": hour, "stt_id": 1, "history_status": status, "history_created_at": str(at(hour))}
         write_rows(tmp_path / "inbox" / f"{hour}.parquet", "piece_scans", [row])
-        streaming.run_scan_gap_stream(spark, f"{tmp_path}/inbox", store, warehouse)
+        streaming.run_scan_gap_stream(spark, f"{tmp_path}/inbox", store)
 
     def alerts(hour):
-        return alerts_at(result_table(spark, store).read(), at(hour))
+        return alerts_at(result_table(spark, store).read(), read_table(spark, warehouse, "parcels"), at(hour))
 
-    warehouse = write_warehouse(tmp_path / "warehouse", parcels=[{"stt_id": 1, "product": "ONEPACK"}])
     store = str(tmp_path / "store")
     scan(0, "BKD")
+    # The booking reaches the warehouse only after the parcel's scan has been streamed.
+    warehouse = write_warehouse(tmp_path / "warehouse", parcels=[{"stt_id": 1, "product": "ONEPACK"}])
     assert_rows(alerts(8), [])
     assert_rows(alerts(9), [(1, at(0), at(8), None)])
     scan(15, "POD")
@@ -113,6 +115,14 @@ def test_an_alert_is_raised_by_the_clock_then_shortened_then_withdrawn(spark, tm
     assert_rows(alerts(23), [])
 
 
+def test_a_table_of_seen_rows_does_not_pile_up_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "SMALL_FILES", 3)
+    seen = Table(spark, str(tmp_path))
+    for number in [0, 1, 2, 2, 3, 4]:
+        assert_rows(runner.first_sightings(spark.range(0, number + 1, 1, 1), seen, f"batch-{number}"), [(number,)])
+    assert len(seen.read().inputFiles()) <= 3 and seen.read().count() == 5
+
+
 def test_a_stream_without_input_leaves_an_empty_result(spark, tmp_path):
     streaming.run_hub_hourly_stream(spark, f"{tmp_path}/inbox", f"{tmp_path}/store")
     assert_rows(result_table(spark, f"{tmp_path}/store").read(), [])
