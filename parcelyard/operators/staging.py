@@ -1,12 +1,12 @@
 """From all-text staging rows to typed rows, and an account of what the conversion loses."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelyard.functions.casts import fails_type, typed
-from parcelyard.functions.columns import ColumnOrName
+from parcelyard.functions.casts import is_missing, typed
+from parcelyard.functions.columns import any_of
 
 
 def require_columns(present: Iterable[str], required: Iterable[str], subject: str) -> None:
@@ -18,15 +18,18 @@ def require_columns(present: Iterable[str], required: Iterable[str], subject: st
 
 
 def cast_columns(staged: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Convert the named text columns in place. A value that fails its type becomes null and its row stays."""
-    return staged.withColumns({name: typed(name, data_type) for name, data_type in types.items()})
-
-
-def type_failures(staged: DataFrame, types: Mapping[str, str], identifiers: Sequence[ColumnOrName]) -> DataFrame:
-    """One row per value that ``cast_columns`` would lose: the ``identifiers``, ``column_name`` and ``value``."""
+    """Convert the named text columns in place. A value that fails its type becomes null and its row stays.
+
+    The added array ``failures`` holds the ``column_name`` and text ``value`` of each such value. It is null if there
+    is none, which costs next to nothing to store.
+    """
+    converted = staged.withColumn("failures", F.struct(*types))
+    converted = converted.withColumns({name: typed(name, data_type) for name, data_type in types.items()})
+    texts = {name: F.col("failures")[name] for name in types}
+    is_lost = {name: F.col(name).isNull() & ~is_missing(text) for name, text in texts.items()}
     cells = [
-        F.when(fails_type(name, data_type), F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value")))
-        for name, data_type in types.items()
+        F.when(is_lost[name], F.array(F.struct(F.lit(name).alias("column_name"), text.alias("value"))))
+        for name, text in texts.items()
     ]
-    failures = staged.select(*identifiers, F.explode(F.array(*cells)).alias("_cell"))
-    return failures.where(F.col("_cell").isNotNull()).select(*failures.columns[:-1], "_cell.*")
+    failures = F.concat(*(cell.otherwise(F.array()) for cell in cells))
+    return converted.withColumn("failures", F.when(any_of(is_lost.values()), failures))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.clock import SNAPSHOT_TIME, local_time
-from parcelyard.functions.casts import is_missing, typed
+from parcelyard.functions.casts import fails_type, is_missing
 from parcelyard.functions.times import wall_clock
 from parcelyard.operators.ranking import latest_rows
 from parcelyard.operators.staging import cast_columns, require_columns
-from parcelyard.scratch import scratch_folder
+from parcelyard.scratch import materialize, scratch_folder
 from parcelyard.sinks.quarantine import quarantine_values
 from parcelyard.sinks.table import Table
 from parcelyard.sources.warehouse import read_table
@@ -56,11 +56,6 @@ CONVERTED_COLUMNS = {
 }
 
 
-def typed_history(staged: DataFrame) -> DataFrame:
-    """The rows that the staged loads, applied in order, leave in the history: each scan's rows from its last load."""
-    return cast_columns(latest_rows(staged, ["history_id"], "loaded_at"), CONVERTED_COLUMNS).select(*HISTORY_COLUMNS)
-
-
 def run_piece_history_load(
     spark: SparkSession,
     staged: DataFrame,
@@ -75,8 +70,10 @@ def run_piece_history_load(
         staged = staged.where(F.col("loaded_at") >= wall_clock(loads_from))
     if loads_before is not None:
         staged = staged.where(F.col("loaded_at") < wall_clock(loads_before))
-    quarantine_values(staged, CONVERTED_COLUMNS, "loaded_at", "history_id", quarantine)
-    Table(spark, target).replace_by_key(typed_history(staged), ["history_id"])
+    rows = materialize(cast_columns(staged.select(*HISTORY_COLUMNS, "loaded_at"), CONVERTED_COLUMNS), "typed-scans")
+    quarantine_values(rows, "loaded_at", "history_id", quarantine)
+    last_loaded = latest_rows(rows, ["history_id"], "loaded_at").select(*HISTORY_COLUMNS)
+    Table(spark, target).replace_by_key(last_loaded, ["history_id"])
 
 
 def piece_history_load(spark: SparkSession, warehouse: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -93,7 +90,7 @@ def piece_cast_audit(spark: SparkSession, warehouse: str) -> DataFrame:
     # A row is reduced to its flaws: null for a good value, empty for a missing one, else the bad text. Few
     # combinations occur, so rows are counted first and only the combinations are spread over the columns.
     flaws = [
-        F.when(is_missing(name), "").when(typed(name, data_type).isNull(), F.col(name)).alias(name)
+        F.when(is_missing(name), "").when(fails_type(name, data_type), F.col(name)).alias(name)
         for name, data_type in CONVERTED_COLUMNS.items()
     ]
     combinations = read_table(spark, warehouse, "piece_scans").groupBy("loaded_at", *flaws).count()

@@ -1,6 +1,6 @@
 """The shipment mart: typed dump rows with their packages, replaced by shipment id."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,9 @@ from parcelyard.sinks.table import Table
 from parcelyard.sources.warehouse import read_table
 
 
-def mart_rows(staged: DataFrame, shipments: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Staged rows, typed and once per package. Of several batch dates, a shipment keeps only its last."""
-    current = cast_columns(collapse_batches(staged, ["shipment_id"], "da_batchdate"), types)
+def mart_rows(typed: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Typed rows, once per package. Of several batch dates, a shipment keeps only its last."""
+    current = collapse_batches(typed, ["shipment_id"], "da_batchdate")
     packed = current.join(shipments.select("shipment_id", "packages"), "shipment_id", "left")
     names = list(DUMP_COLUMNS)
     return packed.withColumn("package", F.explode_outer("packages")).select(
@@ -47,8 +47,9 @@ def run_shipment_mart(
     staged = Table(spark, staging).read().withColumn("da_batchdate", folder_date("file_path"))
     kept_as_text = ("string",) if boolean_flags else ("string", "boolean")
     types = {name: data_type for name, data_type in DUMP_COLUMNS.items() if data_type not in kept_as_text}
-    quarantine_values(staged, types, "file_path", "shipment_id", quarantine)
-    batch = mart_rows(staged, read_table(spark, warehouse, "shipments"), types)
+    typed = cast_columns(staged, types)
+    quarantine_values(typed, "file_path", "shipment_id", quarantine)
+    batch = mart_rows(typed, read_table(spark, warehouse, "shipments"))
     Table(spark, target).replace_by_key(batch, ["shipment_id"], batch_column="da_batchdate")
 
 

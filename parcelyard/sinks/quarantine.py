@@ -1,13 +1,11 @@
 """The record of what a load set aside, kept as tables under a job's quarantine folder."""
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.operators.records import header_lines, rejected
-from parcelyard.operators.staging import type_failures
 from parcelyard.sinks.table import Table
 
 logger = logging.getLogger(__name__)
@@ -22,15 +20,15 @@ def quarantine_records(parsed: DataFrame, records: DataFrame, quarantine: str) -
     _log(table.replace_by_key(rejected(parsed), ["file_path"], delete_keys=header_lines(records)), "reason", table)
 
 
-def quarantine_values(staged: DataFrame, types: Mapping[str, str], load: str, key: str, quarantine: str) -> None:
-    """Store the staged values that fail their type in ``<quarantine>/values``, in place of their loads' earlier ones.
+def quarantine_values(typed: DataFrame, load: str, key: str, quarantine: str) -> None:
+    """Store the ``failures`` of typed rows in ``<quarantine>/values``, in place of their loads' earlier ones.
 
     ``load`` names the column that tells which file or night a row came in, and ``key`` the one that identifies it.
     """
     load_name, row_key = F.col(load).cast("string").alias("load"), F.col(key).cast("string").alias("key")
-    failures = type_failures(staged, types, [load_name, row_key])
-    table = Table(staged.sparkSession, f"{quarantine}/values")
-    _log(table.replace_by_key(failures, ["load"], delete_keys=staged.select(load_name)), "column_name", table)
+    failures = typed.select(load_name, row_key, F.inline("failures"))
+    table = Table(typed.sparkSession, f"{quarantine}/values")
+    _log(table.replace_by_key(failures, ["load"], delete_keys=typed.select(load_name)), "column_name", table)
 
 
 def _log(entries: DataFrame, kind: str, table: Table) -> None:
