@@ -28,11 +28,9 @@ from parcelyard.scratch import materialize
 # Every row is shuffled once per tile that it lies in, so the exact search takes larger tiles as the work grows.
 TILE_ROWS, MAX_TILE_ROWS = 16_384, 262_144
 
-# These bound what is broadcast (the cell centres and sizes) and what is collected (the trial queries).
-MAX_CELLS = 16_384
-TRIAL_QUERIES = 256
+# The cell centres are broadcast, so a search with more cells than fit into this is refused.
+MAX_CENTRE_BYTES = 256 << 20
 
-_TRAINING_ROWS_PER_CELL = 64
 _TILES_PER_CORE = 16
 
 # A product takes about this many scores at a time, but enough rows to be worth a pass over the other matrix.
@@ -49,23 +47,33 @@ def exact_neighbours(queries: DataFrame, pool: DataFrame, k: int, tile_rows: int
 
 
 def approximate_neighbours(
-    queries: DataFrame, pool: DataFrame, k: int, recall: float = 0.92, tile_rows: int = TILE_ROWS
+    queries: DataFrame,
+    pool: DataFrame,
+    k: int,
+    cells: int | None = None,
+    visits: int | None = None,
+    recall: float = 0.92,
+    trial_queries: int = 256,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """Like ``exact_neighbours``, but about the share ``recall`` of the rows are among the true nearest.
+    """Like ``exact_neighbours``, but each query searches only its nearest ``visits`` of the pool's ``cells``.
 
-    How many cells a query must visit for that is measured, by searching the whole pool for a few trial queries.
+    The cells are fitted to the whole pool, and by default number the square root of its rows. If ``visits`` is not
+    given, it is the number that finds the share ``recall`` of the true neighbours of ``trial_queries`` queries.
     """
     pool = materialize(_without_surplus_copies(pool, k), "pool")
-    pool_rows = pool.count()
-    cells = min(math.isqrt(pool_rows), MAX_CELLS)
-    if cells <= k:
+    pool_rows, width = pool.agg(F.count("*"), F.max(F.size("vector"))).first()
+    if not pool_rows:
         return exact_neighbours(queries, pool, k, tile_rows)
-    centres = _train_centres(pool, pool_rows, cells)
+    cells = max(cells or math.isqrt(pool_rows), 2)
+    if 8 * cells * width > MAX_CENTRE_BYTES:
+        raise ValueError(f"The centres of {cells} cells are too large to broadcast; ask for fewer")
+    centres = _train_centres(pool, cells)
     members = materialize(_nearest_cells(pool, centres, 1), "cells")
 
     # With the empty cells gone, k visits are sure to find k rows.
     centres = {cell: centres[cell] for (cell,) in sorted(members.select("cell").distinct().collect())}
-    visits = max(k, _visits_for_recall(queries, members, centres, k, recall))
+    visits = max(k, visits or _visits_for_recall(queries, members, centres, k, recall, trial_queries))
     found = _search_tiles(materialize(_nearest_cells(queries, centres, visits), "visits"), members, k, tile_rows)
     return top_rows(found, _labels(queries), [F.desc("score"), *_labels(pool)], k, "rank").drop("rounded")
 
@@ -86,9 +94,8 @@ def _without_surplus_copies(pool: DataFrame, k: int) -> DataFrame:
     return top_rows(hashed, ["_hash", "vector"], _labels(pool), k, "_copy").select(*pool.columns)
 
 
-def _train_centres(pool: DataFrame, pool_rows: int, cells: int) -> dict[int, np.ndarray]:
-    training = pool.sample(min(1.0, cells * _TRAINING_ROWS_PER_CELL / pool_rows), seed=1)
-    vectors = training.select(array_to_vector(F.col("vector")).alias("raw"))
+def _train_centres(pool: DataFrame, cells: int) -> dict[int, np.ndarray]:
+    vectors = pool.select(array_to_vector(F.col("vector")).alias("raw"))
     model = KMeans(k=cells, maxIter=5, initMode="random", seed=1).fit(
         Normalizer(inputCol="raw", outputCol="features").transform(vectors)
     )
@@ -111,11 +118,11 @@ def _nearest_cells(rows: DataFrame, centres: dict[int, np.ndarray], count: int)
 
 
 def _visits_for_recall(
-    queries: DataFrame, members: DataFrame, centres: dict[int, np.ndarray], k: int, recall: float
+    queries: DataFrame, members: DataFrame, centres: dict[int, np.ndarray], k: int, recall: float, trial_queries: int
 ) -> int:
     """The number of nearest cells that hold the share ``recall`` of the trial queries' true neighbours."""
     identity = _labels(queries)
-    trials = materialize(queries.orderBy(F.xxhash64(*identity)).limit(TRIAL_QUERIES), "trial-queries")
+    trials = materialize(queries.orderBy(F.xxhash64(*identity)).limit(trial_queries), "trial-queries")
     whole_pool = members.withColumnRenamed("cell", "home").withColumn("cell", F.lit(0))
     found = _search_tiles(trials.withColumn("cell", F.lit(0)), whole_pool, k, TILE_ROWS)
     truth = top_rows(found, identity, [F.desc("score")], k, "rank").join(trials, identity).select("vector", "home")
@@ -141,7 +148,7 @@ def _search_tiles(queries: DataFrame, members: DataFrame, k: int, tile_rows: int
     def each_of(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    # One row per cell, so at most MAX_CELLS.
+    # One row per cell, so smaller than the centres, whose size has been checked.
     grid = F.broadcast(cuts(queries, "bands").join(cuts(members, "shards"), "cell"))
     left = queries.join(grid, "cell").select(
         "cell", one_of("bands", query_labels).alias("band"), each_of("shards").alias("shard"), "vector", *query_labels

@@ -29,19 +29,19 @@ def branch_master(grid: DataFrame, cells: CellRange) -> DataFrame:
 
 
 def run_branch_master_load(
-    spark: SparkSession, warehouse: str, target: str, exports: str, sheet: str = "branches", cells: str = "A1:J50000"
+    spark: SparkSession, warehouse: str, target: str, exports: str, sheet: str = "branches", cells: str | None = None
 ) -> None:
-    """Replace the stored branch master with a range of the exported branch spreadsheet, and write it as CSV too."""
+    """Replace the stored branch master with the branch spreadsheet, or a range of it, and write it as CSV too."""
     grid = read_table(spark, warehouse, "sheet_rows").where(F.col("sheet") == sheet)
     table = Table(spark, target)
-    table.overwrite(branch_master(grid, CellRange.parse(cells)))
+    table.overwrite(branch_master(grid, CellRange() if cells is None else CellRange.parse(cells)))
     write_csv(table.read(), exports, "branch_master")
 
 
-def branch_master_load(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The branch master as loaded from its spreadsheet."""
+def branch_master_load(spark: SparkSession, warehouse: str, cells: str = "A1:J50000") -> DataFrame:
+    """The branch master as loaded from the range of its spreadsheet that the account team maintains."""
     folder = scratch_folder(spark, "branch-master")
-    run_branch_master_load(spark, warehouse, f"{folder}/table", f"{folder}/exports")
+    run_branch_master_load(spark, warehouse, f"{folder}/table", f"{folder}/exports", cells=cells)
     return Table(spark, f"{folder}/table").read()
 
 

@@ -19,7 +19,9 @@ LEVEL_WEEKS, TREND_WEEKS = 2, 8
 SHARE_MEMORY = 0.9
 
 
-def forecast_week(daily: DataFrame, start: date) -> DataFrame:
+def forecast_week(
+    daily: DataFrame, start: date, level_weeks: int = LEVEL_WEEKS, trend_weeks: int = TREND_WEEKS
+) -> DataFrame:
     """The ``forecast`` per ``origin`` and ``day`` of the week from ``start``, from the ``bookings`` before it.
 
     Most cities book too little to show a pattern of their own. So the whole network is forecast, and its volume is
@@ -33,33 +35,43 @@ def forecast_week(daily: DataFrame, start: date) -> DataFrame:
 
     # The count with the least expected absolute error is the median, which for Poisson counts is about mean + 1/3.
     median = F.floor(F.greatest(F.col("share") * F.col("volume"), F.lit(0.0)) + 1 / 3).cast("double")
-    return days.join(_network_volumes(past), "weekday", "left").select(
+    return days.join(_network_volumes(past, level_weeks, trend_weeks), "weekday", "left").select(
         "origin", F.date_add(F.lit(start), "weekday").alias("day"), median.alias("forecast")
     )
 
 
-def booking_forecast(spark: SparkSession, warehouse: str, start: date = LAST_WEEK_START) -> DataFrame:
-    """A week of forecast daily bookings for every origin city, beside the actual ones."""
+def booking_forecast(
+    spark: SparkSession,
+    warehouse: str,
+    start: date = LAST_WEEK_START,
+    level_weeks: int = LEVEL_WEEKS,
+    trend_weeks: int = TREND_WEEKS,
+) -> DataFrame:
+    """A week of forecast daily bookings for every origin city, beside the actual ones.
+
+    The last ``level_weeks`` set the network's present level, and the last ``trend_weeks`` its trend and weekly pattern.
+    """
     parcels = read_table(spark, warehouse, "parcels").withColumn("day", calendar_day("stt_booked_at"))
     bookings = distinct_parcels(parcels, "origin", "day").dropna()
     daily = materialize(bookings.groupBy("origin", "day").agg(F.count("*").alias("bookings")), "daily-bookings")
     actual = daily.withColumnRenamed("bookings", "actual")
-    return forecast_week(daily, start).join(actual, ["origin", "day"], "left").fillna(0, ["actual"])
+    forecast = forecast_week(daily, start, level_weeks, trend_weeks)
+    return forecast.join(actual, ["origin", "day"], "left").fillna(0, ["actual"])
 
 
-def _network_volumes(past: DataFrame) -> DataFrame:
+def _network_volumes(past: DataFrame, level_weeks: int, trend_weeks: int) -> DataFrame:
     """The coming ``volume`` of each weekday: its usual volume times the network's level, on a straight-line trend.
 
-    Every figure is a median of at most eight weeks of daily totals, so a sale day or a lost load does not carry over.
+    Every figure is a median of daily totals, so a sale day or a lost load does not carry over.
     """
     weeks_ago, level, weekday = F.col("weeks_ago"), F.col("level"), Window.partitionBy("weekday")
-    totals = past.where(weeks_ago <= TREND_WEEKS).groupBy("weekday", "weeks_ago").agg(F.sum("bookings").alias("total"))
+    totals = past.where(weeks_ago <= trend_weeks).groupBy("weekday", "weeks_ago").agg(F.sum("bookings").alias("total"))
     levels = totals.withColumn("usual", F.median("total").over(weekday)).withColumn("level", F.expr("total / usual"))
     earlier = F.lead(F.struct(level, weeks_ago)).over(weekday.orderBy(weeks_ago))
     levels = levels.withColumn("rise", (level - earlier["level"]) / (earlier["weeks_ago"] - weeks_ago))
     levels = materialize(levels, "network-levels")
 
     trend = F.coalesce(levels.agg(F.median("rise")).scalar(), F.lit(0.0))
-    projected = levels.where(weeks_ago <= LEVEL_WEEKS).select((level + trend * weeks_ago).alias("level"))
+    projected = levels.where(weeks_ago <= level_weeks).select((level + trend * weeks_ago).alias("level"))
     coming_level = projected.agg(F.median("level")).scalar()
     return levels.select("weekday", (F.col("usual") * coming_level).alias("volume")).distinct()

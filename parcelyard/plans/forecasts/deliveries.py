@@ -2,6 +2,7 @@
 
 Features are hashed, so cities and products that training never saw need no special handling. A stored model is a
 Spark ML pipeline. Training needs a new folder for it, so a model that is in use is never overwritten.
+A model takes any promised or planned number of days above its ``max_days`` as that number.
 """
 
 from datetime import date
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.functions.times import midnight
-from parcelyard.plans.forecasts.features import CATEGORIES, NUMBERS, parcel_examples, transit_hours
+from parcelyard.plans.forecasts.features import CATEGORIES, DAY_COUNTS, NUMBERS, parcel_examples, transit_hours
 from parcelyard.scratch import materialize, scratch_folder
 from parcelyard.sinks.table import Table
 from parcelyard.sources.warehouse import distinct_parcels, read_table
@@ -23,6 +24,9 @@ from parcelyard.sources.warehouse import distinct_parcels, read_table
 # Models learn from deliveries before this date and are judged on bookings from it on.
 TRAINING_CUTOFF = date(2021, 11, 1)
 
+# Promises of more days are usually typing errors, and one of them would drag a linear model far off.
+MAX_DAYS = 30
+
 PERCENTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
 # A percentile is off by at most the number of rows divided by this.
@@ -30,18 +34,22 @@ _PERCENTILE_ACCURACY = 2000
 _HASHED_FEATURES = 1 << 13
 
 
-def run_late_risk_training(spark: SparkSession, warehouse: str, model: str, cutoff: date) -> None:
+def run_late_risk_training(
+    spark: SparkSession, warehouse: str, model: str, cutoff: date, max_days: int = MAX_DAYS
+) -> None:
     """Learn from deliveries before the cutoff how likely a parcel is to arrive later than quoted; store the model."""
     learner = LogisticRegression(family="binomial", standardization=False, tol=1e-4)
     examples = _past(spark, warehouse, cutoff, "is_late")
-    _train(examples, learner, prior_strength=8, uninformed="0.5D").save(model)
+    _train(examples, learner, max_days, prior_strength=8, uninformed="0.5D").save(model)
 
 
-def run_transit_time_training(spark: SparkSession, warehouse: str, model: str, cutoff: date) -> None:
+def run_transit_time_training(
+    spark: SparkSession, warehouse: str, model: str, cutoff: date, max_days: int = MAX_DAYS
+) -> None:
     """Learn from deliveries before the cutoff how many hours a parcel takes; store the model."""
     learner = LinearRegression(solver="l-bfgs", standardization=False, tol=1e-4)
     examples = _past(spark, warehouse, cutoff, "actual_hours")
-    _train(examples, learner, prior_strength=400, uninformed="24 * quote").save(model)
+    _train(examples, learner, max_days, prior_strength=400, uninformed="24 * quote").save(model)
 
 
 def estimates(spark: SparkSession, warehouse: str, model: str, since: date) -> DataFrame:
@@ -94,11 +102,15 @@ def _past(spark: SparkSession, warehouse: str, cutoff: date, outcome: str) -> Da
     return examples.select(F.col(outcome).cast("double").alias("label"), *CATEGORIES, *NUMBERS)
 
 
-def _train(examples: DataFrame, learner: Estimator, prior_strength: float, uninformed: str) -> PipelineModel:
+def _train(
+    examples: DataFrame, learner: Estimator, max_days: int, prior_strength: float, uninformed: str
+) -> PipelineModel:
     """Fit with a ridge penalty that fades as examples grow. Without any, the model is the expression ``uninformed``."""
     examples = materialize(examples, "training")
     count = examples.count()
+    limited = ", ".join(f"least({name}, {max_days}) AS {name}" for name in DAY_COUNTS)
+    limit = SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(DAY_COUNTS)}), {limited} FROM __THIS__")
     if not count:
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {uninformed} AS prediction FROM __THIS__")])
+        return PipelineModel([limit, SQLTransformer(statement=f"SELECT *, {uninformed} AS prediction FROM __THIS__")])
     hasher = FeatureHasher(inputCols=[*CATEGORIES, *NUMBERS], outputCol="features", numFeatures=_HASHED_FEATURES)
-    return Pipeline(stages=[hasher, learner.setRegParam(prior_strength / count)]).fit(examples)
+    return Pipeline(stages=[limit, hasher, learner.setRegParam(prior_strength / count)]).fit(examples)

@@ -11,10 +11,8 @@ from parcelyard.plans.sla.budget import LANE_KEY, OUTLET_LANES, ROUTE_COLUMNS, l
 from parcelyard.sources.warehouse import distinct_parcels, read_table
 
 CATEGORIES = ("product", "source", "origin", "destination", "weekday", "same_city", "gaps")
-NUMBERS = ("quote", "lane_min", "lane_max", "origin_days", "destination_days", "time_of_day", "pieces", "weight")
-
-# Day counts beyond this are typing errors, and one of them would drag a linear model far off.
-_MAX_DAYS = 30
+DAY_COUNTS = ("quote", "lane_min", "lane_max", "origin_days", "destination_days")
+NUMBERS = (*DAY_COUNTS, "time_of_day", "pieces", "weight")
 
 
 def transit_hours() -> Column:
@@ -48,7 +46,7 @@ def parcel_examples(spark: SparkSession, warehouse: str, period: Column) -> Data
     }
     optional = ("quoted_days", "lane_max", "origin_days", "destination_days")
     features = {
-        **{name: F.least(F.greatest(days, F.lit(0.0)), F.lit(_MAX_DAYS)) for name, days in day_counts.items()},
+        **{name: F.greatest(days, F.lit(0.0)) for name, days in day_counts.items()},
         "gaps": F.concat_ws("+", *(F.when(F.col(name).isNull(), name) for name in optional)),
         "weekday": F.dayname("stt_booked_at"),
         "time_of_day": F.hour("stt_booked_at") / 12 - 1,

@@ -39,9 +39,18 @@ def pooled_passage_search(
 
 
 def pooled_search_approx(
-    spark: SparkSession, warehouse: str, k: int = TOP_K, model: str = CHALLENGER, dimensions: int = DIMENSIONS
+    spark: SparkSession,
+    warehouse: str,
+    k: int = TOP_K,
+    model: str = CHALLENGER,
+    dimensions: int = DIMENSIONS,
+    cells: int | None = None,
+    visits: int | None = None,
 ) -> DataFrame:
-    """Approximately the ``k`` most similar passages, for pools too large to compare with every question."""
+    """Approximately the ``k`` most similar passages, for pools too large to compare with every question.
+
+    The pool is divided into ``cells``, of which each question ``visits`` some; see ``approximate_neighbours``.
+    """
     queries, pool = queries_and_pool(read_table(spark, warehouse, "qa_samples"), model, dimensions)
-    hits = approximate_neighbours(queries, pool.drop("is_gold"), k)
+    hits = approximate_neighbours(queries, pool.drop("is_gold"), k, cells, visits)
     return hits.withColumnRenamed("rank", "passage_rank").select(*_HIT_COLUMNS)

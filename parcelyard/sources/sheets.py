@@ -1,6 +1,7 @@
 """Hand-kept spreadsheets, exported as one row of ``cells`` per sheet row. Row 1 is the header."""
 
 import re
+import sys
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,12 +24,12 @@ SHEET_COLUMNS = {
 
 @dataclass(frozen=True)
 class CellRange:
-    """A rectangle of cells; rows and columns count from 1."""
+    """A rectangle of cells; rows and columns count from 1. By default it is the whole sheet."""
 
-    first_row: int
-    last_row: int
-    first_column: int
-    last_column: int
+    first_row: int = 1
+    last_row: int = sys.maxsize
+    first_column: int = 1
+    last_column: int = sys.maxsize
 
     @classmethod
     def parse(cls, text: str) -> "CellRange":
