@@ -5,7 +5,7 @@ from parcelyard.plans.sql import DISTINCT_PARCELS, SOURCE_GROUP, sheet
 _BRANCHES = sheet("branches", code=2, mother=4)
 
 
-def _repaired(phone: str) -> str:
+def repaired(phone: str) -> str:
     once = f"""CASE regexp_extract({phone}, '^(62808|6208|6262|6228|8|2|00)')
         WHEN '62808' THEN {phone}[4:23] WHEN '6208' THEN {phone}[3:22] WHEN '6262' THEN '0' || {phone}[5:24]
         WHEN '6228' THEN '0' || {phone}[4:23] WHEN '8' THEN '0' || {phone}[1:20] WHEN '2' THEN '0' || {phone}[2:21]
@@ -20,8 +20,8 @@ def _feed_phone(phone: str) -> str:
 
 
 PHONE_CLEANSE = f"""
-SELECT * REPLACE ({_repaired("mitra_phone")} AS mitra_phone, {_repaired("sender_phone")} AS sender_phone,
-                  {_repaired("recipient_phone")} AS recipient_phone)
+SELECT * REPLACE ({repaired("mitra_phone")} AS mitra_phone, {repaired("sender_phone")} AS sender_phone,
+                  {repaired("recipient_phone")} AS recipient_phone)
 FROM validation_queue
 """
 
@@ -45,7 +45,7 @@ SELECT old_phone, new_phone,
           'TRUE', 'FALSE') AS phone_valid,
        uses
 FROM (
-    SELECT *, {_repaired("old_phone")} AS new_phone FROM (
+    SELECT *, {repaired("old_phone")} AS new_phone FROM (
         SELECT old_phone, count(*) AS uses
         FROM (SELECT unnest([sender_phone, consignee_phone]) AS old_phone FROM {DISTINCT_PARCELS})
         WHERE old_phone IS NOT NULL GROUP BY old_phone

@@ -1,5 +1,7 @@
 """A parcel's journey as its scans tell it: milestones, cargo legs and the days spent on each stretch."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,7 @@ def parcel_scans(staged: DataFrame) -> DataFrame:
 
 def milestone_times(scans: DataFrame) -> DataFrame:
     """One row per scanned parcel with the earliest time of each milestone over all its pieces."""
-    named = scans.withColumn("milestone", F.translate(F.lower("history_status"), " -", "__"))
-    return named.groupBy("stt_id").pivot("milestone", MILESTONES).agg(F.min("scanned_at"))
+    return _with_milestone(scans).groupBy("stt_id").pivot("milestone", MILESTONES).agg(F.min("scanned_at"))
 
 
 def stretch_days() -> dict[str, Column]:
@@ -37,37 +38,38 @@ def stretch_days() -> dict[str, Column]:
     return {name: days_between(start, end) for name, (start, end) in STRETCHES.items()}
 
 
-def cargo_summaries(scans: DataFrame) -> DataFrame:
-    """One row per parcel with cargo scans: its first and last leg, and the leg before the last (``lag_*``)."""
+def journey_summaries(scans: DataFrame, milestones: Sequence[str] = MILESTONES) -> DataFrame:
+    """One row per scanned parcel, with the first time of each milestone and its first, last and last but one cargo leg.
+
+    The pieces of a parcel are loaded one by one, so cargo scans with the same hub and mode are one leg. The leg before
+    the last (``lag_*``) is thus given by the latest cargo scan that differs from the last one in hub or in mode.
+    """
     status, hub, scanned_at = F.col("history_status"), F.col("history_location"), F.col("scanned_at")
-    is_cargo, is_arrival = status.isin(*CARGO), status == AT_DESTINATION_HUB
-    leg = F.struct(scanned_at, "history_id", hub.alias("hub"), status.alias("mode"))
-    ends = summarize(scans.where(is_cargo), ["stt_id"], F.min(leg).alias("first"), F.max(leg).alias("last"))
-    around_last_leg = summarize(
-        scans.where(is_cargo | is_arrival).join(ends, "stt_id"),
-        ["stt_id", "first", "last"],
-        F.min(F.when(is_arrival & (scanned_at >= F.col("last.scanned_at")), scanned_at)).alias("arrival"),
-        F.max(F.when(is_cargo & (hub != F.col("last.hub")), leg)).alias("before_last"),
+    is_cargo, last = status.isin(*CARGO), F.col("last")
+    leg = F.when(is_cargo, F.struct(scanned_at, "history_id", hub.alias("hub"), status.alias("mode")))
+    last_legs = summarize(scans.where(is_cargo), ["stt_id"], F.max(leg).alias("last"))
+    journeys = summarize(
+        _with_milestone(scans.join(last_legs, "stt_id", "left")),
+        ["stt_id", "last"],
+        *(F.min(F.when(F.col("milestone") == name, scanned_at)).alias(name) for name in milestones),
+        F.min(leg).alias("first"),
+        F.min(F.when((status == AT_DESTINATION_HUB) & (scanned_at >= last.scanned_at), scanned_at)).alias("arrival"),
+        F.max(F.when(~hub.eqNullSafe(last.hub) | (status != last.mode), leg)).alias("before_last"),
     )
-    return around_last_leg.select(
+    return journeys.select(
         "stt_id",
+        *milestones,
         F.col("first.hub").alias("first_hub"),
-        F.col("last.hub").alias("last_hub"),
+        last.hub.alias("last_hub"),
         F.col("first.scanned_at").alias("first_cargo_created"),
         F.col("first.mode").alias("first_cargo_type"),
         F.col("arrival").alias("last_cargo_arr"),
-        F.col("last.mode").alias("last_cargo_type"),
+        last.mode.alias("last_cargo_type"),
         F.col("before_last.mode").alias("lag_moda"),
-        F.concat("before_last.hub", F.lit("-"), "last.hub").alias("lag_route"),
+        F.concat("before_last.hub", F.lit("-"), last.hub).alias("lag_route"),
     )
 
 
-def with_cargo_legs(rows: DataFrame, parcels: DataFrame, scans: DataFrame) -> DataFrame:
-    """Attach cargo summaries by waybill. A reused waybill gets that of each parcel that has carried it."""
-    summaries = cargo_summaries(scans).join(distinct_parcels(parcels, "stt_no"), "stt_id")
-    return look_up(rows, summaries.withColumnRenamed("stt_id", "cargo_stt_id"), {"stt_no": "stt_no"})
-
-
 def parcel_milestones(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every parcel with its 30 milestone times and its first-, middle- and last-mile days."""
     parcels = distinct_parcels(read_table(spark, warehouse, "parcels"), "stt_no")
@@ -76,10 +78,12 @@ def parcel_milestones(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def parcel_cargo_legs(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Every parcel with the first and last cargo leg recorded under its waybill."""
-    parcels = read_table(spark, warehouse, "parcels")
+    """Every parcel with the first and last cargo leg of each parcel that has carried its waybill."""
+    parcels = distinct_parcels(read_table(spark, warehouse, "parcels"), "stt_no")
     scans = parcel_scans(read_table(spark, warehouse, "piece_scans"))
-    return with_cargo_legs(distinct_parcels(parcels, "stt_no"), parcels, scans).select(
+    legs = journey_summaries(scans.where(F.col("history_status").isin(*CARGO, AT_DESTINATION_HUB)), milestones=())
+    summaries = legs.dropna(subset="last_cargo_type").join(parcels, "stt_id")
+    return look_up(parcels, summaries.withColumnRenamed("stt_id", "cargo_stt_id"), {"stt_no": "stt_no"}).select(
         "stt_id",
         "cargo_stt_id",
         "stt_no",
@@ -110,3 +114,7 @@ def slowest_lanes(spark: SparkSession, warehouse: str, per_origin: int = 3) -> D
     )
     slowest_first = [F.round("total_days", 6).desc(), F.desc("parcels"), "destination"]
     return top_rows(lanes, ["origin"], slowest_first, per_origin, "place").select("origin", "place", *lanes.columns[1:])
+
+
+def _with_milestone(scans: DataFrame) -> DataFrame:
+    return scans.withColumn("milestone", F.translate(F.lower("history_status"), " -", "__"))

@@ -52,31 +52,60 @@ FROM (
 )
 """
 
-CARGO_LEGS_WITH_PREVIOUS = f"""
+CARGO_SUMMARIES = f"""
 WITH scans AS {CURRENT_SCANS},
 cargo AS (
     SELECT stt_id, history_id, scanned_at, history_location AS hub, history_status AS kind,
            row_number() OVER (PARTITION BY stt_id ORDER BY scanned_at, history_id) AS leg_no,
            count(*) OVER (PARTITION BY stt_id) AS legs
     FROM scans WHERE history_status IN ('CARGO TRUCK', 'CARGO TRAIN', 'CARGO PLANE')
-),
-summaries AS (
-    SELECT p.stt_no, p.stt_id AS cargo_stt_id, f.hub AS first_hub, l.hub AS last_hub,
-           f.scanned_at AS first_cargo_created, f.kind AS first_cargo_type,
-           (SELECT min(s.scanned_at) FROM scans s WHERE s.stt_id = p.stt_id AND s.history_status = 'STI-DEST'
-                AND s.scanned_at >= l.scanned_at) AS last_cargo_arr,
-           l.kind AS last_cargo_type, b.kind AS lag_moda, b.hub || '-' || l.hub AS lag_route
-    FROM {DISTINCT_PARCELS} p
-    JOIN cargo f ON f.stt_id = p.stt_id AND f.leg_no = 1
-    JOIN cargo l ON l.stt_id = p.stt_id AND l.leg_no = l.legs
-    LEFT JOIN cargo b ON b.stt_id = p.stt_id AND b.hub <> l.hub
-    QUALIFY row_number() OVER (PARTITION BY p.stt_id ORDER BY b.leg_no DESC) = 1
 )
-SELECT p.stt_id, s.cargo_stt_id, p.stt_no, s.* EXCLUDE (stt_no, cargo_stt_id)
-FROM {DISTINCT_PARCELS} p LEFT JOIN summaries s ON s.stt_no = p.stt_no
+SELECT p.stt_no, p.stt_id AS cargo_stt_id, f.hub AS first_hub, l.hub AS last_hub,
+       f.scanned_at AS first_cargo_created, f.kind AS first_cargo_type,
+       (SELECT min(s.scanned_at) FROM scans s WHERE s.stt_id = p.stt_id AND s.history_status = 'STI-DEST'
+            AND s.scanned_at >= l.scanned_at) AS last_cargo_arr,
+       l.kind AS last_cargo_type, b.kind AS lag_moda, b.hub || '-' || l.hub AS lag_route
+FROM {DISTINCT_PARCELS} p
+JOIN cargo f ON f.stt_id = p.stt_id AND f.leg_no = 1
+JOIN cargo l ON l.stt_id = p.stt_id AND l.leg_no = l.legs
+LEFT JOIN cargo b ON b.stt_id = p.stt_id AND (b.hub IS DISTINCT FROM l.hub OR b.kind <> l.kind)
+QUALIFY row_number() OVER (PARTITION BY p.stt_id ORDER BY b.leg_no DESC) = 1
+"""
+
+PARCEL_CARGO_LEGS = f"""
+SELECT p.stt_id, s.cargo_stt_id, p.stt_no, s.* EXCLUDE (stt_no, cargo_stt_id, lag_moda, lag_route)
+FROM {DISTINCT_PARCELS} p LEFT JOIN ({CARGO_SUMMARIES}) s ON s.stt_no = p.stt_no
 """
 
-PARCEL_CARGO_LEGS = f"SELECT * EXCLUDE (lag_moda, lag_route) FROM ({CARGO_LEGS_WITH_PREVIOUS})"
+_MANIFEST_SCANS = f"""(
+    SELECT *, history_status IN ('CARGO TRUCK', 'CARGO TRAIN', 'CARGO PLANE') AS is_cargo,
+           if(json_valid(history_meta), history_meta, NULL) AS meta,
+           if(json_type(meta, '$.cargo_no') = 'VARCHAR', nullif(meta ->> '$.cargo_no', ''), NULL) AS cargo_no,
+           if(json_type(meta, '$.to') = 'VARCHAR', nullif(meta ->> '$.to', ''), NULL) AS to_hub,
+           row_number() OVER (PARTITION BY stt_piece_id ORDER BY scanned_at, history_id) AS scan_no
+    FROM {CURRENT_SCANS} WHERE history_location <> ''
+)"""
+
+CARGO_MANIFEST_RECONCILIATION = f"""
+WITH scans AS {_MANIFEST_SCANS},
+loadings AS (
+    SELECT *, lead(scan_no) OVER (PARTITION BY stt_piece_id ORDER BY scan_no) AS next_cargo FROM scans WHERE is_cargo
+    QUALIFY cargo_no IS NOT NULL AND to_hub IS NOT NULL
+),
+outcomes AS (
+    SELECT l.history_id, l.cargo_no, l.history_location AS from_hub, l.to_hub, l.scanned_at,
+           min(s.scanned_at) FILTER (s.history_location = l.to_hub) AS arrival,
+           count(*) FILTER (s.history_location <> l.history_location) AS elsewhere
+    FROM loadings l LEFT JOIN scans s
+        ON s.stt_piece_id = l.stt_piece_id AND s.scan_no > l.scan_no AND s.scan_no <= coalesce(l.next_cargo, 1e18)
+    GROUP BY ALL
+)
+SELECT cargo_no, from_hub, to_hub, count(*) AS loadings, count(arrival) AS arrived,
+       count(*) FILTER (arrival IS NULL AND elsewhere > 0) AS astray,
+       count(*) FILTER (arrival IS NULL AND elsewhere = 0) AS outstanding,
+       min(scanned_at) AS first_loading_at, max(arrival) AS last_arrival_at
+FROM outcomes GROUP BY ALL
+"""
 
 SLOWEST_LANES = f"""
 WITH journeys AS (

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 
 from parcelyard.functions.columns import computed_once
 from parcelyard.functions.times import parse_staged_time
+from parcelyard.operators.joins import among, summarize
 from parcelyard.operators.ranking import last_row
 from parcelyard.operators.timeline import Timeline, busy_keys
+from parcelyard.scratch import materialize
 
 
 def scan_versions(staged: DataFrame, *columns: str) -> DataFrame:
@@ -21,6 +23,17 @@ def current_scans(staged: DataFrame, *columns: str) -> DataFrame:
     return latest.where(latest.scanned_at.isNotNull()).drop("loaded_at")
 
 
+def current_scans_of(parcels: DataFrame, staged: DataFrame, *columns: str) -> DataFrame:
+    """``current_scans`` with their ``stt_id``, for the given parcels only. The work follows these, not the history.
+
+    A correction can move a scan to another parcel. So versions are compared for every scan that ever named one of the
+    parcels, and only then are the scans of other parcels dropped.
+    """
+    ids = materialize(summarize(parcels, ["stt_id"]), "parcel-ids")
+    named = materialize(summarize(among(staged, ids), ["history_id"]), "scan-ids")
+    return current_scans(among(staged, named), "stt_id", *columns).join(ids, "stt_id", "left_semi")
+
+
 def piece_timeline(scans: DataFrame, staged: DataFrame) -> Timeline:
     """Each piece's ``scans`` in order. Busy pieces are found in ``staged``, where that takes only one column."""
     return Timeline.of(scans, "stt_piece_id", ["scanned_at", "history_id"], busy_keys(staged, "stt_piece_id"))

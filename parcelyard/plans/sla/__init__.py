@@ -1,5 +1,6 @@
 """The delivery promise (SLA): how many days a parcel was given, and whether it arrived within them."""
 
+from parcelyard.plans.sla.adherence import route_adherence
 from parcelyard.plans.sla.attainment import promise_calibration, sla_attainment
 from parcelyard.plans.sla.budget import sla_budget, sla_outcomes
 from parcelyard.plans.sla.mart import run_age_mart, run_sla_mart, sla_mart, sla_mart_refresh
@@ -10,6 +11,7 @@ from parcelyard.plans.sla.zones import delivery_zones
 __all__ = [
     "delivery_zones",
     "promise_calibration",
+    "route_adherence",
     "run_age_mart",
     "run_sla_mart",
     "sla_attainment",

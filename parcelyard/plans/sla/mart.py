@@ -4,21 +4,15 @@ Each run recomputes a trailing window of bookings and replaces the stored rows b
 window keep the row of their last run.
 """
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.clock import SNAPSHOT_TIME, last_runs
-from parcelyard.functions.times import days_between, midnight
-from parcelyard.plans.scans.journeys import (
-    MILESTONES,
-    STRETCHES,
-    milestone_times,
-    parcel_scans,
-    stretch_days,
-    with_cargo_legs,
-)
+from parcelyard.functions.times import days_between
+from parcelyard.plans.scans.journeys import MILESTONES, STRETCHES, journey_summaries, stretch_days
+from parcelyard.plans.scans.versions import current_scans_of
 from parcelyard.plans.sla.budget import ROUTE_COLUMNS, Allowances, with_outcome
 from parcelyard.plans.sla.routes import ROUTING_COLUMNS, with_route_type, with_routing
 from parcelyard.plans.sla.scope import LOOKBACK_DAYS, parcels_in_scope, recent_parcels, with_reporting_labels
@@ -39,6 +33,9 @@ MART_COLUMNS = (
     *("lag_moda", "lag_route", *STRETCHES),
 )
 
+# Readers filter by lane and by booking time.
+MART_ORDER = ("origin", "destination", "stt_booked_at")
+
 _PARCEL_COLUMNS = (
     *("stt_no", "client_name", "stt_total_amount", "chargeable_weight", "last_status", "stt_booked_at", "stt_pod_date"),
     *ROUTE_COLUMNS,
@@ -46,25 +43,20 @@ _PARCEL_COLUMNS = (
 
 
 def mart_batch(
-    spark: SparkSession,
-    warehouse: str,
-    run_time: datetime,
-    lookback_days: int = LOOKBACK_DAYS,
-    scans_since: date | None = None,
+    spark: SparkSession, warehouse: str, run_time: datetime, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """The mart rows of one run. A parcel has several where lookups disagree or its waybill was reused."""
+    """The mart rows of one run, with the journey of each parcel's own scans. It has several if lookups disagree."""
 
     def sheet(name: str) -> DataFrame:
         return read_sheet(spark, warehouse, name)
 
-    staged = read_table(spark, warehouse, "piece_scans")
-    scans = parcel_scans(staged if scans_since is None else staged.where(F.col("loaded_at") >= midnight(scans_since)))
+    recent = recent_parcels(read_table(spark, warehouse, "parcels"), run_time, lookback_days)
+    scans = current_scans_of(recent, read_table(spark, warehouse, "piece_scans"), "history_status", "history_location")
     rows = parcels_in_scope(spark, warehouse, run_time, *_PARCEL_COLUMNS, lookback_days=lookback_days)
     rows = with_zone(rows, sheet("zones"))
 
-    # The two joins that shuffle come while rows are narrow; the remaining lookups are against small tables.
-    rows = rows.join(milestone_times(scans), "stt_id", "left").withColumns(stretch_days())
-    rows = with_cargo_legs(rows, read_table(spark, warehouse, "parcels"), scans)
+    # The join that shuffles comes while rows are narrow; the remaining lookups are against small tables.
+    rows = rows.join(journey_summaries(scans), "stt_id", "left").withColumns(stretch_days())
 
     rows = with_outcome(Allowances.read(spark, warehouse).budget(rows), run_time.date())
     rows = with_route_type(with_routing(rows, sheet("routing"), sheet("network")), sheet("islands"))
@@ -84,20 +76,11 @@ def parcel_ages(parcels: DataFrame, run_time: datetime, lookback_days: int = LOO
 
 
 def run_sla_mart(
-    spark: SparkSession,
-    warehouse: str,
-    target: str,
-    run_time: datetime,
-    lookback_days: int = LOOKBACK_DAYS,
-    scans_since: date | None = None,
+    spark: SparkSession, warehouse: str, target: str, run_time: datetime, lookback_days: int = LOOKBACK_DAYS
 ) -> None:
-    """Refresh the 80-column delivery-promise mart for the parcels booked within the lookback.
-
-    All scans are considered by default. With years of history, set ``scans_since`` to a date before the lookback,
-    and older loads are not read.
-    """
-    batch = mart_batch(spark, warehouse, run_time, lookback_days, scans_since)
-    Table(spark, target).replace_by_key(batch, ["stt_no"], batch_column="now")
+    """Refresh the 80-column delivery-promise mart for the parcels booked within the lookback."""
+    batch = mart_batch(spark, warehouse, run_time, lookback_days)
+    Table(spark, target, MART_ORDER).replace_by_key(batch, ["stt_no"], batch_column="now")
 
 
 def run_age_mart(

@@ -1,8 +1,8 @@
 """The delivery-promise reports in DuckDB SQL, for the default run time."""
 
-from parcelyard.plans.scans.sql import CARGO_LEGS_WITH_PREVIOUS, PARCEL_MILESTONES
+from parcelyard.plans.scans.sql import CARGO_SUMMARIES, PARCEL_MILESTONES
 from parcelyard.plans.sla.mart import MART_COLUMNS
-from parcelyard.plans.sql import DISTINCT_PARCELS, SOURCE_GROUP, days, sheet
+from parcelyard.plans.sql import CURRENT_SCANS, DISTINCT_PARCELS, SOURCE_GROUP, days, sheet
 
 LANE_PRODUCT = "if(product = 'LANDPACK', 'JAGOPACK', product)"
 LANE_MATCH = f"""
@@ -12,26 +12,34 @@ LANE_MATCH = f"""
 _DISPLAY_PRODUCT = "if(product = 'Jagopack', 'JAGOPACK', coalesce(product, 'undefined'))"
 _ISLANDS = sheet("islands", city=1, island=2)
 _ROUTE_TYPE = """
-    coalesce(if(origin = destination, 'INTRA-CITY', NULL),
-             ['INTER-ISLAND', 'INTRA-ISLAND'][1 + (here.island = there.island)::INTEGER],
-             if(product = 'INTERPACK', 'INTERNATIONAL', 'Undefined'))"""
+    CASE WHEN origin = destination THEN 'INTRA-CITY'
+         WHEN here.island = there.island THEN 'INTRA-ISLAND'
+         WHEN here.island <> there.island THEN 'INTER-ISLAND'
+         WHEN product = 'INTERPACK' THEN 'INTERNATIONAL' ELSE 'Undefined' END"""
 
 _RECENT = f"""(
     SELECT * FROM {DISTINCT_PARCELS}
     WHERE stt_booked_at::DATE BETWEEN '2021-10-17' AND '2021-11-16' AND NOT contains(lower(created_name), 'testing')
 )"""
 
-_IN_SCOPE = f"""(
+
+def _with_agreed_product(parcels: str) -> str:
+    return f"""(
     SELECT * REPLACE (if(source = 'CORPORATE' AND client_code IN (
         SELECT code FROM {sheet("overrides", code=1, client=2, edit=3)} WHERE edit = 'Onepack' AND client IS NOT NULL
-    ), 'ONEPACK', product) AS product) FROM {_RECENT}
-)"""
+    ), 'ONEPACK', product) AS product) FROM {parcels})"""
 
 
 def _untagged(text: str) -> str:
     return f"replace({text}, coalesce([t FOR t IN ['(P)', '(PL)', '(V)'] IF contains({text}, t)][1], '(P)'), '')"
 
 
+def _route(stops: str) -> str:
+    return f"array_to_string(list_filter({stops}, lambda stop, n: n = 1 OR stop <> {stops}[n - 1]), '-')"
+
+
+_IN_SCOPE = _with_agreed_product(_RECENT)
+
 SLA_PARCEL_SCOPE = f"""
 SELECT stt_id, stt_no, source, client_code, {_DISPLAY_PRODUCT} AS product, {LANE_PRODUCT} AS lane_product,
        {SOURCE_GROUP} AS grouping_source, strftime(stt_booked_at, '%Y-%m') AS booked_month_year,
@@ -90,6 +98,25 @@ LEFT JOIN {_ISLANDS} here ON here.city = origin
 LEFT JOIN {_ISLANDS} there ON there.city = destination
 """
 
+ROUTE_ADHERENCE = f"""
+WITH visits AS (
+    SELECT stt_id, stt_piece_id, list(history_location ORDER BY scanned_at, history_id) AS hubs
+    FROM {CURRENT_SCANS} WHERE history_location <> '' GROUP BY ALL
+),
+pieces AS (
+    SELECT stt_id, stt_piece_id, origin || '-' || destination AS route, product, {_route("hubs")} AS actual_route
+    FROM {_with_agreed_product(DISTINCT_PARCELS)} JOIN visits USING (stt_id) WHERE last_status IN ('POD', 'CODREJ')
+),
+plans AS (
+    SELECT code, item, {_route("string_split(route_normal_old, '-')")} AS old_route,
+           {_route("string_split(route_implementasi_new, '-')")} AS new_route
+    FROM {_NETWORK}
+)
+SELECT pieces.*, CASE WHEN count(code) = 0 THEN 'unplanned' WHEN bool_or(actual_route = new_route) THEN 'new'
+                      WHEN bool_or(actual_route = old_route) THEN 'old' ELSE 'off_plan' END AS verdict
+FROM pieces LEFT JOIN plans ON code = route AND item = product GROUP BY ALL
+"""
+
 DELIVERY_ZONES = f"""
 WITH areas AS (
     SELECT stt_id, destination, {_untagged("p[1] || ',' || p[2]")} AS place, trim({_untagged("p[3]")}, ' ') AS rest
@@ -117,7 +144,7 @@ SELECT {", ".join(f'"{name}"' for name in MART_COLUMNS)} FROM (
     JOIN ({SLA_ROUTES}) USING (stt_id)
     JOIN ({DELIVERY_ZONES}) USING (stt_id)
     JOIN (SELECT * EXCLUDE (stt_no) FROM ({PARCEL_MILESTONES})) USING (stt_id)
-    JOIN (SELECT * EXCLUDE (stt_no) FROM ({CARGO_LEGS_WITH_PREVIOUS})) USING (stt_id)
+    LEFT JOIN (SELECT * EXCLUDE (stt_no) FROM ({CARGO_SUMMARIES})) ON cargo_stt_id = stt_id
 )
 """
 

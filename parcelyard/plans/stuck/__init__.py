@@ -10,6 +10,7 @@ from parcelyard.plans.stuck.mart import (
     stuck_mart_refresh,
     stuck_parcels,
 )
+from parcelyard.plans.stuck.tickets import run_ticket_opening, stuck_ticket_opening
 
 __all__ = [
     "backlog_history",
@@ -17,10 +18,12 @@ __all__ = [
     "run_closed_case_purge",
     "run_open_parcel_refresh",
     "run_stuck_parcels",
+    "run_ticket_opening",
     "sales_channel",
     "stuck_case_purge",
     "stuck_deadlines",
     "stuck_flags",
     "stuck_mart_refresh",
     "stuck_parcels",
+    "stuck_ticket_opening",
 ]

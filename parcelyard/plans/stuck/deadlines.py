@@ -9,7 +9,7 @@ from parcelyard.clock import SNAPSHOT_TIME, local_time
 from parcelyard.functions.sales import NEXT_DAY_PRODUCT, booking_channel, scan_limit_hours
 from parcelyard.functions.statuses import folded_status, is_open, journey_stage
 from parcelyard.functions.times import add_days, add_hours, days_between, hours_between, on_dates, wall_clock
-from parcelyard.operators.joins import look_up
+from parcelyard.operators.joins import look_up, summarize
 from parcelyard.plans.sla.budget import ROUTE_COLUMNS, Allowances
 from parcelyard.sources.warehouse import distinct_parcels, read_table
 
@@ -77,11 +77,11 @@ def open_parcel_deadlines(
 ) -> DataFrame:
     """Open parcels with ``columns`` and their deadlines, one row per parcel and budget of its waybill."""
     parcels = read_table(spark, warehouse, "parcels")
-    rows = distinct_parcels(
-        open_parcels(parcels, run_time, start_date), "stt_no", "product", "stt_booked_at", "stt_updated_at", *columns
-    )
-    budgets = waybill_budgets(parcels, Allowances.read(spark, warehouse, lane_type=None))
+    followed = open_parcels(parcels, run_time, start_date)
+    rows = distinct_parcels(followed, "stt_no", "product", "stt_booked_at", "stt_updated_at", *columns)
     needs_budget = ~F.col("product").eqNullSafe(NEXT_DAY_PRODUCT)
+    on_open_waybills = parcels.join(summarize(followed.where(needs_budget), ["stt_no"]), "stt_no", "left_semi")
+    budgets = waybill_budgets(on_open_waybills, Allowances.read(spark, warehouse, lane_type=None))
     budgeted = look_up(rows, budgets, {"stt_no": "stt_no"}, only_if=needs_budget)
     return with_deadlines(budgeted, "sla_max", run_time)
 

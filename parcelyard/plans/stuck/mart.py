@@ -12,7 +12,7 @@ from parcelyard.functions.times import on_dates, wall_clock
 from parcelyard.operators.maintenance import delete_matching
 from parcelyard.operators.ranking import last_row
 from parcelyard.plans.customers.tickets import closed_cases, export_flagged_tickets, with_repaired_phones
-from parcelyard.plans.scans.versions import current_scans
+from parcelyard.plans.scans.versions import current_scans_of
 from parcelyard.plans.stuck.deadlines import FOLLOW_UP_START, open_parcel_deadlines, with_flags, with_stage
 from parcelyard.scratch import scratch_folder
 from parcelyard.sinks.table import Table
@@ -53,9 +53,9 @@ def open_by_latest_scan(
 ) -> DataFrame:
     """The parcels that are open according to the scans loaded up to the run time, with that status and its time."""
     now = wall_clock(local_time(run_time))
-    scans = current_scans(staged_scans.where(F.col("loaded_at") <= now), "stt_id", "history_status")
-    latest = last_row(scans, ["stt_id"], ["scanned_at", "history_id"]).where(is_open("history_status"))
     followed = distinct_parcels(parcels.where(on_dates("stt_booked_at", start_date, run_time.date())), "stt_no")
+    scans = current_scans_of(followed, staged_scans.where(F.col("loaded_at") <= now), "history_status")
+    latest = last_row(scans, ["stt_id"], ["scanned_at", "history_id"]).where(is_open("history_status"))
     return followed.join(latest, "stt_id").select(
         "stt_id",
         now.alias("now"),

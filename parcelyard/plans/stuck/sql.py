@@ -1,7 +1,8 @@
 """The reports on open parcels in DuckDB SQL, for the default run time."""
 
+from parcelyard.plans.customers.sql import repaired
 from parcelyard.plans.sla.sql import LANE_MATCH
-from parcelyard.plans.sql import CLOSED_STATUSES, DISTINCT_PARCELS, days, staged_time
+from parcelyard.plans.sql import CLOSED_STATUSES, DISTINCT_PARCELS, days, sheet, staged_time
 
 _OPEN = f"""(
     SELECT *, TIMESTAMP '2021-11-16 01:30:00' AS now, product = 'ONEPACK' AS next_day,
@@ -37,7 +38,7 @@ def _judged(budgeted: str) -> str:
            stt_updated_at + to_hours(if(next_day, 8, 24)) AS eta_status,
            stt_booked_at + to_days(stt_sla_max) AS eta_sla,
            date_diff('hour', now, eta_status) AS diff_status, {days("now", "eta_sla")} AS diff_sla,
-           diff_status < next_day::INTEGER AS silent,
+           CASE WHEN next_day THEN diff_status <= 0 WHEN NOT next_day THEN diff_status < 0 END AS silent,
            next_day IS NOT NULL AND diff_sla <= if(
                next_day, 0, MAP {{'First Mile': 1, 'Linehaul': 1, 'Last Mile': 0}}["grouping"]) AS at_risk,
            if(silent, 'FALSE', 'TRUE') AS valid_status, if(at_risk, 'FALSE', 'TRUE') AS valid_sla,
@@ -86,6 +87,22 @@ SELECT * FROM ({STUCK_PARCELS}) p WHERE valid_final = 'TRUE' OR NOT EXISTS (
 )
 """
 
+STUCK_TICKET_OPENING = f"""
+WITH cases AS (
+    SELECT *, (SELECT max(phone) FROM {sheet("outlets", code=1, phone=2)} WHERE code = pos_code) AS outlet_phone
+    FROM {_judged(_WITH_WAYBILL_BUDGETS)} p
+    WHERE valid_final = 'FALSE' AND stt_no IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM validation_queue t WHERE t.stt_no = p.stt_no AND t.stage = p."grouping")
+    QUALIFY row_number() OVER (PARTITION BY stt_no, "grouping" ORDER BY stt_id DESC) = 1
+)
+SELECT (SELECT least(min(ticket_id), 0) FROM validation_queue) - row_number() OVER (ORDER BY stt_no, "grouping")
+           AS ticket_id,
+       stt_no, "grouping" AS stage, 1 AS flag, {repaired("outlet_phone")} AS mitra_phone,
+       {repaired("sender_phone")} AS sender_phone, {repaired("consignee_phone")} AS recipient_phone,
+       now AS opened_at, NULL::TIMESTAMP AS closed_at
+FROM cases
+"""
+
 OPEN_BACKLOG = f"""
 SELECT destination, status_system, "grouping", count(*) AS parcels,
        count(*) FILTER (stt_updated_at < now - INTERVAL 24 HOUR) AS silent, min(stt_updated_at) AS oldest_update

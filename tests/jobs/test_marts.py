@@ -76,16 +76,43 @@ def test_the_promise_mart_has_80_columns_and_all_seven_outcomes(spark, warehouse
     assert mart.select("on_process").distinct().count() == 7
 
 
-def test_the_promise_mart_can_skip_old_scan_loads(spark, tmp_path):
-    def scan(number, status, day):
-        times = {"history_created_at": f"2021-11-{day} 08:00:00", "loaded_at": datetime(2021, 11, day, 23)}
-        return {"history_id": number, "stt_id": 1, "history_status": status, **times}
+def recent_parcel(stt_id, **columns):
+    return {"stt_id": stt_id, "created_name": "desk", "stt_booked_at": datetime(2021, 11, 10), **columns}
 
-    parcel = {"stt_id": 1, "created_name": "desk", "stt_booked_at": datetime(2021, 11, 10)}
-    warehouse = write_warehouse(tmp_path, parcels=[parcel], piece_scans=[scan(1, "BKD", 10), scan(2, "STI", 12)])
-    for since, booked in [(None, datetime(2021, 11, 10, 8)), (date(2021, 11, 11), None)]:
-        sla.run_sla_mart(spark, warehouse, f"{tmp_path}/mart", SNAPSHOT_TIME, scans_since=since)
-        assert_rows(Table(spark, f"{tmp_path}/mart").read().select("bkd", "sti"), [(booked, datetime(2021, 11, 12, 8))])
+
+def scan(history_id, stt_id, status, at, hub=None, load=1):
+    described = {"history_status": status, "history_location": hub, "history_created_at": str(at)}
+    return {"history_id": history_id, "stt_id": stt_id, "loaded_at": datetime(2020, 1, load), **described}
+
+
+def test_a_thousand_parcels_on_one_waybill_are_a_thousand_rows_in_lane_order(spark, tmp_path):
+    parcels = [recent_parcel(n, stt_no="same", origin=f"o{n * 7 % 10}", destination=f"d{n % 9}") for n in range(1000)]
+    loadings = [scan(n, n, "CARGO TRUCK", datetime(2021, 11, 11), f"hub{n}") for n in range(1000)]
+    mart = sla.sla_mart(spark, write_warehouse(tmp_path, parcels=parcels, piece_scans=loadings))
+    assert_rows(mart.select("stt_id", "first"), [(n, f"hub{n}") for n in range(1000)])
+    for file in mart.inputFiles():
+        lanes = spark.read.parquet(file).select("origin", "destination").collect()
+        assert lanes == sorted(lanes)
+
+
+def test_the_promise_mart_follows_moved_scans_and_names_the_leg_before_the_last(spark, tmp_path):
+    def hour(number):
+        return datetime(2021, 11, 11, number)
+
+    legs = [("CARGO TRUCK", "A"), ("CARGO TRAIN", "B"), ("CARGO PLANE", "B"), ("CARGO PLANE", "B"), ("STI-DEST", "C")]
+    staged = [scan(n, 1, status, hour(n), hub) for n, (status, hub) in enumerate(legs)]
+    staged += [scan(10, 2, "BKD", datetime(2019, 1, 1)), scan(11, 2, "CARGO TRUCK", hour(1), "A")]
+    moved_away = [scan(20, 1, "STI", hour(5)), scan(20, 99, "STI", hour(5), load=2)]
+    moved_here = [scan(21, 99, "STI", hour(6)), scan(21, 2, "STI", hour(7), load=2)]
+    tables = {"parcels": [recent_parcel(1), recent_parcel(2)], "piece_scans": staged + moved_away + moved_here}
+    mart = sla.sla_mart(spark, write_warehouse(tmp_path, **tables))
+    assert_rows(
+        mart.select("stt_id", "bkd", "sti", "last_cargo_type", "last_cargo_arr", "lag_moda", "lag_route"),
+        [
+            (1, None, None, "CARGO PLANE", hour(4), "CARGO TRAIN", "B-B"),
+            (2, datetime(2019, 1, 1), hour(7), "CARGO TRUCK", None, None, None),
+        ],
+    )
 
 
 def test_the_stuck_job_exports_flagged_tickets_and_repairs_each_phone_once(spark, tmp_path):
@@ -122,8 +149,8 @@ def test_the_care_feed_refreshes_old_rows_and_drops_emptied_export_dates(spark,
 
 def test_the_history_load_reports_bad_values_and_refuses_missing_columns(spark, tmp_path):
     load = datetime(2021, 11, 2, 1, 30)
-    scan = {"history_id": 7, "loaded_at": load, "stt_piece_no": "N/A", "stt_piece_width": "", "stt_piece_height": "2"}
-    warehouse = write_warehouse(tmp_path / "warehouse", piece_scans=[scan])
+    row = {"history_id": 7, "loaded_at": load, "stt_piece_no": "N/A", "stt_piece_width": "", "stt_piece_height": "2"}
+    warehouse = write_warehouse(tmp_path / "warehouse", piece_scans=[row])
     for _ in range(2):
         scan_history(spark, warehouse, tmp_path)
     assert_rows(Table(spark, f"{tmp_path}/quarantine/values").read(), [(str(load), "7", "stt_piece_no", "N/A")])
@@ -208,3 +235,11 @@ def test_the_branch_master_is_exported_and_needs_its_key_columns(spark, warehous
     assert len(exported) == Table(spark, f"{tmp_path}/table").read().count() <= 19
     with pytest.raises(ValueError, match="lacks the columns NO., CUSTOMER_BRANCH_CODE"):
         customers.run_branch_master_load(spark, warehouse, f"{tmp_path}/table", str(tmp_path), sheet="islands")
+
+
+def test_without_a_range_the_whole_branch_sheet_is_loaded(spark, tmp_path):
+    cells = {1: ["NO.", "CUSTOMER_BRANCH_CODE", *"CDEFGHIJK"], 50_001: ["1", "late", *"cdefghijk"]}
+    rows = [{"sheet": "branches", "row_no": number, "cells": row} for number, row in cells.items()]
+    warehouse = write_warehouse(tmp_path / "warehouse", sheet_rows=rows)
+    customers.run_branch_master_load(spark, warehouse, f"{tmp_path}/table", str(tmp_path))
+    assert_rows(Table(spark, f"{tmp_path}/table").read().select("customer_branch_code", "k"), [("late", "k")])

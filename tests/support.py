@@ -99,10 +99,9 @@ def stop_at_commit(monkeypatch, number: int) -> Iterator[None]:
 
 def run_sql(warehouse: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = table_path(warehouse, name)
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(warehouse).glob("*.parquet"):
+            files = f"{path}/*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement))
 
 

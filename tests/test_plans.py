@@ -9,7 +9,7 @@ from parcelyard.clock import SNAPSHOT_DATE, SNAPSHOT_TIME
 from parcelyard.plans import monitoring, payments, retrieval, scans
 from parcelyard.plans.customers.feed import feed_batch
 from parcelyard.plans.sla.mart import mart_batch
-from parcelyard.plans.stuck.mart import stuck_batch
+from parcelyard.plans.stuck.mart import open_by_latest_scan, stuck_batch
 from parcelyard.sources.warehouse import read_table
 
 
@@ -34,6 +34,18 @@ def test_date_windows_reach_the_parquet_scan(spark, warehouse, plan_of):
         assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(stt_booked_at", plan_of(batch))
 
 
+def test_scans_are_narrowed_to_the_runs_parcels_before_their_versions_are_compared(spark, warehouse, plan_of):
+    tables = (read_table(spark, warehouse, name) for name in ("parcels", "piece_scans"))
+    for batch in (mart_batch(spark, warehouse, SNAPSHOT_TIME), open_by_latest_scan(*tables, SNAPSHOT_TIME)):
+        versions = re.search(r"(?s)partial_max_by\(struct\(stt_id(.*?)FileScan([^\n]*)", plan_of(batch))
+        assert "LeftSemi" in versions[1] and "GreaterThanOrEqual(history_id" in versions[2]
+
+
+def test_only_open_waybills_go_through_the_budget_lookups(spark, warehouse, plan_of):
+    joins = re.findall(r"Join \[(\w+)#.*(LeftOuter|LeftSemi)", plan_of(stuck_batch(spark, warehouse, SNAPSHOT_TIME)))
+    assert joins[-2:] == [("fwd_area_origin", "LeftOuter"), ("stt_no", "LeftSemi")]
+
+
 def test_only_the_needed_columns_and_nested_fields_are_read(spark, warehouse, plan_of):
     assert "history_remarks" not in plan_of(mart_batch(spark, warehouse, SNAPSHOT_TIME))
     assert "package_id" not in plan_of(monitoring.load_reconciliation(spark, warehouse))
