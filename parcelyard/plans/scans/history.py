@@ -10,7 +10,7 @@ from parcelyard.functions.casts import fails_type, is_missing
 from parcelyard.functions.times import wall_clock
 from parcelyard.operators.ranking import latest_rows
 from parcelyard.operators.staging import cast_columns, require_columns
-from parcelyard.scratch import materialize, scratch_folder
+from parcelyard.scratch import scratch_folder
 from parcelyard.sinks.quarantine import quarantine_values
 from parcelyard.sinks.table import Table
 from parcelyard.sources.warehouse import read_table
@@ -64,16 +64,19 @@ def run_piece_history_load(
     loads_from: datetime | None = None,
     loads_before: datetime | None = None,
 ) -> None:
-    """Type a span of the staged loads (by default all), and replace the stored history's rows by scan id."""
+    """Type a span of the staged loads (by default all), and replace the stored history's rows by scan id.
+
+    Each scan's last version is typed, once. It is stored with its ``loaded_at`` and its ``failures``, the values that
+    failed their type, and those are listed in the quarantine too.
+    """
     require_columns(staged.columns, [*HISTORY_COLUMNS, "loaded_at"], "The staged scan history")
     if loads_from is not None:
         staged = staged.where(F.col("loaded_at") >= wall_clock(loads_from))
     if loads_before is not None:
         staged = staged.where(F.col("loaded_at") < wall_clock(loads_before))
-    rows = materialize(cast_columns(staged.select(*HISTORY_COLUMNS, "loaded_at"), CONVERTED_COLUMNS), "typed-scans")
-    quarantine_values(rows, "loaded_at", "history_id", quarantine)
-    last_loaded = latest_rows(rows, ["history_id"], "loaded_at").select(*HISTORY_COLUMNS)
-    Table(spark, target).replace_by_key(last_loaded, ["history_id"])
+    last_loaded = latest_rows(staged.select(*HISTORY_COLUMNS, "loaded_at"), ["history_id"], "loaded_at")
+    stored = Table(spark, target).replace_by_key(cast_columns(last_loaded, CONVERTED_COLUMNS), ["history_id"])
+    quarantine_values(stored, "loaded_at", "history_id", quarantine)
 
 
 def piece_history_load(spark: SparkSession, warehouse: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -82,7 +85,7 @@ def piece_history_load(spark: SparkSession, warehouse: str, run_time: datetime =
     target, quarantine, tonight = f"{folder}/history", f"{folder}/quarantine", local_time(run_time)
     run_piece_history_load(spark, staged, target, quarantine, loads_before=tonight)
     run_piece_history_load(spark, staged, target, quarantine, loads_from=tonight)
-    return Table(spark, target).read()
+    return Table(spark, target).read().select(*HISTORY_COLUMNS)
 
 
 def piece_cast_audit(spark: SparkSession, warehouse: str) -> DataFrame:

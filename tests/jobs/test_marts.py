@@ -67,7 +67,8 @@ def test_a_stop_and_reruns_give_the_same_table(spark, awkward_warehouse, tmp_pat
         job(spark, awkward_warehouse, tmp_path)
     for _ in range(2):
         job(spark, awkward_warehouse, tmp_path)
-    assert_matches_sql(Table(spark, f"{tmp_path}/table").read(), awkward_warehouse, report_sql()[report])
+    stored = Table(spark, f"{tmp_path}/table").read().drop("loaded_at", "failures")
+    assert_matches_sql(stored, awkward_warehouse, report_sql()[report])
 
 
 def test_the_promise_mart_has_80_columns_and_all_seven_outcomes(spark, warehouse):
@@ -154,6 +155,8 @@ def test_the_history_load_reports_bad_values_and_refuses_missing_columns(spark,
     for _ in range(2):
         scan_history(spark, warehouse, tmp_path)
     assert_rows(Table(spark, f"{tmp_path}/quarantine/values").read(), [(str(load), "7", "stt_piece_no", "N/A")])
+    failures = [{"column_name": "stt_piece_no", "value": "N/A"}]
+    assert_rows(Table(spark, f"{tmp_path}/table").read().select("loaded_at", "failures"), [(load, failures)])
 
     narrow = read_table(spark, warehouse, "piece_scans").drop("history_meta")
     with pytest.raises(ValueError, match="lacks the columns history_meta"):
