@@ -1,4 +1,8 @@
-"""Byte-level BPE: texts to token ids and back, by a file of ranks in the tiktoken format."""
+"""Byte-level BPE: texts to token ids and back, by a file of ranks in the tiktoken format.
+
+Every row is encoded by itself and whole, so repeats get the same ids and an empty table stays empty. Input columns
+named like the results are replaced, and all others pass through.
+"""
 
 import base64
 import heapq

@@ -1,4 +1,8 @@
-"""Language identification by multinomial naive Bayes over hashed character n-grams."""
+"""Language identification by multinomial naive Bayes over hashed character n-grams.
+
+Every row is judged by its whole text, so repeats get the same language and an empty table stays empty. Input columns
+named like the results are replaced, and all others pass through.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass

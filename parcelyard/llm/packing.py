@@ -3,6 +3,9 @@
 Pieces of the same length are interchangeable, so the packing is planned on the count of pieces per length. That table
 has at most ``capacity`` rows whatever the size of the corpus, and one plan covers all pieces. The plan lists runs of
 free slots for each length, and Spark numbers the pieces of a length and joins each to its slot.
+
+Every row is packed, also a repeated one or one without an id, and an empty table gives no sequences. Columns of the
+pieces pass through, except that ``sequence_id`` and ``offset`` are replaced.
 """
 
 import os

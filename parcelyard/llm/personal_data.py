@@ -2,12 +2,15 @@
 
 The field reads every token. It sees what the patterns found as one feature among others, and its skip edges carry a
 label from a clear mention, such as "Dr Rahma", to the bare repeats of that word anywhere in the same text.
+
+Every row is scanned by itself, so repeats get the same spans and an empty table stays empty. An input column named
+``spans`` is replaced, and all others pass through.
 """
 
+# Annotations stay text, because the regex module's types cannot be sent along with a task.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -127,11 +130,10 @@ def scan_personal_data(docs: DataFrame, tagger: Tagger, text: ColumnOrName = "te
     them. A token takes its likeliest label, and none on a tie. A null or empty text has no spans. Nothing is shuffled,
     and time and memory are linear in the length of a text.
     """
-    weights = docs.sparkSession.sparkContext.broadcast(tagger.field.weights)
-    kinds, field = tagger.kinds, partial(replace, replace(tagger.field, weights=None))
+    kinds, potentials = tagger.kinds, docs.sparkSession.sparkContext.broadcast(vars(tagger.field))
 
     def prepare() -> ChunkFunction:
-        own = Tagger(kinds, field(weights=weights.value))
+        own = Tagger(kinds, SkipChain(**potentials.value))
         return lambda texts: spans_array(own.scan(texts))
 
     return docs.withColumn("spans", chunked_udf(prepare, SPANS_TYPE)(whole_text(text)))

@@ -2,6 +2,9 @@
 
 A word is a run of characters other than ASCII white space. The rules hold for any language that puts spaces between
 its words, and look for junk rather than for style.
+
+Every row is judged by its whole text, so repeats get the same verdict and an empty table stays empty. Input columns
+named like the measures are replaced, and all others pass through.
 """
 
 from collections.abc import Callable, Sequence

@@ -2,6 +2,9 @@
 
 Two character Markov models, one of random strings and one of ordinary words and identifiers, are trained from labelled
 samples. A long run of key characters is a secret if the first model explains it much better than the second.
+
+Every row is scanned by itself, so repeats get the same spans and an empty table stays empty. An input column named
+``spans`` is replaced, and all others pass through.
 """
 
 import string

@@ -1,5 +1,6 @@
 """Findings in a text, as spans of code points with the end excluded."""
 
+# Annotations stay text, because the regex module's types cannot be sent along with a task.
 from __future__ import annotations
 
 from bisect import bisect_left

@@ -2,6 +2,9 @@
 
 Besides a weight per term, the model learns what pairs of terms mean together, such as an insult beside the name of a
 group when each is harmless alone. A term counts once however often it occurs, so no amount of other text dilutes it.
+
+Every row is scored by itself, so repeats get the same score and an empty table stays empty. Input columns named like
+the results are replaced, and all others pass through.
 """
 
 from collections.abc import Iterator

@@ -1,6 +1,9 @@
 """Judge URLs by block and allow lists, and the rest by association rules mined from labelled URLs.
 
 Only built-in functions and Spark's FP-growth are used, so no Python runs on executors.
+
+Every page keeps its own row, however long or frequent its URL, and an empty table gives no rules and no verdicts.
+Input columns named like the results are replaced, and all others pass through.
 """
 
 from collections.abc import Sequence
