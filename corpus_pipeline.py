@@ -2,7 +2,8 @@
 
 Junk goes first, then toxic documents, then all but one of each group of near duplicates. Secrets are redacted in what
 is left, and the result is packed. ``sf_dir`` is a folder with the Parquet tables ``documents`` and ``labels``. Every
-stage but the last returns the columns that it was given.
+stage but the last returns the columns that it was given, whatever their names. Texts are read whole, only ``doc_id``
+and ``text`` decide anything, and an empty table passes through as an empty table.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES OUTPUT
 """
