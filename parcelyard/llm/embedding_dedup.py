@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.functions.columns import ColumnOrName, column
-from parcelyard.llm.links import Forest, tiles, with_component_ids
+from parcelyard.llm.links import Forest, component_ids, tiles
 from parcelyard.operators.joins import look_up
 from parcelyard.scratch import materialize
 
@@ -62,7 +62,7 @@ def embedding_classes(
     found = materialize(found, "vector-links")
 
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-    classes = look_up(with_component_ids(nodes, found.select("node", "root")), partners, {"node": "node"})
+    classes = nodes.join(component_ids(nodes, found.select("node", "root")), "node").join(partners, "node", "left")
     component_id = F.coalesce("component_id", "vec_id")
     return look_up(rows, classes, {"content": "content"}).select(
         "vec_id",

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from parcelyard.operators.graphs import connected_components
-from parcelyard.operators.joins import look_up, summarize
+from parcelyard.operators.joins import summarize
+from parcelyard.scratch import materialize
 
 
 def tiles(members: DataFrame, block_rows: Column) -> GroupedData:
@@ -35,13 +36,15 @@ def tiles(members: DataFrame, block_rows: Column) -> GroupedData:
     )
 
 
-def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``component_id``, the least ``first_id`` among the ``node``s that two-column ``links`` connect to a row."""
-    components = connected_components(links)
-    linked = components.join(nodes.select("node", "first_id"), "node")
-    least = summarize(linked, ["component"], F.min("first_id").alias("component_id"))
-    ids = components.join(least, "component").drop("component")
-    return look_up(nodes, ids, {"node": "node"}).withColumn("component_id", F.coalesce("component_id", "first_id"))
+def component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``component_id``: the least ``first_id`` of the nodes that two-column ``links`` reach.
+
+    The result is stored. It so brings no partitioning of its own, and Spark is free to split a join to a hot node.
+    """
+    nodes, components = nodes.select("node", "first_id"), connected_components(links)
+    least = summarize(components.join(nodes, "node"), ["component"], F.min("first_id").alias("component_id"))
+    linked = components.join(least, "component").select("node", "component_id")
+    return materialize(linked.union(nodes.join(components, "node", "left_anti")), "component-ids")
 
 
 class Forest:

@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 from parcelyard.functions.columns import ColumnOrName, column
 from parcelyard.llm.batches import bounds_of, chunked_udf
 from parcelyard.llm.frames import spare_name, whole_text
-from parcelyard.llm.links import Forest, tiles, with_component_ids
+from parcelyard.llm.links import Forest, component_ids, tiles
 from parcelyard.scratch import materialize
 
 BITS = 64
@@ -73,7 +73,7 @@ class SimHash:
         doc_id, name = column(doc_id), spare_name(docs, "identity")
         identity = F.struct(doc_id.isNull().alias("is_null"), doc_id.alias("id"), F.xxhash64(text).alias("text"))
         classes = self._classes_of_fingerprints(self._stored_fingerprints(docs, identity, text))
-        keepers = classes.where("first_id = component_id").select(F.col("first_id").alias(name))
+        keepers = classes.select(F.col("component_id").alias(name)).distinct()
         once = docs.withColumn(name, identity).dropDuplicates([name])
         return once.join(keepers, name, "left_semi").drop(name)
 
@@ -125,7 +125,7 @@ class SimHash:
         links = in_tiles.select("is_pair", "left_size", "members").mapInArrow(
             partial(_link_tiles, self.max_distance), "node long, root long"
         )
-        return with_component_ids(points.drop("counts"), links)
+        return component_ids(points, links)
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
