@@ -1,20 +1,21 @@
 """Judge URLs by block and allow lists, and the rest by association rules mined from labelled URLs.
 
-Only built-in functions and Spark's FP-growth are used, so no Python runs on executors.
+Only built-in functions and Spark's pattern miners are used, so no Python runs on executors.
 
 Every page keeps its own row, however long or frequent its URL, and an empty table gives no rules and no verdicts.
 Input columns named like the results are replaced, and all others pass through.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.functions.columns import ColumnOrName, column
-from parcelyard.llm.frames import let, spare_name, whole_text
+from parcelyard.llm.frames import spare_name, whole_text
 from parcelyard.operators.joins import summarize
 from parcelyard.scratch import materialize
 
@@ -26,8 +27,10 @@ SPAM_WORDS = ("ads", "adserver", "bets", "betting", "casino", "pills", "poker",
 # Host, path, and what follows them.
 _PARTS = r"(?s)://([^/?#]*)([^?#]*)(.*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# FP-growth lists every subset of a frequent basket. A URL with more tokens therefore fills several baskets.
+# FP-growth lists every subset of a frequent basket, which is affordable up to this many tokens.
 _BASKET_TOKENS = 10
+# Keeps a share that stands for a whole number of rows from being rounded up to the next.
+_ROUND_DOWN = 1 - 1e-12
 
 
 @dataclass(frozen=True)
@@ -95,33 +98,38 @@ def mine_rules(
 ) -> DataFrame:
     """Combinations of up to ``max_tokens`` URL ``tokens`` that predict ``is_blocked``, where that is not null.
 
-    A rule's ``support`` is the share of baskets that hold its tokens and are blocked, and these must number
-    ``min_count`` or more. Its ``confidence`` is the blocked share of the baskets that hold its tokens. A rule that
-    merely adds tokens to another rule is pruned. ``key`` is the rule's rarest token, under which it is indexed.
+    A rule's ``support`` is the share of labelled URLs that hold its tokens and are blocked, and these must number
+    ``min_count`` or more. Its ``confidence`` is the blocked share of the URLs that hold its tokens. A rule that merely
+    adds tokens to another rule is pruned. ``key`` is the rule's rarest token, under which it is indexed.
+
+    The result is exact for URLs of any length. A token without support is in no rule, and one that is a rule by itself
+    is in no longer one, so only the tokens between these two kinds are combined.
     """
-    tokens = labelled.select(url_tokens(url).alias("tokens"), column(is_blocked).alias("is_blocked"))
-    label = F.when(F.col("is_blocked"), F.array(F.lit(BLOCK))).otherwise(F.array())
-    baskets = tokens.dropna().select(F.explode(let(F.col("tokens"), _baskets)).alias("basket"), label.alias("label"))
-    baskets = materialize(baskets.select(F.concat("basket", "label").alias("items")), "baskets")
-    total = baskets.count()
-    model = FPGrowth(minSupport=max(min_support, min_count / max(total, min_count)) * (1 - 1e-12)).fit(baskets)
-
-    has_label = F.array_contains("items", BLOCK)
-    combinations = (
-        model.freqItemsets.withColumn("tokens", F.sort_array(F.array_remove("items", BLOCK)))
-        .where(F.size("tokens").between(1, max_tokens) & (F.col("freq") >= min_count))
-        .groupBy("tokens")
-        .agg(F.max("freq").alias("baskets"), F.max(F.when(has_label, F.col("freq"))).alias("blocked"))
+    urls = labelled.select(url_tokens(url).alias("own"), column(is_blocked).alias("is_blocked"))
+    urls = materialize(urls.dropna(subset="is_blocked").withColumn("row", F.monotonically_increasing_id()), "urls")
+    total = urls.count()
+    least = max(math.ceil(min_support * total * _ROUND_DOWN), min_count, 1)
+    counts = F.count("*").alias("urls"), F.count_if("is_blocked").alias("blocked")
+    is_supported, confidence = F.col("blocked") >= least, F.col("blocked") / F.col("urls")
+
+    by_token = urls.select("row", "is_blocked", F.explode("own").alias("key"))
+    singles = materialize(by_token.groupBy("key").agg(*counts).where(is_supported), "url-tokens")
+    undecided = by_token.join(singles.where(confidence < min_confidence), "key", "left_semi")
+    baskets = undecided.groupBy("row", "is_blocked").agg(F.sort_array(F.collect_list("key")).alias("own"))
+    baskets = materialize(baskets.drop("row"), "baskets")
+
+    candidates = _candidates(baskets.where("is_blocked"), least, max_tokens)
+    keyed = candidates.withColumn("key", F.explode("tokens")).join(singles, "key")
+    index = materialize(keyed.groupBy("tokens").agg(F.min(F.struct("urls", "key")).key.alias("key")), "combinations")
+    counted = (
+        _matches(baskets.groupBy("own").agg(*counts), index)
+        .groupBy("tokens", "key")
+        .agg(F.sum("urls").alias("urls"), F.sum("blocked").alias("blocked"))
+        .unionByName(singles.withColumn("tokens", F.array("key")))
+        .where(is_supported & (confidence >= min_confidence))
+        .select("tokens", (F.col("blocked") / total).alias("support"), confidence.alias("confidence"), "key")
     )
-    combinations = materialize(combinations, "token-combinations")
-    support, confidence = F.col("blocked") / total, F.col("blocked") / F.col("baskets")
-    confident = combinations.select("tokens", support.alias("support"), confidence.alias("confidence"))
-    rules = _most_general(confident.where(F.col("confidence") >= min_confidence))
-
-    frequencies = combinations.where(F.size("tokens") == 1).select(F.get("tokens", 0).alias("key"), "baskets")
-    keyed = rules.withColumn("key", F.explode("tokens")).join(frequencies, "key")
-    rarest = F.min(F.struct("baskets", "key")).key
-    return materialize(keyed.groupBy(*rules.columns).agg(rarest.alias("key")), "url-rules")
+    return materialize(_most_general(materialize(counted, "confident-rules")), "url-rules")
 
 
 def judge_urls(pages: DataFrame, lists: Sequence[ListRule], mined: DataFrame, url: ColumnOrName = "url") -> DataFrame:
@@ -135,12 +143,7 @@ def judge_urls(pages: DataFrame, lists: Sequence[ListRule], mined: DataFrame, ur
     address, match = spare_name(pages, "address"), spare_name(pages, "match")
     listed = with_list_verdicts(pages.withColumn(address, whole_text(url)), lists, address)
     unlisted = listed.where(F.col("rule").isNull()).select(F.col(address).alias("url")).distinct()
-    hits = (
-        unlisted.withColumn("own", url_tokens("url"))
-        .withColumn("key", F.explode_outer("own"))
-        .join(mined, "key")
-        .where(F.forall("tokens", lambda token: F.array_contains("own", token)))
-    )
+    hits = _matches(unlisted.withColumn("own", url_tokens("url")), mined)
     best = F.max(F.struct("confidence", F.array_join("tokens", " ").alias("rule"))).alias("best")
     matches = summarize(hits, ["url"], best).select(F.struct("url", "best.*").alias(match))
     found = F.col(match)
@@ -156,9 +159,29 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
 
-def _baskets(tokens: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.size(tokens), F.lit(1)), F.lit(_BASKET_TOKENS))
-    return F.transform(starts, lambda start: F.slice(tokens, start, _BASKET_TOKENS))
+def _candidates(baskets: DataFrame, least: int, max_tokens: int) -> DataFrame:
+    """Sets of 2 to ``max_tokens`` sorted ``tokens``, among them all that ``least`` or more baskets hold.
+
+    Baskets too wide for FP-growth go to PrefixSpan, which can stop at a given size. A set that falls short of half of
+    ``least`` in the wide baskets must make up the rest in the others, so one of the two miners finds it.
+    """
+    is_wide = F.size("own") > _BASKET_TOKENS
+    narrow, wide = baskets.agg(F.count_if(~is_wide), F.count_if(is_wide)).first()
+    half = (least + 1) // 2
+    rest = least - min(wide, half - 1)
+    growth = FPGrowth(itemsCol="own", minSupport=rest / max(narrow, rest) * _ROUND_DOWN)
+    found = growth.fit(baskets.where(~is_wide)).freqItemsets.select("items")
+    if wide >= half:
+        bounded = PrefixSpan(minSupport=half / wide * _ROUND_DOWN, maxPatternLength=max_tokens)
+        sequences = baskets.where(is_wide).select(F.array("own").alias("sequence"))
+        found = found.union(bounded.findFrequentSequentialPatterns(sequences).select(F.flatten("sequence")))
+    return found.where(F.size("items").between(2, max_tokens)).select(F.sort_array("items").alias("tokens"))
+
+
+def _matches(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """Each row with every entry of ``index`` whose ``tokens`` are all among its ``own``, looked up by ``key``."""
+    suspects = rows.withColumn("key", F.explode_outer("own")).join(index, "key")
+    return suspects.where(F.forall("tokens", lambda token: F.array_contains("own", token)))
 
 
 def _most_general(rules: DataFrame) -> DataFrame:

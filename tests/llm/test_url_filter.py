@@ -59,10 +59,15 @@ def test_a_combination_blocks_where_neither_token_does_unless_a_list_decides(spa
     assert_rows(judged.select("url", "verdict", "mined_rule"), cases)
 
 
-def test_mined_rules_match_counting_all_combinations(spark):
+@pytest.mark.parametrize(
+    "letters, sizes",
+    [("abcdefgh", [4]), ("abcdefghijklmnopqrstuvwx", [6, 9, 12, 15]), ("abcdefghijklmn", [6] * 99 + [14])],
+    ids=["short", "short_and_long", "a_few_long"],
+)
+def test_mined_rules_match_counting_all_combinations(spark, letters, sizes):
     chance, seen, blocked, rows = random.Random(4), Counter(), Counter(), []
     for _ in range(400):
-        words = sorted(chance.sample("abcdefgh", 4))
+        words = sorted(chance.sample(letters, chance.choice(sizes)))
         is_blocked = chance.random() < (0.95 if {"a", "b"} <= set(words) or {"c", "d", "e"} <= set(words) else 0.2)
         rows.append(("x:///" + "/".join(words), is_blocked))
         subsets = [frozenset(f"path:{word}" for word in some) for n in (1, 2, 3) for some in combinations(words, n)]
@@ -85,6 +90,14 @@ def test_a_frequent_url_of_many_tokens_is_mined_to_its_end(spark):
     assert_rows(rules.select("key"), [(f"path:{word}",) for word in words])
 
 
+def test_tokens_at_opposite_ends_of_a_long_url_combine(spark):
+    middle = "/".join("abcdefghijklmnopqrst")
+    ends = [("free", "prize", True), ("free", "book", False), ("shop", "prize", False)]
+    rows = [(f"x://{host}/{middle}/{last}", is_blocked) for host, last, is_blocked in ends] * 5
+    rules = url_filter.mine_rules(frame(spark, LABELLED, rows), "is_blocked")
+    assert_rows(rules.drop("key"), [(["host:free", "path:prize"], 1 / 3, 1.0)])
+
+
 def test_without_labels_or_pages_there_are_no_rules_or_verdicts(spark):
     nothing = frame(spark, LABELLED, [])
     assert url_filter.judge_urls(nothing, [], url_filter.mine_rules(nothing, "is_blocked")).collect() == []
