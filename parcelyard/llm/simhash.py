@@ -31,20 +31,23 @@ HASH_SEED = 42
 
 # About this many pairs can be compared in a task for what it costs to shuffle a point into one more grid.
 _PAIRS_PER_SHUFFLED_ROW = 16
+# What a row takes in the hash table of a join, besides its id.
+_ENTRY_BYTES = 128
 
 
 @dataclass(frozen=True)
 class SimHash:
     """Fingerprints of shingles of ``shingle_words`` words, linked if they differ in ``max_distance`` bits or fewer.
 
-    ``segment_bits`` and ``block_rows`` affect only the work. Counts over wider segments crowd around their mean and
-    tell fewer fingerprints apart; ``block_rows`` is the side of a tile.
+    The other settings affect only the work. Counts over wider segments crowd around their mean and tell fewer
+    fingerprints apart, ``block_rows`` is the side of a tile, and ``broadcast_bytes`` bounds a broadcast list of ids.
     """
 
     shingle_words: int = 3
     max_distance: int = 2
     segment_bits: int = 2
     block_rows: int = 2048
+    broadcast_bytes: int = 64 << 20
 
     def __post_init__(self) -> None:
         if self.segment_bits not in (2, 4, 8, 16) or not 0 <= self.max_distance < BITS // self.segment_bits:
@@ -69,13 +72,28 @@ class SimHash:
         return classes.select("doc_id", F.col("node").alias("fingerprint"), "component_id")
 
     def deduplicate(self, docs: DataFrame, doc_id: ColumnOrName = "doc_id", text: ColumnOrName = "text") -> DataFrame:
-        """Exactly one row of each class, with all its columns: one that has the least id, with null as the greatest."""
+        """Exactly one row of each class, with all its columns: one that has the least id, with null as the greatest.
+
+        Which rows go is settled on ids. Texts stay where they are while that list fits ``broadcast_bytes``, and are
+        shuffled once if it does not. Only rows that repeat in both id and text need to be grouped.
+        """
         doc_id, name = column(doc_id), spare_name(docs, "identity")
         identity = F.struct(doc_id.isNull().alias("is_null"), doc_id.alias("id"), F.xxhash64(text).alias("text"))
-        classes = self._classes_of_fingerprints(self._stored_fingerprints(docs, identity, text))
-        keepers = classes.select(F.col("component_id").alias(name)).distinct()
-        once = docs.withColumn(name, identity).dropDuplicates([name])
-        return once.join(keepers, name, "left_semi").drop(name)
+        fingerprints = self._stored_fingerprints(docs, identity, text)
+        keepers = self._classes_of_fingerprints(fingerprints).select("component_id", F.lit(True))
+        fates = (
+            fingerprints.select(F.col("doc_id").alias(name), F.lit(False).alias("is_keeper"))
+            .union(keepers)
+            .groupBy(name)
+            .agg(F.max("is_keeper").alias("stays"), F.count_if(~F.col("is_keeper")).alias("copies"))
+        )
+        surplus = materialize(fates.where("NOT stays OR copies > 1"), "surplus")
+
+        rows, repeated = docs.withColumn(name, identity), surplus.where("stays").select(name)
+        kept = rows.join(self._broadcast_if_small(surplus.select(name)), name, "left_anti")
+        if not repeated.isEmpty():
+            kept = kept.union(rows.join(self._broadcast_if_small(repeated), name, "left_semi").dropDuplicates([name]))
+        return kept.drop(name)
 
     def embedding(self, fingerprint: Column) -> Column:
         """The bit count of each segment, written in unary in that segment's place.
@@ -109,6 +127,11 @@ class SimHash:
         ]
         return np.array(masks, np.uint64).view(np.int64).tolist()
 
+    def _broadcast_if_small(self, identities: DataFrame) -> DataFrame:
+        entry = F.octet_length(identities[0].cast("string")) + _ENTRY_BYTES
+        (size,) = identities.agg(F.sum(entry)).first()
+        return F.broadcast(identities) if (size or 0) <= self.broadcast_bytes else identities
+
     def _stored_fingerprints(self, docs: DataFrame, doc_id: Column, text: ColumnOrName) -> DataFrame:
         return materialize(docs.select(doc_id.alias("doc_id"), self.fingerprint(text).alias("node")), "fingerprints")
 

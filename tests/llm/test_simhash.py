@@ -78,11 +78,15 @@ def test_for_any_two_bits_some_grid_is_blind_to_both(points):
     assert all(any(not mask & (1 << a | 1 << b) for mask in masks) for a, b in combinations(range(64), 2))
 
 
-def test_one_row_of_each_class_stays_whatever_the_ids(spark):
+@pytest.mark.parametrize("broadcast_bytes, join", [(1 << 20, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_one_row_of_each_class_stays_whatever_the_ids(spark, configure, capsys, broadcast_bytes, join):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     first, second, third = (prose(200, seed) for seed in range(3))
     rows = [(5, first), (5, first), (7, first.upper()), (None, first), (5, second), (None, third), (None, third)]
     docs = with_clashes(frame(spark, "doc_id long, text string", [*rows, (8, None), (9, "")]))
-    kept = SimHash().deduplicate(docs)
+    kept = SimHash(broadcast_bytes=broadcast_bytes).deduplicate(docs)
+    kept.explain()
+    assert set(re.findall(r"\w+Join", capsys.readouterr().out)) == {join}
     assert kept.columns == ["doc_id", "text", *CLASHING]
     assert_rows(kept.select("doc_id", "text"), [(5, first), (5, second), (None, third), (8, None)])
     assert_rows(SimHash().classes(docs).select("component_id"), [(5,)] * 5 + [(None,)] * 2 + [(8,)] * 2)
