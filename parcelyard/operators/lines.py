@@ -41,6 +41,11 @@ def join_lines(lines: DataFrame, long_files: list[str]) -> DataFrame:
     return records.select(*place, _without_carriage_return(F.coalesce("record", "line")).alias("line"))
 
 
+def lines_as_records(lines: DataFrame) -> DataFrame:
+    """What ``join_lines`` gives if no line opens a record of several, without its window and joins."""
+    return lines.select("file_path", "line_no", _without_carriage_return(F.col("line")).alias("line"))
+
+
 def _without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from parcelyard.filesystem import FileSystem, literal_path
 from parcelyard.functions.delimited import Dialect
-from parcelyard.operators.lines import join_lines, quote_role
+from parcelyard.operators.lines import join_lines, lines_as_records, quote_role
 from parcelyard.operators.records import parse_by_position
 from parcelyard.operators.timeline import busy_keys
 from parcelyard.scratch import materialize
@@ -75,12 +75,19 @@ def read_records(
     described = {"position": F.monotonically_increasing_id(), "role": quote_role(F.col("line"), dialect)}
     lines = materialize(lines.withColumns(described), "lines")
 
-    splits = lines.groupBy("file_path", "split").agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+    splits = lines.groupBy("file_path", "split").agg(
+        F.count("*").alias("lines"),
+        F.max("position").alias("last"),
+        F.count("role").alias("marks"),
+        F.max("role.opens").alias("opens"),
+    )
     through = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
     splits = materialize(splits.withColumn("shift", through - F.col("last")), "splits")
     line_no = (F.col("position") + F.col("shift")).alias("line_no")
     numbered = lines.join(splits, ["file_path", "split"]).select("file_path", line_no, "line", "role")
-    return join_lines(numbered, busy_keys(splits, "file_path", "lines"))
+    if splits.where("opens").count() == 0:
+        return lines_as_records(numbered)
+    return join_lines(numbered, busy_keys(splits, "file_path", "marks"))
 
 
 def read_export(spark: SparkSession, path: str, columns: Mapping[str, str], dialect: Dialect) -> DataFrame:

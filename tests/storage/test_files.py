@@ -156,3 +156,15 @@ def test_records_meet_their_own_header_in_every_block_of_a_file(spark, monkeypat
     values = records.accepted(parsed).select(F.get("values", 0), F.get("values", 1))
     assert_rows(values, [("2", "1"), (None, "3"), ("8", "7"), ("9", None)])
     assert_rows(records.rejected(parsed), [("a", 4, "too_many_fields", "4,5,6"), ("headless", 2, "no_header", "1,2")])
+
+
+def test_a_file_of_single_lines_reads_the_same_beside_a_record_of_several(spark, tmp_path):
+    (tmp_path / "plain.csv").write_bytes(b'a;b\r\n"x;y";1\r\n\r\n5 inch";2')
+    plain = [("plain.csv", number, line) for number, line in enumerate(["a;b", '"x;y";1', "", '5 inch";2'], start=1)]
+    alone = read_records(spark, str(tmp_path), None, SEMICOLON)
+    assert_rows(alone, plain)
+    assert not any("joined-lines" in file for file in alone.inputFiles())
+
+    (tmp_path / "broken.csv").write_bytes(b'a;b\n"x\ny";1\n')
+    broken = [("broken.csv", 1, "a;b"), ("broken.csv", 2, '"x\ny";1')]
+    assert_rows(read_records(spark, str(tmp_path), None, SEMICOLON), plain + broken)
