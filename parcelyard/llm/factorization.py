@@ -1,4 +1,4 @@
-"""A second-order factorization machine (Rendle, 2010) for sparse binary features and a binary label."""
+"""A second-order factorization machine (Rendle, 2010) for sparse features and a binary label."""
 
 from dataclasses import dataclass
 
@@ -11,7 +11,8 @@ from parcelyard.llm.batches import bounds_of, sum_within
 class FactorizationMachine:
     """The logit of a row is ``bias``, plus its features' ``weights``, plus the products of their ``factors`` in pairs.
 
-    Rows are given as one array of ``features`` and the ``bounds`` of the rows within it.
+    Rows are given as one array of ``features`` and the ``bounds`` of the rows within it. A feature that a row lists
+    twice counts twice, and forms a pair with itself.
     """
 
     bias: float

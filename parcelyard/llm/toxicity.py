@@ -1,13 +1,14 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
 Besides a weight per term, the model learns what pairs of terms mean together, such as an insult beside the name of a
-group when each is harmless alone. A term counts once however often it occurs, so no amount of other text dilutes it.
+group when each is harmless alone. Terms are words and their stems, so a form of an insult that no label has shown is
+still known by its stem. A word counts once however often it occurs, and a stem once for each of up to three words that
+have it. Counts are not divided by the length of a text, so an insult weighs as much in a long text as in a short one.
 
 Every row is scored by itself, so repeats get the same score and an empty table stays empty. Input columns named like
 the results are replaced, and all others pass through.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,17 +18,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.functions.columns import ColumnOrName
-from parcelyard.llm.batches import bounds_of
+from parcelyard.llm.batches import ChunkFunction, bounds_of, chunked_udf
 from parcelyard.llm.factorization import FactorizationMachine, Training
 from parcelyard.llm.frames import whole_text
+from parcelyard.llm.terms import hashed_terms
 from parcelyard.scratch import materialize
 
 THRESHOLD = 0.7
 
 # Among many terms, some reach a G statistic of about 10 by chance. The prior of a weight is narrow up to there and then
 # widens, which keeps the thousands of harmless terms of a long text from adding up to a verdict.
-_CHANCE_EVIDENCE, _MAX_WEIGHT_SPREAD, _FACTOR_SPREAD = 10.0, 10.0, 0.3
-_ROWS_AT_A_TIME = 512
+_CHANCE_EVIDENCE, _MAX_WEIGHT_SPREAD, _FACTOR_SPREAD = 10.0, 10.0, 0.2
+_SATURATION = 3
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,12 +40,6 @@ class ToxicityModel:
     machine: FactorizationMachine
 
 
-def hashed_terms(text: ColumnOrName) -> Column:
-    """The 64-bit hashes of the different runs of letters and digits in the lower-cased text."""
-    terms = F.regexp_extract_all(F.lower(whole_text(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.array_distinct(F.transform(terms, lambda term: F.xxhash64(term)))
-
-
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -57,28 +53,29 @@ def fit_toxicity(
     id. Spark picks ``max_terms`` terms: those that tell most about the label, and frequent ones, which may tell more in
     pairs. Only these reach the optimizer, so the two bounds limit its input whatever the length of the texts.
 
-    Null ids and labels are ignored. Documents with the same id or the same terms count once, as toxic if any label says
+    Null ids and labels are ignored. Documents with the same id or the same text count once, as toxic if any label says
     so. Without any labelled document, every score is 0.5.
     """
     examples = materialize(_examples(docs, labels, max_rows_per_class), "toxicity-examples")
     sizes = dict(examples.groupBy("toxic").count().collect())
-    counts = examples.select(F.explode("terms").alias("term"), "toxic").groupBy("term")
+    own_terms = chunked_udf(lambda: hashed_terms, "array<long>")(F.col("text"))
+    counts = examples.select(F.explode_outer(F.array_distinct(own_terms)).alias("term"), "toxic").groupBy("term")
     counts = counts.agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
     chosen = (
-        counts.withColumn("evidence", _evidence(sizes.get(True, 0), sizes.get(False, 0)))
+        counts.dropna(subset="term")
+        .withColumn("evidence", _evidence(sizes.get(True, 0), sizes.get(False, 0)))
         .orderBy((F.col("evidence") + F.sqrt(F.col("in_toxic") + F.col("in_clean")) / 2).desc(), "term")
         .limit(max_terms)
         .toArrow()
     )
     terms, evidence = chosen["term"].to_numpy(), chosen["evidence"].to_numpy()
 
-    @F.arrow_udf("array<int>")
-    def known(own: pa.Array) -> pa.Array:
-        features, bounds = _features(own, terms)
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), features)
+    def known(texts: pa.Array) -> pa.Array:
+        features, bounds = _features(texts, terms)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), features.astype(np.int32))
 
-    rows = examples.select(F.xxhash64("terms").alias("order"), known("terms").alias("features"), "toxic").toArrow()
-    rows = rows.sort_by("order")
+    own_features = chunked_udf(lambda: known, "array<int>")(F.col("text")).alias("features")
+    rows = examples.select(F.xxhash64("text").alias("order"), own_features, "toxic").toArrow().sort_by("order")
     features = rows["features"].combine_chunks()
     bounds = bounds_of(features.value_lengths().to_numpy())
     spreads = np.minimum((evidence / _CHANCE_EVIDENCE) ** 2, _MAX_WEIGHT_SPREAD)
@@ -107,19 +104,16 @@ def keep_clean(
 def _score(spark: SparkSession, model: ToxicityModel, text: ColumnOrName) -> Column:
     shared = spark.sparkContext.broadcast((model.terms, vars(model.machine)))
 
-    @F.arrow_udf("double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def prepare() -> ChunkFunction:
         terms, parameters = shared.value
         machine = FactorizationMachine(**parameters)
-        for batch in batches:
-            for first in range(0, len(batch), _ROWS_AT_A_TIME):
-                yield pa.array(machine.probabilities(*_features(batch.slice(first, _ROWS_AT_A_TIME), terms)))
+        return lambda texts: pa.array(machine.probabilities(*_features(texts, terms)))
 
-    return score(hashed_terms(text))
+    return chunked_udf(prepare, "double")(whole_text(text))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_rows_per_class: int) -> DataFrame:
-    """The sample is drawn on ids, so that only its own texts are split into terms and no text is shuffled."""
+    """The sample is drawn on ids, so that no text outside it is shuffled."""
     verdicts = labels.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     verdicts = verdicts.join(docs.select("doc_id").distinct(), "doc_id")
     toxic, clean = (
@@ -130,8 +124,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows_per_class: int) -> Da
         docs.select("doc_id", "text")
         .join(F.broadcast(toxic.union(clean)), "doc_id")
         .groupBy("doc_id", "toxic")
-        .agg(F.max(hashed_terms("text")).alias("terms"))
-        .groupBy("terms")
+        .agg(F.max(whole_text("text")).alias("text"))
+        .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
     )
 
@@ -149,8 +143,11 @@ def _evidence(toxic: int, clean: int) -> Column:
     return 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells)
 
 
-def _features(own_terms: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions in ``terms`` of each row's known terms, and the bounds of the rows among them."""
-    positions = pc.index_in(own_terms.flatten(), pa.array(terms))
-    known = np.flatnonzero(positions.is_valid())
-    return positions.drop_null().to_numpy(), np.searchsorted(known, bounds_of(own_terms.value_lengths().to_numpy()))
+def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions in ``terms`` of each text's known terms, as often as they count, and the bounds of the texts."""
+    own = hashed_terms(texts)
+    positions = pc.index_in(own.flatten(), pa.array(terms))
+    rows = own.value_parent_indices().filter(positions.is_valid()).to_numpy()
+    cells, counts = np.unique(rows << 32 | positions.drop_null().to_numpy(), return_counts=True)
+    rows, features = np.divmod(np.repeat(cells, np.minimum(counts, _SATURATION)), 1 << 32)
+    return features, np.searchsorted(rows, np.arange(len(texts) + 1))

@@ -3,11 +3,15 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from parcelyard.llm import queries, toxicity
 from parcelyard.llm.factorization import FactorizationMachine
+from parcelyard.llm.terms import STEM_LENGTHS, hashed_terms
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, frame, in_id_order, prose
 from tests.support import sample_warehouse
 
@@ -36,6 +40,28 @@ def test_the_linear_time_form_equals_the_sum_over_pairs():
     assert found == pytest.approx([plain(row) for row in ([], [0, 2, 5], [1], [])])
 
 
+def test_hashes_stand_one_to_one_for_words_and_stems():
+    texts = pa.array([text or "" for text in ODD_TEXTS] + ["Walk, walked; WALKING walked klaw", ""] + ["ax bx"] * 120)
+    pairs = set()
+    for text, hashes in zip(pc.utf8_lower(texts).to_pylist(), hashed_terms(texts).to_pylist(), strict=True):
+        spelled = []
+        for word in dict.fromkeys(regex.findall(r"[\p{L}\p{M}\p{N}]+", text)):
+            spelled += [word, *(f"{word[:length]}-" for length in STEM_LENGTHS if length < len(word))]
+        pairs.update(zip(spelled, hashes, strict=True))
+    assert len(pairs) == len({term for term, _ in pairs}) == len({number for _, number in pairs})
+    assert hashed_terms(pa.array(["", "?!"])).to_pylist() == [[], []]
+
+
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
+    # The insult and its forms are made up.
+    toxic = [f"{prose(30, seed)} blorgfac{('e', 'es', 'ed')[seed % 3]}" for seed in range(45)]
+    clean = [prose(30, seed) for seed in range(45, 200)]
+    labels = frame(spark, LABELS, enumerate([1] * len(toxic) + [0] * len(clean)))
+    fitted = toxicity.fit_toxicity(documents(spark, toxic + clean), labels)
+    unseen = documents(spark, [f"{prose(30, 999)} {word}" for word in ("blorgfacing", "blossom")])
+    assert in_id_order(toxicity.score_toxicity(unseen, fitted), "predicted") == [1, 0]
+
+
 def test_pairs_are_learned_where_single_terms_say_nothing(spark, model):
     docs = documents(spark, [f"{prose(5, 9999)} {phrase.upper()}!" for phrase in PHRASES])
     assert in_id_order(toxicity.score_toxicity(docs, model), "predicted") == list(PHRASES.values())
