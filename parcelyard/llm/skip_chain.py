@@ -2,6 +2,11 @@
 
 Tokens form a chain within their text, and skip edges join distant tokens that look alike. All chain edges share one
 table of potentials and all skip edges another. Label 0 means that a token is not part of any entity.
+
+The skip edges of a word all meet in its hub, the clearest mention: the one that its own context makes likeliest an
+entity or, if it makes none of them an entity, least likely. Every other mention hears the hub, and the hub hears the
+next clearest. For two mentions that is plain belief propagation. For more it takes the strongest evidence in place of
+the product, so a clear mention tells the last repeat as much as the first, and no number of bare repeats outvotes it.
 """
 
 from collections.abc import Iterable
@@ -11,14 +16,18 @@ import numpy as np
 
 # With these limits on log-potentials, no product of messages leaves the range of single precision.
 _LEAST_SCORE, _GREATEST_COUPLING = -25.0, 6.0
+# A message has settled when no entry changes by more than this share.
+_TOLERANCE = 1e-5
+# Messages can swing for ever around a loop, so one that keeps changing takes ever smaller steps.
+_UPDATES_PER_HALVING = 8
 
 
 @dataclass(frozen=True, eq=False)
 class Graph:
     """Tokens of whole texts: their hashed ``features`` (one row per template) and the edges between them.
 
-    ``chained`` says for each token but the last whether the next one is in the same text. Skip edges run from
-    ``earlier`` to ``later``; a token occurs at most once in each.
+    ``chained`` says for each token but the last whether the next one is in the same text. Each token in ``later``
+    repeats the word of the one in ``earlier``; a token occurs at most once in each.
     """
 
     features: np.ndarray
@@ -33,6 +42,7 @@ class Beliefs:
 
     marginals: np.ndarray
     chain_ends: tuple[np.ndarray, np.ndarray]
+    skip_edges: tuple[np.ndarray, np.ndarray]
     skip_ends: tuple[np.ndarray, np.ndarray]
 
 
@@ -40,42 +50,52 @@ class Beliefs:
 class SkipChain:
     """Log-potentials: ``weights`` by feature and label, ``chain`` and ``skip`` by first and second label.
 
-    Messages are passed along all edges at once for ``sweeps`` times, so evidence travels that many edges. The fixed
-    number makes the result for a text independent of the texts that are processed with it.
+    Messages are passed until they stop changing, however far that takes them. Each one stops by itself, so the result
+    for a text is independent of the texts that are processed with it.
     """
 
     weights: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
-    sweeps: int = 6
 
     def beliefs(self, graph: Graph) -> Beliefs:
         scores = np.ascontiguousarray(sum(self.weights.take(features, axis=0) for features in graph.features).T)
         local = np.exp(np.maximum(scores - scores.max(axis=0), _LEAST_SCORE))
-        chain, skip, breaks = np.exp(self.chain), np.exp(self.skip), np.flatnonzero(~graph.chained)
-        from_left, from_right = np.ones_like(local), np.ones_like(local)
-        from_earlier = from_later = np.ones_like(local[:, graph.later])
-
-        def current() -> Beliefs:
-            own = local.copy()
-            own[:, graph.later] *= from_earlier
-            own[:, graph.earlier] *= from_later
-            rightward, leftward = own * from_left, own * from_right
-            whole = rightward * from_right
-            skip_ends = whole[:, graph.earlier] / from_later, whole[:, graph.later] / from_earlier
-            return Beliefs(whole, (rightward[:, :-1], leftward[:, 1:]), skip_ends)
-
-        for _ in range(self.sweeps):
-            state = current()
-            from_left[:, 1:], from_right[:, :-1] = _messages(chain, *state.chain_ends)
-            from_left[:, breaks + 1] = from_right[:, breaks] = 1
-            from_earlier, from_later = _messages(skip, *state.skip_ends)
-        state = current()
-        return Beliefs(_normalized(state.marginals), state.chain_ends, state.skip_ends)
+        chain, skip = np.exp(self.chain), np.exp(self.skip)
+        has_next, has_previous = np.append(graph.chained, False), np.append(False, graph.chained)
+        own, from_left, from_right = local.copy(), np.ones_like(local), np.ones_like(local)
+        mentions, words = _repeated(graph)
+        from_partner, updates = np.ones_like(local[:, mentions]), np.zeros(len(mentions), np.float32)
+
+        senders = np.arange(local.shape[1])
+        while True:
+            _pass_along(chain.T, own, from_left, senders, has_next, 1)
+            _pass_along(chain, own, from_right, senders, has_previous, -1)
+            in_context = _normalized(local[:, mentions] * from_left[:, mentions] * from_right[:, mentions])
+            partners, spokes = _partners(in_context, words)
+            heard = in_context[:, partners]
+            wanted = _normalized(np.where(mentions[partners] < mentions, skip.T @ heard, skip @ heard))
+            change = np.log(wanted / from_partner) * 0.5 ** (updates // _UPDATES_PER_HALVING)
+            moves = np.abs(change).max(axis=0) > _TOLERANCE
+            if not moves.any():
+                break
+            updates += moves
+            from_partner[:, moves] *= np.exp(change[:, moves])
+            senders = mentions[moves]
+            own[:, senders] = local[:, senders] * from_partner[:, moves]
+
+        rightward, leftward = own * from_left, own * from_right
+        first, second = np.sort([spokes, partners[spokes]], axis=0)
+        return Beliefs(
+            _normalized(rightward * from_right),
+            (rightward[:, :-1], leftward[:, 1:]),
+            (mentions[first], mentions[second]),
+            (in_context[:, first], in_context[:, second]),
+        )
 
     def fitted(self, batches: Iterable[tuple[Graph, np.ndarray]], step_size: float = 0.5) -> "SkipChain":
         """This model after one AdaGrad step on each graph and its labels, with beliefs in place of exact marginals."""
-        model = SkipChain(self.weights.copy(), self.chain.copy(), self.skip.copy(), self.sweeps)
+        model = SkipChain(self.weights.copy(), self.chain.copy(), self.skip.copy())
         tables = model.weights, model.chain, model.skip
         squares = [np.ones_like(table) for table in tables]
         for graph, labels in batches:
@@ -96,7 +116,8 @@ class SkipChain:
         left = np.flatnonzero(graph.chained)
         chain_ends = (end[:, left] for end in state.chain_ends)
         chain = truth[:, left] @ truth[:, left + 1].T - _expected_pairs(np.exp(self.chain), *chain_ends)
-        skip = truth[:, graph.earlier] @ truth[:, graph.later].T - _expected_pairs(np.exp(self.skip), *state.skip_ends)
+        earlier, later = state.skip_edges
+        skip = truth[:, earlier] @ truth[:, later].T - _expected_pairs(np.exp(self.skip), *state.skip_ends)
         return weights, chain, skip
 
 
@@ -104,9 +125,36 @@ def _normalized(columns: np.ndarray) -> np.ndarray:
     return columns / columns.sum(axis=0)
 
 
-def _messages(potentials: np.ndarray, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What each edge tells its second end, and what it tells its first."""
-    return _normalized(potentials.T @ first), _normalized(potentials @ second)
+def _pass_along(
+    potentials: np.ndarray, own: np.ndarray, messages: np.ndarray, senders: np.ndarray, goes_on: np.ndarray, step: int
+) -> None:
+    """Update ``messages`` along the chain in one direction, from ``senders`` on and for as long as they change."""
+    while len(senders := senders[goes_on[senders]]):
+        sent = _normalized(potentials @ (own.take(senders, axis=1) * messages.take(senders, axis=1)))
+        receivers = senders + step
+        senders = receivers[np.abs(sent / messages.take(receivers, axis=1) - 1).max(axis=0) > _TOLERANCE]
+        messages[:, receivers] = sent
+
+
+def _repeated(graph: Graph) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens whose word is repeated, and for each a number that it shares with just its repeats."""
+    mentions = np.union1d(graph.earlier, graph.later)
+    words = np.arange(len(mentions))
+    words[mentions.searchsorted(graph.later)] = mentions.searchsorted(graph.earlier)
+    while (words != words[words]).any():
+        words = words[words]
+    return mentions, words
+
+
+def _partners(in_context: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each mention, the clearest other one of its word; and the mentions that are no hub."""
+    odds = in_context[1:].sum(axis=0) / in_context[0]
+    is_known = np.isin(words, words[odds > 1])
+    ranked = np.lexsort([np.where(is_known, -odds, odds), words])
+    is_hub = np.diff(words[ranked], prepend=-1) != 0
+    partners = np.empty_like(ranked)
+    partners[ranked] = ranked[np.flatnonzero(is_hub)[is_hub.cumsum() - 1] + is_hub]
+    return partners, ranked[~is_hub]
 
 
 def _expected_pairs(potentials: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -72,8 +72,8 @@ class Tokens:
     def graph(self, marks: np.ndarray) -> Graph:
         """The random field over these tokens. ``marks`` holds a small number per token for what is already known of it.
 
-        A token that is more than a lower-case word has a skip edge to the last such token with the same word. Repeats
-        so form a chain of their own, and a word that occurs n times costs n edges rather than n².
+        A token that is more than a lower-case word is linked to the last such token with the same word. The field ties
+        all tokens so linked to one of them, so a word that occurs n times costs n skip edges rather than n².
         """
         chained = self._texts[1:] == self._texts[:-1]
 

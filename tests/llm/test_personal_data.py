@@ -101,6 +101,38 @@ def test_skip_edges_carry_a_name_to_its_bare_mention_in_unseen_texts(tagger):
     assert right(replace(tagger, field=replace(tagger.field, skip=0 * tagger.field.skip))) <= 50
 
 
+@pytest.mark.parametrize("repeats, place", [(50, 0), (50, 25), (50, 50), (2000, 0)])
+def test_one_clear_mention_decides_all_bare_repeats(tagger, repeats, place):
+    bare = [f"{prose(8, seed)} then Rahma was named and" for seed in range(repeats)]
+
+    def found(clear):
+        text = " ".join([*bare[:place], clear, *bare[place:]])
+        return sum(text[span.start : span.end] == "Rahma" for span in tagger.scan(pa.array([text]))[0])
+
+    assert found("we met Dr Rahma near Bogor today") == repeats + 1
+    assert found("we met Dr Sari near Rahma today") == 0
+
+
+@pytest.mark.parametrize("place", [0, 25, 50])
+def test_far_repeats_get_the_same_evidence_as_near_ones(place):
+    weights, skip = np.float32([[0, -4], [0, 20]]), np.float32([[0, -3], [-3, 3]])
+    field, tokens = SkipChain(weights, 0 * skip, skip), np.arange(51)
+
+    def chances(is_clear):
+        graph = Graph(is_clear[None].astype(int), np.zeros(50, bool), tokens[:-1], tokens[1:])
+        return field.beliefs(graph).marginals[1]
+
+    assert np.delete(chances(tokens == place), place) == pytest.approx(1 / (1 + np.exp(-2)), abs=1e-4)
+    assert chances(tokens < 0).max() < 0.01
+
+
+def test_messages_run_the_whole_length_of_a_text():
+    weights, chain, none = np.float32([[0, 0], [0, 20]]), np.float32([[3, -3], [-3, 3]]), np.zeros(0, int)
+    graph = Graph(np.array([[1] + [0] * 99]), np.ones(99, bool), none, none)
+    exact = (1 + np.tanh(3) ** np.arange(100)) / 2
+    assert SkipChain(weights, chain, 0 * chain).beliefs(graph).marginals[1] == pytest.approx(exact, abs=1e-4)
+
+
 def test_the_field_finds_a_phone_number_that_the_pattern_misses(tagger):
     assert tagger.scan(pa.array(["call (555) 010-9876 now"])) == [[("phone", 6, 19, False)]]
 
