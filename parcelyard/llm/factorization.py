@@ -21,10 +21,7 @@ class FactorizationMachine:
 
     def probabilities(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Takes linear time: the sum over all pairs is half of the square of the sum less the sum of the squares."""
-        own = self.factors[:, features]
-        pairs = (sum_within(own, bounds) ** 2 - sum_within(own**2, bounds)).sum(axis=0) / 2
-        logits = self.bias + sum_within(self.weights[features], bounds) + pairs
-        return (1 + np.tanh(logits / 2)) / 2
+        return _forward(self, features, bounds)[0]
 
 
 @dataclass(frozen=True)
@@ -38,12 +35,17 @@ class Training:
     seed: int = 0
 
     def fit(
-        self, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, spreads: np.ndarray, factor_spread: float
+        self,
+        features: np.ndarray,
+        bounds: np.ndarray,
+        labels: np.ndarray,
+        spreads: np.ndarray,
+        factor_spreads: np.ndarray,
     ) -> FactorizationMachine:
-        """``spreads``, one per feature, and ``factor_spread`` are the standard deviations of Gaussian priors."""
+        """``spreads`` and ``factor_spreads``, one per feature, are the standard deviations of Gaussian priors."""
         random, rows, width = np.random.default_rng(self.seed), len(labels), len(spreads)
         # The parameters are kept in units of their priors: the weights, then the factors, then the bias.
-        units = np.concatenate([spreads, np.full(self.rank * width, factor_spread), [5.0]])
+        units = np.concatenate([spreads, np.tile(factor_spreads, self.rank), [5.0]])
         values = np.concatenate([np.zeros(width), random.normal(0, 0.3, self.rank * width), [0.0]])
         drift, noise = np.zeros_like(values), np.zeros_like(values)
 
@@ -68,12 +70,19 @@ def _take_rows(features: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tu
     return features[np.arange(taken[-1]) + np.repeat(bounds[rows] - taken[:-1], sizes)], taken
 
 
+def _forward(machine: FactorizationMachine, features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of each row, and the sums of its factors."""
+    sums = np.array([sum_within(factor.take(features), bounds) for factor in machine.factors])
+    alone = machine.weights - (machine.factors**2).sum(axis=0) / 2
+    logits = machine.bias + sum_within(alone.take(features), bounds) + (sums**2).sum(axis=0) / 2
+    return (1 + np.tanh(logits / 2)) / 2, sums
+
+
 def _gradient(
     machine: FactorizationMachine, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray
 ) -> np.ndarray:
-    errors = machine.probabilities(features, bounds) - labels
-    sizes, own = np.diff(bounds), machine.factors[:, features]
-    of_feature = np.repeat(errors, sizes)
-    others = np.repeat(sum_within(own, bounds), sizes, axis=1) - own
-    slopes = [np.bincount(features, terms, len(machine.weights)) for terms in (of_feature, *(of_feature * others))]
-    return np.concatenate([*slopes, [errors.sum()]])
+    features, sizes, width = features.astype(np.intp), np.diff(bounds), len(machine.weights)
+    probabilities, sums = _forward(machine, features, bounds)
+    errors = probabilities - labels
+    weights, *factors = (np.bincount(features, np.repeat(terms, sizes), width) for terms in (errors, *(errors * sums)))
+    return np.concatenate([weights, *(factors - machine.factors * weights), [errors.sum()]])

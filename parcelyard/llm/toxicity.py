@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.functions.columns import ColumnOrName
-from parcelyard.llm.batches import ChunkFunction, bounds_of, chunked_udf
+from parcelyard.llm.batches import ChunkFunction, chunked_udf, cut_bytes, flat_bytes
 from parcelyard.llm.factorization import FactorizationMachine, Training
 from parcelyard.llm.frames import whole_text
 from parcelyard.llm.terms import hashed_terms
@@ -30,11 +30,12 @@ THRESHOLD = 0.7
 # widens, which keeps the thousands of harmless terms of a long text from adding up to a verdict.
 _CHANCE_EVIDENCE, _MAX_WEIGHT_SPREAD, _FACTOR_SPREAD = 10.0, 10.0, 0.2
 _SATURATION = 3
+_BUCKETS = 1 << 15
 
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """The hashed ``terms`` that the model knows, in the order of the machine's features."""
+    """The machine's features are the hashed ``terms``, in order, and then the buckets that all other terms share."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -50,8 +51,8 @@ def fit_toxicity(
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
     The model is fitted to at most ``max_rows_per_class`` toxic and as many clean documents, chosen by a hash of their
-    id. Spark picks ``max_terms`` terms: those that tell most about the label, and frequent ones, which may tell more in
-    pairs. Only these reach the optimizer, so the two bounds limit its input whatever the length of the texts.
+    id. Every term has a weight and a factor. The ``max_terms`` most telling and frequent ones have their own, so that
+    no harmless word is mistaken for them; all others are hashed into a fixed number of buckets.
 
     Null ids and labels are ignored. Documents with the same id or the same text count once, as toxic if any label says
     so. Without any labelled document, every score is 0.5.
@@ -61,25 +62,32 @@ def fit_toxicity(
     own_terms = chunked_udf(lambda: hashed_terms, "array<long>")(F.col("text"))
     counts = examples.select(F.explode_outer(F.array_distinct(own_terms)).alias("term"), "toxic").groupBy("term")
     counts = counts.agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
-    chosen = (
-        counts.dropna(subset="term")
-        .withColumn("evidence", _evidence(sizes.get(True, 0), sizes.get(False, 0)))
-        .orderBy((F.col("evidence") + F.sqrt(F.col("in_toxic") + F.col("in_clean")) / 2).desc(), "term")
-        .limit(max_terms)
+    holders = (F.col("in_toxic") + F.col("in_clean")).alias("holders")
+    evidence = _evidence(sizes.get(True, 0), sizes.get(False, 0)).alias("evidence")
+    counts = materialize(counts.dropna(subset="term").select("term", holders, evidence), "toxicity-terms")
+    chosen = counts.orderBy((F.col("evidence") + F.sqrt("holders") / 2).desc(), "term").limit(max_terms)
+    own = chosen.toArrow()
+    terms = own["term"].to_numpy()
+    # A bucket takes its priors from its most frequent term.
+    buckets = (
+        counts.join(F.broadcast(chosen), "term", "left_anti")
+        .groupBy(F.pmod("term", F.lit(_BUCKETS)).alias("bucket"))
+        .agg(F.max(F.struct("holders", "evidence")).alias("first"))
+        .select("bucket", "first.*")
         .toArrow()
     )
-    terms, evidence = chosen["term"].to_numpy(), chosen["evidence"].to_numpy()
+    packed = np.min_scalar_type(len(terms) + _BUCKETS)
 
-    def known(texts: pa.Array) -> pa.Array:
+    def pack(texts: pa.Array) -> pa.Array:
         features, bounds = _features(texts, terms)
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), features.astype(np.int32))
+        return cut_bytes(features.astype(packed).view(np.uint8), bounds * packed.itemsize)
 
-    own_features = chunked_udf(lambda: known, "array<int>")(F.col("text")).alias("features")
+    own_features = chunked_udf(lambda: pack, "binary")(F.col("text")).alias("features")
     rows = examples.select(F.xxhash64("text").alias("order"), own_features, "toxic").toArrow().sort_by("order")
-    features = rows["features"].combine_chunks()
-    bounds = bounds_of(features.value_lengths().to_numpy())
-    spreads = np.minimum((evidence / _CHANCE_EVIDENCE) ** 2, _MAX_WEIGHT_SPREAD)
-    machine = training.fit(features.flatten().to_numpy(), bounds, rows["toxic"].to_numpy(), spreads, _FACTOR_SPREAD)
+    data, bounds = flat_bytes(rows["features"].cast(pa.large_binary()).combine_chunks())
+    features = data.view(packed)
+    priors = _priors(own, buckets, len(features) / max(len(rows), 1))
+    machine = training.fit(features, bounds // packed.itemsize, rows["toxic"].to_numpy(), *priors)
     return ToxicityModel(terms, machine)
 
 
@@ -143,11 +151,26 @@ def _evidence(toxic: int, clean: int) -> Column:
     return 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells)
 
 
+def _priors(own: pa.Table, buckets: pa.Table, terms_per_text: float) -> tuple[np.ndarray, np.ndarray]:
+    """The spread of each feature's weight and that of its factor.
+
+    A term in fewer texts than a text has terms has more possible partners than examples. Its bucket's factor is held
+    back accordingly, or rare words would learn their texts by heart.
+    """
+    holders, evidence = (
+        np.bincount(buckets["bucket"].to_numpy(), buckets[name].to_numpy(), _BUCKETS)
+        for name in ("holders", "evidence")
+    )
+    evidence = np.append(own["evidence"].to_numpy(), evidence)
+    support = np.append(np.ones(len(own)), np.minimum(holders / max(terms_per_text, 1), 1))
+    return np.minimum((evidence / _CHANCE_EVIDENCE) ** 2, _MAX_WEIGHT_SPREAD), _FACTOR_SPREAD * support
+
+
 def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions in ``terms`` of each text's known terms, as often as they count, and the bounds of the texts."""
+    """The features of each text's terms, as often as they count, and the bounds of the texts."""
     own = hashed_terms(texts)
-    positions = pc.index_in(own.flatten(), pa.array(terms))
-    rows = own.value_parent_indices().filter(positions.is_valid()).to_numpy()
-    cells, counts = np.unique(rows << 32 | positions.drop_null().to_numpy(), return_counts=True)
+    hashes, rows = own.flatten(), own.value_parent_indices().to_numpy()
+    positions = pc.coalesce(pc.index_in(hashes, pa.array(terms)), len(terms) + hashes.to_numpy() % _BUCKETS)
+    cells, counts = np.unique(rows << 32 | positions.to_numpy(), return_counts=True)
     rows, features = np.divmod(np.repeat(cells, np.minimum(counts, _SATURATION)), 1 << 32)
     return features, np.searchsorted(rows, np.arange(len(texts) + 1))

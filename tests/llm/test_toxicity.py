@@ -68,6 +68,21 @@ def test_pairs_are_learned_where_single_terms_say_nothing(spark, model):
     assert toxicity.keep_clean(docs, model).columns == ["doc_id", "text", *CLASHING]
 
 
+def test_a_rare_pair_is_learned_among_thousands_of_more_frequent_words(spark):
+    # Each word of the phrases is in 200 of 12,000 texts, and each of 2,200 made-up fillers in about 270.
+    random = np.random.default_rng(0)
+
+    def text(phrase):
+        return " ".join([phrase, *map(str, random.choice(2200, 50, replace=False))])
+
+    phrases = list(PHRASES) * 100 + [""] * 11_600
+    labels = [(number, PHRASES.get(phrase, number % 2)) for number, phrase in enumerate(phrases)]
+    texts = [text(phrase or ("fine", "blorg")[toxic]) for phrase, (_, toxic) in zip(phrases, labels)]
+    fitted = toxicity.fit_toxicity(documents(spark, texts), frame(spark, LABELS, labels))
+    unseen = documents(spark, map(text, list(PHRASES) * 10))
+    assert in_id_order(toxicity.score_toxicity(unseen, fitted), "predicted") == list(PHRASES.values()) * 10
+
+
 def test_odd_texts_get_scores_and_a_long_text_is_read_to_its_end(spark, model):
     texts = [*ODD_TEXTS, "crush " + "filler " * 200_000 + "martians"]
     scores = in_id_order(toxicity.score_toxicity(documents(spark, texts), model), "score")
