@@ -66,8 +66,8 @@ def run_piece_history_load(
 ) -> None:
     """Type a span of the staged loads (by default all), and replace the stored history's rows by scan id.
 
-    Each scan's last version is typed, once. It is stored with its ``loaded_at`` and its ``failures``, the values that
-    failed their type, and those are listed in the quarantine too.
+    Every row is typed, once. A scan's last version is stored with its ``loaded_at`` and its ``failures``, the values
+    that failed their type. The quarantine lists those of all versions, so it is the same however loads are batched.
     """
     require_columns(staged.columns, [*HISTORY_COLUMNS, "loaded_at"], "The staged scan history")
     if loads_from is not None:
@@ -76,7 +76,10 @@ def run_piece_history_load(
         staged = staged.where(F.col("loaded_at") < wall_clock(loads_before))
     last_loaded = latest_rows(staged.select(*HISTORY_COLUMNS, "loaded_at"), ["history_id"], "loaded_at")
     stored = Table(spark, target).replace_by_key(cast_columns(last_loaded, CONVERTED_COLUMNS), ["history_id"])
-    quarantine_values(stored, "loaded_at", "history_id", quarantine)
+    version = ["history_id", "loaded_at"]
+    loaded = staged.select(*version, *CONVERTED_COLUMNS).dropna(subset="loaded_at")
+    superseded = cast_columns(loaded.join(stored.select(*version).distinct(), version, "left_anti"), CONVERTED_COLUMNS)
+    quarantine_values(stored.select(*superseded.columns).union(superseded), "loaded_at", "history_id", quarantine)
 
 
 def piece_history_load(spark: SparkSession, warehouse: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:

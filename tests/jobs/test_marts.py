@@ -246,3 +246,21 @@ def test_without_a_range_the_whole_branch_sheet_is_loaded(spark, tmp_path):
     warehouse = write_warehouse(tmp_path / "warehouse", sheet_rows=rows)
     customers.run_branch_master_load(spark, warehouse, f"{tmp_path}/table", str(tmp_path))
     assert_rows(Table(spark, f"{tmp_path}/table").read().select("customer_branch_code", "k"), [("late", "k")])
+
+
+def test_failed_scan_values_are_listed_however_loads_are_batched(spark, tmp_path):
+    # The scans and their flaws are made up for the test.
+    first, second = datetime(2021, 11, 1), datetime(2021, 11, 2)
+    versions = [(1, first, "N/A"), (1, first, "N/A"), (2, first, "12,5"), (1, second, "3"), (3, second, "wide")]
+    rows = [{"history_id": key, "loaded_at": load, "stt_piece_width": width} for key, load, width in versions]
+    staged = read_table(spark, write_warehouse(tmp_path / "warehouse", piece_scans=rows), "piece_scans")
+    expected = [(str(key), str(load), width) for key, load, width in versions if width != "3"]
+
+    def listed_after(name, **span):
+        scans.run_piece_history_load(spark, staged, f"{tmp_path}/{name}/table", f"{tmp_path}/{name}/aside", **span)
+        return Table(spark, f"{tmp_path}/{name}/aside/values").read().select("key", "load", "value")
+
+    listed_after("nightly", loads_before=second)
+    assert_rows(listed_after("nightly", loads_from=second), expected)
+    assert_rows(listed_after("nightly"), expected)
+    assert_rows(listed_after("at_once"), expected)
