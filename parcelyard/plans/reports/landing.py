@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelyard.functions.columns import any_of
 from parcelyard.functions.delimited import COMMA_REPORT, SEMICOLON, SEMICOLON_REPORT, Dialect
 from parcelyard.functions.text import file_date, file_name
 from parcelyard.operators.ranking import last_row
@@ -17,6 +16,7 @@ from parcelyard.sources.warehouse import read_feeds, read_table
 
 # Parcel reports are comma-separated; every other feed uses semicolons.
 PARCEL_REPORT_FEEDS = ("booking", "delivery", "delivery_split")
+DUMP_FEEDS = ("shipment_dump",)
 
 # Where files go whose name gives no date. The underscore keeps jobs from picking them up.
 UNDATED_FOLDER = "_undated"
@@ -50,7 +50,7 @@ def restore_feed(spark: SparkSession, warehouse: str, feed: str, newest_only: bo
 def feed_dialect(feed: str) -> Dialect:
     if feed in PARCEL_REPORT_FEEDS:
         return COMMA_REPORT
-    return SEMICOLON if feed == "shipment_dump" else SEMICOLON_REPORT
+    return SEMICOLON if feed in DUMP_FEEDS else SEMICOLON_REPORT
 
 
 def land_files(records: DataFrame, landing: str) -> DataFrame:
@@ -97,12 +97,24 @@ def report_landing(spark: SparkSession, warehouse: str) -> DataFrame:
 def latest_report_file(spark: SparkSession, warehouse: str) -> DataFrame:
     """The last file of each feed, with its folder, name, date and size.
 
-    Only the last day of each feed is restored for the listing. The file found is described from its archived records.
+    The archive is restored, and its files are listed and read like those of any landing area. Only a header that no
+    file gives back unchanged comes from the archive: one that is absent, has a stray quote or has a byte-order mark.
     """
-    archive, path = read_table(spark, warehouse, "report_lines"), F.col("file_path")
-    last_days = archive.groupBy("feed").agg(F.regexp_replace(F.max(path), r"_[^/]*\z", "")).collect()
-    landing = restore_files(archive.where(any_of([F.lit(False), *(path.startswith(day) for _, day in last_days)])))
-    return _describe_files(archive.where(path.isin(*_last_listed(spark, landing).values())))
+    archive, line = read_table(spark, warehouse, "report_lines"), F.col("line")
+    written = _well_formed(line, _feed(F.col("file_path")))
+    latest = latest_files(spark, restore_files(archive.withColumn("line", written)))
+    headers = archive.groupBy("file_path").agg(F.max(F.when(F.col("line_no") == 1, line)).alias("line"))
+    altered = headers.where(line.isNull() | line.startswith("\ufeff") | (written != line))
+    latest = latest.join(altered.withColumn("is_altered", F.lit(True)), "file_path", "left")
+    header = F.when(F.col("is_altered"), line).otherwise(F.col("header")).alias("header")
+    return latest.select("feed", "file_path", "folder", "file_name", "report_date", "records", header)
+
+
+def _well_formed(line: Column, feed: Column) -> Column:
+    written = SEMICOLON_REPORT.well_formed(line)
+    for feeds in (PARCEL_REPORT_FEEDS, DUMP_FEEDS):
+        written = F.when(feed.isin(*feeds), feed_dialect(feeds[0]).well_formed(line)).otherwise(written)
+    return written
 
 
 def _last_listed(spark: SparkSession, landing: str) -> dict[str, str]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from parcelyard.plans import reports, shipments, tracking
 from parcelyard.plans.reports.landing import latest_files
 from parcelyard.sinks.table import Table
+from parcelyard.sources.landing import list_files
 from tests.support import assert_rows, csv_rows, stop_at_commit, write_text, write_warehouse
 
 
@@ -205,6 +206,33 @@ def test_landing_replaces_single_files_and_sets_undated_ones_aside(spark, tmp_pa
     assert_rows(latest, [("feed/2021-11-02/20211102_a.csv", 1, "h")])
 
 
+def test_the_latest_report_is_found_among_all_files_and_read_from_its_file(spark, tmp_path, monkeypatch):
+    files = {
+        "booking/2021-11-01/20211101_a.csv": ["h", "old"],
+        "booking/2021-11-02/20211102_a.csv": ["h", 'a,"open', "", 'shut",b', '"two\nlines"'],
+        "headless/2021-11-02/20211102_a.csv": [None, "x"],
+        "marked/2021-11-02/20211102_a.csv": ["\ufeffh", "x"],
+        "stray/2021-11-02/20211102_a.csv": ['h;"i', 'x"'],
+    }
+    rows = [
+        {"file_path": path, "feed": path.split("/")[0], "line_no": number, "line": line}
+        for path, lines in files.items()
+        for number, line in enumerate(lines, start=1)
+        if line is not None
+    ]
+    listed = []
+
+    def watched(spark, landing):
+        listed.extend(row.file_path for row in list_files(spark, landing).collect())
+        return latest_files(spark, landing)
+
+    monkeypatch.setattr("parcelyard.plans.reports.landing.latest_files", watched)
+    latest = reports.latest_report_file(spark, write_warehouse(tmp_path / "warehouse", report_lines=rows))
+    assert sorted(listed) == list(files)
+    expected = [(path, len(lines) - 1, lines[0]) for path, lines in files.items()][1:]
+    assert_rows(latest.select("file_path", "records", "header"), expected)
+
+
 def test_the_key_list_is_written_with_the_waybill_first(spark, warehouse, tmp_path):
     keys = tracking.run_backfill_key_list(spark, warehouse, str(tmp_path))
     written = csv_rows(tmp_path)
