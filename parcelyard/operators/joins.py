@@ -1,10 +1,11 @@
 """Joins in which one key may hold a large share of the rows.
 
-No join here carries a broadcast hint. Spark broadcasts a side after checking its size, and beyond that size it
-splits the partitions of hot keys at run time.
+Only a filter of bounded size carries a broadcast hint. Otherwise Spark broadcasts a side after checking its size, and
+beyond that size it splits the partitions of hot keys at run time.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql.types import StringType
 from parcelyard.functions.columns import ColumnOrName, all_of, any_of, column
 
 _SERIES_CHARACTERS, _MAX_RANGES = 2, 64
+_FILTER_WORDS, _BITS_PER_KEY = 1 << 19, 4
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -49,6 +51,25 @@ def without_keys(rows: DataFrame, keys: DataFrame, are_distinct: bool = False) -
     return _filter_by_keys(rows, keys if are_distinct else keys.distinct(), "left_anti")
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may agree with a row of ``keys``, null equal to null, and those that cannot. Neither is shuffled.
+
+    Only the first part then needs an exact join. The rows of one key stay together. The test is a Bloom filter of
+    bounded size, so the first part also holds other keys: few, until ``keys`` has many millions.
+    """
+    # Equal values hash alike only if they are of one type, and under a collation not even then.
+    common = rows.select(*keys.columns).union(keys).schema
+    values = [F.col(key.name).cast(key.dataType) for key in common if "collate" not in key.dataType.simpleString()]
+    digest = F.xxhash64(F.lit(0), *values)
+    word = F.pmod(F.shiftright(digest, 32), F.lit(_FILTER_WORDS))
+    places = (F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    may_agree = (word == F.col("_word")) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(words, may_agree, "left_semi"), rows.join(words, may_agree, "left_anti")
+
+
 def in_range_of(keys: DataFrame) -> Column:
     """A filter on the first key column that all ``keys`` pass. Parquet statistics then rule out most old files.
 

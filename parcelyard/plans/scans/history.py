@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from parcelyard.clock import SNAPSHOT_TIME, local_time
 from parcelyard.functions.casts import fails_type, is_missing
 from parcelyard.functions.times import wall_clock
+from parcelyard.operators.joins import split_by_keys, with_keys, without_keys
 from parcelyard.operators.ranking import latest_rows
 from parcelyard.operators.staging import cast_columns, require_columns
-from parcelyard.scratch import scratch_folder
+from parcelyard.scratch import materialize, scratch_folder
 from parcelyard.sinks.quarantine import quarantine_values
 from parcelyard.sinks.table import Table
 from parcelyard.sources.warehouse import read_table
@@ -74,14 +75,25 @@ def run_piece_history_load(
         staged = staged.where(F.col("loaded_at") >= wall_clock(loads_from))
     if loads_before is not None:
         staged = staged.where(F.col("loaded_at") < wall_clock(loads_before))
-    last_loaded = latest_rows(staged.select(*HISTORY_COLUMNS, "loaded_at"), ["history_id"], "loaded_at")
+    last_loaded, earlier = _split_versions(staged.select(*HISTORY_COLUMNS, "loaded_at"))
     stored = Table(spark, target).replace_by_key(cast_columns(last_loaded, CONVERTED_COLUMNS), ["history_id"])
-    version = ["history_id", "loaded_at"]
-    loaded = staged.select(*version, *CONVERTED_COLUMNS).dropna(subset="loaded_at")
-    superseded = cast_columns(loaded.join(stored.select(*version).distinct(), version, "left_anti"), CONVERTED_COLUMNS)
+    loaded = earlier.select("history_id", "loaded_at", *CONVERTED_COLUMNS).dropna(subset="loaded_at")
+    superseded = cast_columns(loaded, CONVERTED_COLUMNS)
     quarantine_values(stored.select(*superseded.columns).union(superseded), "loaded_at", "history_id", quarantine)
 
 
+def _split_versions(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of each scan's last load, and all other rows.
+
+    Loads are compared on ids and times alone, so the wide rows of scans that came only once need no shuffle.
+    """
+    versions = staged.select("history_id", "loaded_at").distinct()
+    latest = latest_rows(versions, ["history_id"], "loaded_at")
+    outdated = materialize(versions.join(latest, versions.columns, "left_anti"), "outdated-scans")
+    doubtful, current = split_by_keys(staged, outdated)
+    return current.union(without_keys(doubtful, outdated)), with_keys(doubtful, outdated)
+
+
 def piece_history_load(spark: SparkSession, warehouse: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The typed scan history, after a catch-up run over the earlier loads and a nightly run over the run's own."""
     folder, staged = scratch_folder(spark, "piece-history"), read_table(spark, warehouse, "piece_scans")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelyard.filesystem import FileSystem, literal_path
-from parcelyard.operators.joins import in_range_of, with_keys
+from parcelyard.operators.joins import in_range_of, split_by_keys, with_keys
 from parcelyard.operators.maintenance import surviving_rows
 from parcelyard.scratch import materialize
 
@@ -204,14 +204,18 @@ class Table:
         return sum(manifest.files.values()) <= self._small_table_bytes()
 
     def _rewrite(self, manifest: Manifest, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Files:
-        """The table's files after the rows of those that hold one of ``keys`` have been passed through ``change``."""
+        """The table's files after at least the rows with one of ``keys`` have been passed through ``change``.
+
+        A few keys may touch every file of a large table, so the rows that only share their files are not shuffled.
+        """
         stored = self._scan(manifest, manifest.files)
         if self._is_small(manifest):
             return self._write(change(stored))
         own_file = F.substring_index("_metadata.file_path", "/", -3).alias("_file")
-        located = stored.where(in_range_of(keys)).select(*keys.columns, own_file)
+        located, _ = split_by_keys(stored.where(in_range_of(keys)).select(*keys.columns, own_file), keys)
         touched = {file for (file,) in with_keys(located, keys).select("_file").distinct().collect()}
-        changed = _in_key_ranges(change(self._scan(manifest, touched)), keys.columns)
+        affected, others = split_by_keys(self._scan(manifest, touched), keys)
+        changed = others.unionByName(_in_key_ranges(change(affected), keys.columns))
         return {file: size for file, size in manifest.files.items() if file not in touched} | self._write(changed)
 
 

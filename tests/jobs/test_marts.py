@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from random import Random
 
 import pytest
 
@@ -9,13 +10,14 @@ from parcelyard.clock import SNAPSHOT_TIME, last_runs
 from parcelyard.plans import customers, payments, scans, shipments, sla, stuck
 from parcelyard.plans.payments.wide import EXPECTED_TYPES
 from parcelyard.plans.shipments.extract import DUMP_COLUMNS
-from parcelyard.sinks.table import Table
+from parcelyard.sinks.table import SMALL_TABLE_SETTING, Table
 from parcelyard.sources.warehouse import read_table
 from tests.support import (
     assert_matches_sql,
     assert_rows,
     csv_rows,
     report_sql,
+    shuffled_bytes,
     stop_at_commit,
     write_text,
     write_warehouse,
@@ -264,3 +266,19 @@ def test_failed_scan_values_are_listed_however_loads_are_batched(spark, tmp_path
     assert_rows(listed_after("nightly", loads_from=second), expected)
     assert_rows(listed_after("nightly"), expected)
     assert_rows(listed_after("at_once"), expected)
+
+
+def test_the_history_load_shuffles_whole_rows_only_for_scans_that_came_again(spark, tmp_path, configure):
+    configure({SMALL_TABLE_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    loads = {1: range(4000), 2: [*range(0, 4000, 100)] * 2, 17: range(0, 4000, 150)}
+    # The remarks are made up for the test: random, so that they do not compress.
+    random = Random(1)
+    rows = [
+        {"history_id": key, "loaded_at": datetime(2021, 11, day), "history_remarks": random.randbytes(500).hex()}
+        for day, keys in loads.items()
+        for key in keys
+    ]
+    warehouse = write_warehouse(tmp_path / "warehouse", piece_scans=rows)
+    assert 0 < shuffled_bytes(spark, lambda: scan_history(spark, warehouse, tmp_path)) < len(rows) * 1000 / 5
+    stored = Table(spark, f"{tmp_path}/table").read().drop("loaded_at", "failures")
+    assert_matches_sql(stored, warehouse, report_sql()["piece_history_load"])

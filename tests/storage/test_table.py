@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelyard.sinks.table import SMALL_TABLE_SETTING, Table
-from tests.support import assert_rows, stop_at_commit
+from tests.support import assert_rows, shuffled_bytes, stop_at_commit
 
 
 @pytest.fixture(params=["1000000", "0"], ids=["small", "large"])
@@ -118,3 +118,21 @@ def test_a_reader_sees_what_another_writer_commits(spark, table, rows):
     for amount in (1, 2):
         table.overwrite(rows(("a", amount)))
         assert_rows(reader.read(), [("a", amount)])
+
+
+@pytest.mark.parametrize("merges", [False, True], ids=["replace", "merge"])
+def test_a_few_keys_all_over_a_large_table_shuffle_little_of_it(spark, tmp_path, configure, merges):
+    configure({SMALL_TABLE_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table, text = Table(spark, str(tmp_path)), F.sha2(F.col("id").cast("string"), 512)
+    table.overwrite(spark.range(0, 20_000, 1, 4).withColumn("text", text))
+    batch = spark.range(0, 20_000, 200, 1).withColumn("text", F.lit("new"))
+
+    def change():
+        if merges:
+            table.merge(batch, ["id"], lambda rows: rows.groupBy("id").agg(F.max("text").alias("text")))
+        else:
+            table.replace_by_key(batch, ["id"])
+
+    assert 0 < shuffled_bytes(spark, change) < 20_000 * 128 / 20
+    expected = spark.range(20_000).withColumn("text", F.when(F.col("id") % 200 == 0, "new").otherwise(text))
+    assert_rows(table.read(), expected.collect())

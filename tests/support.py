@@ -97,6 +97,15 @@ def stop_at_commit(monkeypatch, number: int) -> Iterator[None]:
         yield
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many bytes ``work`` writes to shuffles in a local session."""
+    executor = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
+    written = executor.metricRegistry().counter("shuffleBytesWritten")
+    before = written.getCount()
+    work()
+    return written.getCount() - before
+
+
 def run_sql(warehouse: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(warehouse).glob("*.parquet"):
