@@ -1,6 +1,8 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from parcelyard.operators import neighbours
 from parcelyard.operators.neighbours import approximate_neighbours, exact_neighbours
 from tests.support import assert_rows, rows_of
 
@@ -28,6 +30,45 @@ def test_exact_search_equals_comparing_all_pairs(spark, tile_rows):
     assert_rows(exact_neighbours(frame(spark, queries, "query"), frame(spark, pool, "item"), 4, tile_rows), expected)
 
 
+def test_ties_across_the_stretches_of_a_large_tile_go_to_the_lowest_label(spark):
+    chance = np.random.default_rng(3)
+    pool = chance.normal(size=(12_003, 6))
+    pool[::5] = pool[0] + chance.normal(scale=1e-4, size=pool[::5].shape)
+    pool[1::50] = pool[1]
+    queries = np.vstack([pool[:2], -pool[:2], pool[-1:], chance.normal(size=(200, 6))])
+    expected = [
+        (query, int(item), float(scores[item]), rank)
+        for query, scores in enumerate(cosines(queries, pool))
+        for rank, item in enumerate(np.argsort(-scores.round(6), kind="stable")[:4], 1)
+    ]
+    assert_rows(exact_neighbours(frame(spark, queries, "query"), frame(spark, pool, "item"), 4), expected)
+
+
+def test_a_query_looks_closely_at_only_about_k_stretches():
+    chance = np.random.default_rng(4)
+    queries, pool = (pa.chunked_array([chance.normal(size=(rows, 8)).tolist()]) for rows in (100, 40_000))
+    stretches = neighbours._promising_stretches(neighbours._unit_rows(queries), pool, 3)
+    assert sum(len(pool[stretch]) * len(hopeful) for stretch, hopeful, _ in stretches) < len(queries) * len(pool) / 20
+
+
+def test_every_batch_of_queries_is_answered(spark):
+    chance = np.random.default_rng(5)
+    queries, pool = chance.normal(size=(9000, 4)), chance.normal(size=(10, 4))
+    found = exact_neighbours(frame(spark, queries, "query"), frame(spark, pool, "item"), 1)
+    nearest = cosines(queries, pool).round(6).argmax(axis=1)
+    assert_rows(found.select("query", "item"), list(enumerate(nearest.tolist())))
+
+
+def test_null_and_repeated_labels_are_kept_and_an_empty_side_finds_nothing(spark):
+    east, north = [1.0, 0.0], [0.0, 1.0]
+    queries = spark.createDataFrame([(None, east), (1, north), (1, north)], "query long, vector array<double>")
+    pool = spark.createDataFrame([(7, east), (7, east), (None, north)], "item long, vector array<double>")
+    expected = [(None, 7, 1.0, 1), (None, 7, 1.0, 2), (1, None, 1.0, 1), (1, None, 1.0, 2)]
+    assert_rows(exact_neighbours(queries, pool, 2), expected)
+    assert exact_neighbours(queries.where("query < 0"), pool, 2).collect() == []
+    assert exact_neighbours(queries, pool.where("item < 0"), 2).collect() == []
+
+
 @pytest.mark.parametrize("search", [exact_neighbours, approximate_neighbours])
 def test_a_small_pool_is_returned_whole(spark, search):
     queries, pool = np.array([[1.0, 0.0]]), np.array([[-2.0, 0.0], [0.0, 3.0]])
