pooled_passage_search: shuffle each vector to fewer tiles

Symptom: Shuffle grew faster than the data: 2.1 MB on 1 MB of input and 30.4 MB on 12 MB, a power of 1.11.
Evidence: Hashing tiles to tasks needed 16 small tiles per core to even out, and every tile gets its own copy of its vectors and returns five candidates per question: 223,125 candidates for 44,625 result rows.
Fix: Deal one tile to each task, so that one per core is enough and the number of tasks follows the data. A task then has no candidates to drop, so its sort before the last shuffle goes too. Results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 512 -> 292 s, shuffle 1.17 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 27 -> 7 s, peak JVM execution memory of a task 352 -> 71 MB; at 6 GB of input CPU 12225 -> 2888 s, shuffle 9.11 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 268 -> 49 s, peak JVM execution memory of a task 570 -> 201 MB; with hot keys, at 1 GB of input CPU 579 -> 308 s, shuffle 1.17 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 31 -> 8 s, peak JVM execution memory of a task 352 -> 71 MB.

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,14 +25,14 @@ from parcelyard.functions.vectors import SCORE_DECIMALS
 from parcelyard.operators.ranking import top_rows
 from parcelyard.scratch import materialize
 
-# Every row is shuffled once per tile that it lies in, so the exact search takes larger tiles as the work grows.
-TILE_ROWS, MAX_TILE_ROWS = 16_384, 262_144
+TILE_ROWS = 16_384
+
+# Every row is shuffled once per tile that it lies in, so the exact search grows its tiles before it adds more of them.
+MIN_TILE_ROWS, MAX_TILE_ROWS = 49_152, 262_144
 
 # The cell centres are broadcast, so a search with more cells than fit into this is refused.
 MAX_CENTRE_BYTES = 256 << 20
 
-_TILES_PER_CORE = 16
-
 # A product takes about this many scores at a time, but enough rows to be worth a pass over the other matrix.
 _SCORES_IN_MEMORY, _MIN_ROWS_PER_PRODUCT = 1 << 20, 64
 
@@ -45,9 +45,13 @@ def exact_neighbours(queries: DataFrame, pool: DataFrame, k: int, tile_rows: int
     """The ``k`` pool rows nearest to each query, with their cosine ``score`` and their ``rank`` from 1."""
     only_cell = F.lit(0).alias("cell")
     members = materialize(_without_surplus_copies(pool, k).select("*", only_cell), "pool")
-    found = _search_tiles(queries.select("*", only_cell), members, k, tile_rows or _tile_rows_for(queries, members))
+    sizes = queries.count(), members.count()
+    tile_rows = tile_rows or _tile_rows_for(math.prod(sizes), pool.sparkSession.sparkContext.defaultParallelism)
+    tiles = math.prod(math.ceil(size / tile_rows) for size in sizes)
+    found = _search_tiles(queries.select("*", only_cell), members, k, tile_rows, tasks=tiles)
     order = [F.desc("rounded"), *_labels(pool)]
-    return top_rows(found, _labels(queries), order, k, "rank").drop("rounded")
+    # A task has only k rows per query, so sorting them before this shuffle would take memory and drop none.
+    return top_rows(found.repartition(*_labels(queries)), _labels(queries), order, k, "rank").drop("rounded")
 
 
 def approximate_neighbours(
@@ -86,10 +90,9 @@ def _labels(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in ("vector", "cell")]
 
 
-def _tile_rows_for(queries: DataFrame, pool: DataFrame) -> int:
-    """The side of the largest tiles that still give every core several of them."""
-    tiles = _TILES_PER_CORE * pool.sparkSession.sparkContext.defaultParallelism
-    return min(max(math.isqrt(queries.count() * pool.count() // tiles), TILE_ROWS), MAX_TILE_ROWS)
+def _tile_rows_for(pairs: int, cores: int) -> int:
+    """The side of the largest tiles that still give every core one of them."""
+    return min(max(math.isqrt(pairs // cores), MIN_TILE_ROWS), MAX_TILE_ROWS)
 
 
 def _without_surplus_copies(pool: DataFrame, k: int) -> DataFrame:
@@ -139,8 +142,12 @@ def _visits_for_recall(
     return int(np.quantile(needed, recall, method="higher")) if needed else 1
 
 
-def _search_tiles(queries: DataFrame, members: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    """The best ``k`` members per query and tile. However full a cell is, each side of it is cut to ``tile_rows``."""
+def _search_tiles(queries: DataFrame, members: DataFrame, k: int, tile_rows: int, tasks: int = 0) -> DataFrame:
+    """The best ``k`` members per query and tile. However full a cell is, each side of it is cut to ``tile_rows``.
+
+    The tiles of a cell are dealt in turn to ``tasks`` tasks. By default Spark hashes them, which suits many small
+    tiles, but would pile up large ones in some tasks and leave others idle.
+    """
     query_labels, member_labels = _labels(queries), _labels(members)
 
     def cuts(rows: DataFrame, name: str) -> DataFrame:
@@ -152,14 +159,16 @@ def _search_tiles(queries: DataFrame, members: DataFrame, k: int, tile_rows: int
     def each_of(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
+    def by_tile(rows: DataFrame, band: Column, shard: Column) -> GroupedData:
+        placed = rows.join(grid, "cell").withColumn("band", band).withColumn("shard", shard)
+        number = F.col("band") * F.col("shards") + F.col("shard")
+        tiled = placed.select(*rows.columns, number.cast("int").alias("tile"))
+        return (tiled.repartitionById(tasks, "tile") if tasks else tiled).groupBy("tile", "cell")
+
     # One row per cell, so smaller than the centres, whose size has been checked.
     grid = F.broadcast(cuts(queries, "bands").join(cuts(members, "shards"), "cell"))
-    left = queries.join(grid, "cell").select(
-        "cell", one_of("bands", query_labels).alias("band"), each_of("shards").alias("shard"), "vector", *query_labels
-    )
-    right = members.join(grid, "cell").select(
-        "cell", each_of("bands").alias("band"), one_of("shards", member_labels).alias("shard"), "vector", *member_labels
-    )
+    left = by_tile(queries, one_of("bands", query_labels), each_of("shards"))
+    right = by_tile(members, each_of("bands"), one_of("shards", member_labels))
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         precedence = np.argsort(pc.sort_indices(offered, [(name, "ascending") for name in member_labels]))
@@ -174,9 +183,7 @@ def _search_tiles(queries: DataFrame, members: DataFrame, k: int, tile_rows: int
         return pa.concat_tables(search_batch(asking.slice(start, _BATCH_ROWS)) for start in starts)
 
     schema = StructType([*queries.select(*query_labels).schema, *members.select(*member_labels).schema])
-    tile = ["cell", "band", "shard"]
-    tiles = left.groupBy(*tile).cogroup(right.groupBy(*tile))
-    return tiles.applyInArrow(search, schema.add("score", "double").add("rounded", "double"))
+    return left.cogroup(right).applyInArrow(search, schema.add("score", "double").add("rounded", "double"))
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -229,7 +236,9 @@ def _promising_stretches(
         return
     parts = np.array_split(queries, math.ceil(len(queries) * _STRETCH_ROWS / _SCORES_IN_CACHE))
     parts = [part.T.astype(np.float32, order="C") for part in parts]
-    peaks = np.stack([_peaks(_unit_rows(members[stretch]), parts) for stretch in stretches])
+    peaks = np.empty((len(stretches), len(queries)), np.float32)
+    for row, stretch in enumerate(stretches):
+        peaks[row] = _peaks(_unit_rows(members[stretch]), parts)
     reached = np.sort(peaks, axis=0)[-k].copy()
     for stretch, peak in zip(stretches, peaks):
         hopeful = np.flatnonzero(peak >= reached - _margin(queries))

@@ -1,3 +1,6 @@
+import math
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -59,6 +62,21 @@ def test_every_batch_of_queries_is_answered(spark):
     assert_rows(found.select("query", "item"), list(enumerate(nearest.tolist())))
 
 
+def test_a_query_is_shuffled_no_more_often_when_queries_and_pool_grow_fourfold():
+    def copies(queries, members):
+        return math.ceil(members / neighbours._tile_rows_for(queries * members, cores=40))
+
+    assert copies(131_072, 1_310_720) == copies(524_288, 5_242_880) == 20
+
+
+@pytest.mark.parametrize("tile_rows, tiles", [(10, 6), (5, 24)])
+def test_every_tile_has_a_task_of_its_own_after_one_shuffle(spark, capsys, tile_rows, tiles):
+    chance = np.random.default_rng(6)
+    queries, pool = chance.normal(size=(20, 4)), chance.normal(size=(30, 4))
+    exact_neighbours(frame(spark, queries, "query"), frame(spark, pool, "item"), 2, tile_rows).explain()
+    assert re.findall(r"Exchange \S*\(tile#.*, (\d+)\),", capsys.readouterr().out) == [str(tiles)] * 2
+
+
 def test_null_and_repeated_labels_are_kept_and_an_empty_side_finds_nothing(spark):
     east, north = [1.0, 0.0], [0.0, 1.0]
     queries = spark.createDataFrame([(None, east), (1, north), (1, north)], "query long, vector array<double>")
