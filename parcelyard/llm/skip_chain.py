personal_data_findings: pass the field's messages with less copying

Symptom: The scan took 284 CPU seconds per GB, of which 254 were in Python.
Evidence: A profile put most of the Python time in belief propagation. It gathered and scattered by index even when nearly every token sent a message, revisited settled texts until the slowest one was done, and built edge beliefs that only training reads.
Fix: Send messages in contiguous, cache-sized slices while most tokens take part, leave a text alone once it has settled, and derive the edge beliefs in training. The field still runs over every token, with the same weights and probabilities.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 378 -> 331 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3545 -> 1942 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 86 -> 42 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 252 -> 186 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -20,6 +20,8 @@ _LEAST_SCORE, _GREATEST_COUPLING = -25.0, 6.0
 _TOLERANCE = 1e-5
 # Messages can swing for ever around a loop, so one that keeps changing takes ever smaller steps.
 _UPDATES_PER_HALVING = 8
+# Steps over all tokens take this many at a time, so that their arrays stay in the processor's cache.
+_BLOCK_TOKENS = 8192
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,12 +40,17 @@ class Graph:
 
 @dataclass(frozen=True, eq=False)
 class Beliefs:
-    """Label probabilities per token, and for both ends of each edge what the rest of the graph says about them."""
+    """Per label and token: the fit of its features, that times its skip edge's message, and the chain's messages."""
 
-    marginals: np.ndarray
-    chain_ends: tuple[np.ndarray, np.ndarray]
-    skip_edges: tuple[np.ndarray, np.ndarray]
-    skip_ends: tuple[np.ndarray, np.ndarray]
+    local: np.ndarray
+    own: np.ndarray
+    from_left: np.ndarray
+    from_right: np.ndarray
+
+    @property
+    def marginals(self) -> np.ndarray:
+        """Label probabilities per token."""
+        return _normalized(self.own * self.from_left * self.from_right)
 
 
 @dataclass(frozen=True, eq=False)
@@ -65,33 +72,28 @@ class SkipChain:
         has_next, has_previous = np.append(graph.chained, False), np.append(False, graph.chained)
         own, from_left, from_right = local.copy(), np.ones_like(local), np.ones_like(local)
         mentions, words = _repeated(graph)
-        from_partner, updates = np.ones_like(local[:, mentions]), np.zeros(len(mentions), np.float32)
+        from_partner, updates = np.ones_like(local.take(mentions, axis=1)), np.zeros(len(mentions), np.float32)
+        texts = np.cumsum(~has_previous)[mentions]
 
-        senders = np.arange(local.shape[1])
-        while True:
+        senders, unsettled = np.arange(local.shape[1]), np.arange(len(mentions))
+        while len(senders):
             _pass_along(chain.T, own, from_left, senders, has_next, 1)
             _pass_along(chain, own, from_right, senders, has_previous, -1)
-            in_context = _normalized(local[:, mentions] * from_left[:, mentions] * from_right[:, mentions])
-            partners, spokes = _partners(in_context, words)
+            listeners = mentions[unsettled]
+            in_context = _in_context(listeners, local, from_left, from_right)
+            partners, _ = _partners(in_context, words[unsettled])
             heard = in_context[:, partners]
-            wanted = _normalized(np.where(mentions[partners] < mentions, skip.T @ heard, skip @ heard))
-            change = np.log(wanted / from_partner) * 0.5 ** (updates // _UPDATES_PER_HALVING)
+            wanted = _normalized(np.where(listeners[partners] < listeners, skip.T @ heard, skip @ heard))
+            step_size = 0.5 ** (updates[unsettled] // _UPDATES_PER_HALVING)
+            change = np.log(wanted / from_partner.take(unsettled, axis=1)) * step_size
             moves = np.abs(change).max(axis=0) > _TOLERANCE
-            if not moves.any():
-                break
-            updates += moves
-            from_partner[:, moves] *= np.exp(change[:, moves])
-            senders = mentions[moves]
-            own[:, senders] = local[:, senders] * from_partner[:, moves]
-
-        rightward, leftward = own * from_left, own * from_right
-        first, second = np.sort([spokes, partners[spokes]], axis=0)
-        return Beliefs(
-            _normalized(rightward * from_right),
-            (rightward[:, :-1], leftward[:, 1:]),
-            (mentions[first], mentions[second]),
-            (in_context[:, first], in_context[:, second]),
-        )
+            moved, senders = unsettled[moves], listeners[moves]
+            updates[moved] += 1
+            from_partner[:, moved] *= np.exp(change[:, moves])
+            own[:, senders] = local[:, senders] * from_partner[:, moved]
+            # No edge leaves a text, so one in which nothing moved has settled for good.
+            unsettled = unsettled[np.isin(texts[unsettled], texts[moved])]
+        return Beliefs(local, own, from_left, from_right)
 
     def fitted(self, batches: Iterable[tuple[Graph, np.ndarray]], step_size: float = 0.5) -> "SkipChain":
         """This model after one AdaGrad step on each graph and its labels, with beliefs in place of exact marginals."""
@@ -114,10 +116,14 @@ class SkipChain:
         for label, errors in enumerate(truth - state.marginals):
             weights[:, label] = np.bincount(graph.features.ravel(), np.tile(errors, len(graph.features)), len(weights))
         left = np.flatnonzero(graph.chained)
-        chain_ends = (end[:, left] for end in state.chain_ends)
+        chain_ends = (state.own * state.from_left)[:, left], (state.own * state.from_right)[:, left + 1]
         chain = truth[:, left] @ truth[:, left + 1].T - _expected_pairs(np.exp(self.chain), *chain_ends)
-        earlier, later = state.skip_edges
-        skip = truth[:, earlier] @ truth[:, later].T - _expected_pairs(np.exp(self.skip), *state.skip_ends)
+        mentions, words = _repeated(graph)
+        in_context = _in_context(mentions, state.local, state.from_left, state.from_right)
+        partners, spokes = _partners(in_context, words)
+        first, second = np.sort([spokes, partners[spokes]], axis=0)
+        expected = _expected_pairs(np.exp(self.skip), in_context[:, first], in_context[:, second])
+        skip = truth[:, mentions[first]] @ truth[:, mentions[second]].T - expected
         return weights, chain, skip
 
 
@@ -125,15 +131,53 @@ def _normalized(columns: np.ndarray) -> np.ndarray:
     return columns / columns.sum(axis=0)
 
 
+def _in_context(tokens: np.ndarray, local: np.ndarray, from_left: np.ndarray, from_right: np.ndarray) -> np.ndarray:
+    """Label probabilities of ``tokens`` by their features and their neighbours, without their own skip edges."""
+    return _normalized(local.take(tokens, axis=1) * from_left.take(tokens, axis=1) * from_right.take(tokens, axis=1))
+
+
 def _pass_along(
     potentials: np.ndarray, own: np.ndarray, messages: np.ndarray, senders: np.ndarray, goes_on: np.ndarray, step: int
 ) -> None:
     """Update ``messages`` along the chain in one direction, from ``senders`` on and for as long as they change."""
     while len(senders := senders[goes_on[senders]]):
-        sent = _normalized(potentials @ (own.take(senders, axis=1) * messages.take(senders, axis=1)))
-        receivers = senders + step
-        senders = receivers[np.abs(sent / messages.take(receivers, axis=1) - 1).max(axis=0) > _TOLERANCE]
-        messages[:, receivers] = sent
+        send = _send_in_slices if 2 * len(senders) > len(goes_on) else _send_by_index
+        senders = send(potentials, own, messages, senders, step)
+
+
+def _send_by_index(
+    potentials: np.ndarray, own: np.ndarray, messages: np.ndarray, senders: np.ndarray, step: int
+) -> np.ndarray:
+    """Update the messages from ``senders`` to their neighbours, and return the neighbours whose message changed."""
+    sent = _normalized(potentials @ (own.take(senders, axis=1) * messages.take(senders, axis=1)))
+    receivers = senders + step
+    has_changed = _differ(sent, messages.take(receivers, axis=1))
+    messages[:, receivers] = sent
+    return receivers[has_changed]
+
+
+def _send_in_slices(
+    potentials: np.ndarray, own: np.ndarray, messages: np.ndarray, senders: np.ndarray, step: int
+) -> np.ndarray:
+    """Like ``_send_by_index``. If most tokens send, computing all messages is cheaper than picking out theirs."""
+    sends, has_changed = np.zeros((2, messages.shape[1]), bool)
+    sends[senders] = True
+    # Blocks are taken against the direction of the messages, so that each still reads those from before this step.
+    for start in range(0, len(sends) - 1, _BLOCK_TOKENS)[::-step]:
+        end = min(start + _BLOCK_TOKENS, len(sends) - 1)
+        left, right = slice(start, end), slice(start + 1, end + 1)
+        sending, receiving = (left, right) if step > 0 else (right, left)
+        sent = _normalized(potentials @ (own[:, sending] * messages[:, sending]))
+        silent, before = np.flatnonzero(~sends[sending]), messages[:, receiving]
+        sent[:, silent] = before[:, silent]
+        has_changed[receiving] = _differ(sent, before)
+        messages[:, receiving] = sent
+    return np.flatnonzero(has_changed)
+
+
+def _differ(new: np.ndarray, old: np.ndarray) -> np.ndarray:
+    ratios = new / old
+    return np.maximum(ratios.max(axis=0) - 1, 1 - ratios.min(axis=0)) > _TOLERANCE
 
 
 def _repeated(graph: Graph) -> tuple[np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ import random
 import re
 from dataclasses import replace
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from parcelyard.llm import personal_data, queries
+from parcelyard.llm import personal_data, queries, skip_chain
 from parcelyard.llm.skip_chain import Graph, SkipChain
 from parcelyard.llm.spans import find_spans
 from parcelyard.llm.token_graph import Tokens
@@ -133,6 +134,39 @@ def test_messages_run_the_whole_length_of_a_text():
     assert SkipChain(weights, chain, 0 * chain).beliefs(graph).marginals[1] == pytest.approx(exact, abs=1e-4)
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_sending_in_slices_equals_sending_by_index(step):
+    chance = np.random.default_rng(2)
+    potentials, own, messages = (chance.uniform(0.1, 1, (3, n)).astype(np.float32) for n in (3, 20_000, 20_000))
+    senders, expected = np.flatnonzero(chance.random(19_999) < 0.99) + (step < 0), messages.copy()
+    for _ in range(2):
+        changed = skip_chain._send_in_slices(potentials, own, messages, senders, step)
+        assert changed.tolist() == skip_chain._send_by_index(potentials, own, expected, senders, step).tolist()
+        np.testing.assert_allclose(messages, expected, rtol=1e-6)
+
+
+def test_a_settled_text_is_left_alone_while_another_goes_on():
+    weights, coupling = np.float32([[0, 1], [0, -25]]), np.float32([[1, -1], [-1, 1]])
+    field, tokens = SkipChain(weights, coupling, coupling), np.arange(1003)
+    earlier, later = np.append(0, tokens[3:-1]), np.append(2, tokens[4:])
+    alone = field.beliefs(Graph(np.zeros((1, 3), int), np.ones(2, bool), earlier[:1], later[:1]))
+    with patch.object(skip_chain, "_partners", wraps=skip_chain._partners) as partners:
+        both = field.beliefs(Graph((tokens > 2)[None].astype(int), tokens[:-1] != 2, earlier, later))
+    mentions = [len(call.args[1]) for call in partners.call_args_list]
+    assert mentions[:2] == [1002, 1002] and set(mentions[2:]) == {2}
+    assert both.marginals[:, :3] == pytest.approx(alone.marginals)
+
+
+def test_null_empty_and_repeated_texts_do_not_affect_their_neighbours(spark, tagger):
+    texts = [story(1000)[0], None, "", story(1000)[0], "Ana", story(1001)[0]]
+    spans = in_id_order(personal_data.scan_personal_data(documents(spark, texts).coalesce(1), tagger), "spans")
+    alone = [tagger.scan(pa.array([text or ""]))[0] for text in texts]
+    assert [[(span["kind"], span["start"], span["end"]) for span in own] for own in spans] == [
+        [span[:3] for span in own] for own in alone
+    ]
+    assert list(map(bool, spans[:4])) == [True, False, False, True]
+
+
 def test_the_field_finds_a_phone_number_that_the_pattern_misses(tagger):
     assert tagger.scan(pa.array(["call (555) 010-9876 now"])) == [[("phone", 6, 19, False)]]
 
