@@ -109,34 +109,51 @@ class Timeline:
 
 
 def as_of_join(
-    rows: DataFrame, events: DataFrame, key: str, row_time: str, event_time: str, event_id: str, busy: Sequence = ()
+    rows: DataFrame,
+    events: DataFrame,
+    key: str,
+    row_time: str,
+    event_time: str,
+    event_id: str,
+    busy: Sequence = (),
+    distinct: bool = False,
 ) -> DataFrame:
     """Give each row the columns of its key's latest event at or before ``row_time``, or nulls if there is none.
 
     Rows and events are merged into one timeline, so the work is their sum and never their product. Of events at the
-    same time, the one with the greatest integer ``event_id`` is the latest.
+    same time, the one with the greatest integer ``event_id`` is the latest. With ``distinct``, equal rows count once.
+    They meet on the timeline anyway, so this saves the shuffle of a ``distinct`` before the join.
     """
     matchable = F.col(key).isNotNull() & F.col(row_time).isNotNull()
-
-    # Rows follow the events of their own time. The hash only lets many rows of one instant be spread over segments.
-    asked = rows.where(matchable).select(
-        key,
-        F.col(row_time).alias("time"),
-        F.lit(True).alias("is_row"),
-        F.xxhash64(*rows.columns).alias("tiebreak"),
-        F.struct(*rows.columns).alias("row"),
-    )
+    asked, unmatched = rows.where(matchable), rows.where(~matchable)
+    if distinct and busy:
+        # Equal rows cannot be spread over segments, so those of busy keys are dropped beforehand.
+        is_busy = F.col(key).isin(*busy)
+        asked = asked.where(~is_busy).union(asked.where(is_busy).distinct())
     known = events.dropna(subset=[key, event_time]).select(
         key,
-        F.col(event_time).alias("time"),
-        F.lit(False).alias("is_row"),
-        F.col(event_id).alias("tiebreak"),
-        F.struct(*(name for name in events.columns if name != key)).alias("event"),
+        F.col(event_time).alias(row_time),
+        F.lit(False).alias("_is_row"),
+        F.col(event_id).alias("_event_id"),
+        F.struct(*(name for name in events.columns if name != key)).alias("_event"),
     )
-    merged = asked.unionByName(known, allowMissingColumns=True)
-    timeline = Timeline.of(merged, key, ["time", "is_row", "tiebreak"], busy)
-    matched = timeline.last_known("match", F.col("event")).rows().where("is_row").select("row.*", "match.*")
-    return matched.unionByName(rows.where(~matchable), allowMissingColumns=True)
+    merged = asked.withColumn("_is_row", F.lit(True)).unionByName(known, allowMissingColumns=True)
+
+    # Rows follow the events of their own time. Their values let many rows of one instant be spread over segments.
+    values = [name for name in rows.columns if name not in (key, row_time)]
+    timeline = Timeline.of(merged, key, [row_time, "_is_row", "_event_id", *values], busy)
+    timeline = timeline.last_known("_match", F.col("_event"))
+    if distinct:
+        timeline = replace(timeline, quiet=_first_of_ties(timeline.quiet, key, timeline.order))
+        unmatched = unmatched.distinct()
+    matched = timeline.rows().where("_is_row").select(*rows.columns, "_match.*")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
+def _first_of_ties(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    window = Window.partitionBy(key).orderBy(*order)
+    is_first = F.row_number().over(window) == F.rank().over(window)
+    return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
 
 
 def _lag(value: Column, window: WindowSpec) -> Column:

@@ -81,10 +81,10 @@ def payment_status_as_of(spark: SparkSession, warehouse: str) -> DataFrame:
     ledger, staged = read_table(spark, warehouse, "payment_ledger"), read_table(spark, warehouse, "piece_scans")
     waybills = summarize(read_table(spark, warehouse, "parcels"), ["stt_id", "stt_no"])
     busy, placeholders = _busy_waybills(ledger, staged, waybills)
-    entries = ledger.select("pg_trx_id", WAYBILL, "pg_trx_type", "pg_trx_created_at").distinct()
+    entries = ledger.select("pg_trx_id", WAYBILL, "pg_trx_type", "pg_trx_created_at")
     entries = entries.withColumn("stt_no", F.when(~F.col(WAYBILL).isin(placeholders), F.col(WAYBILL)))
     scans = parcel_scans(staged).join(waybills, "stt_id").drop("stt_id")
-    matched = as_of_join(entries, scans, "stt_no", "pg_trx_created_at", "scanned_at", "history_id", busy)
+    matched = as_of_join(entries, scans, "stt_no", "pg_trx_created_at", "scanned_at", "history_id", busy, distinct=True)
     return matched.drop("stt_no", "pg_trx_created_at")
 
 

@@ -84,3 +84,21 @@ def test_as_of_join_equals_a_search_of_all_events(spark, busy):
     )
     expected = [(*probe, *latest(*probe[:2])) for probe in probes] + [(*row, None, None, None) for row in unmatched]
     assert_rows(joined, expected)
+
+
+@pytest.mark.parametrize("busy", [(), (0,)])
+@pytest.mark.parametrize("distinct", [False, True])
+def test_as_of_join_drops_equal_rows_only_when_asked(spark, busy, distinct):
+    expected = [
+        (0, 5, "a", 5, 2),
+        (0, 5, "b", 5, 2),
+        (0, 5, None, 5, 2),
+        (0, 4, "a", None, None),
+        (1, 5, "a", None, None),
+        (0, None, "a", None, None),
+        (None, 5, "a", None, None),
+    ]
+    rows = spark.createDataFrame([row[:3] for row in expected] * 3, "key int, asked int, label string")
+    events = spark.createDataFrame([(0, 5, 1), (0, 5, 2), (0, 5, None), (0, 6, 3)] * 2, "key int, time int, id long")
+    joined = as_of_join(rows, events, "key", "asked", "time", "id", busy, distinct)
+    assert_rows(joined, expected if distinct else expected * 3)

@@ -65,6 +65,13 @@ def test_joins_by_parcel_reuse_the_partitioning_of_both_sides(spark, warehouse,
         assert plan_of(report(spark, warehouse)).count("Exchange") == 3
 
 
+def test_entries_with_a_waybill_are_shuffled_once_for_their_repeats_and_their_status(spark, warehouse, plan_of):
+    plan = plan_of(payments.payment_status_as_of(spark, warehouse))
+    # The one shuffle by entry is that of the entries without a waybill or a time.
+    assert plan.count("Exchange hashpartitioning(pg_trx_id") == 1
+    assert plan.count("Window [") == 1 and "xxhash64" not in plan
+
+
 def test_large_plans_force_no_broadcast_pair_no_rows_and_stay_in_the_jvm(spark, warehouse, plan_of):
     names = ["hub_peak_load", "tracking_scan_gaps", "report_footer_check", "lookup_gap_audit", "sla_attainment"]
     plans = [mart_batch(spark, warehouse, SNAPSHOT_TIME), payments.payment_status_as_of(spark, warehouse)]
