@@ -83,11 +83,18 @@ def payment_status_as_of(spark: SparkSession, warehouse: str) -> DataFrame:
     busy, placeholders = _busy_waybills(ledger, staged, waybills)
     entries = ledger.select("pg_trx_id", WAYBILL, "pg_trx_type", "pg_trx_created_at")
     entries = entries.withColumn("stt_no", F.when(~F.col(WAYBILL).isin(placeholders), F.col(WAYBILL)))
-    scans = parcel_scans(staged).join(waybills, "stt_id").drop("stt_id")
+    scans = _scans_until_last_entry(parcel_scans(staged), waybills, entries)
     matched = as_of_join(entries, scans, "stt_no", "pg_trx_created_at", "scanned_at", "history_id", busy, distinct=True)
     return matched.drop("stt_no", "pg_trx_created_at")
 
 
+def _scans_until_last_entry(scans: DataFrame, waybills: DataFrame, entries: DataFrame) -> DataFrame:
+    """The scans under their ``stt_no``, without those that come after all of its entries and so can match none."""
+    last_entries = summarize(entries, ["stt_no"], F.max("pg_trx_created_at").alias("last_entry_at"))
+    bounded = scans.join(waybills.join(last_entries, "stt_no"), "stt_id")
+    return bounded.where(F.col("scanned_at") <= F.col("last_entry_at")).drop("stt_id", "last_entry_at")
+
+
 def _busy_waybills(ledger: DataFrame, staged: DataFrame, waybills: DataFrame) -> tuple[list[str], list[str]]:
     """The waybills with very many entries or scans: those of parcels, and placeholders that need no lookup at all."""
     scans = staged.groupBy("stt_id").count().join(waybills, "stt_id").select("stt_no", "count")

@@ -4,9 +4,14 @@ import json
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
+from unittest.mock import patch
+
+import pytest
 
 from parcelyard.clock import SNAPSHOT_TIME
+from parcelyard.operators.timeline import BUSY_KEY_ROWS_SETTING
 from parcelyard.plans import monitoring, payments, retrieval, scans, sla, stuck, tracking
+from parcelyard.plans.payments import finance
 from parcelyard.sinks.table import Table
 from tests.support import assert_rows, write_warehouse
 
@@ -63,6 +68,40 @@ def test_booking_charges_must_match_to_the_cent(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("busy_key_rows", ["4", "1000"])
+def test_only_scans_up_to_a_waybills_last_entry_are_searched(spark, tmp_path, configure, busy_key_rows):
+    configure({BUSY_KEY_ROWS_SETTING: busy_key_rows})
+    parcels = table("stt_id stt_no", (1, "shared"), (1, "shared"), (2, "shared"), (3, "moved"), (4, "free"), (5, None))
+    history = table(
+        "history_id stt_id history_created_at loaded_at",
+        (10, 1, "2021-11-01 00:00:00", november(9)),
+        (11, 2, "2021-11-03 00:00:00", november(9)),
+        (12, 2, "2021-11-03 00:00:01", november(9)),
+        (13, 3, "2021-11-01 00:00:00", november(9)),
+        (13, 3, "2021-11-05 00:00:00", november(10)),
+        (14, 3, "2021-11-01 00:00:00", november(9)),
+        (14, 4, "2021-11-01 00:00:00", november(10)),
+        (15, 5, "2021-11-01 00:00:00", november(9)),
+        (16, None, "2021-11-01 00:00:00", november(9)),
+    )
+    entries = table(
+        "pg_trx_id pg_trx_stt_no pg_trx_created_at",
+        (0, "shared", november(2)),
+        (1, "shared", november(3)),
+        (1, "shared", november(3)),
+        (2, "moved", november(3)),
+        (3, "free", None),
+        (4, None, november(3)),
+        (5, "", november(3)),
+    )
+    warehouse = write_warehouse(tmp_path, parcels=parcels, piece_scans=history, payment_ledger=entries)
+    with patch.object(finance, "as_of_join", wraps=finance.as_of_join) as join:
+        found = payments.payment_status_as_of(spark, warehouse)
+    assert_rows(found.select("pg_trx_id", "history_id"), enumerate([10, 11, None, None, None, None]))
+    searched = join.call_args.args[1]
+    assert_rows(searched.select("history_id"), [(10,), (11,)])
+
+
 def test_refunds_are_owed_only_where_every_parcel_of_the_waybill_is_cancelled(spark, tmp_path):
     statuses = [("paid", "CNX"), ("owed", "CANX"), ("over", "STT REMOVE"), ("mixed", "CNX"), ("mixed", None)]
     refunds = {"paid": "10", "owed": "9.99", "over": "10.01", "mixed": "1"}
