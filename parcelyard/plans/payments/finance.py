@@ -13,6 +13,7 @@ from parcelyard.operators.timeline import as_of_join, busy_keys
 from parcelyard.plans.payments.latest import WAYBILL
 from parcelyard.plans.payments.wide import signed_amount
 from parcelyard.plans.scans.journeys import parcel_scans
+from parcelyard.scratch import materialize
 from parcelyard.sources.warehouse import distinct_parcels, read_table
 
 BOOKING_CHARGE_TYPES = ("booking", "booking_revert")
@@ -84,6 +85,9 @@ def payment_status_as_of(spark: SparkSession, warehouse: str) -> DataFrame:
     entries = ledger.select("pg_trx_id", WAYBILL, "pg_trx_type", "pg_trx_created_at")
     entries = entries.withColumn("stt_no", F.when(~F.col(WAYBILL).isin(placeholders), F.col(WAYBILL)))
     scans = _scans_until_last_entry(parcel_scans(staged), waybills, entries)
+    if busy:
+        # Busy waybills and the others are searched apart, and each search would shuffle the whole history anew.
+        scans = materialize(scans, "waybill-scans")
     matched = as_of_join(entries, scans, "stt_no", "pg_trx_created_at", "scanned_at", "history_id", busy, distinct=True)
     return matched.drop("stt_no", "pg_trx_created_at")
 

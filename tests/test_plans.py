@@ -6,6 +6,7 @@ import pytest
 
 from parcelyard import catalog
 from parcelyard.clock import SNAPSHOT_DATE, SNAPSHOT_TIME
+from parcelyard.operators.timeline import BUSY_KEY_ROWS_SETTING
 from parcelyard.plans import monitoring, payments, retrieval, scans
 from parcelyard.plans.customers.feed import feed_batch
 from parcelyard.plans.sla.mart import mart_batch
@@ -72,6 +73,12 @@ def test_entries_with_a_waybill_are_shuffled_once_for_their_repeats_and_their_st
     assert plan.count("Window [") == 1 and "xxhash64" not in plan
 
 
+def test_busy_and_quiet_waybills_share_one_pass_over_the_scan_history(spark, warehouse, plan_of, configure):
+    configure({BUSY_KEY_ROWS_SETTING: "40"})
+    plan = plan_of(payments.payment_status_as_of(spark, warehouse))
+    assert "busy-keys" in plan and "piece_scans" not in plan
+
+
 def test_large_plans_force_no_broadcast_pair_no_rows_and_stay_in_the_jvm(spark, warehouse, plan_of):
     names = ["hub_peak_load", "tracking_scan_gaps", "report_footer_check", "lookup_gap_audit", "sla_attainment"]
     plans = [mart_batch(spark, warehouse, SNAPSHOT_TIME), payments.payment_status_as_of(spark, warehouse)]
